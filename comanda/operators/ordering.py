@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from comanda.functions.numbers import or_zero
+from comanda.operators.projection import computed_once
 from comanda.session import materialize, shuffle_partitions
 
 # Session setting: an input of at most this many rows is not worth slicing.
@@ -148,8 +149,8 @@ def scan_groups(
             "_sort_key": F.struct(*[term.alias(f"term{i}") for i, term in enumerate(terms)]),
         }
     )
-    sliced = _slice_large_groups(keyed)
-    if sliced is None:
+    cuts = _cut_points(keyed)
+    if cuts is None:
         window = Window.partitionBy(*by).orderBy(*terms)
         return rows.withColumns({name: each.within(window) for name, each in measures.items()})
 
@@ -158,50 +159,54 @@ def scan_groups(
         name: each.combine(each.within(window), F.col(f"_outside_{name}"))
         for name, each in measures.items()
     }
+    sliced = _in_slices(keyed, cuts)
     return (
         sliced.repartition(*by, "_slice")
-        .join(F.broadcast(_outside_each_slice(sliced, measures)), ["_slice"], "left")
+        .join(F.broadcast(_outside_each_slice(sliced, measures)), "_slice", "left")
         .withColumns(values)
-        .select(*dict.fromkeys([*rows.columns, *measures]))
+        .select(*rows.columns, *measures)
     )
 
 
-def _slice_large_groups(keyed: DataFrame) -> DataFrame | None:
-    """Number the slices of large groups in ``_slice``; None if every group fits one task.
+def _sample_size(spark: SparkSession) -> int:
+    return min(CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
 
-    Slice numbers rise along a group and are unique across groups. Rows of other groups get null.
-    """
+
+def _cut_points(keyed: DataFrame) -> DataFrame | None:
+    """The sorted ``_cuts`` of each large ``_group``; None if every group fits one task."""
     spark = keyed.sparkSession
     total = keyed.count()
     if total <= int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))):
         return None
 
-    wanted = min(CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
-    sample = keyed.select("_group", "_sort_key").sample(min(1.0, wanted / total), seed=0)
+    size = _sample_size(spark)
+    sample = keyed.sample(min(1.0, size / total), seed=0).select("_group", "_sort_key")
     # The cut points are stored, so that a retried task cannot see a different sample.
     cuts = materialize(
-        sample.limit(MAX_CUTS)
+        sample.limit(2 * size - 1)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_sort_key")).alias("_cuts"))
         .where(F.size("_cuts") >= CUTS_PER_PARTITION // 2)
-        .withColumn("_first_slice", F.monotonically_increasing_id() * (MAX_CUTS + 1))
+        .withColumn("_first_slice", F.monotonically_increasing_id() * MAX_CUTS)
     )
-    if cuts.isEmpty():
-        return None
+    return None if cuts.isEmpty() else cuts
 
-    # Binary search for the number of cut points at or before the row, one projection per bit.
+
+def _in_slices(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add ``_slice``, which rises along a group, is unique across groups, and is null if uncut."""
     placed = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_passed", F.lit(0))
-    for bit in reversed(range((2 * wanted).bit_length())):
-        further = F.col("_passed") + (1 << bit)
-        is_passed = F.get("_cuts", further - 1) <= F.col("_sort_key")
-        placed = placed.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))
-    return placed.select(*keyed.columns, (F.col("_first_slice") + F.col("_passed")).alias("_slice"))
+    passed = F.col("_passed")
+    # Binary search for the number of cut points at or before the row, one projection per bit.
+    for bit in reversed(range((2 * _sample_size(keyed.sparkSession) - 1).bit_length())):
+        is_beyond = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_sort_key")
+        placed = placed.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+    return computed_once(placed, _slice=F.col("_first_slice") + passed)
 
 
 def _outside_each_slice(sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per slice with what each measure needs to know about the rest of its group."""
     summaries = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(F.col("_first_slice").isNotNull())
         .groupBy("_slice", "_group")
         .agg(*[each.summary.alias(name) for name, each in measures.items()])
     )

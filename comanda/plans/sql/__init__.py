@@ -1,31 +1,31 @@
-"""What each read-only job returns, stated in plain DuckDB SQL over tables named like the stored ones.
+"""What the reporting jobs return, stated in plain DuckDB SQL over tables named like the stored ones.
 
-These are the readable definitions of the figures, free of any concern for scale. A statement may
-use the views in ``views/``, which read the ISO times, unnest the order lines and identify callers.
+These are the readable definitions of the figures, written without regard for scale. A statement may
+use the views in ``views/``, and a view may use another.
 """
 
 from __future__ import annotations
 
 import re
 from importlib.resources import files
-
-
-def _texts(folder) -> dict[str, str]:
-    entries = sorted(folder.iterdir(), key=lambda entry: entry.name)
-    return {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in entries
-        if entry.name.endswith(".sql")
-    }
+from importlib.resources.abc import Traversable
 
 
 def statements() -> dict[str, str]:
-    """Each job's name with a self-contained statement: the views that it uses are prepended."""
+    """Each job's name with its statement, made self-contained by defining the views that it uses."""
     views = _texts(files(__name__) / "views")
 
-    def complete(statement: str) -> str:
+    def completed(statement: str) -> str:
         used = [name for name in views if re.search(rf"\b{name}\b", statement)]
-        prelude = ",\n".join(f"{name} AS (\n{views[name]})" for name in used)
+        prelude = ",\n".join(f"{name} AS (\n{completed(views[name])})" for name in used)
         return f"WITH {prelude}\nSELECT * FROM (\n{statement})" if used else statement
 
-    return {job: complete(statement) for job, statement in _texts(files(__name__)).items()}
+    return {job: completed(statement) for job, statement in _texts(files(__name__)).items()}
+
+
+def _texts(folder: Traversable) -> dict[str, str]:
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for entry in sorted(folder.iterdir(), key=lambda entry: entry.name)
+        if entry.name.endswith(".sql")
+    }
