@@ -15,9 +15,21 @@ from pyspark.sql import types as T
 from comanda.functions.numbers import MONEY
 from comanda.functions.text import matches
 
+_OBJECT, _ARRAY = "map<string,variant>", "array<variant>"
 
-def parse(text: Column | str) -> Column:
-    """The JSON value that ``text`` holds, or null if it holds anything more or less than one.
+
+def parse_object(text: Column | str) -> Column:
+    """The fields of the JSON object in ``text``, or null if it holds anything else."""
+    return _parse(text, _OBJECT)
+
+
+def parse_array(text: Column | str) -> Column:
+    """The elements of the JSON array in ``text``, or null if it holds anything else."""
+    return _parse(text, _ARRAY)
+
+
+def _parse(text: Column | str, data_type: str) -> Column:
+    """The one JSON value in ``text``.
 
     Spark's parser stops after the first value and ignores the rest. Parsing ``[text, checksum]``
     and finding the checksum in second place proves that there was no rest.
@@ -26,12 +38,7 @@ def parse(text: Column | str) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     parsed = F.array(F.try_parse_json(wrapped))
     whole = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == checksum)
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
-
-
-def parse_object(text: Column | str) -> Column:
-    """The fields of the JSON object in ``text``, or null if it is no object."""
-    return as_object(parse(text))
+    return F.try_variant_get(F.get(whole, 0), "$[0]", data_type)
 
 
 def kind_of(value: Column) -> Column:
@@ -53,12 +60,12 @@ def is_number(value: Column) -> Column:
 
 def as_object(value: Column) -> Column:
     """The fields of a JSON object."""
-    return value.try_cast("map<string,variant>")
+    return value.try_cast(_OBJECT)
 
 
 def as_array(value: Column) -> Column:
     """The elements of a JSON array."""
-    return value.try_cast("array<variant>")
+    return value.try_cast(_ARRAY)
 
 
 def as_text(value: Column) -> Column:

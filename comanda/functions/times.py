@@ -17,6 +17,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _ISO = rf"{_DATE}T{_CLOCK}(?:\.\d{{1,6}}+)?+(?:Z|[+-]\d\d:\d\d)?+"
@@ -40,26 +43,27 @@ def iso_timestamp(text: Column | str) -> Column:
     Spark's cast alone is too lenient: it also reads ``2025`` and ``2025-3-1 9:00``.
     """
     text = F.col(text) if isinstance(text, str) else text
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    parsed = F.when(has_zone, text.try_cast("timestamp")).otherwise(_read_as_utc(text))
-    return F.when(matches(text, _ISO), parsed)
+    return F.when(matches(text, _ISO), _cast_assuming_utc(text))
 
 
 def plain_timestamp(text: Column) -> Column:
     """The UTC instant written as ``yyyy-MM-dd HH:mm:ss``; null for any other text."""
-    return F.when(matches(text, f"{_DATE} {_CLOCK}"), _read_as_utc(text))
+    return F.when(matches(text, f"{_DATE} {_CLOCK}"), _cast_assuming_utc(text))
 
 
-def _read_as_utc(text: Column) -> Column:
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_micros(quotient(since_epoch, F.expr("INTERVAL '0.000001' SECOND")))
+def _cast_assuming_utc(text: Column) -> Column:
+    """A cast that ignores the session's zone. In a UTC session it is optimised to a plain one."""
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    cast_is_right = F.current_timezone().isin("UTC", "Etc/UTC", "GMT") | has_zone
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_EPOCH_WALL_CLOCK)
+    as_utc = F.timestamp_micros(quotient(since_epoch, F.expr(_MICROSECOND)))
+    return F.when(cast_is_right, text.try_cast("timestamp")).otherwise(as_utc)
 
 
 def iso_text(moment: Column) -> Column:
     """``moment`` as ISO text in UTC, with microseconds, so that text order is time order."""
-    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(moment)
-    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
-    seconds = F.translate(F.substring(wall_clock.cast("string"), 1, 19), " ", "T")
+    wall_clock = F.expr(_EPOCH_WALL_CLOCK) + F.expr(_MICROSECOND) * F.unix_micros(moment)
+    seconds = F.replace(F.substring(wall_clock.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
     fraction = F.lpad(F.pmod(F.unix_micros(moment), SECOND).cast("string"), 6, "0")
     return F.concat(seconds, F.lit("."), fraction)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from comanda.operators.joins import skew_join
 from comanda.operators.ordering import running_sum, scan_groups
-from comanda.session import materialize
+from comanda.session import materialize, materialize_as_table
 
 
 def first_come(demands: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def _serve_to_turning_point(pending: DataFrame, keys: Sequence[str]) -> DataFram
     is_beyond = F.col("turn") > F.col("point.turn")
     # Once even the smallest demand exceeds the balance, the rest need no further pass.
     exhausted = F.col("point.balance_after") < F.col("smallest")
-    return materialize(
+    return materialize_as_table(
         skew_join(tentative, per_key.dropna(subset="point"), keys, "left").select(
             *pending.columns,
             F.when(is_beyond, F.when(exhausted, amount == 0))

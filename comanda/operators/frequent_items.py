@@ -1,0 +1,44 @@
+"""Frequent values in one pass, from mergeable Misra-Gries summaries (Agarwal et al., PODS 2012)."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from comanda.session import materialize
+
+
+def frequent_items(values: DataFrame, min_share: float, error: float) -> DataFrame:
+    """``item``, ``estimate`` and ``total`` for the non-null values of a single text column whose
+    estimated count is at least ``min_share`` of the total.
+
+    An estimate is never too high, and too low by at most ``error`` times the total. Each task
+    shuffles at most ``1 / error`` counters, however many distinct values it sees.
+    """
+    summarise = partial(_summarise, math.ceil(1 / error))
+    summaries = values.toDF("item").dropna().mapInPandas(summarise, "item string, estimate long")
+    merged = materialize(summaries.groupBy("item").agg(F.sum("estimate").alias("estimate")))
+    total = merged.where(F.col("item").isNull()).select("estimate").scalar()
+    return (
+        merged.dropna()
+        .withColumn("total", total)
+        .where(F.col("estimate") >= F.col("total") * min_share)
+    )
+
+
+def _summarise(capacity: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A partition's counters, and its number of rows under a null item."""
+    counters, rows = pd.Series(dtype="int64"), 0
+    for chunk in chunks:
+        rows += len(chunk)
+        counts = pd.concat([counters, chunk["item"].value_counts(sort=False)])
+        counters = counts.groupby(level=0, sort=False).sum()
+        if len(counters) > capacity:
+            counters -= counters.nlargest(capacity + 1).iloc[-1]
+            counters = counters[counters > 0]
+    yield pd.DataFrame({"item": [*counters.index, None], "estimate": [*counters, rows]})

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.operators.joins import skew_join
-from comanda.session import materialize
+from comanda.session import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that an edge ``(a, b)`` links to another node.
 
-    A component is named after one of its nodes. In each pass every node merges into the neighbour
+    A component is named after one of its nodes. In each pass every node merges toward the neighbour
     with the lowest hash, which removes a steady share of the nodes even from a long chain. So the
     number of passes is logarithmic, and each works on a smaller graph than the last.
     """
@@ -24,17 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for earlier in reversed(merges):
-        components = _renamed(earlier, components, "component")
+        components = materialize(_renamed(earlier, components, "component"))
     return components
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return materialize_as_table(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+    """For each node, where two steps to the lowest hash among itself and its neighbours lead."""
     ranked_ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
         for end in ("a", "b")
@@ -42,7 +42,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("offer")
     )
-    return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("component")))
+    step = offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+    return materialize(_renamed(step, step, "component"))
 
 
 def _renamed(rows: DataFrame, merge: DataFrame, column: str) -> DataFrame:

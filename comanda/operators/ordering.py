@@ -32,6 +32,8 @@ SMALL_INPUT_ROWS = 50_000
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 65_536
 
+_UNCUT = -1
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -134,38 +136,52 @@ def nulls_last(value: Column) -> list[Column]:
 
 
 def scan_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    same_rows: DataFrame | None = None,
+    join_with: DataFrame | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken over the groups ``by`` in ascending ``order``.
 
     Nulls sort first and form a group of their own. With no ``by``, all rows are one group.
-    ``order`` should tell all rows of a group apart. ``rows`` is read more than once, so
-    materialize it first if it is costly to compute.
+    ``order`` should tell all rows of a group apart.
+
+    Sizing the groups reads the input again. If that is costly, materialize ``rows`` first, or pass
+    as ``same_rows`` an earlier form of them that has all the columns used here.
+
+    ``join_with`` is inner-joined to the result on ``by``. Its rows are copied to each slice of
+    their group, so the join is as balanced as the scan and needs no second shuffle of ``rows``.
     """
     terms = [F.col(term) if isinstance(term, str) else term for term in order]
-    keyed = rows.withColumns(
-        {
-            "_group": F.struct(*by) if by else F.lit(0),
-            "_sort_key": F.struct(*[term.alias(f"term{i}") for i, term in enumerate(terms)]),
-        }
-    )
-    cuts = _cut_points(keyed)
+    keys = {
+        "_group": F.struct(*by) if by else F.lit(0),
+        "_sort_key": F.struct(*[term.alias(f"term{i}") for i, term in enumerate(terms)]),
+    }
+    probed = (rows if same_rows is None else same_rows).withColumns(keys)
+    cuts = _cut_points(probed)
     if cuts is None:
         window = Window.partitionBy(*by).orderBy(*terms)
-        return rows.withColumns({name: each.within(window) for name, each in measures.items()})
+        scanned = rows.withColumns({name: each.within(window) for name, each in measures.items()})
+        return scanned if join_with is None else scanned.join(join_with, list(by))
 
     window = Window.partitionBy(*by, "_slice").orderBy(*terms)
-    values = {
-        name: each.combine(each.within(window), F.col(f"_outside_{name}"))
+    values = [
+        each.combine(each.within(window), F.col(f"_outside_{name}")).alias(name)
         for name, each in measures.items()
-    }
-    sliced = _in_slices(keyed, cuts)
-    return (
-        sliced.repartition(*by, "_slice")
-        .join(F.broadcast(_outside_each_slice(sliced, measures)), "_slice", "left")
-        .withColumns(values)
-        .select(*rows.columns, *measures)
+    ]
+    outside = _outside_each_slice(_in_slices(probed, cuts), measures)
+    scanned = (
+        _in_slices(rows.withColumns(keys), cuts)
+        .repartition(*by, "_slice")
+        .join(F.broadcast(outside), "_slice", "left")
+        .select(*rows.columns, *values, "_slice")
     )
+    if join_with is not None:
+        copies = _in_every_slice(join_with.withColumn("_group", keys["_group"]), cuts)
+        scanned = scanned.join(copies.select(*join_with.columns, "_slice"), [*by, "_slice"])
+    return scanned.drop("_slice")
 
 
 def _sample_size(spark: SparkSession) -> int:
@@ -193,14 +209,22 @@ def _cut_points(keyed: DataFrame) -> DataFrame | None:
 
 
 def _in_slices(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add ``_slice``, which rises along a group, is unique across groups, and is null if uncut."""
+    """Add ``_slice``, which rises along a group and is unique across the groups that are cut."""
     placed = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_passed", F.lit(0))
     passed = F.col("_passed")
     # Binary search for the number of cut points at or before the row, one projection per bit.
     for bit in reversed(range((2 * _sample_size(keyed.sparkSession) - 1).bit_length())):
         is_beyond = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_sort_key")
         placed = placed.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
-    return computed_once(placed, _slice=F.col("_first_slice") + passed)
+    return computed_once(placed, _slice=F.coalesce(F.col("_first_slice") + passed, F.lit(_UNCUT)))
+
+
+def _in_every_slice(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """One copy of each row for every ``_slice`` of its group."""
+    first = F.col("_first_slice")
+    spans = cuts.select("_group", first, (first + F.size("_cuts")).alias("_last_slice"))
+    slices = F.coalesce(F.sequence(first, "_last_slice"), F.array(F.lit(_UNCUT)))
+    return keyed.join(F.broadcast(spans), "_group", "left").withColumn("_slice", F.explode(slices))
 
 
 def _outside_each_slice(sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:

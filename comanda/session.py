@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -58,6 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later plans see the true size of ``rows``.
+
+    A checkpoint keeps the size that was estimated for it. Each join multiplies estimates, so in a
+    loop they grow until computing them takes longer than the work itself.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,7 +24,7 @@ from comanda.sources.folders import Folder
 from comanda.sources.tables import Table
 
 DEFAULT_DELIVERIES = 2
-MAX_BATCH_BYTES = 64 * 2**30
+MAX_BATCH_BYTES = 16 * 2**30
 
 # The clock mark that closes a log: later than any event, and within the range of pandas.
 END_OF_LOG = times.epoch_micros(datetime(2200, 1, 1))

@@ -103,7 +103,7 @@ def order_lifecycle_stream(
     """Track every order through its stages, retries and timeouts, and append each change."""
     folder = output_folder(spark, out, "order_lifecycle_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff))
+    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
     writers = [
         append_to(folder, "changes", changes),
         append_to(folder, "set_aside", activity.set_aside(inbox, unrouted_too=True)),
@@ -122,7 +122,7 @@ def work_queue_stream(
     """Feed the kitchen and delivery queues, one folder each, from the live lifecycle."""
     folder = output_folder(spark, out, "work_queue_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    items = lifecycle.work_items(track_orders(inbox, LifecycleRules(cutoff=cutoff)))
+    items = lifecycle.work_items(track_orders(inbox, LifecycleRules(cutoff=cutoff), folder))
     writer = append_to(folder, "queues", items).partitionBy("queue")
     _play_events(data_dir, inbox, [writer], deliveries)
     return (folder / "queues").read(items)
@@ -138,7 +138,7 @@ def order_notification_stream(
     """Append one thank-you or failure notice to a JSON outbox as each order finishes."""
     folder = output_folder(spark, out, "order_notification_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    notices = lifecycle.notices(track_orders(inbox, LifecycleRules(cutoff=cutoff)))
+    notices = lifecycle.notices(track_orders(inbox, LifecycleRules(cutoff=cutoff), folder))
     writer = append_to(folder, "outbox", notices, "json").options(**_JSON_TIME)
     _play_events(data_dir, inbox, [writer], deliveries)
     return spark.read.json((folder / "outbox").path, notices.schema, **_JSON_TIME)
@@ -156,7 +156,7 @@ def maintain_order_tables_stream(
     inbox = Inbox(folder / "inbox", EVENTS)
     orders, history = read_tables(spark, data_dir, ORDERS, HISTORY)
     keeper = OrderKeeper(folder, orders, history)
-    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff))
+    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
     _play_events(data_dir, inbox, [for_each_batch(folder, "tables", changes, keeper.apply)], deliveries)
 
     added = timed(without_keys(keeper.history.read(), history, HISTORY.key))
@@ -181,7 +181,7 @@ def live_store_dashboard_stream(
     folder = output_folder(spark, out, "live_store_dashboard_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
     keeper = DashboardKeeper(folder, ORDERS.read(spark, data_dir))
-    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff))
+    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
     _play_events(data_dir, inbox, [for_each_batch(folder, "dashboard", changes, keeper.apply)], deliveries)
     return keeper.figures.read()
 

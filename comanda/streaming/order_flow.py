@@ -45,7 +45,7 @@ class OrderFlow:
         self.folder, self.tokens = folder, tokens
         self.requests = Inbox(folder / "requests", REQUESTS)
         self.bus = Inbox(folder / "bus", EVENTS)
-        self.changes = track_orders(self.bus, rules)
+        self.changes = track_orders(self.bus, rules, folder)
 
         self.placed = UpsertTable(folder / "placed", ORDERS.key, ORDERS.schema)
         self.book = OrderKeeper(folder, orders, history)

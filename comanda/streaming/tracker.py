@@ -2,16 +2,22 @@
 
 A watermark does not sort. Each order therefore holds its events back until the watermark has passed
 them, when nothing earlier can still come, and then lets them act in time order. A change is final
-once emitted. A finished order stays in the state store as a small marker, so that a second start
-never revives it.
+once emitted.
+
+State is split in two to keep it cheap. A deduplication in the JVM remembers the id of every order
+that ever started, so that none is opened twice. Python sees only the orders under way, grouped into
+shards by hash, because each group costs far more to call than an order costs to advance.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import pandas as pd
@@ -20,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from comanda.functions.times import SECOND, epoch_micros
+from comanda.session import shuffle_partitions
+from comanda.sources.folders import Folder
 from comanda.streaming.feeds import Inbox
 from comanda.transforms import events as bus
 from comanda.transforms import lifecycle
@@ -34,39 +42,54 @@ from comanda.vocabulary import (
     SYSTEM_RETRY,
 )
 
+SHARDS_PER_PARTITION = 16
+
 # Times cross into Python as microseconds, which no time zone can shift.
 _CHANGE_SCHEMA = lifecycle.CHANGE_SCHEMA.replace("ts timestamp", "ts long")
 _CHANGE_COLUMNS = [column.split()[0] for column in _CHANGE_SCHEMA.split(",")]
-_STATE_SCHEMA = (
-    "local_id string, estado string, entered_at long, seq int, retry_count int, "
-    "held array<struct<at: long, event_id: long, is_start: boolean, rejects: boolean, "
-    "actor: string, local_id: string>>"
-)
 
 
-def track_orders(inbox: Inbox, rules: LifecycleRules) -> DataFrame:
-    """The stream of changes that the inbox's on-time events cause, as the replay would give them."""
+def track_orders(inbox: Inbox, rules: LifecycleRules, folder: Folder) -> DataFrame:
+    """The stream of changes that the inbox's on-time events cause, as the replay would give them.
+
+    ``folder`` is where the query that consumes the stream keeps its progress.
+    """
     limits = Limits.of(rules)
     signals = (
         lifecycle.signals(inbox.rows().where(~bus.is_late()), rules)
         .withColumn("at", F.unix_micros("ts"))
         .select("pedido_id", *Signal._fields)
     )
-    thinned = signals.mapInPandas(partial(_thin_out, limits.max_advances), signals.schema)
+    openings = signals.where("is_start").dropDuplicates(["pedido_id"])
+    marked = (
+        signals.mapInPandas(partial(_thin_out, limits.max_advances), signals.schema)
+        .withColumn("opens", F.lit(False))
+        .unionByName(openings.withColumn("opens", F.lit(True)))
+        .withColumn("ts", F.timestamp_micros("at"))
+        .withColumn("shard", F.pmod(F.xxhash64("pedido_id"), _shard_count(folder)))
+    )
     return (
-        inbox.with_watermark(thinned.withColumn("ts", F.timestamp_micros("at")), "ts", bus.MAX_DELAY_SECONDS)
-        .groupBy("pedido_id")
+        inbox.with_watermark(marked, "ts", bus.MAX_DELAY_SECONDS)
+        .groupBy("shard")
         .applyInPandasWithState(
-            partial(_update_order, limits),
-            _CHANGE_SCHEMA,
-            _STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+            partial(_update_shard, limits),
+            outputStructType=_CHANGE_SCHEMA,
+            stateStructType="orders string",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
         .withColumn("ts", F.timestamp_micros("ts"))
     )
 
 
+def _shard_count(folder: Folder) -> int:
+    """Chosen on the first run and then kept, since an order must stay in its shard."""
+    record = folder / "progress" / "shards"
+    if not record.children():
+        (record / str(SHARDS_PER_PARTITION * shuffle_partitions(folder.spark))).create()
+    return int(record.children()[0])
+
+
 class Limits(NamedTuple):
     """The lifecycle's rules in microseconds, with infinity for a limit that is not set."""
 
@@ -98,8 +121,9 @@ class Signal(NamedTuple):
 class TrackedOrder:
     """One order's progress, and the signals that it still holds back."""
 
-    pedido_id: str
     limits: Limits
+    pedido_id: str
+    is_open: bool = False
     local_id: str | None = None
     estado: str | None = None
     entered_at: int | None = None
@@ -107,6 +131,22 @@ class TrackedOrder:
     retry_count: int = 0
     held: list[Signal] = field(default_factory=list)
 
+    @classmethod
+    def restored(cls, limits: Limits, saved: list) -> TrackedOrder:
+        """The order that ``saved`` describes."""
+        *progress, held = saved
+        return cls(limits, *progress, [Signal(*signal) for signal in held])
+
+    def saved(self) -> list:
+        """All there is to remember, as plain values."""
+        identity = self.pedido_id, self.is_open, self.local_id
+        return [*identity, self.estado, self.entered_at, self.seq, self.retry_count, self.held]
+
+    @property
+    def is_under_way(self) -> bool:
+        """Whether the order needs to be remembered."""
+        return bool(self.held) or (self.is_open and not self.finished)
+
     @property
     def finished(self) -> bool:
         """Whether the order has reached a final state."""
@@ -150,7 +190,7 @@ class TrackedOrder:
 
     def _act(self, signal: Signal) -> Iterator[tuple]:
         if self.estado is None:
-            if signal.is_start:
+            if signal.is_start and self.is_open:
                 self.local_id = signal.local_id
                 yield self._enter(PLACED, signal.at, signal.actor, "start")
         elif signal.rejects and self.estado in RETRY_MARKERS:
@@ -187,26 +227,37 @@ def _thin_out(max_advances: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.
         yield chunk[(starts == 1).where(is_start, advances <= max_advances)]
 
 
-def _update_order(
+def _update_shard(
     limits: Limits, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    (pedido_id,) = key
-    order = TrackedOrder(pedido_id, limits)
-    if state.exists:
-        *progress, held = state.get
-        order = TrackedOrder(pedido_id, limits, *progress, [Signal(*signal) for signal in held])
-
-    is_idle = pedido_id is None or order.finished
+    remembered = json.loads(state.get[0]) if state.exists else []
+    restored = [TrackedOrder.restored(limits, saved) for saved in remembered]
+    orders = {order.pedido_id: order for order in restored}
     for chunk in chunks:
-        if not is_idle:
-            order.receive(map(Signal, *[chunk[name].tolist() for name in Signal._fields]))
-    if is_idle:
-        return
-
-    changes = order.settle(horizon=state.getCurrentWatermarkMs() * 1000)
-    held = [tuple(signal) for signal in order.held]
-    state.update((order.local_id, order.estado, order.entered_at, order.seq, order.retry_count, held))
-    if order.next_due < math.inf:
-        state.setTimeoutTimestamp(max(order.next_due // 1000, 1))
+        chunk = chunk[chunk["pedido_id"].notna()]
+        for pedido_id, signals in _signals_by_order(chunk).items():
+            orders.setdefault(pedido_id, TrackedOrder(limits, pedido_id)).receive(signals)
+        for pedido_id in compress(chunk["pedido_id"], chunk["opens"]):
+            orders[pedido_id].is_open = True
+
+    horizon = state.getCurrentWatermarkMs() * 1000
+    changes = [change for order in orders.values() for change in order.settle(horizon)]
+    _remember(state, [order for order in orders.values() if order.is_under_way])
     if changes:
         yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
+
+
+def _signals_by_order(chunk: pd.DataFrame) -> dict[str, list[Signal]]:
+    signals = map(Signal, *[chunk[name].tolist() for name in Signal._fields])
+    by_order = defaultdict(list)
+    for pedido_id, signal in zip(chunk["pedido_id"], signals):
+        by_order[pedido_id].append(signal)
+    return by_order
+
+
+def _remember(state: GroupState, orders: list[TrackedOrder]) -> None:
+    """Store a shard's orders, and have Spark call again when the first of them is due."""
+    state.update((json.dumps([order.saved() for order in orders]),))
+    next_due = min((order.next_due for order in orders), default=math.inf)
+    if next_due < math.inf:
+        state.setTimeoutTimestamp(max(next_due // 1000, 1))

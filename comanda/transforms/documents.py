@@ -21,7 +21,7 @@ def split_documents(files: DataFrame) -> DataFrame:
     A file that is no array, or is for no known table, gives one row with a null ``doc_no``.
     """
     is_known = F.col("table_name").isin(*[table.name for table in LOADABLE_TABLES])
-    elements = F.when(is_known, json_values.as_array(json_values.parse("content")))
+    elements = F.when(is_known, json_values.parse_array("content"))
     documents = computed_once(files, elements=elements).select(
         "file_id",
         "table_name",

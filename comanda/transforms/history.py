@@ -27,7 +27,13 @@ BY_END = ("hora_fin", "hora_inicio", "estado_id")
 
 def with_instants(rows: DataFrame, *columns: str) -> DataFrame:
     """``rows`` with the named ISO text columns read as timestamps, null where unreadable."""
-    return computed_once(rows, **{name: times.iso_timestamp(name) for name in columns})
+    return rows.withColumns({name: times.iso_timestamp(name) for name in columns})
+
+
+def with_readable(rows: DataFrame, *columns: str) -> DataFrame:
+    """The ``rows`` in which all the named ISO text columns are readable, with those read."""
+    parsed = computed_once(rows, **{name: times.iso_timestamp(name) for name in columns})
+    return parsed.dropna(subset=columns)
 
 
 def timed(history: DataFrame) -> DataFrame:
@@ -37,13 +43,16 @@ def timed(history: DataFrame) -> DataFrame:
 
 def entries(history: DataFrame) -> DataFrame:
     """The history rows with a readable start. The stored end is dropped."""
-    return with_instants(history.drop("hora_fin"), "hora_inicio").dropna(subset="hora_inicio")
+    return with_readable(history.drop("hora_fin"), "hora_inicio")
 
 
 def finished_visits(history: DataFrame) -> DataFrame:
     """The history rows that have a duration, which is added as ``micros``."""
-    visits = timed(history).withColumn("micros", times.micros_between("hora_inicio", "hora_fin"))
-    return visits.where(F.col("micros") >= 0)
+    return (
+        with_readable(history, "hora_inicio", "hora_fin")
+        .withColumn("micros", times.micros_between("hora_inicio", "hora_fin"))
+        .where(F.col("micros") >= 0)
+    )
 
 
 def order_stores(orders: DataFrame) -> DataFrame:
@@ -55,9 +64,15 @@ def ranked_by_store(history: DataFrame, orders: DataFrame) -> DataFrame:
     """Every history row with its store and its rank from the start and the end of its order."""
     rows = timed(history).select("pedido_id", "estado_id", "estado", "hora_inicio", "hora_fin")
     from_start = [*nulls_last(F.col("hora_inicio")), "estado_id"]
-    rows = scan_groups(rows, ["pedido_id"], from_start, rn_first=position())
-    rows = scan_groups(rows, ["pedido_id"], BY_END, rn_last=position_from_end())
-    return rows.join(order_stores(orders), "pedido_id").select("local_id", *rows.columns)
+    ranked = scan_groups(rows, ["pedido_id"], from_start, rn_first=position())
+    return scan_groups(
+        ranked,
+        ["pedido_id"],
+        BY_END,
+        same_rows=rows,
+        join_with=order_stores(orders),
+        rn_last=position_from_end(),
+    ).select("local_id", *ranked.columns, "rn_last")
 
 
 def newest_rows(history: DataFrame, *columns: str) -> DataFrame:
@@ -132,12 +147,12 @@ def stages_end_to_end(orders: DataFrame, history: DataFrame) -> DataFrame:
         finished_visits(history).select("pedido_id", "estado", "micros", *BY_START),
         ["pedido_id"],
         BY_START,
+        join_with=with_readable(orders.select("local_id", "pedido_id", "created_at"), "created_at"),
         stage_no=position(),
         elapsed=running_sum("micros"),
     )
-    created = with_instants(orders.select("local_id", "pedido_id", "created_at"), "created_at")
     stage_start = times.plus_micros("created_at", F.col("elapsed") - F.col("micros"))
-    return stages.join(created.dropna(subset="created_at"), "pedido_id").select(
+    return stages.select(
         "local_id",
         "pedido_id",
         "estado_id",

@@ -45,9 +45,10 @@ def funnel(history: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_state(history: DataFrame) -> DataFrame:
+def _with_next_state(history: DataFrame, stores: DataFrame | None = None) -> DataFrame:
     named = entries(history).dropna(subset="estado").select("pedido_id", "estado", *BY_START)
-    return scan_groups(named, ["pedido_id"], BY_START, next=following("estado", "hora_inicio"))
+    successor = following("estado", "hora_inicio")
+    return scan_groups(named, ["pedido_id"], BY_START, join_with=stores, next=successor)
 
 
 def transitions(history: DataFrame) -> DataFrame:
@@ -80,8 +81,7 @@ def delivery_odds(history: DataFrame, orders: DataFrame) -> DataFrame:
     those counts, so the system solved per store is as small as the vocabulary of states.
     """
     counts = (
-        _with_next_state(history.where(~is_retry_marker()))
-        .join(order_stores(orders), "pedido_id")
+        _with_next_state(history.where(~is_retry_marker()), order_stores(orders))
         .groupBy("local_id", "estado", F.col("next.estado").alias("next_estado"))
         .count()
     )

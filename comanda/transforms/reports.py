@@ -13,7 +13,7 @@ from comanda.operators.joins import skew_join
 from comanda.operators.ordering import group_size, nulls_last, position, scan_groups
 from comanda.operators.paging import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
 from comanda.session import materialize
-from comanda.transforms.history import BY_END, order_stores, timed
+from comanda.transforms.history import BY_END, order_stores, timed, with_readable
 from comanda.vocabulary import DELIVERED, PLACED
 
 
@@ -185,9 +185,8 @@ def _dwell_per_order(history: DataFrame) -> DataFrame:
     """Exact moments per order and state. They merge by addition, and leave no hot key to join."""
     minutes = F.col("minutes")
     return (
-        timed(history)
+        with_readable(history, "hora_inicio", "hora_fin")
         .withColumn("minutes", times.whole_units("hora_inicio", "hora_fin", times.MINUTE))
-        .where(minutes.isNotNull())
         .groupBy("pedido_id", "estado")
         .agg(
             F.count("*").alias("visits"),

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions import times
 from comanda.functions.numbers import MONEY_TOTAL, money_sum, or_zero
+from comanda.operators.frequent_items import frequent_items
 from comanda.operators.keyed import look_up
-from comanda.session import materialize, shuffle_partitions
+from comanda.session import materialize
 from comanda.sources.tables import PRODUCTS
-from comanda.transforms.history import with_instants
+from comanda.transforms.history import with_readable
 from comanda.vocabulary import DELIVERED
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:
     """The orders with a readable creation time, read as a timestamp."""
-    return with_instants(orders, "created_at").dropna(subset="created_at")
+    return with_readable(orders, "created_at")
 
 
 def priced_from_catalog(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -141,28 +140,10 @@ def best_sellers(orders: DataFrame, products: DataFrame, top: int) -> DataFrame:
 
 
 def frequent_products(orders: DataFrame, min_share: float) -> DataFrame:
-    """The products on about ``min_share`` or more of all order lines, from a frequent-items sketch.
+    """The products on about ``min_share`` or more of all order lines.
 
-    The sketch is sized so that a count is off by less than a fifth of that threshold. Sketches are
-    merged in two steps, so no task receives one from every input partition.
+    A count is too low by at most a fifth of that threshold.
     """
-    tracked, reported = F.lit(math.ceil(20 / min_share)), F.lit(math.ceil(2 / min_share))
-    lines = orders.select(F.explode("productos.producto_id").alias("producto_id")).dropna()
-    lane = F.spark_partition_id() % shuffle_partitions(orders.sparkSession)
-    merged = (
-        lines.withColumn("lane", lane)
-        .groupBy("lane")
-        .agg(
-            F.call_function("approx_top_k_accumulate", "producto_id", tracked).alias("sketch"),
-            F.count("*").alias("lines"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
-            F.sum("lines").alias("total_lines"),
-        )
-    )
-    estimates = F.call_function("approx_top_k_estimate", "sketch", reported)
-    return (
-        merged.select(F.inline(estimates).alias("producto_id", "estimated_lines"), "total_lines")
-        .where(F.col("estimated_lines") >= F.col("total_lines") * min_share)
-    )
+    lines = orders.select(F.explode("productos.producto_id"))
+    frequent = frequent_items(lines, min_share, error=min_share / 5)
+    return frequent.toDF("producto_id", "estimated_lines", "total_lines")

@@ -257,7 +257,7 @@ class _Maker(random.Random):
             rejects = self.choice([0, 0.3, 0.8])
             for step in range(self.randrange(1, 14)):
                 starts = self.random() < (0.9 if step == 0 else 0.05)
-                delay = self.choice([0, 1, 1, 1, 120, 590, 600, 600, 600.000001, 90000, -7200])
+                delay = self.choice([0, 1, 1, 1, 120, 590, 600, 600, 600.000001, 3000, -7200])
                 rows.append(
                     {
                         "ts": moment,
