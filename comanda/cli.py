@@ -46,7 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")

@@ -31,7 +31,9 @@ def forecast_demand(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     day = F.col("day")
     counts = materialize(
         dated_orders(orders)
-        .groupBy("local_id", F.datediff(times.utc_date("created_at"), F.lit(first_day)).alias("day"))
+        .groupBy(
+            "local_id", F.datediff(times.utc_date("created_at"), F.lit(first_day)).alias("day")
+        )
         .count()
     )
     past = counts.where(day < 0)
@@ -60,7 +62,7 @@ def forecast_demand(orders: DataFrame, first_day: date, days: int) -> DataFrame:
 
 
 def _chain_forecast(past: DataFrame, day: Column) -> Column:
-    """The chain's expected orders on ``day``: a line through its weekly totals, split by weekday."""
+    """The chain's orders on ``day``: the trend of its weekly totals, split by weekday."""
     weekday, week = F.pmod(day, 7), F.floor(day / 7)
     weeks = (
         past.where(week >= -TREND_WEEKS)

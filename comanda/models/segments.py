@@ -34,18 +34,15 @@ def segment_customers(orders: DataFrame, at: datetime, segments: int) -> DataFra
             money_sum(F.when(F.col("costo") > 0, F.col("costo"))).alias("spend"),
         )
     )
-    all_alike = customers.withColumn("segment", F.lit(0))
     if customers.isEmpty():
-        return all_alike
+        return customers.withColumn("segment", F.lit(0))
 
     raw = F.array(F.col("recency_days").cast("double"), F.log1p("total_pedidos"), F.log1p("spend"))
     points = customers.withColumn("raw", array_to_vector(raw))
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points)
-    if not scaler.std.numNonzeros():
-        return all_alike
-
-    points = scaler.transform(points)
-    model = KMeans(k=segments, seed=0, maxIter=30, tol=1e-2).fit(points)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    points = scaler.fit(points).transform(points)
+    # The block solver fails on fewer distinct points than segments.
+    model = KMeans(k=segments, seed=0, maxIter=30, tol=1e-2, solver="row").fit(points)
 
     spend = [center[-1] for center in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

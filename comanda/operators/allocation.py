@@ -42,7 +42,7 @@ def first_come(demands: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _serve_to_turning_point(pending: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One pass. Demands that it leaves open have a null ``granted`` and the balance to go on from."""
+    """One pass. Demands left open have a null ``granted`` and the balance to go on from."""
     amount, balance = F.col("amount"), F.col("balance")
     is_small = amount <= F.greatest(balance, F.lit(0)) / 2
     small_amount = F.when(is_small, amount).otherwise(0)

@@ -1,8 +1,8 @@
 """Inserts, patches and deletions applied to a keyed table as one batch.
 
-Changes carry a ``turn``, a value that orders them and is unique to each, and a ``refusal``, which is
-null unless the change is invalid in itself. Judging replaces the refusal by an ``outcome``. Competing
-changes are settled by aggregating over turns, so a hot key is reduced before the shuffle.
+Changes carry a ``turn``, a value that orders them and is unique to each, and a ``refusal``, which
+is null unless the change is invalid in itself. Judging replaces the refusal by an ``outcome``.
+Competing changes are settled by aggregating over turns, so a hot key is reduced before the shuffle.
 """
 
 from __future__ import annotations

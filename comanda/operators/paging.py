@@ -75,7 +75,9 @@ def keyset_pages(
     )
     rows_so_far = running_sum((~F.col("_is_cursor")).cast("int"))
     numbered = materialize(
-        scan_groups(materialize(entries), ["_list"], ["_label", "_is_cursor"], _position=rows_so_far)
+        scan_groups(
+            materialize(entries), ["_list"], ["_label", "_is_cursor"], _position=rows_so_far
+        )
     )
 
     passed = numbered.where("_is_cursor").select(
@@ -101,7 +103,9 @@ def _members(
     for name in filters:
         own_or_any = F.array_distinct(F.array(name, F.lit(None)))
         table = table.withColumn(f"_under_{name}", F.explode(own_or_any))
-    listed = table.select(_list_name([f"_under_{name}" for name in filters]).alias("_list"), *columns)
+    listed = table.select(
+        _list_name([f"_under_{name}" for name in filters]).alias("_list"), *columns
+    )
     return skew_join(listed, requests.select("_list").distinct(), ["_list"], "left_semi")
 
 
@@ -117,4 +121,6 @@ def _with_items(placed: DataFrame, numbered: DataFrame) -> DataFrame:
         .agg(in_order["_label"].alias("items"))
     )
     items = F.when(F.col("size").isNotNull(), F.coalesce("items", F.array()))
-    return skew_join(placed, pages, page, "left").withColumn("items", items).drop("_list", "_skipped")
+    return (
+        skew_join(placed, pages, page, "left").withColumn("items", items).drop("_list", "_skipped")
+    )

@@ -52,7 +52,9 @@ def money(minimum: float) -> Rule:
 
 def whole_number(minimum: int) -> Rule:
     """A number with a whole value that fits an integer column."""
-    return Rule(json_values.as_whole_number, {"minimum": lambda value: value.cast("int") >= minimum})
+    return Rule(
+        json_values.as_whole_number, {"minimum": lambda value: value.cast("int") >= minimum}
+    )
 
 
 def array_of(item: Rule, min_length: int = 0) -> Rule:

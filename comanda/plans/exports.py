@@ -22,7 +22,7 @@ ARCHIVE_DATABASE = "comanda_archive"
 def export_snapshot(
     spark: SparkSession, data_dir: str, out: str | None = None, at: datetime = LAST_EXPORT
 ) -> DataFrame:
-    """Export the orders and their history in full as stamped JSON Lines, and return the manifest."""
+    """Export orders and history in full as stamped JSON Lines, and return the manifest."""
     root = output_folder(spark, out, "export_snapshot") / "exports"
     tables = {table.name: table.read(spark, data_dir) for table in EXPORTED_TABLES}
     return export_files.write_snapshot(root, tables, at)
@@ -37,8 +37,8 @@ def analytics_refresh(
 ) -> DataFrame:
     """The nightly job: export, register, and publish the four reports from the newest export.
 
-    Keep ``out`` from night to night. Each of ``export_times`` that it lacks is exported, which makes
-    up for a missed run. The reports are saved under the stamp that they were computed from.
+    Keep ``out`` from night to night. Each of ``export_times`` that it lacks is exported, which
+    makes up for a missed run. The reports are saved under the stamp that they were computed from.
     """
     folder = output_folder(spark, out, "analytics_refresh")
     for at in export_times:
@@ -56,7 +56,9 @@ def analytics_refresh(
             "state_dwell_stats": reports.dwell_by_state(history),
         }
     )
-    return reduce(DataFrame.union, [reports.long_form(rows, name) for name, rows in published.items()])
+    return reduce(
+        DataFrame.union, [reports.long_form(rows, name) for name, rows in published.items()]
+    )
 
 
 def _restored_archive(folder: Folder, data_dir: str) -> Folder:

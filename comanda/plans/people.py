@@ -54,7 +54,7 @@ def user_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_directory_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish one directory of admins, store managers and users, and the stores, without passwords."""
+    """Publish one directory of admins, managers and users, and the stores, without passwords."""
     folder = output_folder(spark, out, "user_directory_merge")
     accounts, stores = read_tables(spark, data_dir, USERS, STORES)
     folder.save_table(STORES, users.without_secrets(stores))

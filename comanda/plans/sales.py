@@ -28,7 +28,9 @@ def top_products_per_store(spark: SparkSession, data_dir: str, top: int = 10) ->
     return sales.best_sellers(*read_tables(spark, data_dir, ORDERS, PRODUCTS), top)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, min_together: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, data_dir: str, min_together: int = 3
+) -> DataFrame:
     """The product pairs that a store's customers order together, with confidence and lift."""
     return baskets.product_pairs(ORDERS.read(spark, data_dir), min_together)
 

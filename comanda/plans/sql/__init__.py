@@ -1,4 +1,4 @@
-"""What the reporting jobs return, stated in plain DuckDB SQL over tables named like the stored ones.
+"""What the reporting jobs return, stated in plain DuckDB SQL over the stored tables.
 
 These are the readable definitions of the figures, written without regard for scale. A statement may
 use the views in ``views/``, and a view may use another.
@@ -12,7 +12,7 @@ from importlib.resources.abc import Traversable
 
 
 def statements() -> dict[str, str]:
-    """Each job's name with its statement, made self-contained by defining the views that it uses."""
+    """Each job's name with its statement, completed by the views that it uses."""
     views = _texts(files(__name__) / "views")
 
     def completed(statement: str) -> str:

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT local_id, visit.estado, unnest([hora_inicio, hora_fin]) AS moment, unnest([1, -1]) AS step
+    SELECT local_id, visit.estado,
+           unnest([hora_inicio, hora_fin]) AS moment, unnest([1, -1]) AS step
     FROM timed_history AS visit JOIN pedidos USING (pedido_id)
     WHERE visit.estado IS NOT NULL AND hora_fin > hora_inicio
 ), loads AS (

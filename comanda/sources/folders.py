@@ -74,7 +74,7 @@ class Folder:
         return self.read(rows)
 
     def save_together(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Publish several outputs as subfolders in one step, so that none appears without the rest."""
+        """Publish several outputs as subfolders in one step, so that all appear or none."""
 
         def write(path: str) -> None:
             for name, rows in outputs.items():

@@ -1,7 +1,7 @@
 """A keyed Parquet table that a stream keeps current without rewriting it.
 
-The folder holds a full copy under ``base`` and, under ``changes``, the rows that each batch added or
-replaced. A batch writes only what it touched. A reader takes the newest version of each key, and
+The folder holds a full copy under ``base`` and, under ``changes``, the rows that each batch added
+or replaced. A batch writes only what it touched. A reader takes the newest version of each key, and
 ``compact`` folds the changes into a new base when they have piled up.
 """
 
@@ -50,7 +50,9 @@ class UpsertTable:
         rows = self._rows("base", base_batch, matching)
         if later:
             newest = latest_per_key(self._rows("changes", later, matching), self.keys, "batch")
-            rows = without_keys(rows, newest, self.keys).unionByName(newest) if base_batch else newest
+            rows = (
+                without_keys(rows, newest, self.keys).unionByName(newest) if base_batch else newest
+            )
         return rows.select(*self.schema.names)
 
     def compact(self) -> None:

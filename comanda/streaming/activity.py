@@ -12,7 +12,9 @@ from comanda.transforms import events as bus
 from comanda.vocabulary import REJECTED, STAFF_SOURCES, UNKNOWN
 
 # Merges each task's events into sessions before the shuffle, which tames a shared staff id.
-MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+MERGE_SESSIONS_EARLY = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def set_aside(inbox: Inbox, unrouted_too: bool = False) -> DataFrame:
@@ -20,18 +22,25 @@ def set_aside(inbox: Inbox, unrouted_too: bool = False) -> DataFrame:
     reason = F.when(bus.is_late(), "late")
     if unrouted_too:
         reason = reason.when(~bus.is_routed(), bus.route())
-    return inbox.rows().withColumn("reason", reason).dropna(subset="reason").dropDuplicates(["event_id"])
+    return (
+        inbox.rows()
+        .withColumn("reason", reason)
+        .dropna(subset="reason")
+        .dropDuplicates(["event_id"])
+    )
 
 
 def _each_once(inbox: Inbox, events: DataFrame) -> DataFrame:
     """Watermarked ``events`` without repeats. The clock's rows have a null ``event_id``."""
-    return inbox.with_watermark(events, "ts", bus.MAX_DELAY_SECONDS).dropDuplicates(["event_id", "ts"])
+    return inbox.with_watermark(events, "ts", bus.MAX_DELAY_SECONDS).dropDuplicates(
+        ["event_id", "ts"]
+    )
 
 
 def order_windows(
     inbox: Inbox, orders: DataFrame, length: str = "1 hour", step: str = "15 minutes"
 ) -> DataFrame:
-    """The starts and their order value per store and sliding window, each emitted when it closes."""
+    """The starts and their order value per store and sliding window, emitted as it closes."""
     starts = inbox.rows().where(~bus.is_late() & (bus.route() == "start"))
     valued = starts.select(
         "event_id",

@@ -1,7 +1,7 @@
 """How logs reach the streams, and how streams are written and run.
 
-Producers publish Parquet deliveries into an inbox folder, and now and then a clock mark that says up
-to which arrival time the log is complete. Watermarks follow those marks alone. So time moves on
+Producers publish Parquet deliveries into an inbox folder, and now and then a clock mark that says
+up to which arrival time the log is complete. Watermarks follow those marks alone. So time moves on
 while no events come, and a sender with a wrong clock cannot push the watermark past everyone else.
 """
 
@@ -103,7 +103,9 @@ class Inbox:
         return reader.parquet(self.folder.path)
 
 
-def append_to(folder: Folder, name: str, rows: DataFrame, file_format: str = "parquet") -> DataStreamWriter:
+def append_to(
+    folder: Folder, name: str, rows: DataFrame, file_format: str = "parquet"
+) -> DataStreamWriter:
     """A query that appends ``rows`` to ``folder/name`` exactly once."""
     return rows.writeStream.format(file_format).options(
         path=(folder / name).path, checkpointLocation=(folder / "progress" / name).path
@@ -148,7 +150,7 @@ def play_log(
     deliveries: int,
     with_clock: bool = False,
 ) -> None:
-    """Deliver a recorded ``log`` in order of ``arrival``, resuming the queries after each delivery."""
+    """Deliver a recorded ``log`` in order of ``arrival``, draining the queries after each part."""
     for period in periods_of(log.select(arrival), deliveries):
         inbox.deliver_period(log, arrival, period)
         if with_clock:

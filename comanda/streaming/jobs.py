@@ -1,8 +1,8 @@
 """The live jobs, run over a recorded log.
 
 Each job delivers the log to an inbox in ``deliveries`` parts, resumes its queries from their
-checkpoints after each part, and returns what they wrote. The result does not depend on the number of
-parts. Running a job again with the same ``out`` folder resumes it wherever it stopped.
+checkpoints after each part, and returns what they wrote. The result does not depend on the number
+of parts. Running a job again with the same ``out`` folder resumes it wherever it stopped.
 """
 
 from __future__ import annotations
@@ -157,7 +157,9 @@ def maintain_order_tables_stream(
     orders, history = read_tables(spark, data_dir, ORDERS, HISTORY)
     keeper = OrderKeeper(folder, orders, history)
     changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
-    _play_events(data_dir, inbox, [for_each_batch(folder, "tables", changes, keeper.apply)], deliveries)
+    _play_events(
+        data_dir, inbox, [for_each_batch(folder, "tables", changes, keeper.apply)], deliveries
+    )
 
     added = timed(without_keys(keeper.history.read(), history, HISTORY.key))
     details = F.from_json("details", "local_id string, seq int")
@@ -182,7 +184,9 @@ def live_store_dashboard_stream(
     inbox = Inbox(folder / "inbox", EVENTS)
     keeper = DashboardKeeper(folder, ORDERS.read(spark, data_dir))
     changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
-    _play_events(data_dir, inbox, [for_each_batch(folder, "dashboard", changes, keeper.apply)], deliveries)
+    _play_events(
+        data_dir, inbox, [for_each_batch(folder, "dashboard", changes, keeper.apply)], deliveries
+    )
     return keeper.figures.read()
 
 
@@ -245,7 +249,9 @@ def order_flow_end_to_end(
     requests, bus_events = read_tables(spark, data_dir, REQUESTS, EVENTS)
     requests = requests.where(F.col("route").isin(*flow.ROUTES))
     front_desk, back_office = flow.front_desk(), flow.back_office()
-    for period in periods_of(requests.select("ts").union(bus_events.select("arrived_at")), deliveries):
+    for period in periods_of(
+        requests.select("ts").union(bus_events.select("arrived_at")), deliveries
+    ):
         flow.requests.deliver_period(requests, "ts", period)
         flow.bus.deliver_period(bus_events, "arrived_at", period)
         drain(front_desk)

@@ -60,7 +60,9 @@ class DashboardKeeper:
 
     def __init__(self, folder: Folder, orders: DataFrame):
         self.orders = orders
-        self.figures = UpsertTable(folder / "dashboard", ["local_id"], T.StructType.fromDDL(self._SCHEMA))
+        self.figures = UpsertTable(
+            folder / "dashboard", ["local_id"], T.StructType.fromDDL(self._SCHEMA)
+        )
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add the batch's movements to the figures of the stores that it touched."""
@@ -86,8 +88,10 @@ class StockKeeper:
         )
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Serve the batch's cooked orders. Batches follow event time, so the order holds overall."""
-        done = changes.where(F.col("estado") == COOKED).select(*ORDERS.key, F.col("ts").alias("cooked_at"))
+        """Serve the batch's cooked orders. Batches follow event time, so none jumps the queue."""
+        done = changes.where(F.col("estado") == COOKED).select(
+            *ORDERS.key, F.col("ts").alias("cooked_at")
+        )
         cooked = self.orders.read(done.drop("cooked_at")).join(done, list(ORDERS.key))
         in_stock = self.products.read(before_batch=batch_id)
         lines = stock.allocations(cooked, in_stock)
@@ -121,9 +125,15 @@ class CatalogKeeper:
     def apply(self, requests: DataFrame, batch_id: int) -> None:
         """Merge the batch's accepted requests into the table, and quarantine the others."""
         key, fields = PRODUCTS.key, catalog.PATCH_FIELDS
-        deletions = catalog.deletion_requests(requests, self.tokens).withColumn("deleted", F.lit(True))
-        wishes = catalog.patch_requests(requests, self.tokens).unionByName(deletions, allowMissingColumns=True)
-        judged = materialize(keyed.judge_patches(self.table.read(before_batch=batch_id), wishes, key))
+        deletions = catalog.deletion_requests(requests, self.tokens).withColumn(
+            "deleted", F.lit(True)
+        )
+        wishes = catalog.patch_requests(requests, self.tokens).unionByName(
+            deletions, allowMissingColumns=True
+        )
+        judged = materialize(
+            keyed.judge_patches(self.table.read(before_batch=batch_id), wishes, key)
+        )
 
         refused = judged.where(F.col("outcome") != "updated")
         (self.folder / "quarantine" / f"batch={batch_id}").save(
@@ -140,4 +150,6 @@ class CatalogKeeper:
             holds(F.bool_or("deleted")).alias("deleted"),
             *values,
         )
-        self.table.upsert(merged.withColumns({name: keyed.assigned(name) for name in fields}), batch_id)
+        self.table.upsert(
+            merged.withColumns({name: keyed.assigned(name) for name in fields}), batch_id
+        )

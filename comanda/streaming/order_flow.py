@@ -84,7 +84,8 @@ class OrderFlow:
         judged = starts.unionByName(events.judge_actions(requests), allowMissingColumns=True)
         is_accepted = F.col("outcome").isin("created", "published")
         (self.folder / "quarantine" / f"batch={batch_id}").save(
-            judged.where(~is_accepted).select("request_id", "ts", F.col("outcome").alias("reason"), "body")
+            judged.where(~is_accepted)
+            .select("request_id", "ts", F.col("outcome").alias("reason"), "body")
         )
         published = judged.where(is_accepted).withColumns(
             {"event_id": F.col("request_id").bitwiseXOR(_SIGN_BIT), "arrived_at": F.col("ts")}
@@ -98,7 +99,7 @@ class OrderFlow:
         self.outbox.upsert(lifecycle.notices(changes), batch_id)
 
     def summary(self) -> DataFrame:
-        """One row per tracked order, put together from everything that the system wrote about it."""
+        """One row per tracked order, from everything that the system wrote about it."""
         key = list(ORDERS.key)
         tracked = self.book.changes.read().groupBy(*key).agg(
             F.min("ts").alias("started_at"),
@@ -112,7 +113,8 @@ class OrderFlow:
             self.book.orders.read().select(*key, F.col("estado").alias("stored_estado")),
             self.queues.read().groupBy(*key).agg(F.count("*").alias("work_items")),
             self.stock.allocations.read().groupBy(*key).agg(
-                F.count_if(accepted).alias("lines_served"), F.count_if(~accepted).alias("lines_unserved")
+                F.count_if(accepted).alias("lines_served"),
+                F.count_if(~accepted).alias("lines_unserved"),
             ),
         ]
         for trace in traces:

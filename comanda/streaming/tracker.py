@@ -154,7 +154,7 @@ class TrackedOrder:
 
     @property
     def next_due(self) -> float:
-        """When the next held signal acts or the order times out; infinite if neither will happen."""
+        """When the next held signal acts or the order times out; infinite if never."""
         return min(self._deadline, self.held[0].at if self.held else math.inf)
 
     def receive(self, signals: Iterable[Signal]) -> None:

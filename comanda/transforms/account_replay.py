@@ -82,8 +82,12 @@ def _without_repeats(steps: DataFrame) -> DataFrame:
     stays. So a client that floods one account costs the replay two steps.
     """
     effect = ("action", "correo", "customers_only", "role", "new_correo")
-    runs = scan_groups(steps, ["circle"], ["turn"], before=preceding(*effect), after=following(*effect))
-    is_inside = F.col("before").eqNullSafe(F.struct(*effect)) & F.col("after").eqNullSafe(F.col("before"))
+    runs = scan_groups(
+        steps, ["circle"], ["turn"], before=preceding(*effect), after=following(*effect)
+    )
+    is_inside = (
+        F.col("before").eqNullSafe(F.struct(*effect)) & F.col("after").eqNullSafe(F.col("before"))
+    )
     return runs.where(~is_inside).select(*steps.columns)
 
 

@@ -17,7 +17,7 @@ _PAIR = ["local_id", "product_a", "product_b"]
 
 
 def product_pairs(orders: DataFrame, min_together: int) -> DataFrame:
-    """The pairs that share at least ``min_together`` of a store's baskets, with confidence and lift.
+    """The pairs in at least ``min_together`` of a store's baskets, with confidence and lift.
 
     The counts are exact, but a basket does not offer all its pairs as candidates:
 

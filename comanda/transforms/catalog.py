@@ -134,7 +134,7 @@ def deletion_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def price_points(products: DataFrame, patches: DataFrame) -> DataFrame:
-    """Every price that a product was given: the stored one, with a null ``turn``, and each update."""
+    """Every price of every product: the stored one, with a null ``turn``, and each update."""
     updates = patches.where((F.col("outcome") == "updated") & F.col("set_precio").isNotNull())
     return products.select(*KEY, "precio").unionByName(
         updates.select(*KEY, "turn", F.col("set_precio.value").alias("precio")),

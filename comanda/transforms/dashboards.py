@@ -40,7 +40,9 @@ AGE_UNITS = {"days": times.DAY, "hours": times.HOUR, "minutes": times.MINUTE}
 def scorecard(stores: DataFrame, orders: DataFrame) -> DataFrame:
     """Order count, revenue and mean ticket of every listed store, with zeros where it has none."""
     sales = orders.groupBy("local_id").agg(
-        F.count("*").alias("orders"), F.count("costo").alias("priced"), F.sum("costo").alias("total")
+        F.count("*").alias("orders"),
+        F.count("costo").alias("priced"),
+        F.sum("costo").alias("total"),
     )
     return stores.join(sales, "local_id", "left").select(
         "local_id",
@@ -119,13 +121,17 @@ def rates(orders: DataFrame) -> DataFrame:
         .groupBy("local_id")
         .agg(F.count("*").alias("orders"), F.create_map(*by_metric).alias("counts"))
         .select("*", F.explode("counts").alias("metric", "value"))
-        .select("local_id", "metric", "value", percent(F.col("value"), F.col("orders")).alias("pct"))
+        .select(
+            "local_id", "metric", "value", percent(F.col("value"), F.col("orders")).alias("pct")
+        )
     )
 
 
 def board(orders: DataFrame) -> DataFrame:
     """All orders numbered newest first, over the whole book and within their stored state."""
-    rows = with_instants(orders.select("local_id", "pedido_id", "estado", "created_at"), "created_at")
+    rows = with_instants(
+        orders.select("local_id", "pedido_id", "estado", "created_at"), "created_at"
+    )
     newest_first = [*nulls_last(-F.unix_micros("created_at")), "local_id", "pedido_id"]
     placed = scan_groups(rows, [], newest_first, place=position())
     return scan_groups(placed, ["estado"], newest_first, same_rows=rows, place_in_state=position())

@@ -43,11 +43,13 @@ def _key_field(index: int) -> Column:
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
-    """Add each document's key and ``outcome``. Of those with one key, the last in load order wins."""
+    """Add each document's key and ``outcome``. Of those with one key, the last one wins."""
     keyed = materialize(
         documents.withColumns(
             {
-                f"key{index + 1}": non_empty(json_values.as_text(F.col("fields")[_key_field(index)]))
+                f"key{index + 1}": non_empty(
+                    json_values.as_text(F.col("fields")[_key_field(index)])
+                )
                 for index in (0, 1)
             }
         ).drop("fields")

@@ -81,11 +81,17 @@ def judge_actions(requests: DataFrame) -> DataFrame:
     manual = {
         "source": first_non_empty(body_text("source"), F.lit("manual")),
         "event_type": body_text("type"),
-        **{name: json_values.as_text(detail[name]) for name in ("order_id", "empleado_id", "status")},
+        **{
+            name: json_values.as_text(detail[name])
+            for name in ("order_id", "empleado_id", "status")
+        },
     }
     events = computed_once(
         requests_to(requests, *ACTION_ROUTES),
-        **{name: non_empty(F.when(is_manual, manual[name]).otherwise(standard[name])) for name in manual},
+        **{
+            name: non_empty(F.when(is_manual, manual[name]).otherwise(standard[name]))
+            for name in manual
+        },
     )
     needed = F.when(is_manual, F.col("event_type")).otherwise(F.concat("order_id", "empleado_id"))
     return events.select(
@@ -109,7 +115,8 @@ def judge_status_messages(messages: DataFrame) -> DataFrame:
     notes = computed_once(parsed, note=F.coalesce(as_json, *map(_split_note, SEPARATORS)))
     logged = F.concat("id_pedido", "estado").isNotNull()
     outcome = first_applying({"logged": logged, "unparsable": F.col("format").isNull()}, "blank")
-    return notes.select("*", "note.*", F.date_trunc("second", "sent_at").alias("created_at")).select(
+    created_at = F.date_trunc("second", "sent_at").alias("created_at")
+    return notes.select("*", "note.*", created_at).select(
         "message_id",
         outcome.alias("outcome"),
         "format",

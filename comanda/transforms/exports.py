@@ -1,7 +1,7 @@
 """The lines of JSON Lines exports: reading, counting and comparing them.
 
-Input rows have a ``table_name``, a ``snapshot`` stamp and the raw ``line``. Old exports are dirty, so
-these functions parse the lines themselves rather than let a lenient reader coerce their values.
+Input rows have a ``table_name``, a ``snapshot`` stamp and the raw ``line``. Old exports are dirty,
+so these functions parse the lines themselves rather than let a lenient reader coerce their values.
 """
 
 from __future__ import annotations
@@ -149,7 +149,9 @@ def order_changes(lines: DataFrame) -> DataFrame:
     )
     tracked = [read(_field(name)).alias(name) for name, read in TRACKED_FIELDS.items()]
     sides = F.array(
-        F.struct(F.when(F.col("number") > 1, F.col("snapshot")).alias("at"), F.lit(True).alias("new")),
+        F.struct(
+            F.when(F.col("number") > 1, F.col("snapshot")).alias("at"), F.lit(True).alias("new")
+        ),
         F.struct(F.col("next.snapshot").alias("at"), F.lit(False).alias("new")),
     )
     versions = computed_once(

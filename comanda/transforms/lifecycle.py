@@ -1,10 +1,11 @@
 """The order lifecycle as a replay of events, and what follows from its state changes.
 
-An order begins with its first start event. Each later advance, whatever its type, moves it one stage
-on. A rejection in the kitchen or on the road instead writes a retry marker and repeats the stage,
-until the retries run out. An order that waits too long in any stage fails.
+An order begins with its first start event. Each later advance, whatever its type, moves it one
+stage on. A rejection in the kitchen or on the road instead writes a retry marker and repeats the
+stage, until the retries run out. An order that waits too long in any stage fails.
 
-Both this replay and the live tracker produce *changes*: one row per state entered or marker written.
+Both this replay and the live tracker produce *changes*: one row per state entered or marker
+written.
 """
 
 from __future__ import annotations
@@ -111,7 +112,9 @@ def replay(events: DataFrame, rules: LifecycleRules) -> DataFrame:
     seq, ts = F.col("number") + retries + 1, F.col("ts")
     cause = first_applying({"start": F.col("is_start"), "reentry": is_retry}, "advance")
     written = F.array(
-        F.when(is_retry, _change(seq - 1, translated(stage, RETRY_MARKERS), ts, SYSTEM_RETRY, "marker")),
+        F.when(
+            is_retry, _change(seq - 1, translated(stage, RETRY_MARKERS), ts, SYSTEM_RETRY, "marker")
+        ),
         F.when(~exhausted, _change(seq, stage, ts, F.col("actor"), cause)),
         F.when(exhausted, _change(seq, FAILED, ts, SYSTEM, "rejections")),
         F.when(F.col("times_out"), _change(seq + 1, FAILED, deadline, SYSTEM, "timeout")),
@@ -222,7 +225,9 @@ def timed_out_orders(events: DataFrame, rules: LifecycleRules) -> DataFrame:
 def as_history(changes: DataFrame) -> DataFrame:
     """Consecutive changes as rows of the history table. ``details`` keeps their other columns."""
     in_order = Window.partitionBy("pedido_id").orderBy("seq")
-    end = interval_end(F.col("ts"), F.lead("ts").over(in_order), F.lead(_is_marker()).over(in_order))
+    end = interval_end(
+        F.col("ts"), F.lead("ts").over(in_order), F.lead(_is_marker()).over(in_order)
+    )
     start = times.iso_text(F.col("ts"))
     return changes.withColumn("end", end).select(
         "pedido_id",
@@ -264,7 +269,10 @@ def outcomes_by_store(changes: DataFrame, history: DataFrame) -> DataFrame:
 def work_items(changes: DataFrame) -> DataFrame:
     """The jobs that changes put on the kitchen and delivery queues."""
     kitchen = {"COCINAR": F.col("cause") == "start", "COCINAR_RETRY": _is_marker(KITCHEN_MARKER)}
-    delivery = {"DELIVERY": F.col("estado") == ON_THE_WAY, "DELIVERY_RETRY": _is_marker(DELIVERY_MARKER)}
+    delivery = {
+        "DELIVERY": F.col("estado") == ON_THE_WAY,
+        "DELIVERY_RETRY": _is_marker(DELIVERY_MARKER),
+    }
     queue = F.when(F.col("action").isin(*kitchen), "cocina").otherwise("delivery")
     return (
         changes.withColumn("action", first_applying({**kitchen, **delivery}))
@@ -274,7 +282,7 @@ def work_items(changes: DataFrame) -> DataFrame:
 
 
 def notices(changes: DataFrame) -> DataFrame:
-    """One message for the customer of each order that ends: thanks, or an apology with the cause."""
+    """One message for each order that ends: thanks, or an apology with the cause."""
     state = F.col("estado")
     return changes.where(state.isin(*FINAL_STATES)).select(
         "pedido_id",

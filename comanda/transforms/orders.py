@@ -125,7 +125,9 @@ def creation_events(orders: DataFrame) -> DataFrame:
 def status_answers(requests: DataFrame, tokens: DataFrame, orders: DataFrame) -> DataFrame:
     """The answer to every status request. Only the order's own customer sees its state."""
     keys = [non_blank(body_text(name)).alias(name) for name in ORDERS.key]
-    asked = requests_to(requests, "order_status", tokens=tokens).select("request_id", "caller", *keys)
+    asked = requests_to(requests, "order_status", tokens=tokens).select(
+        "request_id", "caller", *keys
+    )
     outcome = first_applying(
         {
             "denied": is_anonymous(),
@@ -143,8 +145,9 @@ def status_answers(requests: DataFrame, tokens: DataFrame, orders: DataFrame) ->
 def repriced(judged: DataFrame, prices: DataFrame) -> DataFrame:
     """Each created order's total at the prices in force when it was placed.
 
-    ``prices`` has a ``precio`` per product and ``turn``, null for the stored price. Lines and prices
-    are merged into one timeline per product, so a line never meets every version of its product.
+    ``prices`` has a ``precio`` per product and ``turn``, null for the stored price. Lines and
+    prices are merged into one timeline per product, so a line never meets every version of its
+    product.
     """
     lines = judged.where(F.col("outcome") == "created").select(
         "local_id", "turn", "costo", F.inline("productos"), F.lit(True).alias("is_line")

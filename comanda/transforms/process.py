@@ -213,7 +213,9 @@ def dwell_percentiles(history: DataFrame, orders: DataFrame, accuracy: int = 200
     Each is a value of its group whose rank is off by about ``1 / accuracy`` of the group at most.
     """
     seconds = quotient(F.col("micros"), F.lit(times.SECOND)).alias("seconds")
-    samples = finished_visits(history).dropna(subset="estado").select("pedido_id", "estado", seconds)
+    samples = (
+        finished_visits(history).dropna(subset="estado").select("pedido_id", "estado", seconds)
+    )
     in_stores = samples.join(order_stores(orders), "pedido_id")
     quantiles = F.percentile_approx("seconds", list(DWELL_QUANTILES.values()), accuracy)
     return (

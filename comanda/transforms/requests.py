@@ -22,9 +22,9 @@ ACCOUNT_ROUTES = ("user_get", "user_update", "user_delete")
 
 
 def with_callers(requests: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Replace the header by a ``verdict`` on its token and, if valid, ``caller`` and ``caller_role``.
+    """Replace each request's header by a ``verdict`` on its token.
 
-    A valid token always has a role, but it may lack an email.
+    A valid token also gives a ``caller_role`` and, unless it lacks an email, a ``caller``.
     """
     header = trimmed(F.col("auth_header"))
     bearers = computed_once(requests, token=non_blank(F.regexp_replace(header, "(?i)^bearer ", "")))
@@ -137,13 +137,16 @@ def access_decisions(requests: DataFrame, tokens: DataFrame, users: DataFrame) -
     targeted = ("password_change", *ACCOUNT_ROUTES)
     # Only requests that aim at an account need their body, and others may carry whole images.
     slim = requests.withColumn("body", F.when(route.isin(*targeted), F.col("body")))
-    calls = requests_to(slim, "order_create", *PRODUCT_ROUTES, *STAFF_ROUTES, *targeted, tokens=tokens)
+    calls = requests_to(
+        slim, "order_create", *PRODUCT_ROUTES, *STAFF_ROUTES, *targeted, tokens=tokens
+    )
     calls = calls.select(
         "request_id",
         "route",
         "caller",
         "caller_role",
-        F.when(route.isin(*targeted), first_non_empty(body_text("correo"), "caller")).alias("target"),
+        F.when(route.isin(*targeted), first_non_empty(body_text("correo"), "caller"))
+        .alias("target"),
         F.when(route == "user_update", body_text("rol")).alias("new_role"),
     )
     accounts = users.withColumnRenamed("correo", "target")

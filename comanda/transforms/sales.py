@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions import times
 from comanda.functions.numbers import MONEY_TOTAL, money_sum, or_zero
-from comanda.operators.frequent_items import frequent_items
 from comanda.operators.keyed import look_up
-from comanda.session import materialize
+from comanda.session import materialize, shuffle_partitions
 from comanda.sources.tables import PRODUCTS
 from comanda.transforms.history import with_readable
 from comanda.vocabulary import DELIVERED
@@ -52,7 +53,8 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
             F.count("*").alias("total_pedidos"),
             F.count_distinct("correo").alias("customers"),
             money_sum("costo").alias("revenue"),
-            money_sum(F.when(F.col("estado") == DELIVERED, F.col("costo"))).alias("delivered_revenue"),
+            money_sum(F.when(F.col("estado") == DELIVERED, F.col("costo")))
+            .alias("delivered_revenue"),
         )
     )
     calendar = Window.partitionBy("local_id").orderBy(F.unix_date("order_date"))
@@ -118,11 +120,15 @@ def best_sellers(orders: DataFrame, products: DataFrame, top: int) -> DataFrame:
     sold = materialize(
         lines.select("local_id", F.inline(flagged))
         .groupBy(*PRODUCTS.key)
-        .agg(F.sum("cantidad").alias("units"), F.count_if(~F.col("repeated")).alias("total_pedidos"))
+        .agg(
+            F.sum("cantidad").alias("units"), F.count_if(~F.col("repeated")).alias("total_pedidos")
+        )
         .join(products.select(*PRODUCTS.key, "nombre", "stock"), list(PRODUCTS.key))
     )
     store_units = sold.groupBy("local_id").agg(F.sum("units").alias("store_units"))
-    place = F.row_number().over(Window.partitionBy("local_id").orderBy(F.desc("units"), "producto_id"))
+    place = F.row_number().over(
+        Window.partitionBy("local_id").orderBy(F.desc("units"), "producto_id")
+    )
     return (
         sold.withColumn("place", place)
         .where(F.col("place") <= top)
@@ -140,10 +146,28 @@ def best_sellers(orders: DataFrame, products: DataFrame, top: int) -> DataFrame:
 
 
 def frequent_products(orders: DataFrame, min_share: float) -> DataFrame:
-    """The products on about ``min_share`` or more of all order lines.
+    """The products on about ``min_share`` or more of all order lines, by a frequent-items sketch.
 
-    A count is too low by at most a fifth of that threshold.
+    The sketch is sized so that a count is off by less than a fifth of that threshold. Sketches are
+    merged in two steps, so no task receives one from every input partition.
     """
-    lines = orders.select(F.explode("productos.producto_id"))
-    frequent = frequent_items(lines, min_share, error=min_share / 5)
-    return frequent.toDF("producto_id", "estimated_lines", "total_lines")
+    tracked, reported = F.lit(math.ceil(20 / min_share)), F.lit(math.ceil(2 / min_share))
+    lines = orders.select(F.explode("productos.producto_id").alias("producto_id")).dropna()
+    lane = F.spark_partition_id() % shuffle_partitions(orders.sparkSession)
+    # Grouping by a constant gives no row without input, where merging no sketches would fail.
+    merged = (
+        lines.withColumn("lane", lane)
+        .groupBy("lane")
+        .agg(
+            F.call_function("approx_top_k_accumulate", "producto_id", tracked).alias("sketch"),
+            F.count("*").alias("lines"),
+        )
+        .groupBy(F.lit("chain"))
+        .agg(
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+            F.sum("lines").alias("total_lines"),
+        )
+    )
+    estimates = F.inline(F.call_function("approx_top_k_estimate", "sketch", reported))
+    top = merged.select(estimates.alias("producto_id", "estimated_lines"), "total_lines")
+    return top.where(F.col("estimated_lines") >= F.col("total_lines") * min_share)

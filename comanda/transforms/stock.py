@@ -55,7 +55,7 @@ def allocations(cooked: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def remaining_stock(products: DataFrame, allocated: DataFrame) -> DataFrame:
-    """``products`` with the stock that the accepted lines left. Untouched products stay as they are."""
+    """``products`` with the stock that the accepted lines left. Others stay as they are."""
     accepted = allocated.where(F.col("outcome") == "accepted")
     left = accepted.groupBy(*PRODUCTS.key).agg(F.min("stock_after").alias("stock_left"))
     return (

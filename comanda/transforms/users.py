@@ -50,7 +50,7 @@ def profiles(users: DataFrame) -> DataFrame:
 
 
 def sign_ups(requests: DataFrame) -> DataFrame:
-    """Every sign-up with its cleaned values, or a ``refusal``. The password is checked and dropped."""
+    """Every sign-up with its cleaned values, or a ``refusal``. Passwords are only checked."""
     calls = computed_once(
         requests_to(requests, "user_register"),
         correo=F.lower(non_blank(body_text("correo"))),
@@ -61,7 +61,8 @@ def sign_ups(requests: DataFrame) -> DataFrame:
     password_length = F.col("password_length")
     refusal = first_applying(
         {
-            "missing_field": F.concat("correo", "nombre", "role").isNull() | password_length.isNull(),
+            "missing_field": F.concat("correo", "nombre", "role").isNull()
+            | password_length.isNull(),
             "bad_email": ~matches(F.col("correo"), EMAIL_PATTERN),
             "short_password": password_length < MIN_PASSWORD_LENGTH,
             "bad_role": ~F.col("role").isin(*USER_ROLES),
@@ -95,7 +96,9 @@ def deletion_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
 def judge_deletions(requests: DataFrame, tokens: DataFrame, users: DataFrame) -> DataFrame:
     """The outcome of every request to delete an account and, where it did, the profile."""
     permitted = may_manage_account(F.col("correo"), F.col("role"))
-    judged = keyed.judge_deletions(profiles(users), deletion_requests(requests, tokens), KEY, permitted)
+    judged = keyed.judge_deletions(
+        profiles(users), deletion_requests(requests, tokens), KEY, permitted
+    )
     return judged.drop("caller", "caller_role")
 
 
@@ -114,7 +117,10 @@ def profile_answers(requests: DataFrame, tokens: DataFrame, users: DataFrame) ->
         "ok",
     )
     return keyed.look_up(asked, profiles(users), KEY, "nombre", "role").select(
-        "request_id", outcome.alias("outcome"), "correo", *shown_if(outcome == "ok", "nombre", "role")
+        "request_id",
+        outcome.alias("outcome"),
+        "correo",
+        *shown_if(outcome == "ok", "nombre", "role"),
     )
 
 

@@ -10,8 +10,23 @@ from tests.brute_force import values as v
 from tests.support.datasets import Dataset
 
 CUTOFF = datetime(2025, 5, 26, tzinfo=v.UTC)
-PATH = "procesando en_preparacion cocina_completa empaquetando pedido_en_camino entrega_delivery recibido".split()
-ADVANCES = "EnPreparacion CocinaCompleta Empaquetado PedidoEnCamino EntregaDelivery ConfirmarPedidoCliente".split()
+PATH = [
+    "procesando",
+    "en_preparacion",
+    "cocina_completa",
+    "empaquetando",
+    "pedido_en_camino",
+    "entrega_delivery",
+    "recibido",
+]
+ADVANCES = [
+    "EnPreparacion",
+    "CocinaCompleta",
+    "Empaquetado",
+    "PedidoEnCamino",
+    "EntregaDelivery",
+    "ConfirmarPedidoCliente",
+]
 ENDS = ("recibido", "fallido")
 
 
@@ -41,7 +56,9 @@ def _or(value: str | None, default: str) -> str:
 
 def runs(events: Iterable[dict], timeout: float = 900, max_retries: int = 3) -> list[list[dict]]:
     """The changes of each order that started."""
-    usable = [event for event in events if route(event) in ("start", "advance") and event["ts"] < CUTOFF]
+    usable = [
+        event for event in events if route(event) in ("start", "advance") and event["ts"] < CUTOFF
+    ]
     by_order = v.grouped(sorted(usable, key=itemgetter("ts", "event_id")), itemgetter("order_id"))
     every_run = [_run(own, timedelta(seconds=timeout), max_retries) for own in by_order.values()]
     return [run for run in every_run if run]
@@ -52,7 +69,16 @@ def _run(events: list[dict], timeout: timedelta, max_retries: int) -> list[dict]
 
     def write(state: str, ts: datetime, actor: str, cause: str) -> None:
         order = {"pedido_id": events[0]["order_id"], "seq": len(changes) + 1, "local_id": store}
-        changes.append({**order, "estado": state, "ts": ts, "empleado": actor, "retry_count": retries, "cause": cause})
+        changes.append(
+            {
+                **order,
+                "estado": state,
+                "ts": ts,
+                "empleado": actor,
+                "retry_count": retries,
+                "cause": cause,
+            }
+        )
 
     for event in events:
         ts, actor = event["ts"], _or(event["empleado_id"], "UNKNOWN")
@@ -68,7 +94,9 @@ def _run(events: list[dict], timeout: timedelta, max_retries: int) -> list[dict]
             write(PATH[PATH.index(state) + 1], ts, actor, "advance")
             continue
         retries += 1
-        write("procesando" if state == "en_preparacion" else "enviando", ts, "SYSTEM_RETRY", "marker")
+        write(
+            "procesando" if state == "en_preparacion" else "enviando", ts, "SYSTEM_RETRY", "marker"
+        )
         if retries > max_retries:
             write("fallido", ts, "SYSTEM", "rejections")
         else:
@@ -107,9 +135,15 @@ def order_retries(data: Dataset) -> Iterator[dict]:
 
 def order_timeouts(data: Dataset) -> Iterator[dict]:
     events = all_events(data)
-    advances = v.grouped((event for event in events if route(event) == "advance"), itemgetter("order_id"))
+    advances = v.grouped(
+        (event for event in events if route(event) == "advance"), itemgetter("order_id")
+    )
     for *_, before, last in (run for run in runs(events) if run[-1]["cause"] == "timeout"):
-        later = [event["ts"] for event in advances[last["pedido_id"]] if last["ts"] < event["ts"] < CUTOFF]
+        later = [
+            event["ts"]
+            for event in advances[last["pedido_id"]]
+            if last["ts"] < event["ts"] < CUTOFF
+        ]
         yield {
             **v.pick(last, "pedido_id", "local_id", "retry_count"),
             "waiting_in": before["estado"],
@@ -161,7 +195,12 @@ def order_notification_stream(data: Dataset) -> Iterator[dict]:
         if last["estado"] == "recibido":
             yield {**notice, "event_type": "CorreoAgradecimiento", "local_id": None, "error": None}
         elif last["estado"] == "fallido":
-            yield {**notice, "event_type": "PedidoFallido", "local_id": last["local_id"], "error": last["cause"]}
+            yield {
+                **notice,
+                "event_type": "PedidoFallido",
+                "local_id": last["local_id"],
+                "error": last["cause"],
+            }
 
 
 def maintain_order_tables_stream(data: Dataset) -> Iterator[dict]:
@@ -181,7 +220,9 @@ def _costs(data: Dataset) -> dict[tuple, object]:
 
 def live_store_dashboard_stream(data: Dataset) -> Iterator[dict]:
     costs = _costs(data)
-    for store, latest in v.grouped((run[-1] for run in runs(on_time(data))), itemgetter("local_id")).items():
+    for store, latest in v.grouped(
+        (run[-1] for run in runs(on_time(data))), itemgetter("local_id")
+    ).items():
         states = [change["estado"] for change in latest]
         delivered = [change["pedido_id"] for change in latest if change["estado"] == "recibido"]
         yield {
@@ -201,15 +242,27 @@ def store_order_windows_stream(data: Dataset) -> Iterator[dict]:
         store, ts = _or(event["local_id"], "UNKNOWN"), event["ts"]
         quarter = ts.replace(minute=ts.minute // 15 * 15, second=0, microsecond=0)
         for back in range(4):
-            entries.append((store, quarter - timedelta(minutes=15 * back), costs.get((store, event["order_id"]), 0)))
+            entries.append(
+                (
+                    store,
+                    quarter - timedelta(minutes=15 * back),
+                    costs.get((store, event["order_id"]), 0),
+                )
+            )
     for (store, start), own in v.grouped(entries, itemgetter(0, 1)).items():
         value = sum(entry[2] for entry in own)
         yield {"local_id": store, "window_start": start, "starts": len(own), "order_value": value}
 
 
 def employee_sessions_stream(data: Dataset) -> Iterator[dict]:
-    actions = [event for event in on_time(data) if event["source"] in ("cocina", "delivery") and event["empleado_id"]]
-    for employee, own in v.grouped(sorted(actions, key=itemgetter("ts")), itemgetter("empleado_id")).items():
+    actions = [
+        event
+        for event in on_time(data)
+        if event["source"] in ("cocina", "delivery") and event["empleado_id"]
+    ]
+    for employee, own in v.grouped(
+        sorted(actions, key=itemgetter("ts")), itemgetter("empleado_id")
+    ).items():
         sessions = []
         for event in own:
             if not sessions or event["ts"] - sessions[-1][-1]["ts"] > timedelta(minutes=30):
@@ -227,7 +280,11 @@ def employee_sessions_stream(data: Dataset) -> Iterator[dict]:
 
 def event_routing(data: Dataset) -> Iterator[dict]:
     for event in all_events(data):
-        verdict = {"route": route(event), "status": _or(event["status"], "ACEPTADO"), "is_late": is_late(event)}
+        verdict = {
+            "route": route(event),
+            "status": _or(event["status"], "ACEPTADO"),
+            "is_late": is_late(event),
+        }
         yield {**v.pick(event, "event_id", "ts", "order_id"), **verdict}
 
 
@@ -243,7 +300,11 @@ def _note(body: str) -> tuple[str | None, list[str]]:
 def status_feed_ingest(data: Dataset) -> Iterator[dict]:
     for message in v.once(data["status_messages"], "message_id"):
         form, (order, state) = _note(message["body"])
-        entry = {"id_pedido": order.strip(), "estado": state.strip(), "created_at": message["sent_at"].replace(microsecond=0)}
+        entry = {
+            "id_pedido": order.strip(),
+            "estado": state.strip(),
+            "created_at": message["sent_at"].replace(microsecond=0),
+        }
         outcome = "logged" if all(entry.values()) else "blank" if form else "unparsable"
         shown = entry if outcome == "logged" else dict.fromkeys(entry)
         yield {"message_id": message["message_id"], "outcome": outcome, "format": form, **shown}

@@ -93,7 +93,12 @@ SHAPES = {
         "costo": AMOUNT,
         "productos": [LINE],
     },
-    "historial_estados": {**dict.fromkeys(HISTORY_TEXTS, TEXT), "estado": STATE, "hora_inicio": TIME, "hora_fin": TIME},
+    "historial_estados": {
+        **dict.fromkeys(HISTORY_TEXTS, TEXT),
+        "estado": STATE,
+        "hora_inicio": TIME,
+        "hora_fin": TIME,
+    },
     "productos": {
         "local_id": TEXT,
         "producto_id": _longer(1),
@@ -113,7 +118,10 @@ SHAPES = {
         "gerente": PERSON,
     },
     "usuarios": {**PERSON, "role": _among(v.USER_ROLES)},
-    "empleados": {**dict.fromkeys(["local_id", "dni", "nombre", "apellido"], TEXT), "role": _among(v.STAFF_ROLES)},
+    "empleados": {
+        **dict.fromkeys(["local_id", "dni", "nombre", "apellido"], TEXT),
+        "role": _among(v.STAFF_ROLES),
+    },
 }
 
 
@@ -186,7 +194,9 @@ def register_export_tables(data: Dataset) -> Iterator[dict]:
                 "snapshot": stamp,
                 "total_rows": len(objects),
                 "bad_lines": sum(bool(line.strip()) for line in lines) - len(objects),
-                "distinct_orders": len({v.text(each.get("pedido_id")) for each in objects} - {None}),
+                "distinct_orders": len(
+                    {v.text(each.get("pedido_id")) for each in objects} - {None}
+                ),
                 "is_latest": stamp == max(files),
                 "rows_all_snapshots": sum(len(_objects(each)) for each in files.values()),
             }
@@ -197,23 +207,38 @@ def read_latest_export(data: Dataset) -> Iterator[dict]:
         for order in _objects(lines):
             items, size = order.get("productos"), {"line_count": None, "units": None}
             if isinstance(items, list):
-                units = sum(v.whole(item.get("cantidad")) or 0 for item in items if isinstance(item, dict))
+                units = sum(
+                    v.whole(item.get("cantidad")) or 0 for item in items if isinstance(item, dict)
+                )
                 size = {"line_count": len(items), "units": units}
             texts = {name: v.text(order.get(name)) for name in ORDER_TEXTS}
             yield {"snapshot": stamp, **texts, "costo": _double(order.get("costo")), **size}
 
 
 def export_schema_drift(data: Dataset) -> Iterator[dict]:
-    kinds = {list: "array", bool: "boolean", int: "number", Decimal: "number", dict: "object", str: "string"}
+    kinds = {
+        list: "array",
+        bool: "boolean",
+        int: "number",
+        Decimal: "number",
+        dict: "object",
+        str: "string",
+    }
     schemas = {
-        "pedidos": {**dict.fromkeys(ORDER_TEXTS, "string"), "productos": "array", "costo": "number"},
+        "pedidos": {
+            **dict.fromkeys(ORDER_TEXTS, "string"),
+            "productos": "array",
+            "costo": "number",
+        },
         "historial_estados": dict.fromkeys(HISTORY_TEXTS, "string"),
     }
     for table, declared in schemas.items():
         for stamp, lines in snapshots(data, table).items():
             objects = _objects(lines)
             for field in set(declared).union(*objects):
-                filled = [kinds[type(each[field])] for each in objects if each.get(field) is not None]
+                filled = [
+                    kinds[type(each[field])] for each in objects if each.get(field) is not None
+                ]
                 found = ",".join(sorted(set(filled))) or None
                 change = {declared.get(field): "same", None: "vanished"}.get(found, "retyped")
                 yield {
@@ -249,7 +274,15 @@ def snapshot_diff(data: Dataset) -> Iterator[dict]:
                     "snapshot": stamp,
                     **dict(zip(KEYS["pedidos"], key)),
                     "change": "added" if not old else "removed" if not new else "changed",
-                    "changed_fields": old and new and ",".join(name for name in old if old[name] != new[name]),
-                    **{f"old_{name}": value for name, value in v.pick(old, "estado", "costo").items()},
-                    **{f"new_{name}": value for name, value in v.pick(new, "estado", "costo").items()},
+                    "changed_fields": old
+                    and new
+                    and ",".join(name for name in old if old[name] != new[name]),
+                    **{
+                        f"old_{name}": value
+                        for name, value in v.pick(old, "estado", "costo").items()
+                    },
+                    **{
+                        f"new_{name}": value
+                        for name, value in v.pick(new, "estado", "costo").items()
+                    },
                 }

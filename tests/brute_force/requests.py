@@ -49,7 +49,11 @@ class Call:
         return self.role in ("Admin", "Gerente")
 
     def may_touch(self, email: str, role: str) -> bool:
-        return self.email == email or self.role == "Admin" or (self.role, role) == ("Gerente", "Cliente")
+        return (
+            self.email == email
+            or self.role == "Admin"
+            or (self.role, role) == ("Gerente", "Cliente")
+        )
 
 
 def calls(data: Dataset, *routes: str) -> Iterator[Call]:
@@ -128,7 +132,10 @@ def _order_fault(call: Call) -> tuple[str, int | None]:
         return "bad_productos", None
     for number, line in enumerate(body["productos"]):
         line = line if isinstance(line, dict) else {}
-        if len(v.text(line.get("producto_id")) or "") < 3 or (v.integer(line.get("cantidad")) or 0) < 1:
+        if (
+            len(v.text(line.get("producto_id")) or "") < 3
+            or (v.integer(line.get("cantidad")) or 0) < 1
+        ):
             return "bad_line", number
     return "created", None
 
@@ -158,7 +165,9 @@ def order_status_lookup(data: Dataset) -> Iterator[dict]:
         elif None in key.values():
             outcome = "missing_key"
         else:
-            outcome = "not_found" if not order else "ok" if order["correo"] == call.email else "forbidden"
+            outcome = (
+                "not_found" if not order else "ok" if order["correo"] == call.email else "forbidden"
+            )
         yield call.answer(outcome, **key, estado=order["estado"] if outcome == "ok" else None)
 
 
@@ -166,7 +175,11 @@ def _product_patches(data: Dataset) -> Iterator[tuple[Call, tuple, dict]]:
     products = v.by_key(data["productos"], *PRODUCT_KEY)
     for call in calls(data, "product_update"):
         sent = {name: value for name, value in call.body.items() if name not in PRODUCT_KEY}
-        if not (call.manages and call.key(PRODUCT_KEY) in products and sent.keys() <= PRODUCT_FIELDS.keys()):
+        if not (
+            call.manages
+            and call.key(PRODUCT_KEY) in products
+            and sent.keys() <= PRODUCT_FIELDS.keys()
+        ):
             continue
         patch = {name: PRODUCT_FIELDS[name](value) for name, value in sent.items()}
         if patch and all(patch[name] is not None or sent[name] is None for name in patch):
@@ -175,7 +188,11 @@ def _product_patches(data: Dataset) -> Iterator[tuple[Call, tuple, dict]]:
 
 def product_patch_merge(data: Dataset) -> list[dict]:
     products = {
-        key: {**v.pick(row, *PRODUCT_KEY, *PRODUCT_FIELDS), "patches_applied": 0, "last_patched_at": None}
+        key: {
+            **v.pick(row, *PRODUCT_KEY, *PRODUCT_FIELDS),
+            "patches_applied": 0,
+            "last_patched_at": None,
+        }
         for key, row in v.by_key(data["productos"], *PRODUCT_KEY).items()
     }
     for call, key, patch in _product_patches(data):
@@ -185,7 +202,10 @@ def product_patch_merge(data: Dataset) -> list[dict]:
 
 
 def product_price_history(data: Dataset) -> Iterator[dict]:
-    prices = {key: [(None, row["precio"])] for key, row in v.by_key(data["productos"], *PRODUCT_KEY).items()}
+    prices = {
+        key: [(None, row["precio"])]
+        for key, row in v.by_key(data["productos"], *PRODUCT_KEY).items()
+    }
     for call, key, patch in _product_patches(data):
         if "precio" in patch and patch["precio"] != prices[key][-1][1]:
             prices[key].append((call.ts, patch["precio"]))
@@ -197,7 +217,9 @@ def product_price_history(data: Dataset) -> Iterator[dict]:
 
 
 def reprice_order_requests(data: Dataset) -> Iterator[dict]:
-    versions = v.grouped(product_price_history(data), lambda row: (row["local_id"], row["producto_id"]))
+    versions = v.grouped(
+        product_price_history(data), lambda row: (row["local_id"], row["producto_id"])
+    )
     for call in calls(data, "order_create"):
         if _order_fault(call)[0] != "created":
             continue
@@ -226,12 +248,15 @@ def _image(call: Call) -> tuple[str | None, dict | None]:
     if file_type not in ("png", "jpg", "jpeg"):
         return "bad_file_type", None
     try:
-        content = base64.b64decode(re.sub("^data:.*?;base64,", "", call.text("imagen_b64")), validate=True)
+        content = base64.b64decode(
+            re.sub("^data:.*?;base64,", "", call.text("imagen_b64")), validate=True
+        )
     except ValueError:
         return "bad_base64", None
     slug = re.sub(r"[\W_]", "-", call.text("nombre")).strip("-").lower()
+    extension = "png" if file_type == "png" else "jpg"
     return None, {
-        "object_key": f"{call.text('local_id').strip()}-{slug}.{'png' if file_type == 'png' else 'jpg'}",
+        "object_key": f"{call.text('local_id').strip()}-{slug}.{extension}",
         "content_type": "image/png" if file_type == "png" else "image/jpeg",
         "size_bytes": len(content),
         "sha256": hashlib.sha256(content).hexdigest(),
@@ -246,7 +271,9 @@ def product_image_ingest(data: Dataset) -> Iterator[dict]:
             if image:
                 outcome = "overwritten" if image["object_key"] in taken else "stored"
                 taken.add(image["object_key"])
-            yield call.answer(outcome, **v.pick(image, "object_key", "content_type", "size_bytes", "sha256"))
+            yield call.answer(
+                outcome, **v.pick(image, "object_key", "content_type", "size_bytes", "sha256")
+            )
 
 
 def product_intake(data: Dataset) -> Iterator[dict]:
@@ -298,11 +325,17 @@ def product_deletion(data: Dataset) -> Iterator[dict]:
 
 
 def employee_deletion(data: Dataset) -> Iterator[dict]:
-    return _deletions(data, "employee_delete", "empleados", EMPLOYEE_KEY, "nombre", "apellido", "role")
+    return _deletions(
+        data, "employee_delete", "empleados", EMPLOYEE_KEY, "nombre", "apellido", "role"
+    )
 
 
 def _deleted_products(data: Dataset) -> set[tuple]:
-    return set(v.by_key((row for row in product_deletion(data) if row["outcome"] == "deleted"), *PRODUCT_KEY))
+    return set(
+        v.by_key(
+            (row for row in product_deletion(data) if row["outcome"] == "deleted"), *PRODUCT_KEY
+        )
+    )
 
 
 def catalog_change_stream(data: Dataset) -> Iterator[dict]:
@@ -327,7 +360,9 @@ def _object_behind(url: str) -> tuple[str, str]:
 def asset_cleanup_manifest(data: Dataset) -> Iterator[dict]:
     deleted, gone, left = _deleted_products(data), Counter(), Counter()
     for key, row in v.by_key(data["productos"], *PRODUCT_KEY).items():
-        (gone if key in deleted else left)[_object_behind(row["imagen_url"] or row["image_url"] or "")] += 1
+        (gone if key in deleted else left)[
+            _object_behind(row["imagen_url"] or row["image_url"] or "")
+        ] += 1
     for (bucket, key), products in gone.items():
         if bucket and key:
             counts = {"deleted_products": products, "remaining_products": left[bucket, key]}
@@ -344,7 +379,9 @@ def product_lookup(data: Dataset) -> Iterator[dict]:
 
 
 def _matching(rows: list[dict], **filters: str | None) -> list[dict]:
-    return [row for row in rows if all(row[name] == value for name, value in filters.items() if value)]
+    return [
+        row for row in rows if all(row[name] == value for name, value in filters.items() if value)
+    ]
 
 
 def _size(call: Call) -> int:
@@ -367,14 +404,18 @@ def _page(call: Call, labels: list[str], column: str, refusal: str | None) -> di
 def _listed_products(data: Dataset) -> Iterator[tuple[Call, list[str]]]:
     products = data["productos"]
     for call in calls(data, "product_list"):
-        listed = _matching(products, local_id=call.text("local_id"), categoria=call.text("categoria"))
+        listed = _matching(
+            products, local_id=call.text("local_id"), categoria=call.text("categoria")
+        )
         yield call, sorted(row["producto_id"] for row in listed)
 
 
 def product_list_pages(data: Dataset) -> Iterator[dict]:
     for call, ids in _listed_products(data):
         if not call.text("after"):
-            yield _page(call, ids, "producto_ids", None if call.text("local_id") else "missing_store")
+            yield _page(
+                call, ids, "producto_ids", None if call.text("local_id") else "missing_store"
+            )
 
 
 def product_keyset_pages(data: Dataset) -> Iterator[dict]:
@@ -391,7 +432,9 @@ def employee_list_pages(data: Dataset) -> Iterator[dict]:
     employees = data["empleados"]
     for call in calls(data, "employee_list"):
         role = call.text("role") or call.text("rol")
-        listed = v.by_key(_matching(employees, local_id=call.text("local_id"), role=role), *EMPLOYEE_KEY)
+        listed = v.by_key(
+            _matching(employees, local_id=call.text("local_id"), role=role), *EMPLOYEE_KEY
+        )
         labels = ["/".join(key) for key in sorted(listed)]
         yield _page(call, labels, "employees", None if call.manages and call.email else "denied")
 
@@ -415,10 +458,14 @@ def employee_registration(data: Dataset) -> Iterator[dict]:
 
 
 def employee_patch_merge(data: Dataset) -> list[dict]:
-    employees = v.by_key(({**row, "patches_applied": 0} for row in data["empleados"]), *EMPLOYEE_KEY)
+    employees = v.by_key(
+        ({**row, "patches_applied": 0} for row in data["empleados"]), *EMPLOYEE_KEY
+    )
     for call in calls(data, "employee_update"):
         employee = employees.get(call.key(EMPLOYEE_KEY))
-        patch = {name: call.text(name) for name in ("nombre", "apellido", "role") if call.text(name)}
+        patch = {
+            name: call.text(name) for name in ("nombre", "apellido", "role") if call.text(name)
+        }
         role_is_fine = "role" not in call.body or call.body["role"] in v.STAFF_ROLES
         if call.manages and call.email and employee and patch and role_is_fine:
             employee.update(patch, patches_applied=employee["patches_applied"] + 1)
@@ -479,10 +526,16 @@ def _edit(call: Call, users: dict[str, dict], taken) -> tuple[str | None, str, d
     target = call.email and (call.text("correo") or call.email)
     if refusal := _account_refusal(call, users, target):
         return target, refusal, {}
-    wanted = {"nombre": call.text("nombre"), "role": call.text("rol"), "correo": call.text("nuevo_correo") or None}
+    wanted = {
+        "nombre": call.text("nombre"),
+        "role": call.text("rol"),
+        "correo": call.text("nuevo_correo") or None,
+    }
     if wanted["role"] is not None and (call.role != "Admin" or wanted["role"] not in v.USER_ROLES):
         return target, "bad_role" if call.role == "Admin" else "forbidden", {}
-    changes = {name: value for name, value in wanted.items() if value not in (None, users[target][name])}
+    changes = {
+        name: value for name, value in wanted.items() if value not in (None, users[target][name])
+    }
     if "correo" in changes and not re.search(r"@[^@]*\.[^@]*\Z", changes["correo"]):
         return target, "bad_email", {}
     if changes.get("correo") in taken:
@@ -540,7 +593,11 @@ def staff_actions_to_events(data: Dataset) -> Iterator[dict]:
         if call.route == "manual_event":
             detail = call.body["detail"] if isinstance(call.body.get("detail"), dict) else {}
             details = [v.text(detail.get(name)) or None for name in names[2:]]
-            event = call.text("type") and [call.text("source") or "manual", call.text("type"), *details]
+            event = call.text("type") and [
+                call.text("source") or "manual",
+                call.text("type"),
+                *details,
+            ]
         else:
             actor = call.text("empleado_id") or (call.route == "order_confirm" and "CLIENTE")
             event = [*published[call.route], call.text("order_id"), actor, "ACEPTADO"]

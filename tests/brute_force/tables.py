@@ -24,10 +24,22 @@ def served_lines(data: Dataset, cooked: Iterable[tuple]) -> Iterator[dict]:
             if key not in stock:
                 outcome = "unknown_product"
             else:
-                outcome = "bad_quantity" if wanted < 1 else "refused" if stock[key] < wanted else "accepted"
+                outcome = (
+                    "bad_quantity"
+                    if wanted < 1
+                    else "refused"
+                    if stock[key] < wanted
+                    else "accepted"
+                )
                 stock[key] -= wanted if outcome == "accepted" else 0
             place = {**v.pick(order, "local_id", "pedido_id"), "line_no": number}
-            yield {**place, **line, "cantidad": wanted, "outcome": outcome, "stock_after": stock.get(key)}
+            yield {
+                **place,
+                **line,
+                "cantidad": wanted,
+                "outcome": outcome,
+                "stock_after": stock.get(key),
+            }
 
 
 def allocate_stock(data: Dataset) -> Iterator[dict]:
@@ -55,29 +67,50 @@ def delivery_odds_by_state(data: Dataset) -> Iterator[dict]:
             moves[states.index(origin), states.index(target)] += 1
         leaving = moves.sum(axis=1)
         stays = np.isin(states, ["recibido", "fallido"]) | (leaving == 0)
-        step = np.where(stays[:, None], np.eye(len(states)), moves / np.maximum(leaving, 1)[:, None])
+        step = np.where(
+            stays[:, None], np.eye(len(states)), moves / np.maximum(leaving, 1)[:, None]
+        )
         odds = np.linalg.matrix_power(step, 2**16) @ np.isin(states, ["recibido"])
         for state, count, chance in zip(states, leaving, odds):
-            yield {"local_id": store, "estado": state, "transitions": int(count), "p_delivered": chance}
+            yield {
+                "local_id": store,
+                "estado": state,
+                "transitions": int(count),
+                "p_delivered": chance,
+            }
 
 
 def customer_households(data: Dataset) -> Iterator[dict]:
     orders = [order for order in data["pedidos"] if order["correo"]]
     by_customer = v.grouped(orders, itemgetter("correo"))
     homes = {customer: {customer} for customer in by_customer}
-    for address, sharing in v.grouped(orders, lambda order: (order["direccion"] or "").strip().lower()).items():
+    for address, sharing in v.grouped(
+        orders, lambda order: (order["direccion"] or "").strip().lower()
+    ).items():
         if address:
             home = set().union(*[homes[order["correo"]] for order in sharing])
             homes.update(dict.fromkeys(home, home))
     for customer, home in homes.items():
         total = sum(len(by_customer[member]) for member in home)
-        yield {"correo": customer, "household": min(home), "members": len(home), "household_orders": total}
+        yield {
+            "correo": customer,
+            "household": min(home),
+            "members": len(home),
+            "household_orders": total,
+        }
 
 
 def user_directory_merge(data: Dataset) -> Iterator[dict]:
-    accounts = [{**v.pick(user, "correo", "nombre", "local_id"), "role": v.role_of(user)} for user in data["usuarios"]]
+    accounts = [
+        {**v.pick(user, "correo", "nombre", "local_id"), "role": v.role_of(user)}
+        for user in data["usuarios"]
+    ]
     managers = [
-        {**v.pick(store["gerente"], "correo", "nombre"), "role": "Gerente", "local_id": store["local_id"]}
+        {
+            **v.pick(store["gerente"], "correo", "nombre"),
+            "role": "Gerente",
+            "local_id": store["local_id"],
+        }
         for store in sorted(data["locales"], key=itemgetter("local_id"))
     ]
     candidates = [
@@ -97,7 +130,10 @@ def catalog_image_urls(data: Dataset) -> Iterator[dict]:
             folded = product["nombre"].lower().translate(str.maketrans("áéíóúñ ", "aeioun-"))
             slug = re.sub(r"[^\w-]", "", folded)
             url = f"https://cdn.tienda.example/productos/{product['local_id'].lower()}/{slug}.jpg"
-        urls = {"standard_url": url, "imagen_url": product["imagen_url"] or product["image_url"] or url}
+        urls = {
+            "standard_url": url,
+            "imagen_url": product["imagen_url"] or product["image_url"] or url,
+        }
         yield {**v.pick(product, "local_id", "producto_id"), "slug": slug, **urls}
 
 
@@ -118,8 +154,12 @@ def order_created_events(data: Dataset) -> Iterator[dict]:
 
 
 def harmonize_legacy_fields(data: Dataset) -> Iterator[dict]:
-    def resolved(table: str, key: list, field: str, spellings: dict, default: str | None = None) -> dict:
-        source, value = next(((name, value) for name, value in spellings.items() if value), ("default", default))
+    def resolved(
+        table: str, key: list, field: str, spellings: dict, default: str | None = None
+    ) -> dict:
+        source, value = next(
+            ((name, value) for name, value in spellings.items() if value), ("default", default)
+        )
         keys = dict(zip(("key1", "key2"), [*key, None]))
         return {"table_name": table, **keys, "field": field, "value": value, "taken_from": source}
 
@@ -134,5 +174,10 @@ def harmonize_legacy_fields(data: Dataset) -> Iterator[dict]:
     for row in data["historial_estados"]:
         outer = v.parsed(row["details"], dict) or {}
         inner = outer["details"] if isinstance(outer.get("details"), dict) else {}
-        stores = {"local_id": v.text(outer.get("local_id")), "details.local_id": v.text(inner.get("local_id"))}
-        yield resolved("historial_estados", [row["pedido_id"], row["estado_id"]], "local_id", stores, "UNKNOWN")
+        stores = {
+            "local_id": v.text(outer.get("local_id")),
+            "details.local_id": v.text(inner.get("local_id")),
+        }
+        yield resolved(
+            "historial_estados", [row["pedido_id"], row["estado_id"]], "local_id", stores, "UNKNOWN"
+        )

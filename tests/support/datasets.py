@@ -71,4 +71,9 @@ def request_log(*calls: tuple) -> list[dict]:
 
 def token_for(name: str, role: str) -> dict:
     """A made-up token that is called like its user and never expires."""
-    return {"token": name, "user_id": f"{name}@x.example", "rol": role, "expires": "2030-01-01 00:00:00"}
+    return {
+        "token": name,
+        "user_id": f"{name}@x.example",
+        "rol": role,
+        "expires": "2030-01-01 00:00:00",
+    }

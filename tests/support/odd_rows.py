@@ -20,11 +20,39 @@ EMAILS = [f"{name}@x.example" for name in "ana bo cy di ed flo gus hal Ana ñu".
 FRESH_EMAILS = [f"new{number}@x.example" for number in range(6)]
 PRODUCTS = ["p-hot", *[f"p-{number:02}" for number in range(12)], "P-01", "p-\uffee", "p-😀", "p,x"]
 STAFF = [f"E{number}" for number in range(8)]
-STATES = [*STAGES, *LEGACY_STAGES, "fallido", "fallido", "entregado", "RECIBIDO", "recibido ", "", None]
-NAMES = ["Sopa", "Ají  de Ñu!", " Té\u00a0", "ΟΔΟΣ", "🌶", "a\nb", 'say "x"\\', "Crème_2-½", "", None]
+STATES = [
+    *STAGES,
+    *LEGACY_STAGES,
+    "fallido",
+    "fallido",
+    "entregado",
+    "RECIBIDO",
+    "recibido ",
+    "",
+    None,
+]
+NAMES = [
+    "Sopa",
+    "Ají  de Ñu!",
+    " Té\u00a0",
+    "ΟΔΟΣ",
+    "🌶",
+    "a\nb",
+    'say "x"\\',
+    "Crème_2-½",
+    "",
+    None,
+]
 ROLES = ["Cliente", "Cliente", "Gerente", "Admin", "cliente", "", None]
 MONEY = [Decimal(text) for text in "0 0.01 10.00 10.01 33.35 -5.25 99999999.99".split()] + [None]
-BAD_TIMES = [None, "", "2025", "2025-02-30T10:00:00", "2025-04-01 10:00:00", "2025-04-01T10:00:00\n"]
+BAD_TIMES = [
+    None,
+    "",
+    "2025",
+    "2025-02-30T10:00:00",
+    "2025-04-01 10:00:00",
+    "2025-04-01T10:00:00\n",
+]
 URLS = [
     "s3://b/k 1.png",
     "s3://b//k 1.png?v=2",
@@ -101,7 +129,9 @@ class _Maker(random.Random):
         return self.choice([naive, naive, naive + "Z", lima])
 
     def log_time(self) -> datetime:
-        return datetime(2025, 5, 10, tzinfo=UTC) + timedelta(hours=self.randrange(40), milliseconds=7)
+        return (
+            datetime(2025, 5, 10, tzinfo=UTC) + timedelta(hours=self.randrange(40), milliseconds=7)
+        )
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         return rows + self.choices(rows, k=len(rows) // 10) + [rows[0]] * 20
@@ -119,7 +149,9 @@ class _Maker(random.Random):
     def json_text(self, value: object) -> str:
         text = _dump(value)
         if self.random() < 0.07:
-            return self.choice([text[:-1], text + " x", text + text, f"[{text}]", "null", "", " ", "5"])
+            return self.choice(
+                [text[:-1], text + " x", text + text, f"[{text}]", "null", "", " ", "5"]
+            )
         return self.choice([text, f" {text}\t"])
 
     def stores(self) -> list[dict]:
@@ -219,8 +251,12 @@ class _Maker(random.Random):
         ]
         rows = []
         for order in [*range(160), *[0] * 70]:
-            moment = datetime(2025, 5, 4, 22, tzinfo=UTC) + timedelta(minutes=self.randrange(0, 120, 5))
-            for state in self.choice([STAGES, STAGES, LEGACY_STAGES, STAGES[:3], [*STAGES[:2], "fallido"]]):
+            moment = (
+                datetime(2025, 5, 4, 22, tzinfo=UTC) + timedelta(minutes=self.randrange(0, 120, 5))
+            )
+            for state in self.choice(
+                [STAGES, STAGES, LEGACY_STAGES, STAGES[:3], [*STAGES[:2], "fallido"]]
+            ):
                 end = moment + timedelta(seconds=self.choice([0, 20.5, 60, 300, 300, 900, -90]))
                 rows.append(
                     {
@@ -237,15 +273,33 @@ class _Maker(random.Random):
         return rows
 
     def tokens(self) -> list[dict]:
-        expiries = ["2025-05-10 20:00:00", "2025-05-10T20:00:00", "2025-02-30 00:00:00", " ", "", None]
-        holders = [("Admin", EMAILS[0]), ("Gerente", EMAILS[1]), ("Gerente", None), ("CLIENTE", EMAILS[2])]
+        expiries = [
+            "2025-05-10 20:00:00",
+            "2025-05-10T20:00:00",
+            "2025-02-30 00:00:00",
+            " ",
+            "",
+            None,
+        ]
+        holders = [
+            ("Admin", EMAILS[0]),
+            ("Gerente", EMAILS[1]),
+            ("Gerente", None),
+            ("CLIENTE", EMAILS[2]),
+        ]
         holders += [(role, email) for role, email in zip(ROLES, EMAILS)]
         valid = [
             {"token": f"t{number}", "user_id": email, "rol": role, "expires": "2030-01-01 00:00:00"}
             for number, (role, email) in enumerate(holders)
         ]
         older = [
-            {"token": f"t{number}", "correo": EMAILS[3], "user_id": "x", "role": "Admin", "expires": expiry}
+            {
+                "token": f"t{number}",
+                "correo": EMAILS[3],
+                "user_id": "x",
+                "role": "Admin",
+                "expires": expiry,
+            }
             for number, expiry in enumerate(expiries, len(valid))
         ]
         return [*valid, *older, {**valid[0], "token": ""}]
@@ -253,7 +307,9 @@ class _Maker(random.Random):
     def events(self, orders: list[dict]) -> list[dict]:
         rows = []
         for order in [*orders[:90], *[orders[0]] * 40]:
-            moment = datetime(2025, 5, 25, 18, tzinfo=UTC) + timedelta(minutes=self.randrange(0, 365, 5))
+            moment = (
+                datetime(2025, 5, 25, 18, tzinfo=UTC) + timedelta(minutes=self.randrange(0, 365, 5))
+            )
             rejects = self.choice([0, 0.3, 0.8])
             for step in range(self.randrange(1, 14)):
                 starts = self.random() < (0.9 if step == 0 else 0.05)
@@ -262,17 +318,27 @@ class _Maker(random.Random):
                     {
                         "ts": moment,
                         "arrived_at": moment + timedelta(seconds=delay),
-                        "source": "pedidos" if starts else self.choice([*ADVANCE_SOURCES * 6, "Cocina"]),
-                        "event_type": "CrearPedido" if starts else self.choice([*ADVANCE_TYPES * 4, "X"]),
+                        "source": "pedidos"
+                        if starts
+                        else self.choice([*ADVANCE_SOURCES * 6, "Cocina"]),
+                        "event_type": "CrearPedido"
+                        if starts
+                        else self.choice([*ADVANCE_TYPES * 4, "X"]),
                         "order_id": self.choice([order["pedido_id"]] * 30 + ["", None]),
-                        "local_id": self.choice([order["local_id"]] * 5 + [None]) if starts else None,
-                        "empleado_id": self.skewed([*STAFF, *[f"T{n}" for n in range(30)], "", None]),
+                        "local_id": self.choice([order["local_id"]] * 5 + [None])
+                        if starts
+                        else None,
+                        "empleado_id": self.skewed(
+                            [*STAFF, *[f"T{n}" for n in range(30)], "", None]
+                        ),
                         "status": "RECHAZADO"
                         if self.random() < rejects
                         else self.choice(["ACEPTADO", "rechazado", None]),
                     }
                 )
-                moment += timedelta(seconds=self.choice([0, 0.5, 60, 60, 60, 300] * 3 + [900, 900.000001]))
+                moment += timedelta(
+                    seconds=self.choice([0, 0.5, 60, 60, 60, 300] * 3 + [900, 900.000001])
+                )
         rows.sort(key=lambda row: row["arrived_at"])
         return self.with_repeats([{"event_id": number, **row} for number, row in enumerate(rows)])
 
@@ -340,8 +406,20 @@ class _Maker(random.Random):
 
         product, employee = self.document("productos"), self.document("empleados")
         order, email = self.choice(orders), self.skewed(EMAILS + FRESH_EMAILS)
-        images = ["QUJD", "QQ==", "QUI=", "data:image/png;base64,QUJDRA==", "QQ", "QU JD", "QUJD\n", " "]
-        page = {"size": self.choice([1, 2, 3, "2", 100, 101]), "page": self.choice([0, 1, "1", 2, 2**31 - 1])}
+        images = [
+            "QUJD",
+            "QQ==",
+            "QUI=",
+            "data:image/png;base64,QUJDRA==",
+            "QQ",
+            "QU JD",
+            "QUJD\n",
+            " ",
+        ]
+        page = {
+            "size": self.choice([1, 2, 3, "2", 100, 101]),
+            "page": self.choice([0, 1, "1", 2, 2**31 - 1]),
+        }
         action = {"order_id": order["pedido_id"], "empleado_id": self.choice(STAFF)}
         edit = {
             "correo": email,
@@ -359,8 +437,12 @@ class _Maker(random.Random):
             },
             "product_update": some(product, "local_id", "producto_id"),
             "product_get": product,
-            "product_delete": product if self.random() < 0.4 else {"local_id": "nowhere", "producto_id": "p"},
-            "product_list": some({**product, **page, "after": self.choice([*PRODUCTS, "p"])}, "local_id"),
+            "product_delete": product
+            if self.random() < 0.4
+            else {"local_id": "nowhere", "producto_id": "p"},
+            "product_list": some(
+                {**product, **page, "after": self.choice([*PRODUCTS, "p"])}, "local_id"
+            ),
             "employee_create": employee,
             "employee_update": some(employee, "local_id", "dni"),
             "employee_delete": employee,
@@ -374,7 +456,11 @@ class _Maker(random.Random):
             self.choice(["kitchen_start", "kitchen_done", "packing_done"]): action,
             self.choice(["delivery_start", "delivery_done"]): action,
             "manual_event": some(
-                {"type": "Empaquetado", "source": "cocina", "detail": self.spoiled({**action, "status": "X"})},
+                {
+                    "type": "Empaquetado",
+                    "source": "cocina",
+                    "detail": self.spoiled({**action, "status": "X"}),
+                },
                 "type",
             ),
         }
@@ -385,14 +471,22 @@ class _Maker(random.Random):
             for route, body in self.bodies(orders).items():
                 likely = "t4" if route.startswith("order") else "t0"
                 token = self.choice([likely, likely, "t1", f"t{self.randrange(19)}"])
-                headers = [f"Bearer {token}"] * 15 + [token, f"\tbEARER  {token}\n", "Bearer ", " ", None]
+                headers = [f"Bearer {token}"] * 15 + [
+                    token,
+                    f"\tbEARER  {token}\n",
+                    "Bearer ",
+                    " ",
+                    None,
+                ]
                 rows.append(
                     {
                         "request_id": len(rows),
                         "ts": self.log_time(),
                         "route": route,
                         "auth_header": self.choice(headers),
-                        "body": self.json_text(self.spoiled(body)) if self.random() < 0.98 else None,
+                        "body": self.json_text(self.spoiled(body))
+                        if self.random() < 0.98
+                        else None,
                     }
                 )
         return self.with_repeats(rows)
@@ -414,14 +508,32 @@ class _Maker(random.Random):
             for table, stamp in files
             for _ in range(70)
         ]
-        lines += [("pedidos", "20250303_020000", " "), ("historial_estados", "20250302_020000", "{")]
-        lines += [("pedidos", "20250302_020000", '{"Costo": 1, "a b`": null, "snapshot": 1, "": 2}')]
+        lines += [
+            ("pedidos", "20250303_020000", " "),
+            ("historial_estados", "20250302_020000", "{"),
+        ]
+        lines += [
+            ("pedidos", "20250302_020000", '{"Costo": 1, "a b`": null, "snapshot": 1, "": 2}')
+        ]
         names = ("table_name", "snapshot", "line")
         return [{"line_id": number, **dict(zip(names, line))} for number, line in enumerate(lines)]
 
     def load_files(self) -> list[dict]:
-        files = [("tokens", "[{}]"), ("", "[]"), ("pedidos", "[]"), ("pedidos", ""), ("locales", "")]
-        for table in ["pedidos", "historial_estados", "productos", "locales", "usuarios", "empleados"] * 8:
+        files = [
+            ("tokens", "[{}]"),
+            ("", "[]"),
+            ("pedidos", "[]"),
+            ("pedidos", ""),
+            ("locales", ""),
+        ]
+        for table in [
+            "pedidos",
+            "historial_estados",
+            "productos",
+            "locales",
+            "usuarios",
+            "empleados",
+        ] * 8:
             documents = [self.spoiled(self.document(table)) for _ in range(self.randrange(30))]
             files.append((table, self.json_text([*documents, self.choice(ODD_VALUES)])))
         return [

@@ -15,9 +15,15 @@ def options_of(*argv):
 
 
 def test_options_follow_the_jobs_signatures():
-    assert options_of("store_demand_forecast", "d", "--first-day", "2025-06-02")["first_day"] == date(2025, 6, 2)
+    assert (
+        options_of(
+            "store_demand_forecast", "d", "--first-day", "2025-06-02"
+        )["first_day"] == date(2025, 6, 2)
+    )
     assert options_of("store_lead_time_pages", "d", "--page", "3")["page"] == 3
-    nights = options_of("analytics_refresh", "d", "--export-times", "2025-06-01T02:00", "2025-06-02T02:00")
+    nights = options_of(
+        "analytics_refresh", "d", "--export-times", "2025-06-01T02:00", "2025-06-02T02:00"
+    )
     assert nights["export_times"] == [datetime(2025, 6, 1, 2), datetime(2025, 6, 2, 2)]
 
 

@@ -28,11 +28,19 @@ def large(datasets):
 
 
 def dated_orders(data):
-    return [{**row, "created_at": moment} for row in data["pedidos"] if (moment := instant(row["created_at"]))]
+    return [
+        {**row, "created_at": moment}
+        for row in data["pedidos"]
+        if (moment := instant(row["created_at"]))
+    ]
 
 
 def product_ids(order):
-    return [line["producto_id"] for line in order["productos"] or [] if line and line["producto_id"] is not None]
+    return [
+        line["producto_id"]
+        for line in order["productos"] or []
+        if line and line["producto_id"] is not None
+    ]
 
 
 def column(rows, name):
@@ -61,7 +69,9 @@ def test_dwell_percentiles(spark, data):
             for store in [None, *[order["local_id"] for order in stores[row["pedido_id"]]]]:
                 samples[store, row["estado"]].append((end - start) // timedelta(seconds=1))
 
-    result = by_key(rows_of(history.approx_dwell_percentiles(spark, data.path)), "local_id", "estado")
+    result = by_key(
+        rows_of(history.approx_dwell_percentiles(spark, data.path)), "local_id", "estado"
+    )
     assert result.keys() == samples.keys()
     for group, seconds in samples.items():
         seconds.sort()
@@ -75,11 +85,13 @@ def test_dwell_percentiles(spark, data):
 
 def assert_frequent_products(result, data):
     lines = Counter(product for order in data["pedidos"] for product in product_ids(order))
-    reported = {row["producto_id"]: row for row in rows_of(result)}
-    assert {product for product, count in lines.items() if count >= 0.0025 * lines.total()} <= reported.keys()
+    total, reported = lines.total(), {row["producto_id"]: row for row in rows_of(result)}
+    assert (
+        {product for product, count in lines.items() if count >= 0.0025 * total} <= reported.keys()
+    )
     for name, row in reported.items():
-        assert row["total_lines"] == lines.total() and lines[name] >= 0.0015 * lines.total()
-        assert abs(row["estimated_lines"] - lines[name]) <= 0.001 * lines.total()
+        assert row["total_lines"] == total and lines[name] >= 0.0015 * total
+        assert abs(row["estimated_lines"] - lines[name]) <= 0.001 * total
 
 
 def test_frequent_products(spark, data):
@@ -98,7 +110,9 @@ def test_every_held_out_order_gets_a_quote(spark, data):
     examples = grouped(
         (
             {**pick(row, *ORDER_KEY), "actual_minutes": row["tiempo_total_minutos"]}
-            for key, row in by_key(data.query(sql.statements()["order_lead_times"]), *ORDER_KEY).items()
+            for key, row in by_key(
+                data.query(sql.statements()["order_lead_times"]), *ORDER_KEY
+            ).items()
             if key in created and row["tiempo_total_minutos"] in range(1441)
         ),
         lambda row: created[row["local_id"], row["pedido_id"]]["created_at"] < HELD_OUT_FROM,
@@ -106,7 +120,10 @@ def test_every_held_out_order_gets_a_quote(spark, data):
     quotes = rows_of(predictions.lead_time_prediction(spark, data.path))
     assert all([0 <= row.pop("predicted_minutes") < math.inf for row in quotes])
     trained = column(examples[True], "actual_minutes")
-    assert_same_rows(quotes, [{**row, "baseline_minutes": trained.mean()} for row in examples[False] if trained.size])
+    assert_same_rows(
+        quotes,
+        [{**row, "baseline_minutes": trained.mean()} for row in examples[False] if trained.size],
+    )
 
 
 def test_quotes_beat_the_mean(spark, large):
@@ -144,33 +161,57 @@ def test_models_cope_with_one_training_order(spark, tmp_path, ending):
     data = write_dataset(
         tmp_path,
         pedidos=[
-            {"local_id": name, "pedido_id": name, "correo": "a@x.example", "created_at": f"{day}T10:00:00"}
+            {
+                "local_id": name,
+                "pedido_id": name,
+                "correo": "a@x.example",
+                "created_at": f"{day}T10:00:00",
+            }
             for name, day in days.items()
         ],
         historial_estados=[
-            {"pedido_id": name, "estado_id": clock, "estado": state, "hora_inicio": f"{day}T{clock}", "hora_fin": f"{day}T{clock}"}
+            {
+                "pedido_id": name,
+                "estado_id": clock,
+                "estado": state,
+                "hora_inicio": f"{day}T{clock}",
+                "hora_fin": f"{day}T{clock}",
+            }
             for name, day in days.items()
             for state, clock in [("procesando", "10:00:00"), (ending, "10:20:00")]
         ],
     )
-    assert columns_of(predictions.order_failure_risk(spark, data.path), "risk") == [(float(ending == "fallido"),)]
+    assert columns_of(predictions.order_failure_risk(spark, data.path), "risk") == [
+        (float(ending == "fallido"),)
+    ]
     quotes = columns_of(predictions.lead_time_prediction(spark, data.path), "predicted_minutes")
     assert quotes == ([(pytest.approx(20),)] if ending == "recibido" else [])
     assert columns_of(predictions.customer_segments(spark, data.path), "segment") == [(0,)]
 
 
 def test_held_out_outcomes_do_not_leak_into_the_risk(spark, odd, tmp_path):
-    trained = {order["pedido_id"] for order in dated_orders(odd) if order["created_at"] < HELD_OUT_FROM}
+    trained = {
+        order["pedido_id"] for order in dated_orders(odd) if order["created_at"] < HELD_OUT_FROM
+    }
     flipped = [
-        {**row, "estado": "fallido"} if row["pedido_id"] not in trained and row["estado"] == "recibido" else row
+        {**row, "estado": "fallido"}
+        if row["pedido_id"] not in trained and row["estado"] == "recibido"
+        else row
         for row in odd["historial_estados"]
     ]
     changed = write_dataset(tmp_path, pedidos=odd["pedidos"], historial_estados=flipped)
-    assert_same_rows(*[predictions.order_failure_risk(spark, each.path).drop("failed") for each in (odd, changed)])
+    assert_same_rows(
+        *[
+            predictions.order_failure_risk(spark, each.path).drop("failed")
+            for each in (odd, changed)
+        ]
+    )
 
 
 def test_forecast_covers_every_store_and_ignores_the_future(spark, data, tmp_path):
-    counts = Counter((order["local_id"], order["created_at"].date()) for order in dated_orders(data))
+    counts = Counter(
+        (order["local_id"], order["created_at"].date()) for order in dated_orders(data)
+    )
     days = [
         {
             "local_id": store,
@@ -185,7 +226,11 @@ def test_forecast_covers_every_store_and_ignores_the_future(spark, data, tmp_pat
     assert_same_rows(forecast.drop("forecast_orders"), days)
     assert all(0 <= value < math.inf for (value,) in columns_of(forecast, "forecast_orders"))
 
-    past = [row for row in data["pedidos"] if (instant(row["created_at"]) or PERIOD_END).date() < FORECAST_FROM]
+    past = [
+        row
+        for row in data["pedidos"]
+        if (instant(row["created_at"]) or PERIOD_END).date() < FORECAST_FROM
+    ]
     blind = predictions.store_demand_forecast(spark, write_dataset(tmp_path, pedidos=past).path)
     assert_same_rows(blind.drop("actual_orders"), forecast.drop("actual_orders"))
 
@@ -205,7 +250,9 @@ def purchases(data):
     catalog, split = by_key(data["productos"], "local_id", "producto_id"), ([], [])
     for order in filter(itemgetter("correo"), dated_orders(data)):
         keys = [(order["local_id"], each) for each in product_ids(order)]
-        split[order["created_at"] >= LOGS_BEGIN].extend((order["correo"], *key) for key in keys if key in catalog)
+        split[order["created_at"] >= LOGS_BEGIN].extend(
+            (order["correo"], *key) for key in keys if key in catalog
+        )
     return split
 
 
@@ -218,20 +265,37 @@ def test_every_customer_gets_five_distinct_offers(spark, data):
     for own in by_customer.values():
         assert [row["place"] for row in own] == [1, 2, 3, 4, 5][: len(sold)]
         assert len(set(columns_of(own, "local_id", "producto_id")) & sold) == len(own)
-        assert np.isfinite(column(own, "score")).all() and (np.diff(column(own, "score")) <= 0).all()
+        assert (
+            np.isfinite(column(own, "score")).all() and (np.diff(column(own, "score")) <= 0).all()
+        )
 
 
 def test_offers_beat_the_best_sellers(spark, large):
     trained, later = purchases(large)
-    offers = set(columns_of(predictions.product_recommendations(spark, large.path), "correo", "local_id", "producto_id"))
+    offers = set(
+        columns_of(
+            predictions.product_recommendations(spark, large.path),
+            "correo",
+            "local_id",
+            "producto_id",
+        )
+    )
     best_sellers = dict(Counter(sorted(purchase[1:] for purchase in trained)).most_common(5))
     known = {purchase[0] for purchase in trained}
     hits = {purchase[0] for purchase in later if purchase in offers}
-    assert len(hits) >= 2 * len({purchase[0] for purchase in later if purchase[1:] in best_sellers} & known)
+    assert (
+        len(hits) >= 2 * len(
+            {purchase[0] for purchase in later if purchase[1:] in best_sellers} & known
+        )
+    )
 
 
 def test_every_customer_gets_a_segment(spark, data):
-    placed = [order for order in dated_orders(data) if order["correo"] and order["created_at"] < PERIOD_END]
+    placed = [
+        order
+        for order in dated_orders(data)
+        if order["correo"] and order["created_at"] < PERIOD_END
+    ]
     customers = [
         {
             "correo": email,
@@ -249,7 +313,11 @@ def test_every_customer_gets_a_segment(spark, data):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, datasets, scale):
     rows = rows_of(predictions.customer_segments(spark, datasets(scale).path))
-    points = np.c_[column(rows, "recency_days"), np.log1p(column(rows, "total_pedidos")), np.log1p(column(rows, "spend"))]
+    points = np.c_[
+        column(rows, "recency_days"),
+        np.log1p(column(rows, "total_pedidos")),
+        np.log1p(column(rows, "spend")),
+    ]
     points /= points.std(axis=0)
     segments = [points[column(rows, "segment") == segment] for segment in range(5)]
     assert all(map(len, segments))

@@ -40,13 +40,22 @@ def test_bulk_load(spark, data, out):
 
     readers = {"string": values.text, "int": values.whole, "decimal(18,2)": values.money}
     for table in LOADABLE_TABLES:
-        flat = {name: readers[kind] for name, kind in spark.createDataFrame([], table.schema).dtypes if kind in readers}
+        flat = {
+            name: readers[kind]
+            for name, kind in spark.createDataFrame([], table.schema).dtypes
+            if kind in readers
+        }
         written = [values.pick(row, *flat) for row in Dataset(str(out / "tables"))[table.name]]
         documents = expected.loaded(data, table.name)
-        assert_same_rows(written, [{name: read(each.get(name)) for name, read in flat.items()} for each in documents])
+        assert_same_rows(
+            written,
+            [{name: read(each.get(name)) for name, read in flat.items()} for each in documents],
+        )
 
     outcomes = [row["outcome"] for row in result]
-    assert len(read_rows(out / "quarantine")) == outcomes.count("refused") + outcomes.count("bad_file")
+    assert (
+        len(read_rows(out / "quarantine")) == outcomes.count("refused") + outcomes.count("bad_file")
+    )
     for outcome in set(outcomes):
         assert sum(row[outcome] for row in read_rows(out / "counts")) == outcomes.count(outcome)
 
@@ -54,7 +63,9 @@ def test_bulk_load(spark, data, out):
 def test_bulk_load_from_plain_json_files(spark, tmp_path, out):
     def order(cost):
         lines = [{"producto_id": "p-1", "cantidad": 2.0}, {"producto_id": 7, "cantidad": 1}, "x"]
-        return json.dumps([{"local_id": "Ñ", "pedido_id": "o1", "costo": cost, "productos": lines}], indent=2)
+        return json.dumps(
+            [{"local_id": "Ñ", "pedido_id": "o1", "costo": cost, "productos": lines}], indent=2
+        )
 
     (tmp_path / "pedidos.json").write_text(order(1))
     (tmp_path / "pedidos-2.json").write_text(order(0.285))
@@ -70,14 +81,25 @@ def test_bulk_load_from_plain_json_files(spark, tmp_path, out):
 
 
 def test_initial_load(spark, data, out):
-    assert_same_rows(loading.initial_load_to_report(spark, data.path, out), expected.initial_load_to_report(data))
-    missing = [row for row in expected.people_contract_violations(data) if row["rule"] == "required"]
-    reported = [row for row in read_rows(out / "missing_fields") if row["table_name"] in ("usuarios", "empleados")]
+    assert_same_rows(
+        loading.initial_load_to_report(spark, data.path, out), expected.initial_load_to_report(data)
+    )
+    missing = [
+        row for row in expected.people_contract_violations(data) if row["rule"] == "required"
+    ]
+    reported = [
+        row
+        for row in read_rows(out / "missing_fields")
+        if row["table_name"] in ("usuarios", "empleados")
+    ]
     assert sum(row["documents"] for row in reported) == len(missing)
 
 
 def test_export_round_trip(spark, data, out):
-    manifest = {row.pop("table_name"): row for row in rows_of(exports.export_snapshot(spark, data.path, out))}
+    manifest = {
+        row.pop("table_name"): row
+        for row in rows_of(exports.export_snapshot(spark, data.path, out))
+    }
     for table in EXPORTED_TABLES:
         rows, entry = data[table.name], manifest[table.name]
         costs = [row["costo"] for row in rows if row.get("costo") is not None]
@@ -105,16 +127,30 @@ def test_exports_pile_up_but_a_stamp_is_written_once(spark, odd, out):
 
 def test_nightly_reports_equal_those_on_the_tables(spark, data):
     figures = []
-    for report in ("orders_per_store", "revenue_per_store", "lead_time_per_store", "state_dwell_stats"):
+    for report in (
+        "orders_per_store",
+        "revenue_per_store",
+        "lead_time_per_store",
+        "state_dwell_stats",
+    ):
         for row in data.query(sql.statements()[report]):
             (_, key), *metrics = row.items()
-            figures += [{"report": report, "group_key": key, "metric": name, "value": value} for name, value in metrics]
+            figures += [
+                {"report": report, "group_key": key, "metric": name, "value": value}
+                for name, value in metrics
+            ]
     assert_same_rows(exports.analytics_refresh(spark, data.path), figures)
 
 
 def test_read_latest_export(spark, data, out):
-    assert_same_rows(exports.read_latest_export(spark, data.path, out), expected.read_latest_export(data))
-    newest = [row for row in expected.register_export_tables(data) if row["is_latest"] and row["table_name"] == "pedidos"]
+    assert_same_rows(
+        exports.read_latest_export(spark, data.path, out), expected.read_latest_export(data)
+    )
+    newest = [
+        row
+        for row in expected.register_export_tables(data)
+        if row["is_latest"] and row["table_name"] == "pedidos"
+    ]
     assert len(read_rows(out / "unreadable")) == sum(row["bad_lines"] for row in newest)
 
 
@@ -124,7 +160,11 @@ def test_schema_drift_extends_the_registered_tables(spark, data):
     for table, declared in DECLARED_SCHEMAS.items():
         registered = spark.table(f"drifted.{table}")
         found = {row["field"].lower() for row in drift if row["table_name"] == table}
-        assert {name.lower() for name in registered.columns} == {*declared.names, *found, "snapshot"}
+        assert {name.lower() for name in registered.columns} == {
+            *declared.names,
+            *found,
+            "snapshot",
+        }
 
 
 def test_registering_never_drops_a_managed_table(spark, odd, tmp_path):

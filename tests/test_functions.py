@@ -21,7 +21,9 @@ def utc(*parts):
 def check(spark, function, cases):
     """``function`` maps each text in ``cases`` to the value given for it."""
     given = spark.createDataFrame([(case,) for case in cases], "given string")
-    assert dict(columns_of(given.withColumn("got", function(F.col("given"))), "given", "got")) == cases
+    assert (
+        dict(columns_of(given.withColumn("got", function(F.col("given"))), "given", "got")) == cases
+    )
 
 
 def test_white_space_is_the_unicode_set():
@@ -65,7 +67,16 @@ def test_weeks_begin_on_monday_in_utc(spark):
 
 
 def test_only_a_whole_object_parses(spark):
-    broken = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", "[{}]", "null", ""]
+    broken = [
+        '{"a": 1} x',
+        '{"a": 1}{}',
+        '{"a": 1}, 2',
+        '{"a": 1}]',
+        "{'a': 1}",
+        "[{}]",
+        "null",
+        "",
+    ]
     cases = {' {"a": null}\n': ["a"], "{}": [], **dict.fromkeys(broken)}
     check(spark, lambda value: F.map_keys(json_values.parse_object(value)), cases)
 
@@ -74,8 +85,14 @@ def test_only_a_whole_object_parses(spark):
     ("read", "cases"),
     [
         (json_values.as_text, {'"7"': "7", '""': "", "7": None, "null": None}),
-        (json_values.as_integer, {"2": 2, "2.0": None, "2e0": None, "2147483648": None, "true": None}),
-        (json_values.as_whole_number, {"2.0": 2, "2e1": 20, "2.5": None, "1e12": None, '"2"': None}),
+        (
+            json_values.as_integer,
+            {"2": 2, "2.0": None, "2e0": None, "2147483648": None, "true": None},
+        ),
+        (
+            json_values.as_whole_number,
+            {"2.0": 2, "2e1": 20, "2.5": None, "1e12": None, '"2"': None},
+        ),
         (json_values.as_count, {"-3": -3, '"003"': 3, '"-3"': None, '" 3"': None, "3.0": None}),
         (json_values.as_money, {"1.005": Decimal("1.01"), "-5e-3": Decimal("-0.01"), "1e16": None}),
         (json_values.kind_of, {"1e3": "number", "[]": "array", "{}": "object", "null": None}),
@@ -87,5 +104,9 @@ def test_json_readers(spark, read, cases):
 
 def test_a_ratio_just_below_a_tie_rounds_down(spark):
     count = F.lit(2 * 10**15)
-    cases = {"9999999999999.99": 0, "10000000000000": Decimal("0.01"), "-10000000000000": Decimal("-0.01")}
+    cases = {
+        "9999999999999.99": 0,
+        "10000000000000": Decimal("0.01"),
+        "-10000000000000": Decimal("-0.01"),
+    }
     check(spark, lambda total: numbers.mean_money(total.cast(numbers.MONEY_TOTAL), count), cases)

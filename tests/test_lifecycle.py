@@ -49,12 +49,16 @@ def scripted_events():
 def test_scenarios_traced_by_hand(spark, tmp_path, job):
     events = [{"event_id": number, **event} for number, event in enumerate(scripted_events())]
     changes = job(spark, write_dataset(tmp_path, order_events=events).path).orderBy("seq")
-    endings = {row["pedido_id"]: (row["seq"], row["estado"], row["retry_count"]) for row in rows_of(changes)}
+    endings = {
+        row["pedido_id"]: (row["seq"], row["estado"], row["retry_count"])
+        for row in rows_of(changes)
+    }
     assert endings == {name: ending for name, (_, _, ending) in SCENARIOS.items()}
 
 
 @pytest.mark.parametrize(
-    "job", ["order_lifecycle_replay", "order_retries", "order_timeouts", "fulfilment_report_from_events"]
+    "job",
+    ["order_lifecycle_replay", "order_retries", "order_timeouts", "fulfilment_report_from_events"],
 )
 def test_job_equals_brute_force(spark, data, job):
     assert_same_rows(all_jobs()[job](spark, data.path), getattr(expected, job)(data))
@@ -62,8 +66,12 @@ def test_job_equals_brute_force(spark, data, job):
 
 @pytest.mark.parametrize(("timeout", "max_retries"), [(60, 0), (None, 5)])
 def test_other_limits(spark, odd, timeout, max_retries):
-    changes = orders.order_lifecycle_replay(spark, odd.path, timeout_seconds=timeout, max_retries=max_retries)
-    assert_same_rows(changes, expected.flat(expected.runs(expected.all_events(odd), timeout or 1e9, max_retries)))
+    changes = orders.order_lifecycle_replay(
+        spark, odd.path, timeout_seconds=timeout, max_retries=max_retries
+    )
+    assert_same_rows(
+        changes, expected.flat(expected.runs(expected.all_events(odd), timeout or 1e9, max_retries))
+    )
 
 
 def test_allocate_stock(spark, data, out):

@@ -74,9 +74,13 @@ def test_scan_and_its_join_spread_a_hot_group(spark, skewed, always_sliced):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with overridden(spark, settings):
-        joined = ordering.scan_groups(skewed, ["key"], ["id"], join_with=names, number=ordering.position())
+        joined = ordering.scan_groups(
+            skewed, ["key"], ["id"], join_with=names, number=ordering.position()
+        )
         assert largest_partition_share(joined) < 0.1
-    plain = skewed.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    plain = skewed.withColumn(
+        "number", F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    )
     assert_same_rows(joined, plain.join(names, "key"))
 
 
@@ -98,7 +102,11 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark, skewed):
 def test_components_of_long_chains_and_a_star(spark):
     nodes = random.Random(0).sample(range(10_000), 1500)
     groups = [nodes[:600], nodes[600:602], nodes[602:]]
-    edges = [*pairwise(groups[0]), *pairwise(groups[1]), *[(groups[2][0], node) for node in groups[2]]]
+    edges = [
+        *pairwise(groups[0]),
+        *pairwise(groups[1]),
+        *[(groups[2][0], node) for node in groups[2]],
+    ]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(nodes for (nodes,) in columns_of(members, "nodes")) == sorted(map(sorted, groups))
@@ -106,7 +114,11 @@ def test_components_of_long_chains_and_a_star(spark):
 
 def test_first_come_equals_a_loop(spark):
     chance = random.Random(0)
-    queues = [(5, [4, 3, 1]), (-2, [0, 1]), (64, [each for big in range(64, 0, -1) for each in (1, big)])]
+    queues = [
+        (5, [4, 3, 1]),
+        (-2, [0, 1]),
+        (64, [each for big in range(64, 0, -1) for each in (1, big)]),
+    ]
     queues += [(chance.randrange(100), chance.choices(range(60), k=30)) for _ in range(200)]
     demands, wanted = [], []
     for key, (opening, amounts) in enumerate(queues):
@@ -117,24 +129,38 @@ def test_first_come_equals_a_loop(spark):
             demands.append((key, turn, amount, opening))
             wanted.append((key, turn, granted, balance))
 
-    served = first_come(spark.createDataFrame(demands, "key int, turn int, amount int, balance long"), ["key"])
+    served = first_come(
+        spark.createDataFrame(demands, "key int, turn int, amount int, balance long"), ["key"]
+    )
     assert sorted(columns_of(served, "key", "turn", "granted", "balance_after")) == wanted
 
 
 def pairs_of(spark, folder, baskets):
     orders = [
-        {"local_id": "L", "pedido_id": str(number), "productos": [{"producto_id": str(each)} for each in basket]}
+        {
+            "local_id": "L",
+            "pedido_id": str(number),
+            "productos": [{"producto_id": str(each)} for each in basket],
+        }
         for number, basket in enumerate(baskets)
     ]
-    pairs = product_pairs(ORDERS.read(spark, write_dataset(folder, pedidos=orders).path), min_together=3)
-    return {(a, b): count for a, b, count in columns_of(pairs, "product_a", "product_b", "together")}
+    pairs = product_pairs(
+        ORDERS.read(spark, write_dataset(folder, pedidos=orders).path), min_together=3
+    )
+    return {
+        (a, b): count for a, b, count in columns_of(pairs, "product_a", "product_b", "together")
+    }
 
 
 def test_pairs_of_mixed_baskets_equal_a_full_count(spark, tmp_path):
     chance = random.Random(0)
     baskets = [chance.sample(range(150), size) for size in [2, 5, 30, 33, 33, 64, 65, 90] * 3]
-    counts = Counter(pair for basket in baskets for pair in combinations(sorted(map(str, basket)), 2))
-    assert pairs_of(spark, tmp_path, baskets) == {pair: count for pair, count in counts.items() if count >= 3}
+    counts = Counter(
+        pair for basket in baskets for pair in combinations(sorted(map(str, basket)), 2)
+    )
+    assert pairs_of(spark, tmp_path, baskets) == {
+        pair: count for pair, count in counts.items() if count >= 3
+    }
 
 
 def test_two_giant_baskets_are_probed_rather_than_expanded(spark, tmp_path):

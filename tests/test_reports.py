@@ -34,7 +34,12 @@ def test_job_equals_its_sql(spark, data, job):
 
 @pytest.mark.parametrize(
     "job",
-    ["delivery_odds_by_state", "customer_households", "catalog_image_urls", "harmonize_legacy_fields"],
+    [
+        "delivery_odds_by_state",
+        "customer_households",
+        "catalog_image_urls",
+        "harmonize_legacy_fields",
+    ],
 )
 def test_job_equals_brute_force(spark, data, job):
     assert_same_rows(all_jobs()[job](spark, data.path), getattr(expected, job)(data))
@@ -57,7 +62,12 @@ def worked(tmp_path_factory):
         ("o4", "procesando", "10:00:00", None),
         ("o9", "procesando", "10:00:00", "10:10:00"),
     ]
-    orders = [("o1", "L1", "10.00"), ("o2", "L1", "30.50"), ("o3", "L1", "20.00"), ("o4", "L2", None)]
+    orders = [
+        ("o1", "L1", "10.00"),
+        ("o2", "L1", "30.50"),
+        ("o3", "L1", "20.00"),
+        ("o4", "L2", None),
+    ]
     return write_dataset(
         tmp_path_factory.mktemp("worked"),
         pedidos=[
@@ -145,9 +155,19 @@ def test_saved_report_takes_other_sql_and_saves_each_run(spark, worked, out):
 
 
 def test_status_sync_changes_only_the_status_and_only_once(spark, odd, out, tmp_path):
-    status = {row[:2]: row[2] for row in columns_of(history.order_status_sync(spark, odd.path, out), *ORDERS.key, "estado")}
+    status = {
+        row[:2]: row[2]
+        for row in columns_of(
+            history.order_status_sync(spark, odd.path, out), *ORDERS.key, "estado"
+        )
+    }
     written = read_rows(out / ORDERS.file_name)
-    assert_same_rows(written, [{**row, "estado": status[row["local_id"], row["pedido_id"]]} for row in odd["pedidos"]])
+    assert_same_rows(
+        written,
+        [{**row, "estado": status[row["local_id"], row["pedido_id"]]} for row in odd["pedidos"]],
+    )
 
-    synced = write_dataset(tmp_path / "synced", pedidos=written, historial_estados=odd["historial_estados"])
+    synced = write_dataset(
+        tmp_path / "synced", pedidos=written, historial_estados=odd["historial_estados"]
+    )
     assert history.order_status_sync(spark, synced.path).where("changed").isEmpty()

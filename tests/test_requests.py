@@ -26,14 +26,20 @@ def without(rows, column):
 
 
 def assert_quarantined(out, rows, *accepting):
-    refused = [(row["request_id"], row["outcome"]) for row in rows if row["outcome"] not in accepting]
-    assert sorted(columns_of(read_rows(out / "quarantine"), "request_id", "reason")) == sorted(refused)
+    refused = [
+        (row["request_id"], row["outcome"]) for row in rows if row["outcome"] not in accepting
+    ]
+    assert (
+        sorted(columns_of(read_rows(out / "quarantine"), "request_id", "reason")) == sorted(refused)
+    )
 
 
 def assert_extended(out, data, table, new_rows):
     """The written table is the stored one plus ``new_rows``, compared on the latter's columns."""
     written = by_key(read_rows(out / table.file_name), *table.key)
-    assert_same_rows([written.pop(key) for key in by_key(data[table.name], *table.key)], data[table.name])
+    assert_same_rows(
+        [written.pop(key) for key in by_key(data[table.name], *table.key)], data[table.name]
+    )
     assert_same_rows([pick(row, *new_rows[0]) for row in written.values()], new_rows)
 
 
@@ -65,12 +71,18 @@ def test_order_intake(spark, data, out):
 
     created = having(result, "created")
     assert len({row["pedido_id"] for row in result} - {None}) == len(created)
-    assert_extended(out, data, ORDERS, [pick(row, *ORDERS.key, "correo", "costo", "estado") for row in created])
+    assert_extended(
+        out, data, ORDERS, [pick(row, *ORDERS.key, "correo", "costo", "estado") for row in created]
+    )
     stored = by_key(read_rows(out / ORDERS.file_name), *ORDERS.key)
     for key, row in by_key(created, *ORDERS.key).items():
         assert len(stored[key]["productos"]) == row["line_count"]
         assert instant(stored[key]["created_at"]) == row["created_at"]
-    assert sorted(columns_of(read_rows(out / "events"), *ORDERS.key)) == sorted(columns_of(created, *ORDERS.key))
+    assert (
+        sorted(columns_of(read_rows(out / "events"), *ORDERS.key)) == sorted(
+            columns_of(created, *ORDERS.key)
+        )
+    )
 
 
 def test_order_created_events(spark, data):
@@ -86,7 +98,10 @@ def test_product_intake(spark, data, out):
 
     created = having(result, "created")
     new_rows = [
-        {**pick(row, *PRODUCTS.key, "nombre", "precio", "stock"), "imagen_url": f"s3://fotos-carta/{row['object_key']}"}
+        {
+            **pick(row, *PRODUCTS.key, "nombre", "precio", "stock"),
+            "imagen_url": f"s3://fotos-carta/{row['object_key']}",
+        }
         for row in created
     ]
     assert_extended(out, data, PRODUCTS, new_rows)
@@ -98,18 +113,26 @@ def test_product_image_ingest(spark, data, out):
     result = rows_of(catalog.product_image_ingest(spark, data.path, out))
     assert_same_rows(result, expected.product_image_ingest(data))
     assert_quarantined(out, result, "stored", "overwritten")
-    assets = [(row["object_key"], hashlib.sha256(row["content"]).hexdigest()) for row in read_rows(out / "assets")]
+    assets = [
+        (row["object_key"], hashlib.sha256(row["content"]).hexdigest())
+        for row in read_rows(out / "assets")
+    ]
     assert sorted(assets) == sorted(columns_of(having(result, "stored"), "object_key", "sha256"))
 
 
-@pytest.mark.parametrize(("job", "table"), [("product_patch_merge", PRODUCTS), ("employee_patch_merge", EMPLOYEES)])
+@pytest.mark.parametrize(
+    ("job", "table"), [("product_patch_merge", PRODUCTS), ("employee_patch_merge", EMPLOYEES)]
+)
 def test_patch_merge(spark, data, out, job, table):
     result = rows_of(all_jobs()[job](spark, data.path, out))
     assert_same_rows(result, getattr(expected, job)(data))
 
     merged = by_key(result, *table.key)
     stored = by_key(data[table.name], *table.key)
-    assert_same_rows(read_rows(out / table.file_name), [pick({**row, **merged[key]}, *row) for key, row in stored.items()])
+    assert_same_rows(
+        read_rows(out / table.file_name),
+        [pick({**row, **merged[key]}, *row) for key, row in stored.items()],
+    )
     decisions = read_rows(out / "decisions")
     assert len(having(decisions, "updated")) == sum(row["patches_applied"] for row in result)
     assert_quarantined(out, decisions, "updated")
@@ -130,15 +153,22 @@ def test_deletion(spark, data, out, job, table):
     if table is PRODUCTS:
         assert_same_rows(read_rows(out / "deleted"), deleted)
     if table is USERS:
-        assert_same_rows(read_rows(out / "deleted"), [{**pick(row, "correo", "nombre"), "role": role_of(row)} for row in deleted])
+        assert_same_rows(
+            read_rows(out / "deleted"),
+            [{**pick(row, "correo", "nombre"), "role": role_of(row)} for row in deleted],
+        )
 
 
-@pytest.mark.parametrize(("job", "table"), [("employee_registration", EMPLOYEES), ("user_registration", USERS)])
+@pytest.mark.parametrize(
+    ("job", "table"), [("employee_registration", EMPLOYEES), ("user_registration", USERS)]
+)
 def test_registration(spark, data, out, job, table):
     result = rows_of(all_jobs()[job](spark, data.path, out))
     assert_same_rows(result, getattr(expected, job)(data))
     assert_quarantined(out, result, "created")
-    assert_extended(out, data, table, [pick(row, *table.schema.names) for row in having(result, "created")])
+    assert_extended(
+        out, data, table, [pick(row, *table.schema.names) for row in having(result, "created")]
+    )
 
 
 def test_user_update_merge(spark, data, out):
@@ -151,31 +181,54 @@ def test_user_update_merge(spark, data, out):
 
     accounts = {row["correo"]: account(row) for row in data["usuarios"]}
     for row in having(result, "updated"):
-        accounts[row["target"]].update({name: row[f"final_{name}"] for name in ("correo", "nombre", "role")})
+        accounts[row["target"]].update(
+            {name: row[f"final_{name}"] for name in ("correo", "nombre", "role")}
+        )
     assert_same_rows(map(account, read_rows(out / USERS.file_name)), accounts.values())
     assert len({row["correo"] for row in accounts.values()}) == len(accounts)
 
 
 def test_user_directory_merge(spark, data, out):
-    assert_same_rows(people.user_directory_merge(spark, data.path, out), tables.user_directory_merge(data))
-    stores = [{**row, "gerente": row["gerente"] and pick(row["gerente"], "nombre", "correo")} for row in data["locales"]]
+    assert_same_rows(
+        people.user_directory_merge(spark, data.path, out), tables.user_directory_merge(data)
+    )
+    stores = [
+        {**row, "gerente": row["gerente"] and pick(row["gerente"], "nombre", "correo")}
+        for row in data["locales"]
+    ]
     assert_same_rows(read_rows(out / STORES.file_name), stores)
 
 
 def test_no_requested_password_is_written(spark, tmp_path, out):
     # The password is made up for the test.
-    valid = {"nombre": "Ana", "correo": "ana@x.example", "contrasena": "never-on-disk", "role": "Cliente"}
-    log = request_log(*[("user_register", body) for body in (valid, valid, {**valid, "role": "Jefe"})])
-    result = people.user_registration(spark, write_dataset(tmp_path / "data", api_requests=log).path, out)
+    valid = {
+        "nombre": "Ana",
+        "correo": "ana@x.example",
+        "contrasena": "never-on-disk",
+        "role": "Cliente",
+    }
+    log = request_log(
+        *[("user_register", body) for body in (valid, valid, {**valid, "role": "Jefe"})]
+    )
+    result = people.user_registration(
+        spark, write_dataset(tmp_path / "data", api_requests=log).path, out
+    )
 
-    assert sorted(columns_of(result, "request_id", "outcome")) == [(0, "created"), (1, "duplicate"), (2, "bad_role")]
+    assert sorted(columns_of(result, "request_id", "outcome")) == [
+        (0, "created"),
+        (1, "duplicate"),
+        (2, "bad_role"),
+    ]
     assert "never-on-disk" not in repr([read_rows(file) for file in out.rglob("part-*.parquet")])
 
 
 def test_replay_lets_a_freed_email_be_taken_but_the_batch_merge_does_not(spark, tmp_path):
     data = write_dataset(
         tmp_path / "data",
-        usuarios=[{"correo": "ana@x.example", "nombre": "Ana"}, {"correo": "bo@x.example", "nombre": "Bo"}],
+        usuarios=[
+            {"correo": "ana@x.example", "nombre": "Ana"},
+            {"correo": "bo@x.example", "nombre": "Bo"},
+        ],
         tokens=[token_for("ana", "Cliente"), token_for("bo", "Cliente")],
         api_requests=request_log(
             ("user_update", {"nuevo_correo": "anna@x.example"}, "ana"),
@@ -183,7 +236,9 @@ def test_replay_lets_a_freed_email_be_taken_but_the_batch_merge_does_not(spark,
             *[("user_update", {"nombre": f"Name {number}"}, "ana") for number in range(5)],
         ),
     )
-    replayed = columns_of(people.account_change_replay(spark, data.path), "stored_correo", "correo", "nombre")
+    replayed = columns_of(
+        people.account_change_replay(spark, data.path), "stored_correo", "correo", "nombre"
+    )
     assert sorted(replayed) == [
         ("ana@x.example", "anna@x.example", "Ana"),
         ("bo@x.example", "ana@x.example", "Name 4"),

@@ -20,7 +20,9 @@ from tests.support.datasets import read_rows
 
 def kept(spark, out, table):
     """The rows of a table that a stream maintains."""
-    return rows_of(UpsertTable(Folder(spark, str(out / table.name)), table.key, table.schema).read())
+    return rows_of(
+        UpsertTable(Folder(spark, str(out / table.name)), table.key, table.schema).read()
+    )
 
 
 @pytest.mark.parametrize(
@@ -39,9 +41,13 @@ def test_stream_sorts_rows_into_folders(spark, data, out, job, brute_force, part
     assert folders == {f"{column}={row[column]}" for row in result}
 
 
-@pytest.mark.parametrize("job", ["order_lifecycle_stream", "store_order_windows_stream", "employee_sessions_stream"])
+@pytest.mark.parametrize(
+    "job", ["order_lifecycle_stream", "store_order_windows_stream", "employee_sessions_stream"]
+)
 def test_stream_sets_late_events_aside(spark, data, out, job):
-    assert_same_rows(getattr(jobs, job)(spark, data.path, out, deliveries=3), getattr(expected, job)(data))
+    assert_same_rows(
+        getattr(jobs, job)(spark, data.path, out, deliveries=3), getattr(expected, job)(data)
+    )
     late = [(event["event_id"],) for event in expected.all_events(data) if expected.is_late(event)]
     set_aside = [row for row in read_rows(out / "set_aside") if row["reason"] == "late"]
     assert sorted(columns_of(set_aside, "event_id")) == sorted(late)
@@ -54,11 +60,16 @@ def test_notifications(spark, data):
 
 
 def test_dashboard(spark, data):
-    assert_same_rows(jobs.live_store_dashboard_stream(spark, data.path), expected.live_store_dashboard_stream(data))
+    assert_same_rows(
+        jobs.live_store_dashboard_stream(spark, data.path),
+        expected.live_store_dashboard_stream(data),
+    )
 
 
 def test_catalog_changes(spark, data):
-    assert_same_rows(jobs.catalog_change_stream(spark, data.path), requests.catalog_change_stream(data))
+    assert_same_rows(
+        jobs.catalog_change_stream(spark, data.path), requests.catalog_change_stream(data)
+    )
 
 
 def test_maintained_tables(spark, data, out):
@@ -79,18 +90,31 @@ def test_maintained_tables(spark, data, out):
 def test_whole_flow(spark, data, out, tmp_path):
     summary = jobs.order_flow_end_to_end(spark, data.path, out)
 
-    intake = rows_of(order_intake(spark, data.path, tmp_path / "intake").where("outcome = 'created'"))
+    intake = rows_of(
+        order_intake(spark, data.path, tmp_path / "intake").where("outcome = 'created'")
+    )
     start = {"source": "pedidos", "event_type": "CrearPedido"}
-    starts = [{**row, **start, "ts": row["created_at"], "order_id": row["pedido_id"]} for row in intake]
+    starts = [
+        {**row, **start, "ts": row["created_at"], "order_id": row["pedido_id"]} for row in intake
+    ]
     published = [
-        {**pick(row, *start, "ts", "order_id", "local_id", "empleado_id", "status"), "event_id": row["request_id"] - 2**63}
+        {
+            **pick(row, *start, "ts", "order_id", "local_id", "empleado_id", "status"),
+            "event_id": row["request_id"] - 2**63,
+        }
         for row in [*starts, *requests.staff_actions_to_events(data)]
     ]
     runs = expected.runs(expected.on_time(data) + published)
     changes = expected.flat(runs)
     orders = by_key(read_rows(tmp_path / "intake" / ORDERS.file_name), *ORDERS.key)
-    cooked = by_key((change for change in changes if change["estado"] == "cocina_completa"), *ORDERS.key)
-    lines = list(tables.served_lines(data, [(row["ts"], orders[key]) for key, row in cooked.items() if key in orders]))
+    cooked = by_key(
+        (change for change in changes if change["estado"] == "cocina_completa"), *ORDERS.key
+    )
+    lines = list(
+        tables.served_lines(
+            data, [(row["ts"], orders[key]) for key, row in cooked.items() if key in orders]
+        )
+    )
 
     served = Counter((line["pedido_id"], line["outcome"] == "accepted") for line in lines)
     work = Counter(item["pedido_id"] for item in expected.work_items(changes))
@@ -102,7 +126,9 @@ def test_whole_flow(spark, data, out, tmp_path):
             "started_at": run[0]["ts"],
             "changes": len(run),
             "from_request": last["pedido_id"] in requested,
-            "stored_estado": last["estado"] if (last["local_id"], last["pedido_id"]) in orders else None,
+            "stored_estado": last["estado"]
+            if (last["local_id"], last["pedido_id"]) in orders
+            else None,
             "work_items": work[last["pedido_id"]],
             "lines_served": served[last["pedido_id"], True],
             "lines_unserved": served[last["pedido_id"], False],
@@ -114,6 +140,8 @@ def test_whole_flow(spark, data, out, tmp_path):
     assert_same_rows(summary, wanted)
 
     products = by_key(data[PRODUCTS.name], *PRODUCTS.key)
-    for key, line in by_key((line for line in lines if line["outcome"] == "accepted"), *PRODUCTS.key).items():
+    for key, line in by_key(
+        (line for line in lines if line["outcome"] == "accepted"), *PRODUCTS.key
+    ).items():
         products[key]["stock"] = line["stock_after"]
     assert_same_rows(kept(spark, out, PRODUCTS), products.values())

@@ -46,7 +46,9 @@ def test_any_arrival_gives_the_replayed_changes(steps):
                 "status": "RECHAZADO" if kind == "R" else None,
             }
         )
-        signal = Signal(epoch_micros(at(now)), number, kind == "C", kind == "R", f"E{number}", f"L{number}")
+        signal = Signal(
+            epoch_micros(at(now)), number, kind == "C", kind == "R", f"E{number}", f"L{number}"
+        )
         arrivals.append((now + delay, signal, ends_batch))
 
     order, changes = TrackedOrder(LIMITS, "o"), []
