@@ -60,12 +60,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    if value_type is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    else:
+        is_list = typing.get_origin(parameter.annotation) is Sequence
+        reading = {"type": _PARSERS.get(value_type, value_type), "nargs": "+" if is_list else None}
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        type=_PARSERS.get(value_type, value_type),
-        nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
         default=parameter.default,
         help=None if parameter.default is None else "default: %(default)s",
+        **reading,
     )
 
 

@@ -16,6 +16,9 @@ from comanda.session import materialize
 from comanda.transforms.customers import with_customer
 from comanda.transforms.sales import dated_orders
 
+# K-means finds a local optimum, so the best of several starts is kept.
+STARTS = 3
+
 
 def segment_customers(orders: DataFrame, at: datetime, segments: int) -> DataFrame:
     """Every customer's recency, frequency and spend at ``at``, and their k-means segment.
@@ -42,7 +45,9 @@ def segment_customers(orders: DataFrame, at: datetime, segments: int) -> DataFra
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
     # The block solver fails on fewer distinct points than segments.
-    model = KMeans(k=segments, seed=0, maxIter=30, tol=1e-2, solver="row").fit(points)
+    k_means = KMeans(k=segments, maxIter=15, tol=2e-2, solver="row")
+    fits = [k_means.fit(points, {k_means.seed: seed}) for seed in range(STARTS)]
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     spend = [center[-1] for center in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

@@ -13,6 +13,7 @@ Cut points and summaries are broadcast. Their number is bounded by ``MAX_CUTS``,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,10 @@ SMALL_INPUT_ROWS = 50_000
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 65_536
 
+# The size of the input is estimated from one row in this many.
+_COUNT_EVERY = 16
+
+# The slice of every row whose group is not cut.
 _UNCUT = -1
 
 
@@ -146,7 +151,7 @@ def scan_groups(
     """Add one column per measure, taken over the groups ``by`` in ascending ``order``.
 
     Nulls sort first and form a group of their own. With no ``by``, all rows are one group.
-    ``order`` should tell all rows of a group apart.
+    ``order`` should end in an id that tells the rows of a group apart.
 
     Sizing the groups reads the input again. If that is costly, materialize ``rows`` first, or pass
     as ``same_rows`` an earlier form of them that has all the columns used here.
@@ -160,8 +165,8 @@ def scan_groups(
         "_sort_key": F.struct(*[term.alias(f"term{i}") for i, term in enumerate(terms)]),
     }
     probed = (rows if same_rows is None else same_rows).withColumns(keys)
-    cuts = _cut_points(probed)
-    if cuts is None:
+    cuts, large_groups = _cut_points(probed, row_hash=F.xxhash64(*by, terms[-1]))
+    if not large_groups:
         window = Window.partitionBy(*by).orderBy(*terms)
         scanned = rows.withColumns({name: each.within(window) for name, each in measures.items()})
         return scanned if join_with is None else scanned.join(join_with, list(by))
@@ -171,7 +176,8 @@ def scan_groups(
         each.combine(each.within(window), F.col(f"_outside_{name}")).alias(name)
         for name, each in measures.items()
     ]
-    outside = _outside_each_slice(_in_slices(probed, cuts), measures)
+    in_large_groups = probed.where(F.xxhash64("_group").isin(large_groups))
+    outside = _outside_each_slice(_in_slices(in_large_groups, cuts), measures)
     scanned = (
         _in_slices(rows.withColumns(keys), cuts)
         .repartition(*by, "_slice")
@@ -188,24 +194,27 @@ def _sample_size(spark: SparkSession) -> int:
     return min(CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
 
 
-def _cut_points(keyed: DataFrame) -> DataFrame | None:
-    """The sorted ``_cuts`` of each large ``_group``; None if every group fits one task."""
+def _cut_points(keyed: DataFrame, row_hash: Column) -> tuple[DataFrame | None, list[int]]:
+    """The sorted ``_cuts`` of each ``_group`` too large for one task, and those groups' hashes.
+
+    Rows are sampled by a filter on their hash, which Spark applies before it computes sort keys.
+    """
     spark = keyed.sparkSession
-    total = keyed.count()
+    total = _COUNT_EVERY * keyed.where(row_hash % _COUNT_EVERY == 0).count()
     if total <= int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))):
-        return None
+        return None, []
 
     size = _sample_size(spark)
-    sample = keyed.sample(min(1.0, size / total), seed=0).select("_group", "_sort_key")
-    # The cut points are stored, so that a retried task cannot see a different sample.
+    # The cut points are stored, so that a retried task cannot see different ones.
     cuts = materialize(
-        sample.limit(2 * size - 1)
+        keyed.where(row_hash % math.ceil(total / size) == 0)
+        .limit(2 * size - 1)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_sort_key")).alias("_cuts"))
         .where(F.size("_cuts") >= CUTS_PER_PARTITION // 2)
         .withColumn("_first_slice", F.monotonically_increasing_id() * MAX_CUTS)
     )
-    return None if cuts.isEmpty() else cuts
+    return cuts, [group for (group,) in cuts.select(F.xxhash64("_group")).take(MAX_CUTS)]
 
 
 def _in_slices(keyed: DataFrame, cuts: DataFrame) -> DataFrame:

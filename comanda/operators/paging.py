@@ -74,9 +74,10 @@ def keyset_pages(
         cursors.withColumn("_is_cursor", F.lit(True))
     )
     rows_so_far = running_sum((~F.col("_is_cursor")).cast("int"))
+    cursor_after_equal_key = F.struct("_label", "_is_cursor")
     numbered = materialize(
         scan_groups(
-            materialize(entries), ["_list"], ["_label", "_is_cursor"], _position=rows_so_far
+            materialize(entries), ["_list"], [cursor_after_equal_key], _position=rows_so_far
         )
     )
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda.sources.tables import (
     EMPLOYEES,
     HISTORY,
+    LOADABLE_TABLES,
     ORDERS,
     PRODUCTS,
     REQUESTS,
@@ -15,7 +18,7 @@ from comanda.sources.tables import (
     USERS,
     read_tables,
 )
-from comanda.transforms import quality, requests
+from comanda.transforms import document_rules, quality, requests
 
 
 def token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +41,12 @@ def harmonize_legacy_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value for each field that is stored under several spellings, and which one gave it."""
     tables = read_tables(spark, data_dir, USERS, TOKENS, PRODUCTS, HISTORY)
     return quality.harmonized_fields(*tables)
+
+
+def stored_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stored tables break each rule of their declared schemas."""
+    counts = [
+        document_rules.stored_violation_counts(table.read(spark, data_dir), table)
+        for table in LOADABLE_TABLES
+    ]
+    return reduce(DataFrame.union, counts)

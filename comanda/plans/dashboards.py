@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda.periods import PERIOD_END
 from comanda.sources.tables import ORDERS, STORES, read_tables
@@ -31,9 +32,10 @@ def operational_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.rates(ORDERS.read(spark, data_dir))
 
 
-def order_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole order book numbered newest first, overall and within each state."""
-    return dashboards.board(ORDERS.read(spark, data_dir))
+def order_board(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """The order book numbered newest first, overall and within each state; or one state's part."""
+    board = dashboards.board(ORDERS.read(spark, data_dir))
+    return board.where(F.col("estado") == state).orderBy("place_in_state") if state else board
 
 
 def order_summaries(spark: SparkSession, data_dir: str, at: datetime = PERIOD_END) -> DataFrame:

@@ -77,11 +77,16 @@ def register_export_tables(
     return (folder / "snapshots").save(exports.snapshot_contributions(lines))
 
 
-def read_latest_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The orders of the newest archived export alone, with its unreadable lines set aside."""
+def read_latest_export(
+    spark: SparkSession, data_dir: str, out: str | None = None, newest_only: bool = True
+) -> DataFrame:
+    """The orders of the newest archived export, with its unreadable lines set aside.
+
+    Without ``newest_only`` every export is read, and an order appears once in each that holds it.
+    """
     folder = output_folder(spark, out, "read_latest_export")
     root = _restored_archive(folder, data_dir)
-    lines = export_files.read_lines(root, ORDERS.name, newest_only=True)
+    lines = export_files.read_lines(root, ORDERS.name, newest_only)
     (folder / "unreadable").save(exports.unreadable_lines(lines))
     return exports.exported_orders(lines)
 

@@ -30,9 +30,9 @@ def record(folder: Folder, judged: DataFrame, *accepting: str) -> Ledger:
     A job derives all its other outputs from the saved decisions, so they agree with each other even
     if the run is stopped and resumed between two of them.
     """
-    decisions = (folder / "decisions").save(judged)
     is_accepted = F.col("outcome").isin(*accepting)
-    evidence = [name for name in decisions.columns if name == "body"]
+    evidence = {"body": F.when(~is_accepted, F.col("body"))} if "body" in judged.columns else {}
+    decisions = (folder / "decisions").save(judged.withColumns(evidence))
     (folder / "quarantine").save(
         decisions.where(~is_accepted).select(
             "request_id", "turn.ts", F.col("outcome").alias("reason"), *evidence

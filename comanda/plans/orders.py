@@ -71,6 +71,13 @@ def order_timeouts(spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD
     return lifecycle.timed_out_orders(EVENTS.read(spark, data_dir), LifecycleRules(cutoff=cutoff))
 
 
+def late_event_corrections(
+    spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END
+) -> DataFrame:
+    """The orders that the live tracker got wrong because some of their events came too late."""
+    return lifecycle.corrected_orders(EVENTS.read(spark, data_dir), LifecycleRules(cutoff=cutoff))
+
+
 def fulfilment_report_from_events(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = PERIOD_END
 ) -> DataFrame:
@@ -89,3 +96,10 @@ def allocate_stock(spark: SparkSession, data_dir: str, out: str | None = None) -
     lines = (folder / "allocations").save(lines)
     folder.save_table(PRODUCTS, stock.remaining_stock(products, lines))
     return lines
+
+
+def stock_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose stock did not cover the cooked orders, and the sales at stake."""
+    history, stored, products = read_tables(spark, data_dir, HISTORY, ORDERS, PRODUCTS)
+    lines = stock.allocations(stock.cooked_orders(history, stored), products)
+    return stock.shortages(lines, products)

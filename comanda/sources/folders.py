@@ -12,10 +12,11 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comanda.session import shared_folder
+from comanda.session import shared_folder, side_by_side
 from comanda.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,8 @@ class Folder:
 
     def absolute_path(self) -> str:
         """The path with its file system spelled out, so that it means the same everywhere."""
-        file_system, path = self._hadoop()
-        return file_system.makeQualified(path).toString()
+        _, path = self._hadoop()
+        return path.toString()
 
     def children(self) -> list[str]:
         """The sorted names of the entries that are not hidden."""
@@ -77,8 +78,10 @@ class Folder:
         """Publish several outputs as subfolders in one step, so that all appear or none."""
 
         def write(path: str) -> None:
-            for name, rows in outputs.items():
-                rows.write.parquet(f"{path}/{name}")
+            writes = [
+                partial(rows.write.parquet, f"{path}/{name}") for name, rows in outputs.items()
+            ]
+            side_by_side(self.spark, writes)
 
         self.publish(write)
         return {name: (self / name).read(rows) for name, rows in outputs.items()}
@@ -89,7 +92,8 @@ class Folder:
 
     def _hadoop(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return file_system, file_system.makeQualified(path)
 
 
 def output_folder(spark: SparkSession, out: str | None, job: str) -> Folder:

@@ -34,26 +34,39 @@ _CLOCK = "complete_until"
 
 @dataclass(frozen=True)
 class Period:
-    """A span of arrival times in microseconds, with its start and without its end."""
+    """A stretch of a log, with its start and without its end.
+
+    A log's order of arrival is given by a timestamp, counted in microseconds, or by a rising id.
+    """
 
     start: int
-    end: int
+    end: int | None
+    """None for the period that closes the log."""
+
+    def rows_of(self, log: DataFrame, arrival: str) -> DataFrame:
+        """The rows of ``log`` whose ``arrival`` column lies in the period."""
+
+        def bound(value: int) -> Column:
+            return F.timestamp_micros(F.lit(value)) if _is_time(log, arrival) else F.lit(value)
+
+        since_start = log.where(F.col(arrival) >= bound(self.start))
+        return (
+            since_start if self.end is None else since_start.where(F.col(arrival) < bound(self.end))
+        )
+
 
-    def covers(self, arrival: Column) -> Column:
-        """Whether ``arrival`` lies in the period. The one that closes the log is open-ended."""
-        start, end = [F.timestamp_micros(F.lit(micros)) for micros in (self.start, self.end)]
-        return (arrival >= start) & ((arrival < end) | F.lit(self.end == END_OF_LOG))
+def _is_time(log: DataFrame, column: str) -> bool:
+    return isinstance(log.schema[column].dataType, T.TimestampType)
 
 
-def periods_of(arrivals: DataFrame, count: int) -> list[Period]:
-    """Cut the span of a single timestamp column into ``count`` periods. The last closes the log."""
+def periods_of(log: DataFrame, arrival: str, count: int) -> list[Period]:
+    """Cut the range of a log's ``arrival`` column into ``count`` equal periods."""
     if count < 1:
         raise ValueError(f"A log needs at least one delivery, got {count}.")
-    micros = F.unix_micros(arrivals.columns[0])
-    first, last = [value or 0 for value in arrivals.agg(F.min(micros), F.max(micros)).first()]
-    last = min(last, END_OF_LOG - 1)
+    place = F.unix_micros(arrival) if _is_time(log, arrival) else F.col(arrival)
+    first, last = [value or 0 for value in log.agg(F.min(place), F.max(place)).first()]
     starts = sorted({first + (last - first) * index // count for index in range(count)})
-    return [Period(start, end) for start, end in pairwise([*starts, END_OF_LOG])]
+    return [Period(start, end) for start, end in pairwise([*starts, None])]
 
 
 @dataclass(frozen=True)
@@ -70,10 +83,11 @@ class Inbox:
 
     def deliver_period(self, log: DataFrame, arrival: str, period: Period) -> None:
         """Publish the rows of a recorded ``log`` that arrived in ``period``."""
-        self.deliver(f"{period.start}-{period.end}", log.where(period.covers(F.col(arrival))))
+        self.deliver(f"{period.start}-{period.end or 'end'}", period.rows_of(log, arrival))
 
-    def mark_complete(self, until_micros: int) -> None:
-        """Declare that every row which arrived before this time has been delivered."""
+    def mark_complete(self, until_micros: int | None) -> None:
+        """Declare every row that arrived before this time delivered. None closes the log."""
+        until_micros = END_OF_LOG if until_micros is None else until_micros
         until = F.timestamp_micros(F.lit(until_micros)).alias(_CLOCK)
         mark = self.folder.spark.range(0, 1, numPartitions=1).select(until)
         (self.folder / f"clock-{until_micros}").publish(mark.write.parquet)
@@ -151,7 +165,7 @@ def play_log(
     with_clock: bool = False,
 ) -> None:
     """Deliver a recorded ``log`` in order of ``arrival``, draining the queries after each part."""
-    for period in periods_of(log.select(arrival), deliveries):
+    for period in periods_of(log, arrival, deliveries):
         inbox.deliver_period(log, arrival, period)
         if with_clock:
             inbox.mark_complete(period.end)

@@ -77,7 +77,7 @@ def staff_actions_to_events(
     actions = events.judge_actions(inbox.rows())
     writer = append_to(folder, "actions", actions).partitionBy("outcome")
     log = REQUESTS.read(spark, data_dir).where(F.col("route").isin(*events.ACTION_ROUTES))
-    play_log(log, "ts", inbox, [writer], deliveries)
+    play_log(log, "request_id", inbox, [writer], deliveries)
     return (folder / "actions").read(actions).drop("route", "body")
 
 
@@ -89,7 +89,7 @@ def status_feed_ingest(
     inbox = Inbox(folder / "inbox", STATUS_MESSAGES)
     notes = events.judge_status_messages(inbox.rows())
     writer = append_to(folder, "messages", notes).partitionBy("outcome")
-    play_log(STATUS_MESSAGES.read(spark, data_dir), "sent_at", inbox, [writer], deliveries)
+    play_log(STATUS_MESSAGES.read(spark, data_dir), "message_id", inbox, [writer], deliveries)
     return (folder / "messages").read(notes).drop("body")
 
 
@@ -231,7 +231,13 @@ def catalog_change_stream(
     keeper = CatalogKeeper(folder, products, tokens)
     once = inbox.rows().dropDuplicates(["request_id"])
     log = requests.where(F.col("route").isin("product_update", "product_delete"))
-    play_log(log, "ts", inbox, [for_each_batch(folder, "catalog", once, keeper.apply)], deliveries)
+    play_log(
+        log,
+        "request_id",
+        inbox,
+        [for_each_batch(folder, "catalog", once, keeper.apply)],
+        deliveries,
+    )
     return keeper.products().select(*PRODUCTS.key, *catalog.PATCH_FIELDS)
 
 
@@ -249,9 +255,8 @@ def order_flow_end_to_end(
     requests, bus_events = read_tables(spark, data_dir, REQUESTS, EVENTS)
     requests = requests.where(F.col("route").isin(*flow.ROUTES))
     front_desk, back_office = flow.front_desk(), flow.back_office()
-    for period in periods_of(
-        requests.select("ts").union(bus_events.select("arrived_at")), deliveries
-    ):
+    arrivals = requests.select("ts").union(bus_events.select("arrived_at"))
+    for period in periods_of(arrivals, "ts", deliveries):
         flow.requests.deliver_period(requests, "ts", period)
         flow.bus.deliver_period(bus_events, "arrived_at", period)
         drain(front_desk)

@@ -12,6 +12,7 @@ from comanda.functions import json_values
 from comanda.functions.rules import translated
 from comanda.functions.text import EMAIL_PATTERN, matches
 from comanda.functions.times import iso_timestamp
+from comanda.operators.projection import computed_once
 from comanda.operators.validation import (
     array_of,
     field_breaches,
@@ -24,7 +25,15 @@ from comanda.operators.validation import (
 from comanda.sources.tables import EMPLOYEES, HISTORY, ORDERS, PRODUCTS, STORES, USERS, Table
 from comanda.transforms.orders import MIN_PRODUCT_ID_LENGTH
 from comanda.transforms.users import MIN_PASSWORD_LENGTH
-from comanda.vocabulary import CATEGORIES, LEGACY_STAGES, STAFF_ROLES, USER_ROLES
+from comanda.vocabulary import (
+    CATEGORIES,
+    FAILED,
+    LEGACY_STAGES,
+    LIVE_STAGE_OF,
+    STAFF_ROLES,
+    STAGES,
+    USER_ROLES,
+)
 
 # The text formats that documents use.
 _ISO_TIME = text(form=lambda value: iso_timestamp(value).isNotNull())
@@ -33,15 +42,14 @@ _URI = text(form=partial(matches, pattern=r"[A-Za-z][A-Za-z0-9+.-]*+:\P{IsWhite_
 _PHONE = text(form=partial(matches, pattern=r"[0-9\p{IsWhite_Space}+-]{6,20}"))
 _CLOCK = text(form=partial(matches, pattern="([01][0-9]|2[0-3]):[0-5][0-9]"))
 
+_LINE = {"producto_id": text(MIN_PRODUCT_ID_LENGTH), "cantidad": whole_number(minimum=1)}
+
 DOCUMENT_RULES = {
     ORDERS.name: {
         "local_id": text(),
         "pedido_id": text(),
         "correo": text(),
-        "productos": array_of(
-            object_of({"producto_id": text(MIN_PRODUCT_ID_LENGTH), "cantidad": whole_number(1)}),
-            min_length=1,
-        ),
+        "productos": array_of(object_of(_LINE), min_length=1),
         "costo": money(minimum=0),
         "direccion": text(),
         "estado": text(one_of=LEGACY_STAGES),
@@ -91,6 +99,23 @@ DOCUMENT_RULES = {
     },
 }
 
+# The live service writes more than load files may hold: its own states, rows that are still open,
+# names on order lines, and two fields under their other spelling.
+_LIVE_STATE = text(one_of=(*STAGES, FAILED, *LIVE_STAGE_OF))
+_LIVE_EXCEPTIONS = {
+    ORDERS.name: {
+        "estado": _LIVE_STATE,
+        "productos": array_of(object_of({**_LINE, "nombre": optional(text())}), min_length=1),
+    },
+    HISTORY.name: {
+        "estado": _LIVE_STATE,
+        "hora_fin": optional(_ISO_TIME),
+        "details": optional(text()),
+    },
+    PRODUCTS.name: {"image_url": optional(_URI)},
+    USERS.name: {"rol": optional(text(one_of=USER_ROLES))},
+}
+
 
 def violations(documents: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """One row per broken rule in the documents of ``tables``. No field's value is shown."""
@@ -103,6 +128,19 @@ def violations(documents: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return reduce(DataFrame.union, map(of_table, tables))
 
 
+def stored_violation_counts(rows: DataFrame, table: Table) -> DataFrame:
+    """How often a stored table breaks each rule. A null column counts as an absent field."""
+    rules = {**DOCUMENT_RULES[table.name], **_LIVE_EXCEPTIONS.get(table.name, {})}
+    document = F.parse_json(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "true"}))
+    any_line = F.regexp_replace("path", r"\[\d+\]", "[]").alias("path")
+    return (
+        computed_once(rows, fields=json_values.as_object(document))
+        .select(F.inline(field_breaches(F.col("fields"), rules, prefix=F.lit(""))))
+        .groupBy(F.lit(table.name).alias("table_name"), any_line, "rule")
+        .agg(F.count("*").alias("breaches"))
+    )
+
+
 def missing_field_counts(documents: DataFrame) -> DataFrame:
     """Per table and required top-level field, how many documents lack it."""
     required = {

@@ -222,6 +222,37 @@ def timed_out_orders(events: DataFrame, rules: LifecycleRules) -> DataFrame:
     return timeouts.join(belated, "pedido_id", "left")
 
 
+def corrected_orders(events: DataFrame, rules: LifecycleRules) -> DataFrame:
+    """The orders whose changes differ once late events count, with how they end either way.
+
+    Only the orders that have a late event are replayed. The lifecycle bounds the
+    number of changes of an order, so they can be compared as arrays.
+    """
+    late = events.where(bus.is_late() & bus.is_routed()).select("order_id").distinct()
+    affected = materialize(skew_join(events, late, ["order_id"], "left_semi"))
+
+    def course(counted: DataFrame, name: str) -> DataFrame:
+        change = F.struct("seq", "estado", "ts", "empleado", "local_id")
+        changes = replay(counted, rules).groupBy("pedido_id")
+        return changes.agg(F.sort_array(F.collect_list(change)).alias(name))
+
+    def ending(name: str) -> list[Column]:
+        last = F.try_element_at(name, F.lit(-1))
+        return [last[field].alias(f"{name}_{field}") for field in ("estado", "ts")]
+
+    return (
+        course(affected, "replayed")
+        .join(course(affected.where(~bus.is_late()), "live"), "pedido_id", "left")
+        .where(~F.col("replayed").eqNullSafe(F.col("live")))
+        .select(
+            "pedido_id",
+            F.col("replayed")[0]["local_id"].alias("local_id"),
+            *ending("live"),
+            *ending("replayed"),
+        )
+    )
+
+
 def as_history(changes: DataFrame) -> DataFrame:
     """Consecutive changes as rows of the history table. ``details`` keeps their other columns."""
     in_order = Window.partitionBy("pedido_id").orderBy("seq")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comanda.functions.numbers import or_zero
+from comanda.functions.numbers import MONEY_TOTAL, or_zero
 from comanda.functions.rules import first_applying
 from comanda.operators.allocation import first_come
 from comanda.operators.keyed import look_up
@@ -63,3 +63,26 @@ def remaining_stock(products: DataFrame, allocated: DataFrame) -> DataFrame:
         .withColumn("stock", F.coalesce("stock_left", "stock"))
         .select(*products.columns)
     )
+
+
+def shortages(allocated: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that ran short: units served and refused, and the list value of the latter."""
+
+    def units(outcome: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("outcome") == outcome, F.col("cantidad"))))
+
+    lost_value = (or_zero("precio") * F.col("refused_units")).cast(MONEY_TOTAL)
+    return (
+        allocated.groupBy(*PRODUCTS.key)
+        .agg(units("accepted").alias("served_units"), units("refused").alias("refused_units"))
+        .where(F.col("refused_units") > 0)
+        .join(products, list(PRODUCTS.key))
+        .select(
+            *PRODUCTS.key,
+            "nombre",
+            "stock",
+            "served_units",
+            "refused_units",
+            lost_value.alias("lost_value"),
+        )
+    )

@@ -153,6 +153,19 @@ def order_timeouts(data: Dataset) -> Iterator[dict]:
         }
 
 
+def late_event_corrections(data: Dataset) -> Iterator[dict]:
+    live = {run[0]["pedido_id"]: run for run in runs(on_time(data))}
+    for run in runs(all_events(data)):
+        tracked = live.get(run[0]["pedido_id"], [None])
+        if tracked != run:
+            endings = {
+                f"{view}_{name}": value
+                for view, changes in {"live": tracked, "replayed": run}.items()
+                for name, value in v.pick(changes[-1], "estado", "ts").items()
+            }
+            yield {**v.pick(run[0], "pedido_id", "local_id"), **endings}
+
+
 def fulfilment_report_from_events(data: Dataset) -> Iterator[dict]:
     for store, own in v.grouped(runs(all_events(data)), lambda run: run[0]["local_id"]).items():
         delivered = [run for run in own if run[-1]["estado"] == "recibido"]

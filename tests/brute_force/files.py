@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from decimal import Decimal
 from itertools import pairwise
 from operator import itemgetter
 
 from tests.brute_force import values as v
+from tests.brute_force.events import PATH
 from tests.support.datasets import Dataset
 
 KEYS = {
@@ -125,7 +127,9 @@ SHAPES = {
 }
 
 
-def _breaches(value: object, shape: object, path: str) -> Iterator[tuple[str, str]]:
+def _breaches(
+    value: object, shape: object, path: str, optional=OPTIONAL
+) -> Iterator[tuple[str, str]]:
     if isinstance(shape, tuple):
         read, rule, passes = shape
         if read(value) is None:
@@ -138,13 +142,13 @@ def _breaches(value: object, shape: object, path: str) -> Iterator[tuple[str, st
         if not value:
             yield path, "length"
         for number, item in enumerate(value):
-            yield from _breaches(item, shape[0], f"{path}[{number}]")
+            yield from _breaches(item, shape[0], f"{path}[{number}]", optional)
     else:
         for name in {*shape, *value}:
             inner = f"{path}.{name}" if path else name
             if name in shape and name in value:
-                yield from _breaches(value[name], shape[name], inner)
-            elif name in shape and name not in OPTIONAL:
+                yield from _breaches(value[name], shape[name], inner, optional)
+            elif name in shape and name not in optional:
                 yield inner, "required"
             elif name in value and path != "gerente":
                 yield inner, "extra"
@@ -169,6 +173,33 @@ def people_contract_violations(data: Dataset) -> Iterator[dict]:
     return _violations(data, "usuarios", "empleados")
 
 
+def _without_nulls(value: object) -> object:
+    if isinstance(value, dict):
+        return {name: _without_nulls(inner) for name, inner in value.items() if inner is not None}
+    return [_without_nulls(item) for item in value] if isinstance(value, list) else value
+
+
+def stored_row_violations(data: Dataset) -> Iterator[dict]:
+    state = _among([*PATH, "fallido", "cocinando", "empacando", "enviando"])
+    live = {
+        "pedidos": {"estado": state, "productos": [{**LINE, "nombre": TEXT}]},
+        "historial_estados": {"estado": state, "details": TEXT},
+        "productos": {"image_url": SHAPES["productos"]["imagen_url"]},
+        "usuarios": {"rol": SHAPES["usuarios"]["role"]},
+    }
+    for table, shape in SHAPES.items():
+        shape = {**shape, **live.get(table, {})}
+        optional = [*OPTIONAL, "hora_fin", "details", "image_url", "rol"]
+        optional += ["nombre"] if table == "pedidos" else []
+        counts = Counter(
+            (re.sub(r"\d+", "", path), rule)
+            for row in data[table]
+            for path, rule in _breaches(_without_nulls(row), shape, "", optional)
+        )
+        for (path, rule), breaches in counts.items():
+            yield {"table_name": table, "path": path, "rule": rule, "breaches": breaches}
+
+
 def snapshots(data: Dataset, table: str) -> dict[str, list[str]]:
     """The lines of each snapshot of a table, oldest snapshot first."""
     rows = sorted(data["export_lines"], key=itemgetter("snapshot", "line_id"))

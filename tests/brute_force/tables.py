@@ -51,6 +51,22 @@ def allocate_stock(data: Dataset) -> Iterator[dict]:
     return served_lines(data, [(cooked[order["pedido_id"]], order) for order in orders])
 
 
+def stock_shortages(data: Dataset) -> Iterator[dict]:
+    lines = v.grouped(allocate_stock(data), itemgetter("local_id", "producto_id", "outcome"))
+    for key, product in v.by_key(data["productos"], "local_id", "producto_id").items():
+        served, refused = [
+            sum(line["cantidad"] for line in lines[*key, outcome])
+            for outcome in ("accepted", "refused")
+        ]
+        if refused:
+            yield {
+                **v.pick(product, "local_id", "producto_id", "nombre", "stock"),
+                "served_units": served,
+                "refused_units": refused,
+                "lost_value": refused * (product["precio"] or 0),
+            }
+
+
 def delivery_odds_by_state(data: Dataset) -> Iterator[dict]:
     visits = sorted(
         (row["pedido_id"], start, row["estado_id"], row["estado"])

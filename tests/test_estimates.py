@@ -126,8 +126,9 @@ def test_every_held_out_order_gets_a_quote(spark, data):
     )
 
 
-def test_quotes_beat_the_mean(spark, large):
-    quotes = rows_of(predictions.lead_time_prediction(spark, large.path))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quotes_beat_the_mean(spark, datasets, scale):
+    quotes = rows_of(predictions.lead_time_prediction(spark, datasets(scale).path))
     model, baseline = [
         np.abs(column(quotes, name) - column(quotes, "actual_minutes")).mean()
         for name in ("predicted_minutes", "baseline_minutes")

@@ -16,8 +16,8 @@ from comanda.sources.folders import Folder
 from comanda.sources.tables import EXPORTED_TABLES, LOADABLE_TABLES
 from tests.brute_force import files as expected
 from tests.brute_force import values
-from tests.support.compare import assert_same_rows, columns_of, rows_of
-from tests.support.datasets import Dataset, read_rows, write_dataset
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.datasets import Dataset, read_rows
 
 
 @pytest.mark.parametrize(
@@ -26,6 +26,7 @@ from tests.support.datasets import Dataset, read_rows, write_dataset
         "order_contract_violations",
         "catalog_contract_violations",
         "people_contract_violations",
+        "stored_row_violations",
         "register_export_tables",
         "snapshot_diff",
     ],

@@ -58,7 +58,13 @@ def test_scenarios_traced_by_hand(spark, tmp_path, job):
 
 @pytest.mark.parametrize(
     "job",
-    ["order_lifecycle_replay", "order_retries", "order_timeouts", "fulfilment_report_from_events"],
+    [
+        "order_lifecycle_replay",
+        "order_retries",
+        "order_timeouts",
+        "late_event_corrections",
+        "fulfilment_report_from_events",
+    ],
 )
 def test_job_equals_brute_force(spark, data, job):
     assert_same_rows(all_jobs()[job](spark, data.path), getattr(expected, job)(data))
@@ -82,3 +88,7 @@ def test_allocate_stock(spark, data, out):
     for line in grouped(lines, lambda line: line["outcome"])["accepted"]:
         products[line["local_id"], line["producto_id"]]["stock"] -= line["cantidad"]
     assert_same_rows(read_rows(out / PRODUCTS.file_name), products.values())
+
+
+def test_stock_shortages(spark, data):
+    assert_same_rows(orders.stock_shortages(spark, data.path), tables.stock_shortages(data))

@@ -16,7 +16,7 @@ from tests.support.datasets import at
 
 LIMITS = Limits.of(LifecycleRules(cutoff=expected.CUTOFF))
 
-# Each step is a kind of event, its gap to the one before, its delay, and whether a batch ends there.
+# Each step is a kind of event, its gap to the one before, its delay, and whether a batch ends.
 STEPS = st.lists(
     st.tuples(
         st.sampled_from("CAARR"),
