@@ -40,7 +40,7 @@ def recommend(orders: DataFrame, products: DataFrame, before: datetime, offers:
         .select("correo", "local_id", F.explode("productos.producto_id").alias("producto_id"))
     )
     bought = materialize(
-        lines.join(products, _PRODUCT, "left_semi")
+        skew_join(lines, products, _PRODUCT, "left_semi")
         .groupBy("correo", *_PRODUCT)
         .agg(F.count("*").alias("bought"))
     )

@@ -82,6 +82,13 @@ def judge_deletions(
     )
 
 
+def with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key is in ``wanted``. A small ``wanted`` costs no shuffle."""
+    return table.join(
+        wanted.select(*keys).distinct(), list(keys), "left_semi"
+    ).select(*table.columns)
+
+
 def without_keys(table: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key is not in ``removed``."""
     return table.join(removed.select(*keys), list(keys), "left_anti").select(*table.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.sources.folders import Folder
+from comanda.transforms.requests import quarantined
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,5 @@ def record(folder: Folder, judged: DataFrame, *accepting: str) -> Ledger:
     is_accepted = F.col("outcome").isin(*accepting)
     evidence = {"body": F.when(~is_accepted, F.col("body"))} if "body" in judged.columns else {}
     decisions = (folder / "decisions").save(judged.withColumns(evidence))
-    (folder / "quarantine").save(
-        decisions.where(~is_accepted).select(
-            "request_id", "turn.ts", F.col("outcome").alias("reason"), *evidence
-        )
-    )
+    (folder / "quarantine").save(quarantined(decisions, is_accepted))
     return Ledger(decisions, decisions.where(is_accepted))

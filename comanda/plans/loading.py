@@ -1,4 +1,8 @@
-"""Jobs that check bulk-load files and set the tables up from them."""
+"""Jobs that check bulk-load files and set the tables up from them.
+
+The files come from the data folder's ``load_files`` archive or, if it has none, are its own
+``<table>.json`` files.
+"""
 
 from __future__ import annotations
 
@@ -25,8 +29,15 @@ from comanda.sources.tables import (
 from comanda.transforms import document_rules, documents, reports
 
 
+def _has_archive(spark: SparkSession, data_dir: str) -> bool:
+    return Folder(spark, LOAD_FILES.path(data_dir)).exists()
+
+
 def _violations(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
-    files = LOAD_FILES.read(spark, data_dir)
+    if _has_archive(spark, data_dir):
+        files = LOAD_FILES.read(spark, data_dir)
+    else:
+        files = document_files.read_named_files(Folder(spark, str(data_dir)))
     return document_rules.violations(documents.split_documents(files), tables)
 
 
@@ -48,7 +59,7 @@ def people_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _input_files(folder: Folder, data_dir: str) -> DataFrame:
     """The archived files of ``data_dir``, laid out as a bundle, or else its own JSON files."""
     spark = folder.spark
-    if not Folder(spark, LOAD_FILES.path(data_dir)).exists():
+    if not _has_archive(spark, data_dir):
         return document_files.read_named_files(Folder(spark, str(data_dir)))
     document_files.write_bundle(folder / "input", LOAD_FILES.read(spark, data_dir))
     return document_files.read_bundle(folder / "input")

@@ -40,6 +40,8 @@ def read_named_files(folder: Folder) -> DataFrame:
     """Files named ``<table>.json`` or ``<table>-<number>.json``. A higher number loads later."""
     pattern = r"^(.*?)(?:-([0-9]{1,18}))?\.json$"
     files = folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.json")
+    if files.isEmpty():
+        raise FileNotFoundError(f"{folder.path} holds no JSON files.")
     number = F.regexp_extract("_metadata.file_name", pattern, 2).try_cast("long")
     return files.select(
         F.coalesce(number, F.lit(-1)).alias("file_id"),

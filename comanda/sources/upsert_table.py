@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from comanda.operators.keyed import latest_per_key, without_keys
+from comanda.operators.keyed import latest_per_key, with_keys, without_keys
 from comanda.sources.folders import Folder
 
 _BEFORE_FIRST_BATCH = -1
@@ -42,7 +42,7 @@ class UpsertTable:
     def read(self, matching: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a batch.
 
-        ``matching`` has some or all of the key columns, and limits the rows to those keys.
+        ``matching`` limits them to the keys that occur in it.
         """
         base_batch = self._batches("base", before_batch)[-1:]
         folded = max(base_batch, default=_BEFORE_FIRST_BATCH)
@@ -73,4 +73,4 @@ class UpsertTable:
         if batches:
             reader = reader.option("basePath", (self.folder / layer).path)
         rows = reader.parquet(*[self._part(layer, batch).path for batch in batches])
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        return rows if matching is None else with_keys(rows, matching, self.keys)

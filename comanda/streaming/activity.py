@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.numbers import money_sum
+from comanda.operators.keyed import with_keys
 from comanda.sources.tables import ORDERS
 from comanda.streaming.feeds import Inbox
 from comanda.transforms import events as bus
@@ -37,24 +38,36 @@ def _each_once(inbox: Inbox, events: DataFrame) -> DataFrame:
     )
 
 
-def order_windows(
-    inbox: Inbox, orders: DataFrame, length: str = "1 hour", step: str = "15 minutes"
-) -> DataFrame:
-    """The starts and their order value per store and sliding window, emitted as it closes."""
+def starts_per_window(inbox: Inbox, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
+    """How often each order was started in each sliding window, emitted as the window closes."""
     starts = inbox.rows().where(~bus.is_late() & (bus.route() == "start"))
-    valued = starts.select(
+    keyed = starts.select(
         "event_id",
         "ts",
         F.coalesce("local_id", F.lit(UNKNOWN)).alias("local_id"),
         F.col("order_id").alias("pedido_id"),
     )
     return (
-        _each_once(inbox, valued)
-        .join(orders.select(*ORDERS.key, "costo"), list(ORDERS.key), "left")
-        .groupBy("local_id", F.window("ts", length, step))
-        .agg(F.count("event_id").alias("starts"), money_sum("costo").alias("order_value"))
+        _each_once(inbox, keyed)
+        .groupBy(*ORDERS.key, F.window("ts", length, step))
+        .agg(F.count("event_id").alias("starts"))
         .where(F.col("starts") > 0)
-        .select("local_id", F.col("window.start").alias("window_start"), "starts", "order_value")
+        .select(*ORDERS.key, F.col("window.start").alias("window_start"), "starts")
+    )
+
+
+def valued_windows(closed: DataFrame, orders: DataFrame) -> DataFrame:
+    """A batch of ``starts_per_window`` totalled per store, with the value of its orders.
+
+    Joining only now, rather than in the stream, means that an order which is started over and over
+    has been counted down to a row per window, and that ``orders`` is not shuffled for every batch.
+    """
+    costs = with_keys(orders.select(*ORDERS.key, "costo"), closed, ORDERS.key)
+    value = F.col("costo") * F.col("starts").cast("decimal(19,0)")
+    return (
+        closed.join(costs, list(ORDERS.key), "left")
+        .groupBy("local_id", "window_start")
+        .agg(F.sum("starts").alias("starts"), money_sum(value).alias("order_value"))
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from comanda.functions import times
-from comanda.session import materialize
+from comanda.session import materialize_as_table
 from comanda.sources.folders import Folder
 from comanda.sources.tables import Table
 
@@ -131,11 +131,12 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A query that hands each non-empty batch to ``apply``, which must tolerate a repeat of one.
 
-    The batch is stored first. Otherwise every use of it would run the stateful steps again.
+    The batch is stored first. Otherwise every use of it would run the stateful steps again, and
+    Spark, not knowing how small it is, would shuffle whole tables to join them with it.
     """
 
     def stored_first(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = materialize_as_table(batch)
         if not batch.isEmpty():
             apply(batch, batch_id)
 

@@ -38,7 +38,7 @@ from comanda.streaming.feeds import (
     periods_of,
     play_log,
 )
-from comanda.streaming.keepers import CatalogKeeper, DashboardKeeper, OrderKeeper
+from comanda.streaming.keepers import CatalogKeeper, DashboardKeeper, OrderKeeper, WindowKeeper
 from comanda.streaming.order_flow import OrderFlow
 from comanda.streaming.tracker import track_orders
 from comanda.transforms import catalog, events, lifecycle
@@ -196,13 +196,13 @@ def store_order_windows_stream(
     """Count each store's incoming orders and their value in hours that slide by 15 minutes."""
     folder = output_folder(spark, out, "store_order_windows_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    windows = activity.order_windows(inbox, ORDERS.read(spark, data_dir))
+    keeper = WindowKeeper(folder, ORDERS.read(spark, data_dir))
     writers = [
-        append_to(folder, "windows", windows),
+        for_each_batch(folder, "windows", activity.starts_per_window(inbox), keeper.apply),
         append_to(folder, "set_aside", activity.set_aside(inbox)),
     ]
     _play_events(data_dir, inbox, writers, deliveries)
-    return (folder / "windows").read(windows)
+    return keeper.windows.read()
 
 
 def employee_sessions_stream(

@@ -6,46 +6,59 @@ under the batch's id. So a batch that is applied again, in whole or in part, cha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comanda.functions.rules import holds
 from comanda.operators import keyed
-from comanda.session import materialize
+from comanda.session import materialize, materialize_as_table, side_by_side
 from comanda.sources.folders import Folder
 from comanda.sources.tables import HISTORY, ORDERS, PRODUCTS
 from comanda.sources.upsert_table import UpsertTable
+from comanda.streaming.activity import valued_windows
 from comanda.transforms import catalog, lifecycle, stock
+from comanda.transforms.requests import quarantined
 from comanda.vocabulary import COOKED
 
-_CHANGE_KEY = ("pedido_id", "seq")
+
+def _table(folder: Folder, keys: Sequence[str], columns: str) -> UpsertTable:
+    return UpsertTable(folder, keys, T.StructType.fromDDL(columns))
 
 
 class OrderKeeper:
     """Keeps the state history and each order's status in step with the lifecycle's changes."""
 
-    def __init__(self, folder: Folder, orders: DataFrame, history: DataFrame):
+    def __init__(
+        self,
+        folder: Folder,
+        orders: DataFrame,
+        history: DataFrame,
+        placed: UpsertTable | None = None,
+    ):
+        """Changes never make up an order, but one that is in ``placed`` joins as it starts."""
+        self.placed = placed
         self.orders = UpsertTable.starting_from(orders, folder / ORDERS.name, ORDERS.key)
         self.history = UpsertTable.starting_from(history, folder / HISTORY.name, HISTORY.key)
-        self.changes = UpsertTable(
-            folder / "changes", _CHANGE_KEY, T.StructType.fromDDL(lifecycle.CHANGE_SCHEMA)
-        )
+        self.changes = _table(folder / "changes", ("pedido_id", "seq"), lifecycle.CHANGE_SCHEMA)
 
-    def apply(self, changes: DataFrame, batch_id: int, placed: UpsertTable | None = None) -> None:
-        """Close each touched order's open interval, add the new ones, and update its status.
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Log the changes, and bring history and status up to them."""
+        steps = self.changes.upsert, self._extend_history, self._update_status
+        side_by_side(changes.sparkSession, [partial(step, changes, batch_id) for step in steps])
 
-        Changes never make up an order. One that is in ``placed`` joins the table as it starts.
-        """
-        self.changes.upsert(changes, batch_id)
-        predecessors = changes.select("pedido_id", (F.col("seq") - 1).alias("seq"))
+    def _extend_history(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a row per change, and write each order's open row again now that it has an end."""
+        predecessors = changes.withColumn("seq", F.col("seq") - 1)
         still_open = self.changes.read(predecessors, before_batch=batch_id)
         self.history.upsert(lifecycle.as_history(changes.unionByName(still_open)), batch_id)
 
-        touched = changes.select(*ORDERS.key)
-        stored = self.orders.read(touched, before_batch=batch_id)
-        if placed is not None:
-            stored = keyed.insert_if_absent(stored, placed.read(touched), ORDERS.key)
+    def _update_status(self, changes: DataFrame, batch_id: int) -> None:
+        stored = self.orders.read(changes, before_batch=batch_id)
+        if self.placed is not None:
+            stored = keyed.insert_if_absent(stored, self.placed.read(changes), ORDERS.key)
         updated = stored.drop("estado").join(lifecycle.current_states(changes), list(ORDERS.key))
         self.orders.upsert(updated, batch_id)
 
@@ -53,29 +66,41 @@ class OrderKeeper:
 class DashboardKeeper:
     """Keeps each store's live counts and delivered revenue."""
 
-    _SCHEMA = (
+    _COLUMNS = (
         "local_id string, total_pedidos bigint, pendientes bigint, en_proceso bigint, "
         "entregados bigint, cancelados bigint, ingresos decimal(38,2)"
     )
 
     def __init__(self, folder: Folder, orders: DataFrame):
         self.orders = orders
-        self.figures = UpsertTable(
-            folder / "dashboard", ["local_id"], T.StructType.fromDDL(self._SCHEMA)
-        )
+        self.figures = _table(folder / "dashboard", ["local_id"], self._COLUMNS)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add the batch's movements to the figures of the stores that it touched."""
         movements = lifecycle.dashboard_movements(changes, self.orders)
-        before = self.figures.read(changes.select("local_id").distinct(), before_batch=batch_id)
+        before = self.figures.read(changes, before_batch=batch_id)
         sums = [F.sum(name).alias(name) for name in movements.columns[1:]]
         self.figures.upsert(movements.unionByName(before).groupBy("local_id").agg(*sums), batch_id)
 
 
+class WindowKeeper:
+    """Keeps the closed windows of each store's incoming orders."""
+
+    _COLUMNS = "local_id string, window_start timestamp, starts bigint, order_value decimal(38,2)"
+
+    def __init__(self, folder: Folder, orders: DataFrame):
+        self.orders = orders
+        self.windows = _table(folder / "windows", ["local_id", "window_start"], self._COLUMNS)
+
+    def apply(self, closed: DataFrame, batch_id: int) -> None:
+        """Add the windows that the batch closed. All rows of a window close in the same batch."""
+        self.windows.upsert(valued_windows(closed, self.orders), batch_id)
+
+
 class StockKeeper:
     """Takes the lines of each order from stock as its cooking completes."""
 
-    _SCHEMA = (
+    _COLUMNS = (
         "local_id string, pedido_id string, line_no int, producto_id string, cantidad int, "
         "outcome string, stock_after int"
     )
@@ -83,23 +108,19 @@ class StockKeeper:
     def __init__(self, folder: Folder, products: DataFrame, orders: UpsertTable):
         self.orders = orders
         self.products = UpsertTable.starting_from(products, folder / PRODUCTS.name, PRODUCTS.key)
-        self.allocations = UpsertTable(
-            folder / "allocations", (*ORDERS.key, "line_no"), T.StructType.fromDDL(self._SCHEMA)
-        )
+        self.allocations = _table(folder / "allocations", (*ORDERS.key, "line_no"), self._COLUMNS)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Serve the batch's cooked orders. Batches follow event time, so none jumps the queue."""
-        done = changes.where(F.col("estado") == COOKED).select(
-            *ORDERS.key, F.col("ts").alias("cooked_at")
-        )
-        cooked = self.orders.read(done.drop("cooked_at")).join(done, list(ORDERS.key))
-        in_stock = self.products.read(before_batch=batch_id)
+        done = changes.where(F.col("estado") == COOKED)
+        cooking_times = done.select(*ORDERS.key, F.col("ts").alias("cooked_at"))
+        cooked = materialize_as_table(self.orders.read(done).join(cooking_times, list(ORDERS.key)))
+        wanted = cooked.select("local_id", F.inline("productos"))
+        in_stock = materialize(self.products.read(wanted, before_batch=batch_id))
+
         lines = stock.allocations(cooked, in_stock)
         self.allocations.upsert(lines, batch_id)
-
-        taken = lines.where(F.col("outcome") == "accepted").select(*PRODUCTS.key).distinct()
-        touched = self.products.read(taken, before_batch=batch_id)
-        self.products.upsert(stock.remaining_stock(touched, lines), batch_id)
+        self.products.upsert(stock.remaining_stock(in_stock, lines), batch_id)
 
 
 class CatalogKeeper:
@@ -109,14 +130,16 @@ class CatalogKeeper:
     newer one. A deleted product stays as a flagged row, so that no update brings it back.
     """
 
+    _FIELDS = (*catalog.PATCH_FIELDS, "deleted")
+
     def __init__(self, folder: Folder, products: DataFrame, tokens: DataFrame):
         self.folder, self.tokens = folder, tokens
         no_turn = F.lit(None).cast("struct<ts: timestamp, request_id: bigint>")
-        unset = [keyed.assignment(name, F.col(name), F.lit(False)) for name in catalog.PATCH_FIELDS]
-        rows = products.withColumn("turn", no_turn).select(
-            *products.columns, *unset, F.lit(False).alias("deleted")
+        unset = [keyed.assignment(name, F.col(name), F.lit(False)) for name in self._FIELDS]
+        rows = products.withColumns({"deleted": F.lit(False), "turn": no_turn}).select("*", *unset)
+        self.table = UpsertTable.starting_from(
+            rows.drop("turn"), folder / PRODUCTS.name, PRODUCTS.key
         )
-        self.table = UpsertTable.starting_from(rows, folder / PRODUCTS.name, PRODUCTS.key)
 
     def products(self) -> DataFrame:
         """The catalog as it is now."""
@@ -124,32 +147,26 @@ class CatalogKeeper:
 
     def apply(self, requests: DataFrame, batch_id: int) -> None:
         """Merge the batch's accepted requests into the table, and quarantine the others."""
-        key, fields = PRODUCTS.key, catalog.PATCH_FIELDS
-        deletions = catalog.deletion_requests(requests, self.tokens).withColumn(
-            "deleted", F.lit(True)
-        )
-        wishes = catalog.patch_requests(requests, self.tokens).unionByName(
-            deletions, allowMissingColumns=True
-        )
-        judged = materialize(
-            keyed.judge_patches(self.table.read(before_batch=batch_id), wishes, key)
-        )
-
-        refused = judged.where(F.col("outcome") != "updated")
-        (self.folder / "quarantine" / f"batch={batch_id}").save(
-            refused.select("request_id", "turn.ts", F.col("outcome").alias("reason"), "body")
-        )
-
-        accepted = judged.where(F.col("outcome") == "updated")
-        stored = self.table.read(accepted.select(*key).distinct(), before_batch=batch_id)
-        values = [F.max(name).alias(name) for name in PRODUCTS.schema.names if name not in key]
-        merged = keyed.latest_assignments(
-            stored.unionByName(accepted, allowMissingColumns=True),
-            key,
-            fields,
-            holds(F.bool_or("deleted")).alias("deleted"),
-            *values,
-        )
-        self.table.upsert(
-            merged.withColumns({name: keyed.assigned(name) for name in fields}), batch_id
+        patches = materialize_as_table(self._as_patches(requests))
+        stored = materialize(self.table.read(patches, before_batch=batch_id))
+        judged = keyed.judge_patches(stored, patches, PRODUCTS.key)
+        is_accepted = F.col("outcome") == "updated"
+        (self.folder / "quarantine" / f"batch={batch_id}").save(quarantined(judged, is_accepted))
+        self.table.upsert(self._merged(stored, judged.where(is_accepted)), batch_id)
+
+    def _as_patches(self, requests: DataFrame) -> DataFrame:
+        """Updates and deletions in one form: a deletion is a patch that sets the flag."""
+        flag = keyed.assignment("deleted", F.lit(True), is_set=F.lit(True))
+        deletions = catalog.deletion_requests(requests, self.tokens).select("*", flag)
+        updates = catalog.patch_requests(requests, self.tokens)
+        return updates.unionByName(deletions, allowMissingColumns=True)
+
+    def _merged(self, stored: DataFrame, patches: DataFrame) -> DataFrame:
+        """``stored`` with the latest of its remembered assignments and those of ``patches``."""
+        contenders = stored.unionByName(patches, allowMissingColumns=True)
+        latest = keyed.latest_assignments(contenders, PRODUCTS.key, self._FIELDS)
+        return (
+            stored.select(*PRODUCTS.schema.names, "deleted")
+            .join(latest, list(PRODUCTS.key))
+            .withColumns({name: keyed.assigned(name) for name in self._FIELDS})
         )

@@ -21,6 +21,7 @@ from comanda.streaming.tracker import track_orders
 from comanda.transforms import events, lifecycle
 from comanda.transforms.lifecycle import LifecycleRules
 from comanda.transforms.orders import as_stored_orders, judge_new_orders
+from comanda.transforms.requests import quarantined
 from comanda.vocabulary import START_SOURCE, START_TYPE
 
 # An event that stems from a request takes the request's id with the sign bit flipped. That keeps
@@ -48,7 +49,7 @@ class OrderFlow:
         self.changes = track_orders(self.bus, rules, folder)
 
         self.placed = UpsertTable(folder / "placed", ORDERS.key, ORDERS.schema)
-        self.book = OrderKeeper(folder, orders, history)
+        self.book = OrderKeeper(folder, orders, history, self.placed)
         self.stock = StockKeeper(folder, products, self.book.orders)
         work, notices = lifecycle.work_items(self.changes), lifecycle.notices(self.changes)
         self.queues = UpsertTable(folder / "queues", ("pedido_id", "seq"), work.schema)
@@ -82,18 +83,16 @@ class OrderFlow:
             "body",
         )
         judged = starts.unionByName(events.judge_actions(requests), allowMissingColumns=True)
+        judged = judged.withColumn("turn", F.struct("ts", "request_id"))
         is_accepted = F.col("outcome").isin("created", "published")
-        (self.folder / "quarantine" / f"batch={batch_id}").save(
-            judged.where(~is_accepted)
-            .select("request_id", "ts", F.col("outcome").alias("reason"), "body")
-        )
+        (self.folder / "quarantine" / f"batch={batch_id}").save(quarantined(judged, is_accepted))
         published = judged.where(is_accepted).withColumns(
             {"event_id": F.col("request_id").bitwiseXOR(_SIGN_BIT), "arrived_at": F.col("ts")}
         )
         self.bus.deliver(f"front-desk-{batch_id}", published)
 
     def _fulfil(self, changes: DataFrame, batch_id: int) -> None:
-        self.book.apply(changes, batch_id, self.placed)
+        self.book.apply(changes, batch_id)
         self.stock.apply(changes, batch_id)
         self.queues.upsert(lifecycle.work_items(changes), batch_id)
         self.outbox.upsert(lifecycle.notices(changes), batch_id)

@@ -31,11 +31,11 @@ def order_sequences(orders: DataFrame, users: DataFrame) -> DataFrame:
         with_instants(orders.select("correo", *shown).dropna(subset="correo"), "created_at"),
         ["correo"],
         [*nulls_last(F.col("created_at")), "local_id", "pedido_id"],
+        join_with=users.select("correo"),
         order_no=position(),
         total_orders=group_size(),
     )
-    registered = numbered.join(users, "correo", "left_semi")
-    return registered.select("correo", "order_no", "total_orders", *shown)
+    return numbered.select("correo", "order_no", "total_orders", *shown)
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:

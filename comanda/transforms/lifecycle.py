@@ -20,6 +20,7 @@ from comanda.functions import times
 from comanda.functions.numbers import money_sum
 from comanda.functions.rules import first_applying, holds, translated
 from comanda.operators.joins import skew_join
+from comanda.operators.keyed import with_keys
 from comanda.session import materialize
 from comanda.sources.tables import ORDERS
 from comanda.transforms import events as bus
@@ -332,7 +333,8 @@ def dashboard_movements(changes: DataFrame, orders: DataFrame) -> DataFrame:
     """
     delivered = F.col("estado") == DELIVERED
     started, picked_up = F.count_if(F.col("seq") == 1), F.count_if(F.col("seq") == 2)
-    valued = changes.join(orders.select(*ORDERS.key, "costo"), list(ORDERS.key), "left")
+    costs = with_keys(orders.select(*ORDERS.key, "costo"), changes.where(delivered), ORDERS.key)
+    valued = changes.join(costs, list(ORDERS.key), "left")
     return valued.groupBy("local_id").agg(
         started.alias("total_pedidos"),
         (started - picked_up).alias("pendientes"),

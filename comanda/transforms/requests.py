@@ -87,6 +87,13 @@ def lacks_any(*names: str) -> Column:
     return reduce(or_, [body_field(name).isNull() for name in names])
 
 
+def quarantined(judged: DataFrame, is_accepted: Column) -> DataFrame:
+    """The refused ones of the judged requests, with the reason and any body that was kept."""
+    evidence = [name for name in judged.columns if name == "body"]
+    reason = F.col("outcome").alias("reason")
+    return judged.where(~is_accepted).select("request_id", "turn.ts", reason, *evidence)
+
+
 def is_anonymous() -> Column:
     """Whether a request has no valid token that names an email."""
     return F.col("caller").isNull()
