@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comanda.functions.numbers import or_zero
 from comanda.functions.rules import first_applying, holds
 from comanda.operators.joins import skew_join
 from comanda.session import materialize
@@ -105,12 +104,10 @@ def judge_patches(table: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return _decided(look_up(changes, table, keys), changes.columns, verdict)
 
 
-def latest_assignments(
-    patches: DataFrame, keys: Sequence[str], fields: Sequence[str], *extra: Column
-) -> DataFrame:
-    """One patch per key in which each field has its latest assignment, plus ``extra`` figures."""
+def latest_assignments(patches: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One patch per key, in which each field has its latest assignment."""
     latest = [F.max(f"set_{field}").alias(f"set_{field}") for field in fields]
-    return patches.groupBy(*keys).agg(*latest, *extra)
+    return patches.groupBy(*keys).agg(*latest)
 
 
 def assigned(field: str) -> Column:
@@ -122,13 +119,20 @@ def assigned(field: str) -> Column:
 def apply_patches(
     table: DataFrame, patches: DataFrame, keys: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
-    """``table`` after all ``patches``, with each row's ``patches_applied`` and ``last_turn``."""
-    figures = F.count("*").alias("patches_applied"), F.max("turn").alias("last_turn")
+    """``table`` after all ``patches``."""
     return (
-        table.join(latest_assignments(patches, keys, fields, *figures), list(keys), "left")
+        table.join(latest_assignments(patches, keys, fields), list(keys), "left")
         .withColumns({field: assigned(field) for field in fields})
-        .select(*table.columns, or_zero("patches_applied").alias("patches_applied"), "last_turn")
+        .select(*table.columns)
+    )
+
+
+def with_patch_counts(table: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's number of ``patches_applied`` and the ``last_turn`` among them."""
+    counts = patches.groupBy(*keys).agg(
+        F.count("*").alias("patches_applied"), F.max("turn").alias("last_turn")
     )
+    return table.join(counts, list(keys), "left").fillna(0, "patches_applied")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from comanda.operators import keyed
 from comanda.plans.ledger import record
-from comanda.session import materialize
 from comanda.sources.folders import output_folder
 from comanda.sources.tables import PRODUCTS, REQUESTS, TOKENS, read_tables
 from comanda.transforms import catalog, images
@@ -46,10 +45,10 @@ def product_patch_merge(spark: SparkSession, data_dir: str, out: str | None = No
     folder = output_folder(spark, out, "product_patch_merge")
     requests, tokens, products = read_tables(spark, data_dir, REQUESTS, TOKENS, PRODUCTS)
     patches = record(folder, catalog.judge_patches(requests, tokens, products), "updated").accepted
-    merged = materialize(keyed.apply_patches(products, patches, PRODUCTS.key, catalog.PATCH_FIELDS))
-    folder.save_table(PRODUCTS, merged)
+    merged = keyed.apply_patches(products, patches, PRODUCTS.key, catalog.PATCH_FIELDS)
+    counted = keyed.with_patch_counts(folder.save_table(PRODUCTS, merged), patches, PRODUCTS.key)
     last_patched_at = F.col("last_turn.ts").alias("last_patched_at")
-    return merged.select(*PRODUCTS.key, *catalog.PATCH_FIELDS, "patches_applied", last_patched_at)
+    return counted.select(*PRODUCTS.key, *catalog.PATCH_FIELDS, "patches_applied", last_patched_at)
 
 
 def product_deletion(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comanda.periods import LOGS_BEGIN
-from comanda.session import materialize
 from comanda.sources.folders import output_folder
 from comanda.sources.tables import EMPLOYEES, HISTORY, ORDERS, read_tables
 from comanda.transforms import history, process
@@ -27,11 +25,10 @@ def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the orders with the status that their history shows, and report what changed."""
-    synced = history.synced_status(*read_tables(spark, data_dir, ORDERS, HISTORY))
-    synced = materialize(synced)
-    output_folder(spark, out, "order_status_sync").save_table(ORDERS, synced)
-    changed = ~F.col("old_estado").eqNullSafe(F.col("estado"))
-    return synced.select(*ORDERS.key, "old_estado", "estado", changed.alias("changed"))
+    orders, visits = read_tables(spark, data_dir, ORDERS, HISTORY)
+    folder = output_folder(spark, out, "order_status_sync")
+    synced = folder.save_table(ORDERS, history.synced_status(orders, visits))
+    return history.status_changes(orders, synced)
 
 
 def close_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comanda.operators import keyed
 from comanda.plans.ledger import record
-from comanda.session import materialize
 from comanda.sources.folders import output_folder
 from comanda.sources.tables import EMPLOYEES, REQUESTS, STORES, TOKENS, USERS, read_tables
 from comanda.transforms import staff, users
@@ -75,9 +74,9 @@ def employee_patch_merge(spark: SparkSession, data_dir: str, out: str | None = N
     folder = output_folder(spark, out, "employee_patch_merge")
     requests, tokens, employees = read_tables(spark, data_dir, REQUESTS, TOKENS, EMPLOYEES)
     patches = record(folder, staff.judge_patches(requests, tokens, employees), "updated").accepted
-    merged = materialize(keyed.apply_patches(employees, patches, EMPLOYEES.key, staff.PATCH_FIELDS))
-    folder.save_table(EMPLOYEES, merged)
-    return merged.drop("last_turn")
+    merged = keyed.apply_patches(employees, patches, EMPLOYEES.key, staff.PATCH_FIELDS)
+    counted = keyed.with_patch_counts(folder.save_table(EMPLOYEES, merged), patches, EMPLOYEES.key)
+    return counted.drop("last_turn")
 
 
 def employee_deletion(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -12,11 +12,6 @@ from comanda.streaming.feeds import Inbox
 from comanda.transforms import events as bus
 from comanda.vocabulary import REJECTED, STAFF_SOURCES, UNKNOWN
 
-# Merges each task's events into sessions before the shuffle, which tames a shared staff id.
-MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 
 def set_aside(inbox: Inbox, unrouted_too: bool = False) -> DataFrame:
     """The events that the live jobs leave out, each once and with the ``reason``."""

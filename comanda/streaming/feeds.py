@@ -16,10 +16,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from comanda.functions import times
-from comanda.session import materialize_as_table
+from comanda.session import is_local, materialize_as_table, overridden, shuffle_partitions
 from comanda.sources.folders import Folder
 from comanda.sources.tables import Table
 
@@ -144,12 +144,36 @@ def for_each_batch(
     return rows.writeStream.foreachBatch(stored_first).option("checkpointLocation", progress)
 
 
-def drain(writers: Sequence[DataStreamWriter]) -> None:
+def state_partitions(spark: SparkSession) -> int:
+    """How many ways a new query splits its state.
+
+    Spark never merges these partitions, and each costs a commit in every batch. So a single machine
+    gets no more of them than it has cores.
+    """
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with settings that apply to it alone.
+
+    Merging each task's events into sessions before the shuffle keeps a shared staff id from
+    flooding one task.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions(spark)),
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    with overridden(spark, settings):
+        return writer.start()
+
+
+def drain(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
     """Run queries side by side from their checkpoints until they have caught up, then stop them."""
     queries = []
     try:
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+            queries.append(start_query(spark, writer.trigger(availableNow=True)))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -170,4 +194,4 @@ def play_log(
         inbox.deliver_period(log, arrival, period)
         if with_clock:
             inbox.mark_complete(period.end)
-        drain(writers)
+        drain(log.sparkSession, writers)

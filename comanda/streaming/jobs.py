@@ -16,7 +16,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from comanda.operators.keyed import without_keys
 from comanda.periods import PERIOD_END
-from comanda.session import overridden
 from comanda.sources.folders import output_folder
 from comanda.sources.tables import (
     EVENTS,
@@ -157,9 +156,8 @@ def maintain_order_tables_stream(
     orders, history = read_tables(spark, data_dir, ORDERS, HISTORY)
     keeper = OrderKeeper(folder, orders, history)
     changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
-    _play_events(
-        data_dir, inbox, [for_each_batch(folder, "tables", changes, keeper.apply)], deliveries
-    )
+    writer = for_each_batch(folder, "tables", changes, keeper.apply)
+    _play_events(data_dir, inbox, [writer], deliveries)
 
     added = timed(without_keys(keeper.history.read(), history, HISTORY.key))
     details = F.from_json("details", "local_id string, seq int")
@@ -184,9 +182,8 @@ def live_store_dashboard_stream(
     inbox = Inbox(folder / "inbox", EVENTS)
     keeper = DashboardKeeper(folder, ORDERS.read(spark, data_dir))
     changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
-    _play_events(
-        data_dir, inbox, [for_each_batch(folder, "dashboard", changes, keeper.apply)], deliveries
-    )
+    writer = for_each_batch(folder, "dashboard", changes, keeper.apply)
+    _play_events(data_dir, inbox, [writer], deliveries)
     return keeper.figures.read()
 
 
@@ -216,8 +213,7 @@ def employee_sessions_stream(
         append_to(folder, "sessions", sessions),
         append_to(folder, "set_aside", activity.set_aside(inbox)),
     ]
-    with overridden(spark, activity.MERGE_SESSIONS_EARLY):
-        _play_events(data_dir, inbox, writers, deliveries)
+    _play_events(data_dir, inbox, writers, deliveries)
     return (folder / "sessions").read(sessions)
 
 
@@ -231,13 +227,8 @@ def catalog_change_stream(
     keeper = CatalogKeeper(folder, products, tokens)
     once = inbox.rows().dropDuplicates(["request_id"])
     log = requests.where(F.col("route").isin("product_update", "product_delete"))
-    play_log(
-        log,
-        "request_id",
-        inbox,
-        [for_each_batch(folder, "catalog", once, keeper.apply)],
-        deliveries,
-    )
+    writer = for_each_batch(folder, "catalog", once, keeper.apply)
+    play_log(log, "request_id", inbox, [writer], deliveries)
     return keeper.products().select(*PRODUCTS.key, *catalog.PATCH_FIELDS)
 
 
@@ -259,7 +250,7 @@ def order_flow_end_to_end(
     for period in periods_of(arrivals, "ts", deliveries):
         flow.requests.deliver_period(requests, "ts", period)
         flow.bus.deliver_period(bus_events, "arrived_at", period)
-        drain(front_desk)
+        drain(spark, front_desk)
         flow.bus.mark_complete(period.end)
-        drain(back_office)
+        drain(spark, back_office)
     return flow.summary()

@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from comanda.functions.times import SECOND, epoch_micros
-from comanda.session import shuffle_partitions
 from comanda.sources.folders import Folder
-from comanda.streaming.feeds import Inbox
+from comanda.streaming.feeds import Inbox, state_partitions
 from comanda.transforms import events as bus
 from comanda.transforms import lifecycle
 from comanda.transforms.lifecycle import LifecycleRules
@@ -86,7 +85,7 @@ def _shard_count(folder: Folder) -> int:
     """Chosen on the first run and then kept, since an order must stay in its shard."""
     record = folder / "progress" / "shards"
     if not record.children():
-        (record / str(SHARDS_PER_PARTITION * shuffle_partitions(folder.spark))).create()
+        (record / str(SHARDS_PER_PARTITION * state_partitions(folder.spark))).create()
     return int(record.children()[0])
 
 

@@ -9,7 +9,7 @@ from comanda.functions import json_values
 from comanda.functions.rules import first_applying, translated
 from comanda.functions.text import non_empty
 from comanda.operators.projection import computed_once
-from comanda.session import materialize
+from comanda.session import materialize, materialize_as_table
 from comanda.sources.tables import LOADABLE_TABLES, Table
 
 OUTCOMES = ("loaded", "superseded", "refused", "bad_file")
@@ -66,7 +66,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         "superseded",
     )
     judged = keyed.join(winners, ["file_id", "doc_no", "table_name"], "left")
-    return materialize(judged.withColumn("outcome", outcome).drop("wins"))
+    judged = judged.withColumn("outcome", outcome).drop("wins")
+    # Sorting lets the reader of each table skip the other tables' documents.
+    return materialize_as_table(judged.sortWithinPartitions("table_name", "outcome"))
 
 
 def loaded_rows(judged: DataFrame, table: Table) -> DataFrame:

@@ -101,16 +101,26 @@ def latest_states(history: DataFrame) -> DataFrame:
 
 
 def synced_status(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Orders with the state of their newest history row, and the stored one as ``old_estado``.
+    """``orders`` with the state of their newest history row.
 
     Retry markers are not states that an order is in. An order without history keeps its status.
     """
     stages = history.where(F.col("estado").isNotNull() & ~is_retry_marker())
     newest = newest_rows(with_instants(stages, "hora_inicio"), "estado")
     return (
-        orders.withColumnRenamed("estado", "old_estado")
-        .join(newest.select("pedido_id", "estado"), "pedido_id", "left")
-        .withColumn("estado", F.coalesce("estado", "old_estado"))
+        orders.join(newest.select("pedido_id", F.col("estado").alias("stage")), "pedido_id", "left")
+        .withColumn("estado", F.coalesce("stage", "estado"))
+        .select(*orders.columns)
+    )
+
+
+def status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each order's status in two versions of the table, and whether it changed."""
+    key = ["local_id", "pedido_id"]
+    return (
+        before.select(*key, F.col("estado").alias("old_estado"))
+        .join(after.select(*key, "estado"), key)
+        .withColumn("changed", ~F.col("old_estado").eqNullSafe(F.col("estado")))
     )
 
 

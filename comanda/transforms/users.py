@@ -15,7 +15,6 @@ from comanda.functions.text import EMAIL_PATTERN, first_non_empty, matches, non_
 from comanda.operators import keyed
 from comanda.operators.joins import skew_join
 from comanda.operators.projection import computed_once
-from comanda.session import materialize
 from comanda.sources.tables import USERS
 from comanda.transforms.requests import (
     body_keys,
@@ -206,7 +205,7 @@ def edited_users(users: DataFrame, edits: DataFrame) -> DataFrame:
     accepted = edits.where(F.col("outcome") == "updated")
     latest = keyed.latest_assignments(accepted, ["target"], EDITABLE_FIELDS)
     values = {name: keyed.assigned(name) for name in EDITABLE_FIELDS}
-    return materialize(
+    return (
         users.withColumn("target", F.col("correo"))
         .join(latest, "target", "left")
         .withColumns({**values, "role": F.coalesce("set_rol.value", "role")})
