@@ -37,10 +37,10 @@ def recommend(orders: DataFrame, products: DataFrame, before: datetime, offers:
     lines = (
         dated_orders(with_customer(orders))
         .where(F.col("created_at") < times.instant(before))
-        .select("correo", "local_id", F.explode("productos.producto_id").alias("producto_id"))
+        .withColumn("producto_id", F.explode("productos.producto_id"))
     )
     bought = materialize(
-        skew_join(lines, products, _PRODUCT, "left_semi")
+        skew_join(lines, products, _PRODUCT, "left_semi", salt_by=["pedido_id"])
         .groupBy("correo", *_PRODUCT)
         .agg(F.count("*").alias("bought"))
     )

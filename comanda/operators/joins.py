@@ -2,24 +2,65 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comanda.functions.rules import translated
+from comanda.session import shuffle_partitions
+
+# Hot keys are found from one row in this many. A key gets one salt per ROWS_PER_SALT of its rows.
+SAMPLE_EVERY = 64
+ROWS_PER_SALT = 20_000
+
+# Only the hottest keys are salted. Any others are left to adaptive execution.
+MAX_SALTED_KEYS = 32
+
 
 def skew_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
-    """An equi-join in the shape that lets adaptive execution split a hot key of ``facts``.
+    """An inner or left equi-join that spreads a hot key of ``facts`` over many tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    no later step counts on the join's partitioning. Neither is the case when ``lookup`` is an
+    aggregate by ``keys``, or the result is grouped by them. Joining on the keys and their hash
+    gives the join a partitioning of its own. A ``lookup`` that Spark finds small is still
+    broadcast.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle and no later
-    step counts on the join's partitioning. Neither is the case when ``lookup`` is an aggregate by
-    ``keys``, or the result is grouped by them. Joining on the keys and their hash gives the join a
-    partitioning of its own. A ``lookup`` that Spark finds small enough is still broadcast.
+    Where ``facts`` is cheap to sample, name the columns that identify its rows in ``salt_by``. Its
+    hottest keys are then found beforehand and salted, and their ``lookup`` rows copied to each
+    salt.
     """
     key_hash = F.xxhash64(*keys)
-    joined = facts.withColumn("_key_hash", key_hash).join(
-        lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
+    fact_hash = lookup_hash = key_hash
+    if salts := salt_by and _salts_per_key(facts, key_hash, salt_by):
+        salt_count = F.coalesce(translated(key_hash, salts), F.lit(1))
+        fact_hash = key_hash.bitwiseXOR(F.pmod(F.hash(*salt_by), salt_count))
+        lookup = lookup.withColumn("_key_hash", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        lookup_hash = key_hash.bitwiseXOR(F.col("_key_hash"))
+
+    joined = facts.withColumn("_key_hash", fact_hash).join(
+        lookup.withColumn("_key_hash", lookup_hash), ["_key_hash", *keys], how
     )
     return joined.drop("_key_hash")
+
+
+def _salts_per_key(facts: DataFrame, key_hash: Column, row_id: Sequence[str]) -> dict[int, int]:
+    """The hashes of the hottest keys, each with the number of salts that it needs."""
+    hottest = (
+        facts.where(F.xxhash64(*row_id) % SAMPLE_EVERY == 0)
+        .groupBy(key_hash)
+        .agg((F.count("*") * SAMPLE_EVERY).alias("rows"))
+        .where(F.col("rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("rows"))
+        .take(MAX_SALTED_KEYS)
+    )
+    most = 4 * shuffle_partitions(facts.sparkSession)
+    return {key: min(math.ceil(rows / ROWS_PER_SALT), most) for key, rows in hottest}

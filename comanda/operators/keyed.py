@@ -18,11 +18,15 @@ from comanda.session import materialize
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *columns: Column | str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *columns: Column | str,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``columns`` of the ``table`` row with the same keys, and whether it was ``found``."""
     stored = table.select(*keys, *columns, F.lit(True).alias("found"))
-    return skew_join(rows, stored, keys, "left").withColumn("found", holds(F.col("found")))
+    return skew_join(rows, stored, keys, "left", salt_by).fillna(False, "found")
 
 
 def with_winning_turn(changes: DataFrame, keys: Sequence[str], competes: Column) -> DataFrame:

@@ -41,7 +41,7 @@ def product_pairs(orders: DataFrame, min_together: int) -> DataFrame:
         )
     )
     frequent = support.where(F.col("baskets") >= min_together).select(*_PRODUCT, "baskets")
-    items = skew_join(items.drop("item_no"), frequent, _PRODUCT, "left_semi")
+    items = skew_join(items.drop("item_no"), frequent, _PRODUCT, "left_semi", ["pedido_id"])
 
     large = _large_basket_items(items, set_aside=min_together - 1)
     offered = items.where(F.col("basket_size") <= LARGE_BASKET).unionByName(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comanda.functions import times
 from comanda.functions.rules import holds
 from comanda.functions.states import is_retry_marker
+from comanda.operators.joins import skew_join
 from comanda.operators.ordering import (
     following,
     nulls_last,
@@ -19,6 +20,7 @@ from comanda.operators.ordering import (
     scan_groups,
 )
 from comanda.operators.projection import computed_once
+from comanda.sources.tables import HISTORY, ORDERS
 from comanda.vocabulary import FINAL_STATES
 
 BY_START = ("hora_inicio", "estado_id")
@@ -60,6 +62,11 @@ def order_stores(orders: DataFrame) -> DataFrame:
     return orders.select("pedido_id", "local_id")
 
 
+def in_stores(history: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each history row under every store that has its order."""
+    return skew_join(history, order_stores(orders), ["pedido_id"], salt_by=HISTORY.key)
+
+
 def ranked_by_store(history: DataFrame, orders: DataFrame) -> DataFrame:
     """Every history row with its store and its rank from the start and the end of its order."""
     rows = timed(history).select("pedido_id", "estado_id", "estado", "hora_inicio", "hora_fin")
@@ -116,7 +123,7 @@ def synced_status(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 def status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each order's status in two versions of the table, and whether it changed."""
-    key = ["local_id", "pedido_id"]
+    key = list(ORDERS.key)
     return (
         before.select(*key, F.col("estado").alias("old_estado"))
         .join(after.select(*key, "estado"), key)

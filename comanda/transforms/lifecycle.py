@@ -142,10 +142,11 @@ def _deciding_signals(all_signals: DataFrame, rules: LifecycleRules) -> DataFram
         .agg(F.min(F.struct(turn.alias("started"), "local_id")).alias("start"))
         .select("pedido_id", "start.*")
     )
+    once = all_signals.drop("local_id").distinct()
     counts = F.when(F.col("is_start"), turn == F.col("started")).otherwise(turn > F.col("started"))
     place = F.row_number().over(Window.partitionBy("pedido_id").orderBy("ts", "event_id"))
     return (
-        skew_join(all_signals.drop("local_id").distinct(), first_starts, ["pedido_id"])
+        skew_join(once, first_starts, ["pedido_id"], salt_by=["event_id"])
         .where(counts)
         .withColumn("place", place)
         .where(F.col("place") <= 1 + rules.max_advances)
@@ -213,9 +214,9 @@ def timed_out_orders(events: DataFrame, rules: LifecycleRules) -> DataFrame:
         .withColumnRenamed("ts", "failed_at")
         .select("pedido_id", "local_id", "waiting_in", "entered_at", "failed_at", "retry_count")
     )
-    advances = signals(events, rules).where(~F.col("is_start")).select("pedido_id", "ts")
+    advances = signals(events, rules).where(~F.col("is_start")).drop("local_id")
     belated = (
-        skew_join(advances, timeouts, ["pedido_id"])
+        skew_join(advances, timeouts, ["pedido_id"], salt_by=["event_id"])
         .where(F.col("ts") > F.col("failed_at"))
         .groupBy("pedido_id")
         .agg(F.min("ts").alias("next_advance_at"))
@@ -226,11 +227,11 @@ def timed_out_orders(events: DataFrame, rules: LifecycleRules) -> DataFrame:
 def corrected_orders(events: DataFrame, rules: LifecycleRules) -> DataFrame:
     """The orders whose changes differ once late events count, with how they end either way.
 
-    Only the orders that have a late event are replayed. The lifecycle bounds the
-    number of changes of an order, so they can be compared as arrays.
+    Only the orders that have a late event are replayed. The lifecycle bounds the number of changes
+    of an order, so they can be compared as arrays.
     """
     late = events.where(bus.is_late() & bus.is_routed()).select("order_id").distinct()
-    affected = materialize(skew_join(events, late, ["order_id"], "left_semi"))
+    affected = materialize(skew_join(events, late, ["order_id"], "left_semi", salt_by=["event_id"]))
 
     def course(counted: DataFrame, name: str) -> DataFrame:
         change = F.struct("seq", "estado", "ts", "empleado", "local_id")

@@ -13,7 +13,15 @@ from comanda.functions.states import is_retry_marker, stage_number
 from comanda.operators.joins import skew_join
 from comanda.operators.ordering import following, running_sum, scan_groups
 from comanda.session import materialize
-from comanda.transforms.history import BY_START, entries, finished_visits, order_stores, timed
+from comanda.sources.tables import HISTORY
+from comanda.transforms.history import (
+    BY_START,
+    entries,
+    finished_visits,
+    in_stores,
+    order_stores,
+    timed,
+)
 from comanda.vocabulary import DELIVERED, FAILED, FINAL_STATES, STAGES
 
 DWELL_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -130,7 +138,7 @@ def failures(history: DataFrame, orders: DataFrame) -> DataFrame:
     )
     earlier = F.when(F.col("turn") < F.col("failed_turn"), F.col("turn"))
     causes = (
-        skew_join(visits, first_failures, ["pedido_id"])
+        skew_join(visits, first_failures, ["pedido_id"], salt_by=HISTORY.key)
         .groupBy("pedido_id", "error")
         .agg(F.max_by("estado", earlier).alias("failed_in"))
     )
@@ -153,10 +161,10 @@ def peak_load(history: DataFrame, orders: DataFrame) -> DataFrame:
         F.struct(F.unix_micros("hora_fin").alias("at"), F.lit(-1).alias("step")),
     )
     tie_break = F.hash("pedido_id", "estado_id").alias("visit")
-    in_stores = visits.join(order_stores(orders), "pedido_id")
+    steps = in_stores(visits, orders).select("local_id", "estado", tie_break, F.inline(edges))
     # Ends sort before starts, so visits that only touch never overlap.
     loads = scan_groups(
-        materialize(in_stores.select("local_id", "estado", tie_break, F.inline(edges))),
+        materialize(steps),
         ["local_id", "estado"],
         ["at", "step", "visit"],
         load=running_sum("step"),
@@ -212,14 +220,12 @@ def dwell_percentiles(history: DataFrame, orders: DataFrame, accuracy: int = 200
 
     Each is a value of its group whose rank is off by about ``1 / accuracy`` of the group at most.
     """
-    seconds = quotient(F.col("micros"), F.lit(times.SECOND)).alias("seconds")
-    samples = (
-        finished_visits(history).dropna(subset="estado").select("pedido_id", "estado", seconds)
-    )
-    in_stores = samples.join(order_stores(orders), "pedido_id")
+    seconds = quotient(F.col("micros"), F.lit(times.SECOND))
+    samples = finished_visits(history).dropna(subset="estado").withColumn("seconds", seconds)
     quantiles = F.percentile_approx("seconds", list(DWELL_QUANTILES.values()), accuracy)
     return (
-        in_stores.unionByName(samples, allowMissingColumns=True)
+        in_stores(samples, orders)
+        .unionByName(samples, allowMissingColumns=True)
         .groupBy("local_id", "estado")
         .agg(
             F.count("*").alias("samples"),

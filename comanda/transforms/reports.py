@@ -13,6 +13,7 @@ from comanda.operators.joins import skew_join
 from comanda.operators.ordering import group_size, nulls_last, position, scan_groups
 from comanda.operators.paging import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
 from comanda.session import materialize
+from comanda.sources.tables import HISTORY
 from comanda.transforms.history import BY_END, order_stores, timed, with_readable
 from comanda.vocabulary import DELIVERED, PLACED
 
@@ -24,7 +25,7 @@ def of_store(rows: DataFrame, store: str | None) -> DataFrame:
 
 def history_of(history: DataFrame, orders: DataFrame) -> DataFrame:
     """The history rows that belong to one of ``orders``."""
-    return skew_join(history, orders.select("pedido_id"), ["pedido_id"], "left_semi")
+    return skew_join(history, orders.select("pedido_id"), ["pedido_id"], "left_semi", HISTORY.key)
 
 
 def order_counts(orders: DataFrame) -> DataFrame:

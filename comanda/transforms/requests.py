@@ -36,6 +36,7 @@ def with_callers(requests: DataFrame, tokens: DataFrame) -> DataFrame:
         times.plain_timestamp(F.col("expires")).alias("valid_until"),
         first_non_empty("correo", "user_id").alias("caller"),
         account_role().alias("caller_role"),
+        salt_by=() if requests.isStreaming else ["request_id"],
     )
     verdict = first_applying(
         {

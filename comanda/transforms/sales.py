@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions import times
 from comanda.functions.numbers import MONEY_TOTAL, money_sum, or_zero
+from comanda.operators.joins import skew_join
 from comanda.operators.keyed import look_up
 from comanda.session import materialize, shuffle_partitions
 from comanda.sources.tables import PRODUCTS
@@ -26,7 +27,7 @@ def priced_from_catalog(orders: DataFrame, products: DataFrame) -> DataFrame:
     line_count = or_zero(F.array_size("productos")).alias("line_count")
     lines = orders.select("local_id", "pedido_id", "costo", line_count, F.inline_outer("productos"))
     totals = (
-        look_up(lines, products, PRODUCTS.key, "precio")
+        look_up(lines, products, PRODUCTS.key, "precio", salt_by=["pedido_id"])
         .groupBy("local_id", "pedido_id", "line_count", "costo")
         .agg(
             F.count_if("found").alias("matched"),
@@ -74,8 +75,9 @@ def category_rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """
     lines = orders.select("local_id", "pedido_id", F.inline("productos")).where("cantidad >= 1")
     order = ["local_id", "pedido_id"]
+    listed = products.select(*PRODUCTS.key, "categoria", "precio")
     per_order = (
-        lines.join(products.select(*PRODUCTS.key, "categoria", "precio"), list(PRODUCTS.key))
+        skew_join(lines, listed, PRODUCTS.key, salt_by=order)
         .groupingSets([[*order, "categoria"], order], *order, "categoria")
         .agg(
             (F.grouping("categoria") == 0).alias("by_category"),

@@ -29,7 +29,7 @@ def allocations(cooked: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce("line.cantidad", F.lit(1)).alias("cantidad"),
         F.struct("cooked_at", "pedido_id", "line_no").alias("turn"),
     )
-    demands = look_up(lines, products, PRODUCTS.key, "stock").select(
+    demands = look_up(lines, products, PRODUCTS.key, "stock", salt_by=["turn.pedido_id"]).select(
         *lines.columns,
         "found",
         F.greatest("cantidad", F.lit(0)).alias("amount"),

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from comanda.operators import joins
 from comanda.operators.ordering import SMALL_INPUT_SETTING
 from comanda.session import build_session, overridden
 from tests.support.datasets import Dataset, write_dataset
@@ -20,15 +21,20 @@ pytest.register_assert_rewrite("tests.support.compare")
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--data",
-        default="seed-1,sf0.01",
         help="what to check the jobs on, joined by commas: seed-N for generated odd rows, "
         "empty for tables without rows, or a folder under TEST_DATA_DIR",
     )
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", "also_on_samples: use the sample tables even without --data")
+
+
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", metafunc.config.getoption("--data").split(","), indirect=True)
+        on_samples = metafunc.definition.get_closest_marker("also_on_samples")
+        names = metafunc.config.getoption("--data") or ("seed-1,sf0.01" if on_samples else "seed-1")
+        metafunc.parametrize("data", names.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -62,8 +68,10 @@ def datasets(tmp_path_factory: pytest.TempPathFactory):
 
 
 @pytest.fixture
-def always_sliced(spark: SparkSession) -> Iterator[None]:
-    """Make the ordering operator cut hot groups into slices however small its input is."""
+def always_sliced(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make the operators slice and salt hot keys however small their input is."""
+    monkeypatch.setattr(joins, "SAMPLE_EVERY", 4)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 30)
     with overridden(spark, {SMALL_INPUT_SETTING: "0"}):
         yield
 

@@ -35,6 +35,7 @@ def test_job_equals_brute_force(spark, data, job):
     assert_same_rows(all_jobs()[job](spark, data.path), getattr(expected, job)(data))
 
 
+@pytest.mark.also_on_samples
 def test_bulk_load(spark, data, out):
     result = rows_of(loading.bulk_load_tables(spark, data.path, out))
     assert_same_rows(result, expected.bulk_load_tables(data))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from comanda.operators import ordering
+from comanda.operators import joins, ordering
 from comanda.operators.allocation import first_come
 from comanda.operators.graph import connected_components
 from comanda.operators.joins import skew_join
@@ -20,6 +20,13 @@ from comanda.transforms.baskets import product_pairs
 from tests.support.compare import assert_same_rows, columns_of
 from tests.support.datasets import write_dataset
 
+# Nothing is broadcast or re-planned, so only an operator itself can balance its work.
+WITHOUT_HELP = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -68,12 +75,7 @@ def test_sliced_scan_equals_a_plain_window(skewed, always_sliced, by):
 
 def test_scan_and_its_join_spread_a_hot_group(spark, skewed, always_sliced):
     names = spark.range(501).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])))
-    settings = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, WITHOUT_HELP):
         joined = ordering.scan_groups(
             skewed, ["key"], ["id"], join_with=names, number=ordering.position()
         )
@@ -99,6 +101,16 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark, skewed):
         assert largest_partition_share(skew_join(skewed, totals, ["key"], "left")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_spreads_hot_keys_and_changes_no_row(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    names = spark.range(0, 500, 2).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])))
+    with overridden(spark, WITHOUT_HELP):
+        salted = skew_join(skewed, names, ["key"], how, salt_by=["id"])
+        assert largest_partition_share(salted) < 0.15
+    assert_same_rows(salted, skewed.join(names, "key", how))
+
+
 def test_components_of_long_chains_and_a_star(spark):
     nodes = random.Random(0).sample(range(10_000), 1500)
     groups = [nodes[:600], nodes[600:602], nodes[602:]]

@@ -26,6 +26,7 @@ SORTED_REPORTS = {
 }
 
 
+@pytest.mark.also_on_samples
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_equals_its_sql(spark, data, job):
     result = all_jobs()[job](spark, data.path)

@@ -64,6 +64,7 @@ def test_job_equals_brute_force(spark, data, job):
     assert_same_rows(all_jobs()[job](spark, data.path), getattr(expected, job)(data))
 
 
+@pytest.mark.also_on_samples
 def test_order_intake(spark, data, out):
     result = rows_of(orders.order_intake(spark, data.path, out))
     assert_same_rows(without(result, "pedido_id"), expected.order_intake(data))

@@ -87,6 +87,7 @@ def test_maintained_tables(spark, data, out):
     assert_same_rows(kept(spark, out, ORDERS), orders.values())
 
 
+@pytest.mark.also_on_samples
 def test_whole_flow(spark, data, out, tmp_path):
     summary = jobs.order_flow_end_to_end(spark, data.path, out)
 
