@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def any_null(*values: Column | str) -> Column:
+    """Whether one of ``values`` is null."""
+    return reduce(or_, map(F.isnull, values))
+
+
 def first_applying(rules: Mapping[str, Column], otherwise: Column | str | None = None) -> Column:
     """The name of the first rule whose condition is true, else ``otherwise``."""
     (name, condition), *rest = rules.items()

@@ -29,13 +29,8 @@ def forecast_demand(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     Beside it stand what happened, and the naive forecast that repeats the last known week.
     """
     day = F.col("day")
-    counts = materialize(
-        dated_orders(orders)
-        .groupBy(
-            "local_id", F.datediff(times.utc_date("created_at"), F.lit(first_day)).alias("day")
-        )
-        .count()
-    )
+    days_ahead = F.datediff(times.utc_date("created_at"), F.lit(first_day))
+    counts = materialize(dated_orders(orders).groupBy("local_id", days_ahead.alias("day")).count())
     past = counts.where(day < 0)
     recent_orders = F.sum(F.col("count") * F.pow(F.lit(0.5), -day / HALF_LIFE_DAYS))
     share = F.try_divide(recent_orders, past.agg(recent_orders).scalar())

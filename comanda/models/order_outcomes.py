@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from comanda.functions import times
 from comanda.functions.numbers import or_zero
 from comanda.operators.joins import skew_join
-from comanda.session import materialize
+from comanda.session import materialize, materialize_as_table
 from comanda.sources.tables import ORDERS
 from comanda.transforms.reports import lead_times
 from comanda.transforms.sales import dated_orders
@@ -119,4 +119,5 @@ def _with_features(examples: DataFrame, mean_label: float, prior_orders: int) ->
         *[F.col("units") >= step for step in UNIT_STEPS],
     ]
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    return skew_join(examples, materialize(stores), ["local_id"]).withColumn("features", vector)
+    with_store = skew_join(examples, materialize_as_table(stores), ["local_id"])
+    return with_store.withColumn("features", vector)

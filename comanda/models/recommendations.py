@@ -69,9 +69,8 @@ def recommend(orders: DataFrame, products: DataFrame, before: datetime, offers:
         .groupBy("correo", *_PRODUCT)
         .agg(F.max("score").alias("score"))
     )
-    return _best(candidates, "correo", "score", offers).select(
-        "correo", "place", *_PRODUCT, "score"
-    )
+    offered = _best(candidates, "correo", "score", offers)
+    return offered.select("correo", "place", *_PRODUCT, "score")
 
 
 def _shares(bought: DataFrame, keys: Sequence[str], within: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comanda.functions.rules import first_applying, holds
+from comanda.functions.rules import any_null, first_applying, holds
 from comanda.operators.joins import skew_join
 from comanda.session import materialize
 
@@ -73,7 +73,7 @@ def judge_deletions(
     contested = with_winning_turn(look_up(changes, table, keys, *values), keys, competes)
     verdict = first_applying(
         {
-            "missing_key": F.concat(*keys).isNull(),
+            "missing_key": any_null(*keys),
             "not_found": ~F.col("found") | (F.col("turn") > F.col("winning_turn")),
             "forbidden": ~permitted,
         },

@@ -74,12 +74,9 @@ def keyset_pages(
         cursors.withColumn("_is_cursor", F.lit(True))
     )
     rows_so_far = running_sum((~F.col("_is_cursor")).cast("int"))
-    cursor_after_equal_key = F.struct("_label", "_is_cursor")
-    numbered = materialize(
-        scan_groups(
-            materialize(entries), ["_list"], [cursor_after_equal_key], _position=rows_so_far
-        )
-    )
+    cursors_last = [F.struct("_label", "_is_cursor")]
+    numbered = scan_groups(materialize(entries), ["_list"], cursors_last, _position=rows_so_far)
+    numbered = materialize(numbered)
 
     passed = numbered.where("_is_cursor").select(
         "_list", F.col("_label").alias("after"), F.col("_position").alias("_skipped")
@@ -104,9 +101,8 @@ def _members(
     for name in filters:
         own_or_any = F.array_distinct(F.array(name, F.lit(None)))
         table = table.withColumn(f"_under_{name}", F.explode(own_or_any))
-    listed = table.select(
-        _list_name([f"_under_{name}" for name in filters]).alias("_list"), *columns
-    )
+    list_name = _list_name([f"_under_{name}" for name in filters])
+    listed = table.select(list_name.alias("_list"), *columns)
     return skew_join(listed, requests.select("_list").distinct(), ["_list"], "left_semi")
 
 
@@ -122,6 +118,5 @@ def _with_items(placed: DataFrame, numbered: DataFrame) -> DataFrame:
         .agg(in_order["_label"].alias("items"))
     )
     items = F.when(F.col("size").isNotNull(), F.coalesce("items", F.array()))
-    return (
-        skew_join(placed, pages, page, "left").withColumn("items", items).drop("_list", "_skipped")
-    )
+    answered = skew_join(placed, pages, page, "left")
+    return answered.withColumn("items", items).drop("_list", "_skipped")

@@ -3,6 +3,5 @@
 A job that writes also takes ``out``, the folder of this run. Running it again with the same folder
 resumes the run. Without one, the job writes to a new folder under ``spark.checkpoint.dir``.
 
-``sql/`` states the result of most read-only jobs in portable SQL, which the tests compare them
-with.
+``sql/`` states the results of the reporting jobs in plain SQL, which the tests compare them with.
 """

@@ -23,9 +23,8 @@ def product_intake(
     requests, tokens, products = read_tables(spark, data_dir, REQUESTS, TOKENS, PRODUCTS)
     ledger = record(folder, catalog.judge_new_products(requests, tokens), "created")
     (folder / "assets").save(images.asset_table(ledger.accepted))
-    created = ledger.accepted.withColumn(
-        "imagen_url", F.concat(F.lit(f"s3://{bucket}/"), "object_key")
-    )
+    image_url = F.concat(F.lit(f"s3://{bucket}/"), "object_key")
+    created = ledger.accepted.withColumn("imagen_url", image_url)
     folder.save_table(PRODUCTS, keyed.insert_if_absent(products, created, PRODUCTS.key))
     return ledger.outcomes(*catalog.NEW_PRODUCT, "object_key")
 

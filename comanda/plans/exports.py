@@ -56,9 +56,8 @@ def analytics_refresh(
             "state_dwell_stats": reports.dwell_by_state(history),
         }
     )
-    return reduce(
-        DataFrame.union, [reports.long_form(rows, name) for name, rows in published.items()]
-    )
+    figures = [reports.long_form(rows, name) for name, rows in published.items()]
+    return reduce(DataFrame.union, figures)
 
 
 def _restored_archive(folder: Folder, data_dir: str) -> Folder:

@@ -20,10 +20,8 @@ def write_bundle(bundle: Folder, files: DataFrame) -> None:
     """
     contents = files.select("content").repartition(shuffle_partitions(bundle.spark), "content")
     (bundle / "files").publish(contents.distinct().write.option("maxRecordsPerFile", 1).text)
-    as_written = F.concat("content", F.lit("\n"))
-    (bundle / "index").save(
-        files.select("file_id", "table_name", F.sha2(as_written, 256).alias("sha256"))
-    )
+    checksum = F.sha2(F.concat("content", F.lit("\n")), 256)
+    (bundle / "index").save(files.select("file_id", "table_name", checksum.alias("sha256")))
 
 
 def read_bundle(bundle: Folder) -> DataFrame:

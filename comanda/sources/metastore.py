@@ -85,9 +85,8 @@ def register_exports(
 
 def registered_snapshot(spark: SparkSession, database: str, table: str, stamp: str) -> DataFrame:
     """One snapshot of a registered export. Only its own folder is read."""
-    return (
-        spark.table(qualified(database, table)).where(F.col("snapshot") == stamp).drop("snapshot")
-    )
+    snapshots = spark.table(qualified(database, table))
+    return snapshots.where(F.col("snapshot") == stamp).drop("snapshot")
 
 
 def registered_lines(spark: SparkSession, database: str) -> DataFrame:

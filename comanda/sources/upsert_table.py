@@ -50,9 +50,8 @@ class UpsertTable:
         rows = self._rows("base", base_batch, matching)
         if later:
             newest = latest_per_key(self._rows("changes", later, matching), self.keys, "batch")
-            rows = (
-                without_keys(rows, newest, self.keys).unionByName(newest) if base_batch else newest
-            )
+            untouched = without_keys(rows, newest, self.keys) if base_batch else rows
+            rows = untouched.unionByName(newest)
         return rows.select(*self.schema.names)
 
     def compact(self) -> None:

@@ -28,9 +28,8 @@ def set_aside(inbox: Inbox, unrouted_too: bool = False) -> DataFrame:
 
 def _each_once(inbox: Inbox, events: DataFrame) -> DataFrame:
     """Watermarked ``events`` without repeats. The clock's rows have a null ``event_id``."""
-    return inbox.with_watermark(events, "ts", bus.MAX_DELAY_SECONDS).dropDuplicates(
-        ["event_id", "ts"]
-    )
+    watermarked = inbox.with_watermark(events, "ts", bus.MAX_DELAY_SECONDS)
+    return watermarked.dropDuplicates(["event_id", "ts"])
 
 
 def starts_per_window(inbox: Inbox, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:

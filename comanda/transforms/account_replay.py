@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comanda.functions.rules import holds
 from comanda.operators.graph import connected_components
 from comanda.operators.joins import skew_join
 from comanda.operators.ordering import following, preceding, scan_groups
@@ -76,19 +77,17 @@ def _effective_steps(requests: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _without_repeats(steps: DataFrame) -> DataFrame:
-    """Shorten each run of steps that differ only in the name to its first and last.
+    """Shorten each run of steps that differ only in which name they give to its first and last.
 
     Only the first of such a run can create, move or delete the account, and only the last name
     stays. So a client that floods one account costs the replay two steps.
     """
-    effect = ("action", "correo", "customers_only", "role", "new_correo")
-    runs = scan_groups(
-        steps, ["circle"], ["turn"], before=preceding(*effect), after=following(*effect)
-    )
-    is_inside = (
-        F.col("before").eqNullSafe(F.struct(*effect)) & F.col("after").eqNullSafe(F.col("before"))
-    )
-    return runs.where(~is_inside).select(*steps.columns)
+    gives_name = F.col("nombre").isNotNull().alias("gives_name")
+    effect = ("action", "correo", "customers_only", "role", "new_correo", gives_name)
+    neighbours = {"before": preceding(*effect), "after": following(*effect)}
+    is_inside = (F.col("before") == F.struct(*effect)) & (F.col("after") == F.struct(*effect))
+    runs = scan_groups(steps, ["circle"], ["turn"], **neighbours)
+    return runs.where(~holds(is_inside)).select(*steps.columns)
 
 
 def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,20 +27,13 @@ def product_pairs(orders: DataFrame, min_together: int) -> DataFrame:
       baskets set aside are then only probed for the candidates (prefix filtering).
     * Baskets with the same products are expanded once, with a weight.
     """
-    products = F.array_distinct(F.array_compact("productos.producto_id"))
-    baskets = orders.select("local_id", "pedido_id", products.alias("products"))
-    items = baskets.select(
-        "local_id",
-        "pedido_id",
-        F.size("products").alias("basket_size"),
-        F.posexplode("products").alias("item_no", "producto_id"),
-    )
-    support = materialize(
+    items = _basket_items(orders)
+    support = materialize_as_table(
         items.groupBy(*_PRODUCT).agg(
             F.count("*").alias("baskets"), F.count_if(F.col("item_no") == 0).alias("opened")
         )
     )
-    frequent = support.where(F.col("baskets") >= min_together).select(*_PRODUCT, "baskets")
+    frequent = support.where(F.col("baskets") >= min_together)
     items = skew_join(items.drop("item_no"), frequent, _PRODUCT, "left_semi", ["pedido_id"])
 
     large = _large_basket_items(items, set_aside=min_together - 1)
@@ -52,11 +45,22 @@ def product_pairs(orders: DataFrame, min_together: int) -> DataFrame:
         candidates.unionByName(_meetings_set_aside(candidates, large))
         .groupBy(*_PAIR)
         .agg(F.sum("together").alias("together"))
-        .where(F.col("together") >= min_together)
     )
+    return _with_strength(pairs.where(F.col("together") >= min_together), support)
+
+
+def _basket_items(orders: DataFrame) -> DataFrame:
+    """One row per order and distinct product in it."""
+    products = F.array_distinct(F.array_compact("productos.producto_id"))
+    baskets = orders.withColumn("products", products).withColumn("basket_size", F.size("products"))
+    items = F.posexplode("products").alias("item_no", "producto_id")
+    return baskets.select("local_id", "pedido_id", "basket_size", items)
+
 
+def _with_strength(pairs: DataFrame, support: DataFrame) -> DataFrame:
+    """Add confidence and lift. Every basket is ``opened`` by one product, which counts them all."""
     for side in "ab":
-        named = frequent.toDF("local_id", f"product_{side}", f"baskets_{side}")
+        named = support.drop("opened").toDF("local_id", f"product_{side}", f"baskets_{side}")
         pairs = skew_join(pairs, named, ["local_id", f"product_{side}"])
     store_baskets = support.groupBy("local_id").agg(F.sum("opened").alias("store_baskets"))
     confidence = F.col("together") / F.col("baskets_a")
@@ -76,7 +80,8 @@ def _large_basket_items(items: DataFrame, set_aside: int) -> DataFrame:
     largest_first = Window.partitionBy(*_PRODUCT).orderBy(F.desc("basket_size"), "pedido_id")
     largest = large.withColumn("rank", F.row_number().over(largest_first))
     marked = large.join(largest.where(F.col("rank") <= set_aside), large.columns, "left")
-    return materialize(marked.select(*large.columns, F.col("rank").isNotNull().alias("set_aside")))
+    is_set_aside = F.col("rank").isNotNull().alias("set_aside")
+    return materialize_as_table(marked.select(*large.columns, is_set_aside))
 
 
 def _pair_counts(items: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions import json_values
 from comanda.functions.numbers import MONEY
-from comanda.functions.rules import first_applying, holds, shown_if
+from comanda.functions.rules import any_null, first_applying, holds, shown_if
 from comanda.functions.text import matches, non_blank, stable_uuid
 from comanda.operators import keyed, paging
 from comanda.operators.ordering import following, position, preceding, scan_groups
@@ -100,7 +100,7 @@ def patch_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     refusal = first_applying(
         {
             "denied": ~may_manage_catalog(),
-            "missing_key": F.concat(*KEY).isNull(),
+            "missing_key": any_null(*KEY),
             "empty_patch": F.size(sent) == 0,
             "unlisted_field": F.size(F.array_except(sent, F.lit(list(PATCH_FIELDS)))) > 0,
             "mistyped_field": reduce(or_, mistyped),
@@ -161,7 +161,7 @@ def lookup_answers(requests: DataFrame, products: DataFrame) -> DataFrame:
     shown = ("nombre", "precio", "categoria", "stock")
     asked = requests_to(requests, "product_get").select("request_id", *body_keys(*KEY))
     outcome = first_applying(
-        {"missing_key": F.concat(*KEY).isNull(), "not_found": ~F.col("found")}, "found"
+        {"missing_key": any_null(*KEY), "not_found": ~F.col("found")}, "found"
     )
     return keyed.look_up(asked, products, KEY, *shown).select(
         "request_id", outcome.alias("outcome"), *KEY, *shown

@@ -129,9 +129,8 @@ def rates(orders: DataFrame) -> DataFrame:
 
 def board(orders: DataFrame) -> DataFrame:
     """All orders numbered newest first, over the whole book and within their stored state."""
-    rows = with_instants(
-        orders.select("local_id", "pedido_id", "estado", "created_at"), "created_at"
-    )
+    shown = orders.select("local_id", "pedido_id", "estado", "created_at")
+    rows = with_instants(shown, "created_at")
     newest_first = [*nulls_last(-F.unix_micros("created_at")), "local_id", "pedido_id"]
     placed = scan_groups(rows, [], newest_first, place=position())
     return scan_groups(placed, ["estado"], newest_first, same_rows=rows, place_in_state=position())

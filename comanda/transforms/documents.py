@@ -38,22 +38,19 @@ def split_documents(files: DataFrame) -> DataFrame:
 
 
 def _key_field(index: int) -> Column:
+    """The name of a key field of the row's table; null if the key is not that long."""
     names = {table.name: table.key[index] for table in LOADABLE_TABLES if index < len(table.key)}
     return translated(F.col("table_name"), names)
 
 
+def _key_value(index: int) -> Column:
+    return non_empty(json_values.as_text(F.col("fields")[_key_field(index)]))
+
+
 def judge_documents(documents: DataFrame) -> DataFrame:
     """Add each document's key and ``outcome``. Of those with one key, the last one wins."""
-    keyed = materialize(
-        documents.withColumns(
-            {
-                f"key{index + 1}": non_empty(
-                    json_values.as_text(F.col("fields")[_key_field(index)])
-                )
-                for index in (0, 1)
-            }
-        ).drop("fields")
-    )
+    keys = {"key1": _key_value(0), "key2": _key_value(1)}
+    keyed = materialize(documents.withColumns(keys).drop("fields"))
     has_key = F.col("key1").isNotNull() & (F.col("key2").isNotNull() | _key_field(1).isNull())
     winners = (
         keyed.where(has_key)

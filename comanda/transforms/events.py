@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions import json_values, times
-from comanda.functions.rules import first_applying, shown_if, translated
+from comanda.functions.rules import any_null, first_applying, shown_if, translated
 from comanda.functions.text import first_non_empty, matches, non_blank, non_empty
 from comanda.operators.projection import computed_once
 from comanda.transforms.requests import body_field, body_text, requests_to
@@ -93,13 +93,13 @@ def judge_actions(requests: DataFrame) -> DataFrame:
             for name in manual
         },
     )
-    needed = F.when(is_manual, F.col("event_type")).otherwise(F.concat("order_id", "empleado_id"))
+    is_complete = ~any_null("event_type") & (is_manual | ~any_null("order_id", "empleado_id"))
     return events.select(
         "request_id",
         "ts",
-        F.when(needed.isNotNull(), "published").otherwise("refused").alias("outcome"),
-        *shown_if(needed.isNotNull(), *standard),
-        *shown_if(needed.isNull(), "route", "body"),
+        F.when(is_complete, "published").otherwise("refused").alias("outcome"),
+        *shown_if(is_complete, *standard),
+        *shown_if(~is_complete, "route", "body"),
     )
 
 
@@ -113,7 +113,7 @@ def judge_status_messages(messages: DataFrame) -> DataFrame:
         _note("json", _json_scalar("id_pedido"), _json_scalar("estado")),
     )
     notes = computed_once(parsed, note=F.coalesce(as_json, *map(_split_note, SEPARATORS)))
-    logged = F.concat("id_pedido", "estado").isNotNull()
+    logged = ~any_null("id_pedido", "estado")
     outcome = first_applying({"logged": logged, "unparsable": F.col("format").isNull()}, "blank")
     created_at = F.date_trunc("second", "sent_at").alias("created_at")
     return notes.select("*", "note.*", created_at).select(

@@ -19,7 +19,7 @@ from comanda.functions.text import non_blank
 from comanda.operators.joins import skew_join
 from comanda.operators.ordering import following, position, scan_groups
 from comanda.operators.projection import computed_once
-from comanda.session import materialize
+from comanda.session import materialize, materialize_as_table
 from comanda.sources.tables import ORDERS
 
 JSON_KINDS = ("array", "boolean", "number", "object", "string")
@@ -134,42 +134,42 @@ def schema_drift(lines: DataFrame, declared: Mapping[str, T.StructType]) -> Data
     )
 
 
-def order_changes(lines: DataFrame) -> DataFrame:
-    """The orders added, removed or changed between each two consecutive snapshots.
-
-    Every line enters twice, as the new side of its own snapshot and the old side of the next. One
-    aggregation then both drops repeated keys, by highest ``line_id``, and pairs the sides.
-    """
+def _snapshot_sides(lines: DataFrame) -> DataFrame:
+    """The comparisons that each snapshot is in: its own as ``new``, and the next one's as old."""
+    stamps = materialize(lines.select("table_name", "snapshot").distinct())
     succession = scan_groups(
-        materialize(lines.select("table_name", "snapshot").distinct()),
-        ["table_name"],
-        ["snapshot"],
-        number=position(),
-        next=following("snapshot"),
+        stamps, ["table_name"], ["snapshot"], number=position(), next=following("snapshot")
     )
+    own = F.when(F.col("number") > 1, F.col("snapshot"))
+    sides = F.create_map(F.lit(True), own, F.lit(False), F.col("next.snapshot"))
+    return succession.select(*stamps.columns, F.explode(sides).alias("new", "compared_at")).dropna()
+
+
+def _paired_versions(lines: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` version of every order at each snapshot but the first.
+
+    One aggregation both drops repeated keys, by highest ``line_id``, and pairs the two sides.
+    """
     tracked = [read(_field(name)).alias(name) for name, read in TRACKED_FIELDS.items()]
-    sides = F.array(
-        F.struct(
-            F.when(F.col("number") > 1, F.col("snapshot")).alias("at"), F.lit(True).alias("new")
-        ),
-        F.struct(F.col("next.snapshot").alias("at"), F.lit(False).alias("new")),
-    )
     versions = computed_once(
         _parsed(lines),
         version=F.struct("line_id", *tracked),
         **{name: json_values.as_text(_field(name)) for name in ORDERS.key},
-    )
-    paired = (
-        skew_join(versions, succession, ["table_name", "snapshot"])
-        .select(*ORDERS.key, "version", F.inline(sides))
-        .dropna(subset=["at", *ORDERS.key])
-        .groupBy(F.col("at").alias("snapshot"), *ORDERS.key)
+    ).dropna(subset=ORDERS.key)
+    sides = materialize_as_table(_snapshot_sides(lines))
+    return (
+        skew_join(versions, sides, ["table_name", "snapshot"])
+        .groupBy(F.col("compared_at").alias("snapshot"), *ORDERS.key)
         .agg(
             F.max(F.when(~F.col("new"), F.col("version"))).alias("old"),
             F.max(F.when(F.col("new"), F.col("version"))).alias("new"),
         )
     )
 
+
+def order_changes(lines: DataFrame) -> DataFrame:
+    """The orders added, removed or changed between each two consecutive snapshots."""
+    paired = _paired_versions(lines)
     old, new = F.col("old"), F.col("new")
     differing = all_applying({name: ~old[name].eqNullSafe(new[name]) for name in TRACKED_FIELDS})
     change = first_applying(

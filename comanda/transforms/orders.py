@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions import json_values, times
 from comanda.functions.numbers import MONEY_TOTAL, money_sum, or_zero
-from comanda.functions.rules import first_applying, holds, shown_if
+from comanda.functions.rules import any_null, first_applying, holds, shown_if
 from comanda.functions.text import non_blank, stable_uuid
 from comanda.operators.keyed import look_up
 from comanda.operators.ordering import last_known, scan_groups
@@ -131,7 +131,7 @@ def status_answers(requests: DataFrame, tokens: DataFrame, orders: DataFrame) ->
     outcome = first_applying(
         {
             "denied": is_anonymous(),
-            "missing_key": F.concat(*ORDERS.key).isNull(),
+            "missing_key": any_null(*ORDERS.key),
             "not_found": ~F.col("found"),
             "forbidden": ~F.col("correo").eqNullSafe(F.col("caller")),
         },

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions import json_values
 from comanda.functions.numbers import or_zero
-from comanda.functions.rules import first_applying
+from comanda.functions.rules import any_null, first_applying
 from comanda.functions.text import first_non_empty
 from comanda.operators.projection import computed_once
 from comanda.sources.tables import HISTORY, PRODUCTS, TOKENS, USERS, Table
@@ -43,7 +43,7 @@ def _audit_link(name: str, references: DataFrame, target: DataFrame) -> DataFram
     """Check each distinct reference once against the columns of the same name in ``target``."""
     key = references.columns
     existing = target.select(*key).distinct().withColumn("found", F.lit(True))
-    is_null = F.concat(*key).isNull()
+    is_null = any_null(*key)
     dangles = ~is_null & F.col("found").isNull()
     return (
         references.groupBy(*key)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions import json_values, times
-from comanda.functions.rules import first_applying, holds, shown_if
+from comanda.functions.rules import any_null, first_applying, holds, shown_if
 from comanda.functions.states import account_role
 from comanda.functions.text import first_non_empty, matches, non_blank, non_empty, trimmed
 from comanda.operators.keyed import look_up
@@ -85,7 +82,7 @@ def body_keys(*names: str) -> list[Column]:
 
 def lacks_any(*names: str) -> Column:
     """Whether one of the named fields is absent from the body. A JSON null is present."""
-    return reduce(or_, [body_field(name).isNull() for name in names])
+    return any_null(*map(body_field, names))
 
 
 def quarantined(judged: DataFrame, is_accepted: Column) -> DataFrame:
@@ -145,16 +142,14 @@ def access_decisions(requests: DataFrame, tokens: DataFrame, users: DataFrame) -
     targeted = ("password_change", *ACCOUNT_ROUTES)
     # Only requests that aim at an account need their body, and others may carry whole images.
     slim = requests.withColumn("body", F.when(route.isin(*targeted), F.col("body")))
-    calls = requests_to(
-        slim, "order_create", *PRODUCT_ROUTES, *STAFF_ROUTES, *targeted, tokens=tokens
-    )
-    calls = calls.select(
+    guarded = ("order_create", *PRODUCT_ROUTES, *STAFF_ROUTES, *targeted)
+    named_or_own = first_non_empty(body_text("correo"), "caller")
+    calls = requests_to(slim, *guarded, tokens=tokens).select(
         "request_id",
         "route",
         "caller",
         "caller_role",
-        F.when(route.isin(*targeted), first_non_empty(body_text("correo"), "caller"))
-        .alias("target"),
+        F.when(route.isin(*targeted), named_or_own).alias("target"),
         F.when(route == "user_update", body_text("rol")).alias("new_role"),
     )
     accounts = users.withColumnRenamed("correo", "target")

@@ -24,11 +24,12 @@ def dated_orders(orders: DataFrame) -> DataFrame:
 
 def priced_from_catalog(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every order's total at its own store's list prices, beside the total that it stated."""
-    line_count = or_zero(F.array_size("productos")).alias("line_count")
-    lines = orders.select("local_id", "pedido_id", "costo", line_count, F.inline_outer("productos"))
+    order = ["local_id", "pedido_id", "line_count", "costo"]
+    counted = orders.withColumn("line_count", or_zero(F.array_size("productos")))
+    lines = counted.select(*order, F.inline_outer("productos"))
     totals = (
         look_up(lines, products, PRODUCTS.key, "precio", salt_by=["pedido_id"])
-        .groupBy("local_id", "pedido_id", "line_count", "costo")
+        .groupBy(*order)
         .agg(
             F.count_if("found").alias("matched"),
             money_sum(F.col("precio") * F.col("cantidad")).alias("catalog_total"),
@@ -47,6 +48,7 @@ def priced_from_catalog(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Sales per store and UTC day, with seven-day and running revenue."""
+    delivered_cost = F.when(F.col("estado") == DELIVERED, F.col("costo"))
     days = (
         dated_orders(orders)
         .groupBy("local_id", times.utc_date("created_at").alias("order_date"))
@@ -54,8 +56,7 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
             F.count("*").alias("total_pedidos"),
             F.count_distinct("correo").alias("customers"),
             money_sum("costo").alias("revenue"),
-            money_sum(F.when(F.col("estado") == DELIVERED, F.col("costo")))
-            .alias("delivered_revenue"),
+            money_sum(delivered_cost).alias("delivered_revenue"),
         )
     )
     calendar = Window.partitionBy("local_id").orderBy(F.unix_date("order_date"))

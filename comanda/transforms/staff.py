@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions import json_values
-from comanda.functions.rules import all_applying, first_applying, holds, shown_if
+from comanda.functions.rules import all_applying, any_null, first_applying, holds, shown_if
 from comanda.functions.text import first_non_empty, non_blank
 from comanda.operators import keyed, paging
 from comanda.operators.projection import computed_once
@@ -62,7 +62,7 @@ def judge_patches(requests: DataFrame, tokens: DataFrame, employees: DataFrame)
     refusal = first_applying(
         {
             "denied": ~may_manage_staff(),
-            "missing_key": F.concat(*KEY).isNull(),
+            "missing_key": any_null(*KEY),
             "bad_role": body_field("role").isNotNull() & ~_has_listed_role(),
             "empty_patch": F.coalesce(*PATCH_FIELDS).isNull(),
         }

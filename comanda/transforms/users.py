@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comanda.functions.rules import all_applying, first_applying, holds, shown_if, translated
+from comanda.functions.rules import (
+    all_applying,
+    any_null,
+    first_applying,
+    holds,
+    shown_if,
+    translated,
+)
 from comanda.functions.states import account_role
 from comanda.functions.text import EMAIL_PATTERN, first_non_empty, matches, non_blank, non_empty
 from comanda.operators import keyed
@@ -57,13 +64,11 @@ def sign_ups(requests: DataFrame) -> DataFrame:
         role=non_blank(body_text("role")),
         password_length=F.length(non_empty(body_text("contrasena"))),
     )
-    password_length = F.col("password_length")
     refusal = first_applying(
         {
-            "missing_field": F.concat("correo", "nombre", "role").isNull()
-            | password_length.isNull(),
+            "missing_field": any_null("correo", "nombre", "role", "password_length"),
             "bad_email": ~matches(F.col("correo"), EMAIL_PATTERN),
-            "short_password": password_length < MIN_PASSWORD_LENGTH,
+            "short_password": F.col("password_length") < MIN_PASSWORD_LENGTH,
             "bad_role": ~F.col("role").isin(*USER_ROLES),
         }
     )

@@ -235,6 +235,7 @@ def test_replay_lets_a_freed_email_be_taken_but_the_batch_merge_does_not(spark,
             ("user_update", {"nuevo_correo": "anna@x.example"}, "ana"),
             ("user_update", {"nuevo_correo": "ana@x.example"}, "bo"),
             *[("user_update", {"nombre": f"Name {number}"}, "ana") for number in range(5)],
+            ("user_update", {}, "ana"),
         ),
     )
     replayed = columns_of(
