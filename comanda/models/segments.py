@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions import times
 from comanda.functions.numbers import money_sum
-from comanda.session import materialize
+from comanda.session import materialize, side_by_side
 from comanda.transforms.customers import with_customer
 from comanda.transforms.sales import dated_orders
 
@@ -46,8 +47,8 @@ def segment_customers(orders: DataFrame, at: datetime, segments: int) -> DataFra
     points = scaler.fit(points).transform(points)
     # The block solver fails on fewer distinct points than segments.
     k_means = KMeans(k=segments, maxIter=15, tol=2e-2, solver="row")
-    fits = [k_means.fit(points, {k_means.seed: seed}) for seed in range(STARTS)]
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    starts = [partial(k_means.copy({k_means.seed: seed}).fit, points) for seed in range(STARTS)]
+    model = min(side_by_side(orders.sparkSession, starts), key=lambda fit: fit.summary.trainingCost)
 
     spend = [center[-1] for center in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

@@ -160,14 +160,17 @@ def scan_groups(
     their group, so the join is as balanced as the scan and needs no second shuffle of ``rows``.
     """
     terms = [F.col(term) if isinstance(term, str) else term for term in order]
+    row_hash = F.xxhash64(*by, terms[-1])
+    # The single group's key is computed, because Spark joins on a literal with a nested loop.
+    group = by or [row_hash.bitwiseAND(0)]
     keys = {
-        "_group": F.struct(*by) if by else F.lit(0),
+        "_group": F.struct(*group),
         "_sort_key": F.struct(*[term.alias(f"term{i}") for i, term in enumerate(terms)]),
     }
     probed = (rows if same_rows is None else same_rows).withColumns(keys)
-    cuts, large_groups = _cut_points(probed, row_hash=F.xxhash64(*by, terms[-1]))
+    cuts, large_groups = _cut_points(probed, row_hash)
     if not large_groups:
-        window = Window.partitionBy(*by).orderBy(*terms)
+        window = Window.partitionBy(*group).orderBy(*terms)
         scanned = rows.withColumns({name: each.within(window) for name, each in measures.items()})
         return scanned if join_with is None else scanned.join(join_with, list(by))
 

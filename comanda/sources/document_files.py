@@ -5,33 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.operators.joins import skew_join
-from comanda.session import shuffle_partitions
 from comanda.sources.folders import Folder
 
-_INDEX_SCHEMA = "file_id bigint, table_name string, sha256 string"
+# The record separator of JSON text sequences (RFC 7464), and a stand-in for it. Both are invalid
+# anywhere in JSON, so a file that holds one is as broken with the other.
+_SEPARATOR, _STAND_IN = "\x1e", "\x1f"
 
 
 def write_bundle(bundle: Folder, files: DataFrame) -> None:
-    """Lay files out as a bundle: one UTF-8 file per distinct content, and an index of checksums.
+    """Lay files out as a bundle: UTF-8 text in which each is a header line and then its content.
 
-    The index gives each file its table and its place in the load order. Keeping those out of the
-    paths avoids a folder per file, which would be slow to write and slower to list.
+    Load files are tiny. Written one by one, millions of them would swamp the file system and take
+    longer to list than to load, whereas a bundle's few large parts can be split between tasks.
     """
-    contents = files.select("content").repartition(shuffle_partitions(bundle.spark), "content")
-    (bundle / "files").publish(contents.distinct().write.option("maxRecordsPerFile", 1).text)
-    checksum = F.sha2(F.concat("content", F.lit("\n")), 256)
-    (bundle / "index").save(files.select("file_id", "table_name", checksum.alias("sha256")))
+    header = F.to_json(F.struct("file_id", "table_name"))
+    content = F.replace("content", F.lit(_SEPARATOR), F.lit(_STAND_IN))
+    records = files.select(F.concat_ws("\n", header, content))
+    bundle.publish(records.write.option("lineSep", _SEPARATOR).text)
 
 
 def read_bundle(bundle: Folder) -> DataFrame:
-    """The files that a bundle's index lists. One that is lost or damaged has a null content."""
-    spark = bundle.spark
-    index = spark.read.schema(_INDEX_SCHEMA).parquet((bundle / "index").path)
-    contents = spark.read.text((bundle / "files").path, wholetext=True).select(
-        F.col("value").alias("content"), F.sha2("value", 256).alias("sha256")
-    )
-    return skew_join(index, contents, ["sha256"], "left").drop("sha256")
+    """The files in a bundle."""
+    records = bundle.spark.read.text(bundle.path, lineSep=_SEPARATOR)
+    header = F.substring_index("value", "\n", 1)
+    return records.select(
+        F.from_json(header, "file_id bigint, table_name string").alias("header"),
+        F.substr("value", F.length(header) + 2).alias("content"),
+    ).select("header.*", "content")
 
 
 def read_named_files(folder: Folder) -> DataFrame:

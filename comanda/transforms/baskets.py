@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.operators.joins import skew_join
-from comanda.session import materialize, shuffle_partitions
+from comanda.session import materialize, materialize_as_table, shuffle_partitions
 
 # A basket with more frequent products than this is large: its pairs are worth avoiding, and those
 # that cannot be avoided are counted by several tasks.
