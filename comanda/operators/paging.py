@@ -103,7 +103,8 @@ def _members(
         table = table.withColumn(f"_under_{name}", F.explode(own_or_any))
     list_name = _list_name([f"_under_{name}" for name in filters])
     listed = table.select(list_name.alias("_list"), *columns)
-    return skew_join(listed, requests.select("_list").distinct(), ["_list"], "left_semi")
+    asked = requests.select("_list").distinct()
+    return skew_join(listed, asked, ["_list"], "left_semi", salt_by=["_label"])
 
 
 def _with_items(placed: DataFrame, numbered: DataFrame) -> DataFrame:

@@ -54,6 +54,11 @@ class UpsertTable:
             rows = untouched.unionByName(newest)
         return rows.select(*self.schema.names)
 
+    def read_upserted(self) -> DataFrame:
+        """Only the rows that batches added or replaced, as they are now."""
+        versions = self._rows("changes", self._batches("changes"), matching=None)
+        return latest_per_key(versions, self.keys, "batch").drop("batch")
+
     def compact(self) -> None:
         """Write the current rows as a new base, so that readers skip the older folders."""
         for batch_id in self._batches("changes")[-1:]:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from comanda.operators.keyed import without_keys
 from comanda.periods import PERIOD_END
 from comanda.sources.folders import output_folder
 from comanda.sources.tables import (
@@ -153,13 +152,12 @@ def maintain_order_tables_stream(
     """Keep the history and the orders' status current, and return the history rows added."""
     folder = output_folder(spark, out, "maintain_order_tables_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    orders, history = read_tables(spark, data_dir, ORDERS, HISTORY)
-    keeper = OrderKeeper(folder, orders, history)
+    keeper = OrderKeeper(folder, *read_tables(spark, data_dir, ORDERS, HISTORY))
     changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
     writer = for_each_batch(folder, "tables", changes, keeper.apply)
     _play_events(data_dir, inbox, [writer], deliveries)
 
-    added = timed(without_keys(keeper.history.read(), history, HISTORY.key))
+    added = timed(keeper.history.read_upserted())
     details = F.from_json("details", "local_id string, seq int")
     statuses = keeper.orders.read().select(*ORDERS.key, F.col("estado").alias("order_estado"))
     return (

@@ -6,11 +6,13 @@ back office follows the bus and keeps orders, history, stock, work queues and th
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from comanda.session import materialize
+from comanda.session import materialize, side_by_side
 from comanda.sources.folders import Folder
 from comanda.sources.tables import EVENTS, ORDERS, REQUESTS
 from comanda.sources.upsert_table import UpsertTable
@@ -93,9 +95,12 @@ class OrderFlow:
 
     def _fulfil(self, changes: DataFrame, batch_id: int) -> None:
         self.book.apply(changes, batch_id)
-        self.stock.apply(changes, batch_id)
-        self.queues.upsert(lifecycle.work_items(changes), batch_id)
-        self.outbox.upsert(lifecycle.notices(changes), batch_id)
+        follow_ups = [
+            partial(self.stock.apply, changes, batch_id),
+            partial(self.queues.upsert, lifecycle.work_items(changes), batch_id),
+            partial(self.outbox.upsert, lifecycle.notices(changes), batch_id),
+        ]
+        side_by_side(changes.sparkSession, follow_ups)
 
     def summary(self) -> DataFrame:
         """One row per tracked order, from everything that the system wrote about it."""

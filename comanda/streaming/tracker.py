@@ -59,9 +59,13 @@ def track_orders(inbox: Inbox, rules: LifecycleRules, folder: Folder) -> DataFra
         .withColumn("at", F.unix_micros("ts"))
         .select("pedido_id", *Signal._fields)
     )
-    openings = signals.where("is_start").dropDuplicates(["pedido_id"])
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        return rows.mapInPandas(partial(_thin_out, limits.max_advances), rows.schema)
+
+    openings = thinned(signals.where("is_start")).dropDuplicates(["pedido_id"])
     marked = (
-        signals.mapInPandas(partial(_thin_out, limits.max_advances), signals.schema)
+        thinned(signals)
         .withColumn("opens", F.lit(False))
         .unionByName(openings.withColumn("opens", F.lit(True)))
         .withColumn("ts", F.timestamp_micros("at"))

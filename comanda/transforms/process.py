@@ -160,23 +160,22 @@ def peak_load(history: DataFrame, orders: DataFrame) -> DataFrame:
         F.struct(F.unix_micros("hora_inicio").alias("at"), F.lit(1).alias("step")),
         F.struct(F.unix_micros("hora_fin").alias("at"), F.lit(-1).alias("step")),
     )
-    tie_break = F.hash("pedido_id", "estado_id").alias("visit")
-    steps = in_stores(visits, orders).select("local_id", "estado", tie_break, F.inline(edges))
+    tie_break = F.hash(*HISTORY.key).alias("visit")
+    group = ["local_id", "estado"]
+    spans = in_stores(visits, orders).select(*group, "hora_inicio", "hora_fin", tie_break)
+    steps = materialize(spans).select(*group, "visit", F.inline(edges))
     # Ends sort before starts, so visits that only touch never overlap.
-    loads = scan_groups(
-        materialize(steps),
-        ["local_id", "estado"],
-        ["at", "step", "visit"],
-        load=running_sum("step"),
-        next=following("at"),
-    )
-    highest = F.min(F.struct((-F.col("load")).alias("shortfall"), "at"))
-    busy = F.sum(F.when(F.col("load") > 0, F.col("next.at") - F.col("at")))
-    return loads.groupBy("local_id", "estado").agg(
-        F.count_if(F.col("step") > 0).alias("intervals"),
+    loads = scan_groups(steps, group, ["at", "step", "visit"], load=running_sum("step"))
+
+    load, step = F.col("load"), F.col("step")
+    highest = F.min(F.struct((-load).alias("shortfall"), "at"))
+    # A busy stretch runs from a step that lifts the load off zero to one that brings it back.
+    busy = F.sum(F.when((load == 0) | (load == step), -step * F.col("at").cast("decimal(18,0)")))
+    return loads.groupBy(*group).agg(
+        F.count_if(step > 0).alias("intervals"),
         F.max("load").alias("peak"),
         F.timestamp_micros(highest["at"]).alias("peak_at"),
-        (busy / times.SECOND).alias("busy_seconds"),
+        (busy.cast("double") / times.SECOND).alias("busy_seconds"),
     )
 
 
