@@ -50,13 +50,13 @@ def write_snapshot(root: Folder, tables: Mapping[str, DataFrame], at: datetime)
     path. Repeating a stamp writes nothing again.
     """
     stamp = stamp_of(at)
-    entries = []
+    manifest, entries = root / "manifests" / stamp, []
     for table in EXPORTED_TABLES:
         rows, folder = tables[table.name], table_folder(root, table.name) / f"snapshot={stamp}"
-        if not rows.isEmpty():
+        if not manifest.exists() and not rows.isEmpty():
             folder.publish(rows.write.json)
         entries.append(_manifest_entry(table, stamp, folder))
-    return (root / "manifests" / stamp).save(reduce(DataFrame.union, entries))
+    return manifest.save(reduce(DataFrame.union, entries))
 
 
 def _manifest_entry(table: Table, stamp: str, folder: Folder) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from collections import Counter, defaultdict
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,38 +96,56 @@ def delivery_odds(history: DataFrame, orders: DataFrame) -> DataFrame:
         .count()
     )
     return counts.groupBy("local_id").applyInPandas(
-        _absorption_odds, "local_id string, estado string, transitions bigint, p_delivered double"
+        _store_odds, "local_id string, estado string, transitions bigint, p_delivered double"
     )
 
 
-def _absorption_odds(counts: pd.DataFrame) -> pd.DataFrame:
-    states = pd.Index(counts["estado"].unique())
-    moves = counts.dropna(subset="next_estado")
-    flow = np.zeros((len(states), len(states)), dtype=np.int64)
-    origins, targets = states.get_indexer(moves["estado"]), states.get_indexer(moves["next_estado"])
-    flow[origins, targets] = moves["count"]
-    leaving = flow.sum(axis=1)
-
-    # States with no way to delivery have odds 0, and would make the system singular.
-    delivered, unfinished = states == DELIVERED, ~states.isin(FINAL_STATES)
-    hopeful, frontier = np.zeros(len(states), dtype=bool), delivered
-    while frontier.any():
-        frontier = unfinished & ~hopeful & flow[:, frontier].any(axis=1)
-        hopeful |= frontier
-
-    step = flow[hopeful] / leaving[hopeful, None]
-    odds = delivered.astype(float)
-    odds[hopeful] = np.linalg.solve(np.eye(len(step)) - step[:, hopeful], step @ odds)
+def _store_odds(counts: pd.DataFrame) -> pd.DataFrame:
+    exits = {state: Counter() for state in counts["estado"]}
+    for state, target, count in counts[["estado", "next_estado", "count"]].dropna().to_numpy():
+        exits[state][target] = count
+    leaving = [moves.total() for moves in exits.values()]
+    odds = _absorption_odds({state: exits[state] for state in exits if state not in FINAL_STATES})
     return pd.DataFrame(
         {
             "local_id": counts["local_id"].iloc[0],
-            "estado": states,
+            "estado": list(exits),
             "transitions": leaving,
-            "p_delivered": odds.clip(0.0, 1.0),
+            "p_delivered": [min(odds[state], 1.0) for state in exits],
         }
     )
 
 
+def _absorption_odds(exits: dict[str, Counter]) -> defaultdict[str, float]:
+    """The chance of delivery from each state, given the weights of each unfinished state's exits.
+
+    States are taken out one by one, rarest first, and the moves into them rerouted to their exits.
+    Misspelled states thus cost almost nothing, however many there are. A state with no exit but
+    itself stays as a dead end. ``exits`` is used up.
+    """
+    origins = defaultdict(set)
+    for state, moves in exits.items():
+        for target in moves:
+            origins[target].add(state)
+
+    taken_out = {}
+    for state in sorted(exits, key=lambda state: (exits[state].total(), state)):
+        moves = exits.pop(state)
+        del moves[state]
+        total = moves.total()
+        taken_out[state] = {target: weight / total for target, weight in moves.items()}
+        for origin in filter(exits.__contains__, origins[state] if total else ()):
+            inflow = exits[origin].pop(state)
+            for target, share in taken_out[state].items():
+                exits[origin][target] += inflow * share
+                origins[target].add(origin)
+
+    odds = defaultdict(float, {DELIVERED: 1.0})
+    for state, shares in reversed(taken_out.items()):
+        odds[state] = math.fsum(share * odds[target] for target, share in shares.items())
+    return odds
+
+
 def failures(history: DataFrame, orders: DataFrame) -> DataFrame:
     """Failed orders and their value, by store, the state they failed in and the logged error."""
     visits = entries(history.where(~is_retry_marker())).withColumn("turn", F.struct(*BY_START))

@@ -46,6 +46,27 @@ def test_job_equals_brute_force(spark, data, job):
     assert_same_rows(all_jobs()[job](spark, data.path), getattr(expected, job)(data))
 
 
+def test_delivery_odds_with_a_trap_and_thousands_of_misspelled_states(spark, tmp_path):
+    paths = [["procesando", f"typo {number}", "recibido"] for number in range(20_000)]
+    paths += [["procesando", "ping", "pong", "ping"]] * 5_000
+    visits = [
+        {
+            "pedido_id": str(order),
+            "estado_id": str(step),
+            "estado": state,
+            "hora_inicio": "2025-04-01T10:00:00",
+        }
+        for order, path in enumerate(paths)
+        for step, state in enumerate(path)
+    ]
+    orders = [{"local_id": "L", "pedido_id": str(order)} for order in range(len(paths))]
+    data = write_dataset(tmp_path, pedidos=orders, historial_estados=visits)
+
+    result = history.delivery_odds_by_state(spark, data.path)
+    odds = dict(columns_of(result, "estado", "p_delivered"))
+    assert (odds["procesando"], odds["typo 7"], odds["ping"], odds["pong"]) == (0.8, 1, 0, 0)
+
+
 @pytest.fixture(scope="module")
 def worked(tmp_path_factory):
     """A delivered order, a retried one, a failed one, an open one, and history without an order."""
