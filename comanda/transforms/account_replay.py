@@ -35,6 +35,7 @@ def replayed_accounts(requests: DataFrame, tokens: DataFrame, users: DataFrame)
     ``stored_correo`` is the email under which ``users`` holds the account, null for a new one.
     """
     steps = materialize(_effective_steps(requests, tokens))
+    steps = materialize(_without_hopeless_claims(steps, users))
     renames = steps.select(F.col("correo").alias("a"), F.col("new_correo").alias("b"))
     circles = materialize(
         steps.select(F.explode(F.array_compact(F.array("correo", "new_correo"))).alias("node"))
@@ -76,6 +77,19 @@ def _effective_steps(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     ).select("turn", "action", "correo", "customers_only", "nombre", "role", "new_correo")
 
 
+def _without_hopeless_claims(steps: DataFrame, users: DataFrame) -> DataFrame:
+    """Drop the sign-ups and renames that want a stored email which no step could ever free.
+
+    Otherwise one coveted email would draw everyone who asks for it into a single circle.
+    """
+    could_free = (F.col("action") == "delete") | F.col("new_correo").isNotNull()
+    freeable = steps.where(could_free).select("correo").distinct()
+    taken_for_good = users.select("correo").join(freeable, "correo", "left_anti").toDF("claim")
+    claim = F.when(F.col("action") == "create", F.col("correo")).otherwise(F.col("new_correo"))
+    claims = steps.withColumn("claim", claim)
+    return skew_join(claims, taken_for_good, ["claim"], "left_anti").drop("claim")
+
+
 def _without_repeats(steps: DataFrame) -> DataFrame:
     """Shorten each run of steps that differ only in which name they give to its first and last.
 
