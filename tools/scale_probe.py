@@ -24,22 +24,27 @@ import duckdb
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-UUID = "'([0-9a-f]{8}-[0-9a-f]{4})-'"
+UUID_START = "'([0-9a-f]{8}-[0-9a-f]{4})-'"
+
+# The samples' busiest order, product and token, as the first copy names them.
 HOT_ORDER = "00000000-0000x0-4000-8000-00000000cafe"
 HOT_PRODUCT = "00000000-0000x0-4000-8000-0000000000a1"
 HOT_TOKEN = "00000000-0000x0-4000-8000-00000000beef"
+
 MIN_STAGE_ROWS = int(os.environ.get("PROBE_MIN_STAGE_ROWS", "200000"))
 TASK_END = '{"Event":"SparkListenerTaskEnd"'
 
 
 def fresh(column: str) -> str:
     """SQL that gives the ids and emails inside a text a suffix per copy."""
-    ids = rf"regexp_replace({column}, {UUID}, '\1x' || copy || '-', 'g')"
+    ids = rf"regexp_replace({column}, {UUID_START}, '\1x' || copy || '-', 'g')"
     staff = rf"regexp_replace({ids}, '\bE([0-9]{{8}})', 'E\1x' || copy, 'g')"
     return f"replace({staff}, '@', '.' || copy || '@')"
 
 
 def build(source: str, target: str, copies: int, hot: bool) -> None:
+    """Write ``copies`` of every table, moving a third of the rows to one key if ``hot``."""
+
     def skewed(key: str, value: str, otherwise: str) -> str:
         return f"CASE WHEN {hot} AND hash({key}, copy) % 3 = 0 THEN {value} ELSE {otherwise} END"
 
@@ -100,6 +105,7 @@ def build(source: str, target: str, copies: int, hot: bool) -> None:
 
 
 def run(data_dir: str, patterns: list[str]) -> None:
+    """Run the jobs that match a pattern, or all of them, and print a line for each."""
     from pyspark.sql import SparkSession
 
     from comanda.cli import all_jobs
