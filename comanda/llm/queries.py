@@ -9,8 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import bpe, language, licenses, quality, token_counts, token_store
+from comanda.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
+    quality,
+    suffix_tree,
+    token_counts,
+    token_store,
+)
 from comanda.llm.vocabularies import tokenizer_file
+from comanda.llm.web import extraction, layouts
 from comanda.sources.folders import output_folder
 
 END_OF_DOCUMENT_ID = 2
@@ -51,6 +62,37 @@ def section_token_counts(
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word passages of the benchmark, and whose."""
+    found = decontamination.find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links and group, where a link is 90% similarity of three-word shingles."""
+    similarity = near_duplicates.Similarity(shingle_words=3, threshold=0.9)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.group_near_duplicates(docs, similarity)
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by a model trained on common page layouts."""
+    model = extraction.fit_content_model(layouts.composed_pages(spark))
+    extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages"), model)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def token_store_round_trip(
     spark: SparkSession, data_dir: str, out: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +108,21 @@ def token_store_round_trip(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that never sees the ``held_out`` fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    tree = suffix_tree.fit_suffix_tree(docs.where(~held_out))
+    return suffix_tree.score_texts(docs, tree).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
