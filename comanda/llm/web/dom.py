@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -15,7 +16,9 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
-_NOT_PROSE = frozenset("audio button canvas datalist object rp rt select svg template video".split())
+_NOT_PROSE = frozenset(
+    "audio button canvas datalist object rp rt select svg template video".split()
+)
 _FRAME = frozenset("html head body".split())
 _NO_BREAK = _INLINE | _NOT_PROSE | _VOID - {"hr"}
 
@@ -89,7 +92,7 @@ def parse_page(html: str) -> Page:
 
 
 class _Builder:
-    """Keeps the open elements, each as ``(tag, block that holds its text, whether it is hidden)``."""
+    """Keeps the open elements, each as ``(tag, block that holds its text, whether hidden)``."""
 
     def __init__(self) -> None:
         self.page = Page()
@@ -105,7 +108,7 @@ class _Builder:
                 self._linked += len(self._run[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        is_block = tag not in _NO_BREAK
+        is_block = self._is_block(tag)
         if is_block:
             self.end_run()
             self._end_implied(tag)
@@ -117,7 +120,7 @@ class _Builder:
         names = ""
         if attributes and (is_block or "hidden" in attributes or "none" in attributes):
             values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
-            hidden = hidden or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+            hidden |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
             names = " ".join([values[name] for name in _NAMING_ATTRIBUTES if name in values])
         if is_block and not hidden:
             node = self.page.add(node, tag, names)
@@ -133,7 +136,7 @@ class _Builder:
             depth = depths.pop()
             self._open[depth] = ("", *self._open[depth - 1][1:])
         else:
-            if tag not in _NO_BREAK:
+            if self._open[depths[-1] - 1][1] != self._open[-1][1]:
                 self.end_run()
             self._close_from(depths[-1])
 
@@ -143,6 +146,10 @@ class _Builder:
                 self.page.add(self._open[-1][1], TEXT, "", text, min(self._linked, len(text)))
             self._run, self._linked = [], 0
 
+    def _is_block(self, tag: str) -> bool:
+        """The parts of a drawing or a control are none, so the text around it runs on."""
+        return tag not in _NO_BREAK and not (self._open[-1][2] and self._innermost(_NOT_PROSE))
+
     def _end_implied(self, tag: str) -> None:
         if paragraphs := self._depths.get("p"):
             self._close_from(paragraphs[-1])
@@ -151,7 +158,7 @@ class _Builder:
             if sibling > fence:
                 self._close_from(sibling)
 
-    def _innermost(self, tags: tuple[str, ...]) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
     def _close_from(self, depth: int) -> None:

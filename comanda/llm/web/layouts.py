@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ _PARTS = {
     "footer": ("footer", "footer|site-footer|colophon|bottom|legal|page-footer|entry-footer"),
 }
 
+# How likely a page of each style is to give a part its semantic tag, and a telling class name.
+_STYLES = ((0.9, 0.2), (1, 0.2), (0.6, 0.9), (0, 1), (0, 1), (0, 0))
+
 
 def composed_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
     """``(html, text)`` for ``count`` pages, the same for the same seed. ``text`` is the article."""
@@ -52,110 +56,129 @@ def compose_page(seed: str) -> tuple[str, str]:
 
 
 class _Composer:
+    """Writes one page from the top down, and notes the blocks of its article as it goes."""
+
     def __init__(self, draw: random.Random) -> None:
         self.blocks: list[str] = []
         self._draw = draw
-        self._tagged, self._named = draw.choice([(0.9, 0.2), (0.6, 0.9), (0, 1), (0, 1), (0, 0)])
-        self._paragraph = draw.choice(["p"] * 9 + ["div"])
+        self._tagged, self._named = draw.choice(_STYLES)
+        self._paragraph = draw.choice(["p"] * 7 + ["div"])
         self._verbosity = draw.choice([8, 25, 40, 40, 70])
         self._serial = 0
 
     def page(self) -> str:
-        above = self._some((0.7, self._masthead), (0.7, self._menu), (0.3, self._notice), (0.3, self._advert))
-        middle = self._some((0.97, self._article))
-        middle += self._some((0.2, self._links), (0.45, self._comments), (0.15, self._signup))
+        if self._chance(0.05):
+            fragments = [self._article, self._section, partial(self._kept, "span", 30)]
+            return self._wrapped(self._draw.choice(fragments)())
+        above = self._some(masthead=0.7, menu=0.7, notice=0.3, advert=0.3)
+        middle = self._some(article=0.97, links=0.2, comments=0.45, signup=0.15, advert=0.1)
         if self._chance(0.5):
-            middle = self._part("main", self._some((0.2, self._menu), (0.1, self._advert)) + middle)
-        side = self._some((0.5, self._sidebar))
+            middle = self._part("main", self._some(menu=0.2, advert=0.1, notice=0.05) + middle)
+        side = self._some(sidebar=0.5)
         middle = self._wrapped(side + middle if self._chance(0.4) else middle + side)
-        below = self._some((0.2, self._advert), (0.9, self._footer), (0.2, self._notice))
-        body = self._wrapped(above + middle + below)
+        body = self._wrapped(above + middle + self._some(advert=0.2, footer=0.9, notice=0.2))
         return f"<form>{body}</form>" if self._chance(0.03) else body
 
     def _article(self) -> str:
-        title = self._kept(self._draw.choice(["h1"] * 6 + ["h2"]), 7) if self._chance(0.85) else ""
-        title = self._part("title", title) if self._chance(0.15) else title
+        title = self._some(title=0.85)
         sections = [self._section() for _ in range(self._draw.choice([1, 1, 1, 1, 2, 3]))]
         if self._chance(0.4):
             sections = [self._wrapped(self._part("body", section)) for section in sections]
-        extras = self._some((0.2, self._links))
+        article = title + "".join(section + self._interruption(0.2) for section in sections)
+        article += self._some(links=0.2)
         if self._named:
-            extras += self._some((0.15, self._footer), (0.15, self._comments), (0.1, self._signup))
-        article = title + "".join(sections) + extras
+            article += self._some(footer=0.2, comments=0.15)
         return article if self._chance(0.06) else self._part("article", article)
 
+    def _title(self) -> str:
+        title = self._kept(self._draw.choice(["h1"] * 6 + ["h2"]), 7)
+        return self._part("title", title) if self._chance(0.2) else title
+
     def _section(self) -> str:
-        parts = [self._some((0.25, lambda: self._kept("h2", 5)))]
+        parts = [self._kept("h2", 5) if self._chance(0.25) else ""]
         for _ in range(self._draw.choice([1, 1, 2, 3, 4, 6, 9, 14])):
             parts.append(self._kept(self._paragraph, 2 if self._chance(0.12) else self._verbosity))
-            parts.append(self._some((0.2, self._feature)))
-            if self._named:
-                parts.append(self._some((0.06, self._advert), (0.02, self._notice), (0.02, self._links)))
+            parts += [self._some(feature=0.2), self._interruption(0.1)]
         return "".join(parts)
 
+    def _interruption(self, chance: float) -> str:
+        """Something foreign inside the article. Without names, only a form can be told apart."""
+        named = [self._advert, self._advert, self._notice, self._links, self._sidebar]
+        kinds = [self._signup, *named] if self._named else [self._signup, str, str]
+        return self._draw.choice(kinds)() if self._chance(chance) else ""
+
     def _feature(self) -> str:
-        kind = self._draw.choice(["ul", "ol", "table", "blockquote", "figure", "pre", "h2", "h3", ""])
-        count = self._draw.randint(2, 5)
+        kind = self._draw.choice("ul ol table blockquote figure pre h2 h3 span".split())
+        rows = range(self._draw.randint(2, 5))
         if kind in ("ul", "ol"):
-            inner = "".join(self._kept("li", 7) for _ in range(count))
+            inner = "".join(self._kept("li", 7) for _ in rows)
         elif kind == "table":
-            inner = "".join(f"<tr>{self._kept('td', 2)}{self._kept('td', 3)}" for _ in range(count))
-        elif kind in ("blockquote", "figure"):
-            inner = self._kept("p" if kind == "blockquote" else "figcaption", 15)
+            inner = "".join(f"<tr>{self._kept('td', 2)}{self._kept('td', 3)}" for _ in rows)
+        elif kind == "blockquote":
+            inner = self._kept(self._draw.choice(["p", "span"]), 20)
+        elif kind == "figure":
+            inner = self._kept("figcaption", 10)
         else:
-            return self._kept(kind, 6) if kind else f"{self._kept('span', 25)}<hr>"
+            return self._kept(kind, 6 if kind.startswith("h") else 25) + "<hr>"
         return f"<{kind}>{inner}</{kind}>"
 
     def _masthead(self) -> str:
-        name = self._block(self._draw.choice(["h1", "div", "div", "p"]), 2, self._chance(0.5))
-        extras = self._some((0.4, lambda: self._block("p", 8)), (0.5, self._menu), (0.1, self._signup))
-        return self._part("masthead", name + extras)
+        name = self._block(self._draw.choice(["h1", "div", "span", "p"]), 3, self._chance(0.5))
+        motto = self._blurb(12) if self._chance(0.4) else ""
+        return self._part("masthead", name + motto + self._some(menu=0.5, signup=0.1))
 
     def _menu(self) -> str:
         return self._part("menu", self._link_list(1))
 
     def _links(self) -> str:
-        return self._part("links", self._heading() + self._link_list(self._draw.choice([1, 7])))
+        links = self._link_list(self._draw.choice([1, 7]))
+        return self._part("links", self._some(heading=0.6) + links)
 
     def _notice(self) -> str:
-        return self._part("notice", self._blurb(20) + self._some((0.4, lambda: self._block("a", 2))))
+        return self._part("notice", self._blurb(20) + self._block("a", 2) * self._chance(0.4))
 
     def _advert(self) -> str:
-        return self._part("advert", self._blurb(10, linked=self._chance(0.4)))
+        return self._part("advert", self._blurb(self._draw.choice([6, 25]), self._chance(0.4)))
 
     def _sidebar(self) -> str:
         widgets = []
-        for _ in range(self._draw.randint(1, 3)):
-            inner = self._heading() + (self._link_list(4) if self._chance(0.6) else self._blurb(30))
-            widgets.append(self._part("widget", inner) if self._chance(0.6) else inner)
-        return self._part("sidebar", "".join(widgets) + self._some((0.3, self._advert)))
+        for _ in range(self._draw.choice([1, 1, 2, 3])):
+            inner = self._link_list(4) if self._chance(0.55) else self._blurb(35)
+            inner = self._some(heading=0.6) + inner
+            widgets.append(self._part("widget", inner) if self._chance(0.5) else inner)
+        return self._part("sidebar", "".join(widgets) + self._some(advert=0.3))
 
     def _comments(self) -> str:
-        signed, linked, listed = self._chance(0.7) or not self._named, self._chance(0.5), self._chance(0.2)
+        signed, linked = self._chance(0.6) or not self._named, self._chance(0.5)
+        listed, loose = self._chance(0.2), self._named and self._chance(0.2)
         length, entries = self._draw.choice([10, 25, 70]), []
         for _ in range(self._draw.randint(1, 6)):
             entry = (self._block("div", 3, linked) if signed else "") + self._blurb(length)
-            entries.append(f"<li>{entry}</li>" if listed else self._part("comment", entry))
-        thread = f"<ol>{''.join(entries)}</ol>" if listed else "".join(entries)
-        return self._part("comments", self._heading() + thread + self._some((0.3, self._signup)))
+            entries.append(entry if listed or loose else self._part("comment", entry))
+        thread = f"<ol><li>{'<li>'.join(entries)}</ol>" if listed else "".join(entries)
+        return self._part("comments", self._some(heading=0.6) + thread + self._some(signup=0.3))
 
     def _signup(self) -> str:
-        fields = self._some((0.6, lambda: self._block("p", 14))) + self._block("label", 2)
-        return self._part("signup", f"<form>{fields}</form>") if self._chance(0.4) else f"<form>{fields}</form>"
+        labelled = self._chance(0.6)
+        pitch = self._blurb(18) if not labelled or self._chance(0.5) else ""
+        form = f"<form>{self._some(heading=0.2)}{pitch}{self._block('label', 2) * labelled}</form>"
+        return self._part("signup", form) if self._chance(0.3) else form
 
     def _footer(self) -> str:
-        return self._part("footer", self._some((0.5, lambda: self._link_list(2))) + self._blurb(12))
+        links = self._link_list(2) if self._chance(0.5) else ""
+        return self._part("footer", links + self._blurb(30 if self._named else 12))
 
     def _heading(self) -> str:
-        return self._some((0.6, lambda: self._block(self._draw.choice(["h2", "h3", "h4"]), 2)))
+        return self._block(self._draw.choice(["h2", "h3", "h4"]), 2)
 
     def _blurb(self, words: int, linked: bool = False) -> str:
-        tag = self._draw.choice(["p", "p", "span", "div"])
-        return "".join(self._block(tag, words, linked) for _ in range(self._draw.choice([1, 1, 1, 2, 3])))
+        tag, count = self._draw.choice(["p", "p", "span", "div"]), self._draw.choice([1, 1, 2, 3])
+        return "".join(self._block(tag, words, linked) for _ in range(count))
 
     def _link_list(self, words: int) -> str:
         tag = self._draw.choice(["li", "li", "li", "span", "span", "div", "p"])
-        items = " ".join(self._block(tag, words, True) for _ in range(self._draw.randint(2, 7)))
+        between = " | " if tag == "span" and self._chance(0.5) else " "
+        items = between.join(self._block(tag, words, True) for _ in range(self._draw.randint(2, 6)))
         return f"<ul>{items}</ul>" if tag == "li" else items
 
     def _part(self, role: str, inner: str) -> str:
@@ -163,17 +186,19 @@ class _Composer:
         tag = semantic if self._chance(self._tagged) else "div"
         telling = self._chance(self._named) or self._named and tag in ("div", "section")
         name = self._draw.choice(names.split("|")) if telling else f"c{self._draw.randrange(99)}"
+        if tag == "div" and inner.count("<") == 2 and "<span>" in inner and self._chance(0.3):
+            tag = "p" if telling else tag
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.3):
-            in_table = not self._tagged and self._chance(0.15)
-            inner = f"<table><tr><td>{inner}</table>" if in_table else self._part("wrapper", inner)
+            tabled = not self._tagged and self._chance(0.15)
+            inner = f"<table><tr><td>{inner}</table>" if tabled else self._part("wrapper", inner)
         return inner
 
     def _kept(self, tag: str, words: int) -> str:
         """A block of the article, now and then with a link in it."""
-        plain, link = self._filler(words), self._some((0.15, lambda: self._filler(2)))
+        plain, link = self._filler(words), self._filler(3) if self._chance(0.15) else ""
         self.blocks.append(f"{plain} {link}".strip())
         return f"<{tag}>{plain} <a>{link}</a></{tag}>"
 
@@ -186,8 +211,10 @@ class _Composer:
         self._serial += 1
         return f"{self._serial}".ljust(round(6 * words * self._draw.lognormvariate(0, 0.7)), "x")
 
-    def _some(self, *options: tuple) -> str:
-        return "".join(make() for chance, make in options if self._chance(chance))
+    def _some(self, **chances: float) -> str:
+        """Each of the named parts with its chance, in order."""
+        drawn = [name for name, chance in chances.items() if self._chance(chance)]
+        return "".join(getattr(self, f"_{name}")() for name in drawn)
 
     def _chance(self, probability: float) -> bool:
         return self._draw.random() < probability
