@@ -88,6 +88,7 @@ def _report(
     findings = materialize_as_table(_spans(occurrences).join(_items(occurrences, windows), "key"))
 
     n_hit = F.coalesce("n_hit", F.lit(0))
+    contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
     return (
         probes.where(F.col("shingle").isNull())
         .join(findings, "key", "left")
@@ -97,7 +98,7 @@ def _report(
             n_hit.alias("n_hit"),
             F.coalesce("spans", F.array()).alias("spans"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))).alias("contaminated"),
+            contaminated.alias("contaminated"),
         )
     )
 
@@ -139,7 +140,8 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int]) -> Da
         for batch in chunks(batches):
             words = split_words(batch["text"], NON_ALPHANUMERIC)
             for _, _, _, shingles in _sightings(words, widths, wanted.value):
-                yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "n"])
+                distinct, counts = np.unique(shingles, return_counts=True)
+                yield pa.record_batch({"shingle": distinct, "n": counts})
 
     tallies = texts.select("text").mapInArrow(tally, "shingle long, n long")
     frequencies = materialize_as_table(tallies.groupBy("shingle").agg(F.sum("n").alias("n")))

@@ -55,7 +55,7 @@ Contest = tuple[tuple[str, ...], tuple[str, ...]]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages by family, and for each contest ``(these, those)`` weights that favour these."""
+    """The languages by family, and per contest ``(these, those)`` weights that favour these."""
 
     families: tuple[tuple[str, ...], ...]
     machines: Mapping[Contest, np.ndarray]
@@ -93,7 +93,8 @@ def fit_language_model(
         raise ValueError(f"These languages need more than {MAX_MACHINES} machines")
     if not contests:
         return LanguageModel(known, {})
-    return LanguageModel(known, _train(_sample(labelled, sizes, sample_per_language), contests, penalty))
+    sample = _sample(labelled, sizes, sample_per_language)
+    return LanguageModel(known, _train(sample, contests, penalty))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -103,9 +104,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     the better worst margin, then to the first name. The score is the confidence in the family times
     that in the language's closest duel.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
-    no language. Repeated rows each get their result. Other columns pass through, unless they bear
-    the name of a new one. An empty table gives an empty result.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. Repeated rows each get their result. Other columns pass through, unless they
+    bear the name of a new one. An empty table gives an empty result.
     """
     families = model.families
     machines = docs.sparkSession.sparkContext.broadcast(dict(model.machines))

@@ -180,7 +180,7 @@ def _matches(words: Column, templates: Sequence[Template], idf: Mapping[str, flo
 def _postings(
     templates: Sequence[Template], idf: Mapping[str, float], rank: int
 ) -> dict[str, list[dict]]:
-    """For each template's mandatory word of this rank in IDF, the template and the word's offset."""
+    """For each template's mandatory word of this rank in IDF, the template and the offset."""
     postings: dict[str, list[dict]] = {}
     for number, template in enumerate(templates):
         ranked = sorted(

@@ -117,7 +117,8 @@ def drop_near_duplicates(
     repeated_firsts = extras.where(F.col("key") == F.col("first_key")).select("key").distinct()
     if repeated_firsts.isEmpty():
         return kept
-    repeats = rows_among(docs, key, repeated_firsts).select(key.alias("key"), F.struct("*").alias("row"))
+    repeats = rows_among(docs, key, repeated_firsts)
+    repeats = repeats.select(key.alias("key"), F.struct("*").alias("row"))
     return kept.union(repeats.dropDuplicates(["key"]).select("row.*"))
 
 
@@ -127,7 +128,7 @@ def similar_pairs(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``(doc_a, doc_b, jaccard)`` for each link between unequal sets, named by their smallest ids."""
+    """``(doc_a, doc_b, jaccard)`` per link between unequal sets, named by their smallest ids."""
     texts = _keyed_texts(docs, id_col, text_col)
     sketches, classes = _sketches_and_classes(texts, similarity)
 
@@ -200,10 +201,11 @@ def _sketches_and_classes(texts: DataFrame, similarity: Similarity) -> tuple[Dat
     fields = "n_shingles long, digest binary, prefix array<long>, ignorable long"
     sketched = annotate(texts, F.col("text"), fields, compute).drop("text")
     sketches = materialize_as_table(sketched.withColumn("node", F.monotonically_increasing_id()))
+    first = F.min(F.struct("key", "node", "ignorable"))
     classes = (
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(F.min(F.struct("key", "node", "ignorable")).alias("first"), F.count("*").alias("copies"))
+        .agg(first.alias("first"), F.count("*").alias("copies"))
         .select("digest", "first.*", "copies")
     )
     return sketches, materialize_as_table(classes)
@@ -260,11 +262,12 @@ def _memberships(sketches: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("node").alias("block"))
         .where(F.col("holders") > 1)
     )
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle", "block")))
     needed = (F.size("by_rarity") - F.col("ignorable")).cast("int")
     return (
         postings.join(shared, "shingle")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "block"))).alias("by_rarity"))
+        .agg(by_rarity.alias("by_rarity"))
         .join(classes, "node")
         .where(needed > 0)
         .withColumn("blocks", F.array_distinct(F.slice("by_rarity", 1, needed)["block"]))
@@ -280,7 +283,8 @@ def _cells(
         _memberships(sketches, classes).join(sketches.select("node", "n_shingles"), "node")
     )
     seats = members.select("key", "node", "n_shingles", F.explode("blocks").alias("block"))
-    load = F.least(F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / PART_SETS)), F.lit(0.5))
+    share = F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / PART_SETS))
+    load = F.least(share, F.lit(0.5))
     parts = materialize_as_table(seats.groupBy("block").agg(F.ceil(F.sum(load)).alias("parts")))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[tuple]:
@@ -308,7 +312,8 @@ def _links(cell: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray,
     """The similar pairs of a cell's rows that share no earlier block, and their overlaps."""
     sets = [np.frombuffer(packed, np.int64) for packed in cell["shingles"].to_pylist()]
     low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
-    a, b, overlap = similar_sets(sets, threshold, None if low == high else cell["part"].to_numpy() == low)
+    on_left = None if low == high else cell["part"].to_numpy() == low
+    a, b, overlap = similar_sets(sets, threshold, on_left)
     if not len(a):
         return a, b, overlap
     earlier = shared_token_bitmaps(cell["blocks"].to_numpy())

@@ -88,7 +88,7 @@ def _starts(points: DataFrame, dimensions: int) -> DataFrame:
 def _concentrate(
     points: DataFrame, models: DataFrame, dimensions: int, support: float
 ) -> DataFrame:
-    """Refit each model to its nearest rows. The band on the border, with any ties, counts in part."""
+    """Refit each model to its nearest rows. The border band, with any ties, counts in part."""
     moments = {f"m{i}": f"x[{i}]" for i in range(dimensions)}
     moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in _triangle(dimensions)}
     model = ["cohort", "start", "log_det"]

@@ -73,7 +73,7 @@ def similar_sets(
     bitmaps = shared_token_bitmaps(sets)
     shared = np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
 
-    # Sets with the same lowest hash are likely to be similar, which keeps the nodes' bitmaps sparse.
+    # Sets with the same lowest hash tend to be similar, which keeps the nodes' bitmaps sparse.
     leaves = np.lexsort((sizes, [each[0] for each in sets], np.log2(sizes).astype(int)))
     leaves = leaves[(shared * threshold.denominator >= sizes * threshold.numerator)[leaves]]
     left = leaves if on_left is None else leaves[on_left[leaves]]
@@ -95,7 +95,7 @@ def similar_sets(
 def _promising_children(
     a: np.ndarray, b: np.ndarray, ours: _Level, theirs: _Level, threshold: Fraction, same: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The child pairs of the node pairs ``(a, b)`` that may hold a similar pair, and their bound."""
+    """The child pairs of the node pairs ``(a, b)`` that may hold similar sets, and their bound."""
     first, second = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
     a, b = (a[:, None] * FAN_OUT + first).ravel(), (b[:, None] * FAN_OUT + second).ravel()
     exists = (a < len(ours.bitmaps)) & (b < len(theirs.bitmaps)) & ((a <= b) | (not same))

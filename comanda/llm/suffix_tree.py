@@ -100,7 +100,9 @@ def fit_suffix_tree(
     floor = max(settings.min_context_share * n_tokens, settings.min_context_count, 2)
 
     levels = [[_Context(_ROOT, _ROOT, n_tokens)]]
-    while len(levels) <= settings.max_depth and (longer := _extended(levels[-1], counts[-1], floor)):
+    for _ in range(settings.max_depth):
+        if not (longer := _extended(levels[-1], counts[-1], floor)):
+            break
         levels.append(longer)
         counts.append(materialize_as_table(_successor_counts(texts, levels[1:], min_count=2)))
 
@@ -156,7 +158,8 @@ def score_texts(
     partial = materialize_as_table(partial.withColumn("row", F.monotonically_increasing_id()))
 
     def lookups(column: str, at_root: bool) -> DataFrame:
-        return partial.select("row", F.lit(at_root).alias("at_root"), F.explode(column).alias("key"))
+        keys = partial.select("row", F.explode(column).alias("key"))
+        return keys.withColumn("at_root", F.lit(at_root))
 
     fetched = (
         lookups("far_root", True)
@@ -186,7 +189,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets, _END), words.counts + 1
 
 
-def _walk(tokens: np.ndarray, levels: Sequence[pd.Index]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _walk(tokens: np.ndarray, levels: Sequence[pd.Index]) -> Iterator[tuple[np.ndarray, ...]]:
     """Depth by depth, the positions whose context is in ``levels``, and its number in that level.
 
     Each step looks one token further back, and stops at the start of a text.
@@ -224,7 +227,8 @@ def _successor_counts(texts: DataFrame, levels: list[list[_Context]], min_count:
             yield from _summed(pa.concat_tables(held)).to_batches(1 << 16)
 
     tallies = texts.mapInArrow(tally, "state int, token long, n long")
-    return tallies.groupBy("state", "token").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    counts = tallies.groupBy("state", "token").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= min_count)
 
 
 def _summed(counts: pa.Table) -> pa.Table:
@@ -233,7 +237,7 @@ def _summed(counts: pa.Table) -> pa.Table:
 
 
 def _extended(contexts: list[_Context], successors: DataFrame, floor: float) -> list[_Context]:
-    """The candidates one token longer: each context followed by a token at least ``floor`` times."""
+    """The candidates one token longer: a context and a token that follows it ``floor`` times."""
     frequent = successors.where(F.col("n") >= floor).toArrow()
     shorter = [contexts[number] for number in frequent["state"].to_pylist()]
     tokens = frequent["token"].to_numpy()
@@ -267,8 +271,9 @@ def _smoothed(
     )
 
     share, kept = F.col("n") / F.col("total"), (F.col("n") - settings.discount) / F.col("total")
-    rest, rest_above = (F.greatest(1 - F.sum(each), F.lit(1e-12)) for each in (share, "share_above"))
-    divergence = F.sum(share * F.log(share / F.col("share_above"))) + rest * F.log(rest / rest_above)
+    share_above = F.col("share_above")
+    rest, rest_above = (F.greatest(1 - F.sum(each), F.lit(1e-12)) for each in (share, share_above))
+    divergence = F.sum(share * F.log(share / share_above)) + rest * F.log(rest / rest_above)
     least = F.greatest(F.count("*") / F.col("total"), F.lit(settings.min_divergence))
     tested = (
         paired.groupBy("context", "total")

@@ -111,7 +111,8 @@ def _attribute(documents: list[list[str]], encoder: _SpanEncoder, rule: Boundary
     first, starts, ends = first[crosses], starts[crosses], ends[crosses]
     touched = np.searchsorted(edges, ends, "left") - first
     token, section = np.repeat(np.arange(len(first)), touched), ranges(first, touched)
-    overlap = np.minimum(ends[token], edges[section + 1]) - np.maximum(starts[token], edges[section])
+    overlap = np.minimum(ends[token], edges[section + 1])
+    overlap -= np.maximum(starts[token], edges[section])
     if rule == "proportional":
         tokens += np.bincount(section, overlap / (ends - starts)[token], count)
     elif rule == "first_character":

@@ -45,7 +45,7 @@ def fit_boosted_trees(
     if not 1 <= depth <= 8:
         raise ValueError("depth must be from 1 to 8")
     cuts = [_cut_points(column) for column in columns]
-    binned = [np.searchsorted(edges, column).astype(np.uint8) for edges, column in zip(cuts, columns)]
+    binned = [np.searchsorted(*pair).astype(np.uint8) for pair in zip(cuts, columns)]
     tried = max(round(feature_share * len(columns)), 1)
     random, scores, grown = np.random.default_rng(0), np.zeros(len(labels)), []
     for _ in range(trees):

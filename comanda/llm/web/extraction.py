@@ -28,8 +28,8 @@ def fit_content_model(
     """Learn from pages whose main text is known, such as ``layouts.composed_pages``.
 
     A run of text counts as content if it equals a block of the known text. Pages are parsed on the
-    cluster, and the trees are fitted to at most ``max_nodes`` of their nodes, drawn by a hash. Nulls
-    count as empty. Pages without any text are refused, as they teach nothing.
+    cluster, and the trees are fitted to at most ``max_nodes`` of their nodes, drawn by a hash.
+    Nulls count as empty. Pages without any text are refused, as they teach nothing.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

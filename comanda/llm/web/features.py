@@ -1,4 +1,4 @@
-"""What the content model sees of a node: its subtree, its attributes, its depth and its siblings."""
+"""What the content model sees of a node: its subtree, attributes, depth and siblings."""
 
 from __future__ import annotations
 
@@ -82,9 +82,9 @@ class Forest:
         depths = np.array(depths)
         by_depth = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
 
-        names, texts = joined("names"), joined("texts")
+        tags, names, texts = joined("tags"), joined("names"), joined("texts")
         name_marks = {each: _name_marks(each) for each in set(names)}
-        marks = [_TAG_BIT.get(tag, 0) | name_marks[each] for tag, each in zip(joined("tags"), names)]
+        marks = [_TAG_BIT.get(tag, 0) | name_marks[each] for tag, each in zip(tags, names)]
         chars, linked = np.array([len(text) for text in texts]), np.array(joined("link_chars"))
         return cls(offsets, parents, depths, by_depth[1:], np.array(marks), texts, chars, linked)
 
@@ -125,7 +125,8 @@ def node_features(forest: Forest) -> np.ndarray:
     prose = forest.upward(np.where(under_suspect, 0, forest.chars - forest.link_chars))
 
     # The core of a page is the element with the most prose in single blocks right below it.
-    gathered = forest.over_children(np.where(blocks == 1, prose, 0)) * ((blocks > 1) | (root == parent))
+    gathered = forest.over_children(np.where(blocks == 1, prose, 0))
+    gathered *= (blocks > 1) | (root == parent)
     core_share = _ratio(gathered, forest.upward(gathered, np.maximum)[root])
     holds_core = forest.upward(core_share, np.maximum)
 
@@ -133,6 +134,7 @@ def node_features(forest: Forest) -> np.ndarray:
         before = offsets_of(values)
         return before[:-1] - before[root]
 
+    place = earlier_in_page(forest.chars)
     children = forest.over_children((chars > 0).astype(int))
     paragraphs = forest.over_children((marks & _TAG_BIT["p"] > 0).astype(int))
     of_subtree = [
@@ -153,7 +155,7 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(chars, chars[parent]),
         _ratio(prose, prose[parent]),
         _ratio(prose, forest.over_children(prose, np.maximum)[parent]),
-        _ratio(earlier_in_page(forest.chars) - earlier_in_page(forest.chars)[parent], chars[parent]),
+        _ratio(place - place[parent], chars[parent]),
     ]
     in_page = [
         forest.depths,

@@ -40,7 +40,7 @@ def prose(draw: random.Random, words: int, language: str = "en") -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], extra: str = "") -> DataFrame:
-    """``(doc_id, text)`` rows, with any further columns declared in ``extra``, in a few partitions."""
+    """``(doc_id, text)`` rows, with any further columns declared in ``extra``."""
     return spark.createDataFrame(list(rows), f"doc_id long, text string{extra}").coalesce(3)
 
 

@@ -16,7 +16,7 @@ from comanda.llm.web.features import Forest
 from comanda.llm.web.layouts import compose_page, composed_pages
 from tests.llm.corpus import bag, plan_of, prose
 
-# In these layouts {a} stands for a block of the article, {b} for other prose and {m} for a menu.
+# {a} and {h} are a long and a short block of the article, {b} is other prose and {m} a menu.
 LAYOUTS = [
     "<nav>{m}</nav><div class=ad>{b}</div><article><h1>{h}</h1><p><b>{a}<br><p>{a}</p></article>"
     "<footer>{b}</footer>",
@@ -34,6 +34,12 @@ LAYOUTS = [
     "<h1>{h}</h1><p>{a}</p><table><tr><td>{h}<td>{h}</table><pre>{a}</pre>",
     "<article><header><h1>{h}</h1></header><section><p>{a}</section><form><p>{b}<input></form>"
     "<section><h2>{h}</h2><p>{a}</section><footer>{b}</footer></article>",
+    "<div role=banner>{b}</div><div role=navigation>{m}</div><div role=main><p>{a}<p>{a}</div>"
+    "<div role=complementary><p>{b}</div><div role=contentinfo>{b}</div>",
+    "<div class='page with-sidebar'><div class=top-menu>{m}</div><div class=article-body><p>{a}"
+    "<p>{h}<p class=ad>{b}<p>{a}</div><div><div class=widget>{m}</div><p class=promo>{b}</div>",
+    "<div class=q1>{m}</div><div class=q2><p>{a}<p>{a}<p>{a}<p>{a}<p>{a}</div><div class=q3>"
+    "<h3>Replies</h3><div><a>one</a><p>{b}</div><div><a>two</a><p>{b}</div></div><div>(c) x</div>",
     "<p>{a}</p>",
     "{a}",
     "<nav>{m}</nav><footer>{b}</footer>",
@@ -46,7 +52,8 @@ def filled(layout: str, draw: random.Random) -> tuple[str, str]:
     class Slots(dict):
         def __missing__(self, kind: str) -> str:
             if kind == "m":
-                return f"<ul>{''.join(f'<li><a href=/>{prose(draw, 1)}</a>' for _ in range(5))}</ul>"
+                links = "".join(f"<li><a href=/>{prose(draw, 1)}</a>" for _ in range(5))
+                return f"<ul>{links}</ul>"
             text = prose(draw, draw.randint(2, 8) if kind == "h" else draw.randint(12, 90))
             blocks.extend([text] * (kind != "b"))
             return text

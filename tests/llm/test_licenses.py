@@ -23,12 +23,13 @@ def tried(text: str | None) -> list[tuple]:
 
 
 def test_shuffled_and_damaged_notices(spark):
-    draw, texts = random.Random(0), [*ODD_TEXTS, "MIT License", "mit mit LICENSE license", "license mit"]
+    draw = random.Random(0)
+    texts = [*ODD_TEXTS, "MIT License", "mit mit LICENSE license", "license mit"]
     notices = [template.wording.replace("{", "").replace("}", "") for template in TEMPLATES]
     for _ in range(120):
         words = " ".join(draw.choices([*notices, prose(draw, 9)], k=4)).split()
         texts.append(draw.choice(" \n-").join(word for word in words if draw.random() < 0.9))
-    texts += ["MİT license", "permit license", "mit\u00a0license", "mit licenses", *notices, *notices]
+    texts += ["MİT license", "permit license", "mit\u00a0license", "mit licenses", *notices * 2]
     docs = documents(spark, [(None, t, 1, 2) for t in texts], ", n_words int, words int")
     scanned = scan_licenses(docs)
     rows = scanned.collect()
@@ -42,7 +43,7 @@ def test_shuffled_and_damaged_notices(spark):
 
 def test_optional_words_raise_the_score_and_key_phrases_are_mandatory(spark):
     templates = [Template("own", "{free to use} for all {on any day}")]
-    texts = ["Free to use for all on any day", "free to use by few on any day", "free to use for all"]
+    texts = ["Free to use for all on any day", "free to use by few on any day", "free to use for"]
     rows = scan_licenses(documents(spark, enumerate(texts)), templates).orderBy("doc_id").collect()
     whole, partial, missing = ([match.score for match in row.licenses] for row in rows)
     assert whole == [1.0] and 0.5 < partial[0] < 1 and missing == []

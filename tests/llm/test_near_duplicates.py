@@ -76,7 +76,7 @@ def test_trees_prune_unrelated_clusters(monkeypatch):
     centres = draw.integers(0, 2**62, (128, 100))
     sets = [np.sort(np.append(c, draw.integers(0, 2**62))) for c in centres for _ in range(8)]
     monkeypatch.setattr(
-        signature_tree, "common_bits", lambda *given: compared.append(len(given[1])) or count(*given)
+        signature_tree, "common_bits", lambda *args: compared.append(len(args[1])) or count(*args)
     )
     assert len(signature_tree.similar_sets(sets, Fraction(9, 10))[0]) == 128 * 28
     assert sum(compared) < len(sets) ** 2 / 2 / 20

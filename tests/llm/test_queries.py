@@ -64,7 +64,8 @@ def test_queries_equal_their_sql(spark, folder, sql, query, statement):
 
 
 def test_language_id(spark, folder, sql):
-    truth, rows = dict(sql("SELECT doc_id, lang FROM documents")), queries.language_id(spark, folder).collect()
+    truth = dict(sql("SELECT doc_id, lang FROM documents"))
+    rows = queries.language_id(spark, folder).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: fold(n, 4) == 2 for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.97
 
@@ -131,7 +132,8 @@ def test_license_scan(spark, folder, texts):
 
 
 def test_quality_rules(spark, folder, sql, texts):
-    good, rows = dict(sql("SELECT doc_id, quality FROM labels")), queries.quality_rules(spark, folder).collect()
+    good = dict(sql("SELECT doc_id, quality FROM labels"))
+    rows = queries.quality_rules(spark, folder).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert (*row[1:6], row.base_failed) == counted(texts[row.doc_id])
@@ -140,12 +142,12 @@ def test_quality_rules(spark, folder, sql, texts):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, out, monkeypatch):
-    draw = random.Random(0)
-    clean = [(n, prose(draw, 120, lang), lang) for n, lang in enumerate(["en", "de", "fr", "es"] * 15)]
-    question = prose(draw, 20)
+    draw, languages = random.Random(0), ["en", "de", "fr", "es"] * 15
+    clean = [(n, prose(draw, 120, lang), lang) for n, lang in enumerate(languages)]
+    question, junk = prose(draw, 20), prose(draw, 80).replace(" ", "# ")
     foreign = " ".join("".join(draw.choices("абвгдежзиклмн", k=6)) for _ in range(90))
     planted = {
-        "quality_rules": [(None, t, None) for t in ODD_TEXTS] + [(90, "# ".join(prose(draw, 80).split()), "en")],
+        "quality_rules": [(None, t, None) for t in ODD_TEXTS] + [(90, junk, "en")],
         "language_id": [(91, foreign, None)],
         "near_duplicates": [clean[0], (92, *clean[1][1:]), (93, f"{clean[4][1]} and more", "en")],
         "decontamination": [(94, f"{prose(draw, 100)} {question}", "en")],

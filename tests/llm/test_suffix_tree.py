@@ -54,7 +54,10 @@ class PlainTree:
 
     def _diverges(self, context: tuple) -> bool:
         stored = [token for token, count in self.after[context].items() if count > 1]
-        own, above = ([self.after[c][t] / self.totals[c] for t in stored] for c in (context, context[1:]))
+        own, above = (
+            [self.after[each][token] / self.totals[each] for token in stored]
+            for each in (context, context[1:])
+        )
         own, above = ([*shares, max(1 - sum(shares), 1e-12)] for shares in (own, above))
         divergence = sum(p * math.log(p / q) for p, q in zip(own, above))
         return divergence >= max(len(stored) / self.totals[context], self.settings.min_divergence)
@@ -93,7 +96,7 @@ def test_every_state_is_a_distribution(trees):
 
 
 @pytest.mark.parametrize("broadcast, filter_words", [(10**6, 1 << 22), (40, 1 << 22), (0, 1)])
-def test_scores_are_equal_however_much_is_broadcast(spark, monkeypatch, trees, broadcast, filter_words):
+def test_scores_whatever_is_broadcast(spark, monkeypatch, trees, broadcast, filter_words):
     monkeypatch.setattr(suffix_tree, "MAX_BROADCAST_ENTRIES", broadcast)
     monkeypatch.setattr(membership, "MAX_FILTER_WORDS", filter_words)
     tree, plain = trees

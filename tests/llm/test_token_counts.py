@@ -44,7 +44,8 @@ def test_randomly_cut_texts(spark, ranks, rule):
         cuts = sorted(draw.choices(range(len(text) + 1), k=draw.randint(0, 25)))
         cases.append([text[a:b] for a, b in pairwise([0, *cuts, len(text)])])
     docs = spark.createDataFrame([(c, "x") for c in cases], "parts array<string>, n_tokens string")
-    rows, encoding = count_tokens(docs, F.col("parts"), ranks, rule).collect(), library_encoding(ranks)
+    rows = count_tokens(docs, F.col("parts"), ranks, rule).collect()
+    encoding = library_encoding(ranks)
     assert len(rows) == len(cases)
     for row in rows:
         total, sections = attributed(row.parts, encoding, rule)

@@ -20,7 +20,8 @@ def encoded(rows, path: str, end_id: int) -> list[tuple]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode()))
-    ids = [[*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, end_id] for row in ordered]
+    texts = [row[1] or "" for row in ordered]
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for text in texts]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(each), each) for row, start, each in zip(ordered, starts, ids)]
 
@@ -30,7 +31,9 @@ def stored(spark, path) -> list[tuple]:
     return [(*row[:3], np.frombuffer(row.token_ids, "<u4").tolist()) for row in rows]
 
 
-@pytest.mark.parametrize("name, end_id", [("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 2**32 - 1)])
+@pytest.mark.parametrize(
+    "name, end_id", [("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 2**32 - 1)]
+)
 def test_odd_rows_round_trip_in_order(spark, out, monkeypatch, name, end_id):
     monkeypatch.setattr(token_store, "MAX_REMEMBERED_BYTES", 1000)
     draw, path = random.Random(0), tokenizer_file(name)

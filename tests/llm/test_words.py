@@ -34,7 +34,8 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts):
         for words in map(spaced_words, texts)
     ]
     hashed = [set(each.tolist()) for each in shingle_sets(pa.array(texts), 3)]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, exact))
+    assert found == expected
 
 
 def test_chunks_keep_every_row_and_stay_small():
