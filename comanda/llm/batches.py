@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Working arrays take tens of bytes per byte of text, so a task handles this much text at once.
 CHUNK_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunks[T: (pa.Array, pa.RecordBatch)](
@@ -28,6 +29,25 @@ def chunks[T: (pa.Array, pa.RecordBatch)](
             yield batch
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    fields: str,
+) -> DataFrame:
+    """``rows.mapInArrow``, with the rows sent to Python in small batches."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, fields)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Size Arrow batches by bytes, unless the session has its own setting.
+
+    By default a batch is 10,000 whole documents, and JVM and worker each buffer it several times.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+
+
 def annotate(
     rows: DataFrame,
     source: Column,
@@ -39,6 +59,7 @@ def annotate(
     ``compute`` is called once per task with the chunks of ``source``, and yields for each chunk one
     array per field. Only ``source`` is sent to Python, and nothing is shuffled.
     """
+    _prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     declared = list(to_arrow_type(schema))
 

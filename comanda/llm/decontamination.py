@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comanda.llm.batches import chunks, list_array, ranges, text_of
+from comanda.llm.batches import chunks, list_array, map_batches, ranges, text_of
 from comanda.llm.membership import bloom_filter, may_contain, row_key, rows_except
 from comanda.llm.words import NON_ALPHANUMERIC, Words, shingle_hashes, split_words
 from comanda.session import materialize_as_table
@@ -127,7 +127,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
     items = benchmark.select("item_id", text_of("text").alias("text"))
     id_type = items.schema["item_id"].dataType.simpleString()
-    windows = items.mapInArrow(cut, f"item_id {id_type}, words array<string>, shingles array<long>")
+    fields = f"item_id {id_type}, words array<string>, shingles array<long>"
+    windows = map_batches(items, cut, fields)
     return windows.withColumn("window", F.unhex(F.sha1(F.array_join("words", " "))))
 
 
@@ -143,7 +144,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: Sequence[int]) -> Da
                 distinct, counts = np.unique(shingles, return_counts=True)
                 yield pa.record_batch({"shingle": distinct, "n": counts})
 
-    tallies = texts.select("text").mapInArrow(tally, "shingle long, n long")
+    tallies = map_batches(texts.select("text"), tally, "shingle long, n long")
     frequencies = materialize_as_table(tallies.groupBy("shingle").agg(F.sum("n").alias("n")))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset", "words"))
     return (
@@ -175,7 +176,8 @@ def _probes(
                 found = [last - first, shingles, places - first, starts - first, context]
                 yield pa.record_batch([batch["key"].take(rows), *found], names)
 
-    return texts.mapInArrow(
+    return map_batches(
+        texts,
         probe,
         f"""key {texts.schema["key"].dataType.simpleString()}, n_words long, shingle long,
         position long, context_start long, context array<string>""",

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from comanda.llm.batches import annotate, chunks, list_array, text_of
+from comanda.llm.batches import annotate, chunks, list_array, map_batches, text_of
 from comanda.llm.membership import row_key, rows_among, rows_except
 from comanda.llm.signature_tree import common_bits, shared_token_bitmaps, similar_sets
 from comanda.llm.words import shingle_sets
@@ -239,8 +239,7 @@ def _commonness(texts: DataFrame, shingle_words: int) -> Broadcast:
             yield recurring(held)
 
     filled = (
-        texts.select("text")
-        .mapInArrow(tally, "slot long, n long")
+        map_batches(texts.select("text"), tally, "slot long, n long")
         .groupBy(F.col("slot").cast("int").alias("slot"))
         .agg((F.log2(F.sum("n")) + 1).cast("byte").alias("level"))
         .toArrow()

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.llm.batches import annotate, chunks, list_array, text_of
+from comanda.llm.batches import annotate, chunks, list_array, map_batches, text_of
 from comanda.llm.membership import bloom_filter, may_contain
 from comanda.llm.words import mixed, split_words
 from comanda.session import materialize_as_table
@@ -226,7 +226,7 @@ def _successor_counts(texts: DataFrame, levels: list[list[_Context]], min_count:
         if held:
             yield from _summed(pa.concat_tables(held)).to_batches(1 << 16)
 
-    tallies = texts.mapInArrow(tally, "state int, token long, n long")
+    tallies = map_batches(texts, tally, "state int, token long, n long")
     counts = tallies.groupBy("state", "token").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= min_count)
 

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from comanda.llm.batches import binary_array, chunks, flat_bytes, offsets_of, text_of
+from comanda.llm.batches import binary_array, chunks, flat_bytes, map_batches, offsets_of, text_of
 from comanda.llm.vocabularies import read_definition
 from comanda.llm.words import split_words
 from comanda.sources.folders import Folder
@@ -103,7 +103,7 @@ def write_token_store(
         texts = docs.select(
             F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text")
         )
-        packed = _in_shards(texts, shard_text_bytes).mapInArrow(pack, _CHUNKS)
+        packed = map_batches(_in_shards(texts, shard_text_bytes), pack, _CHUNKS)
         writer = packed.write.option("parquet.enable.dictionary", False)
         writer.parquet(f"{staging}/chunks", compression="none")
         written = spark.read.schema(_CHUNKS).parquet(f"{staging}/chunks")
@@ -121,7 +121,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     index = spark.read.schema(_INDEX).parquet(f"{path}/index")
     shard_starts = index.where(F.col("first") == 0).select("shard", F.col("start").alias("origin"))
     stored = spark.read.schema(_CHUNKS).parquet(f"{path}/chunks")
-    pieces = stored.join(F.broadcast(shard_starts), "shard").mapInArrow(_document_pieces, _PIECES)
+    pieces = map_batches(stored.join(F.broadcast(shard_starts), "shard"), _document_pieces, _PIECES)
 
     is_whole = F.length("token_ids") == 4 * F.col("n_tokens")
     in_order = F.expr("listagg(token_ids) WITHIN GROUP (ORDER BY piece_start)")
@@ -149,7 +149,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
     stored = spark.read.schema(_CHUNKS).parquet(f"{path}/chunks")
     stored = stored.where(F.col("shard").between(first_shard, last_shard))
-    return stored.join(wanted, ["shard", "first"]).mapInArrow(cut, "start long, token_ids binary")
+    return map_batches(stored.join(wanted, ["shard", "first"]), cut, "start long, token_ids binary")
 
 
 def _in_shards(texts: DataFrame, shard_text_bytes: int) -> DataFrame:

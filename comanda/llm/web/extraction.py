@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.llm.batches import annotate, binary_array, chunks, flat_bytes, text_of
+from comanda.llm.batches import annotate, binary_array, chunks, flat_bytes, map_batches, text_of
 from comanda.llm.web.boosting import BoostedTrees, fit_boosted_trees
 from comanda.llm.web.dom import parse_page
 from comanda.llm.web.features import Forest, node_features
@@ -40,7 +40,7 @@ def fit_content_model(
             yield pa.record_batch({"features": features, "label": labels})
 
     pages = labelled.select(text_of(html_col).alias("html"), text_of(text_col).alias("text"))
-    nodes = pages.mapInArrow(examples, "features binary, label boolean")
+    nodes = map_batches(pages, examples, "features binary, label boolean")
     sample = nodes.orderBy(F.xxhash64("features"), "label").limit(max_nodes).toArrow()
     if not len(sample):
         raise ValueError("The labelled pages hold no text to learn from")
