@@ -15,11 +15,9 @@ such plane is compressed by itself with zstandard. A store is a folder of two ta
 
 from __future__ import annotations
 
-import json
 import math
 from collections import deque
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,42 +26,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from comanda.llm.batches import binary_array, chunks, flat_bytes, map_batches, offsets_of, text_of
+from comanda.llm.batches import binary_array, chunks, map_batches, offsets_of, text_of
+from comanda.llm.text_encoder import TextEncoder
 from comanda.llm.vocabularies import read_definition
-from comanda.llm.words import split_words
 from comanda.sources.folders import Folder
 
 # Shard offsets are broadcast. Beyond this many shards, the shards grow instead.
 MAX_SHARDS = 1 << 20
 
-# A task remembers the ids of words up to about this many bytes of memory.
-MAX_REMEMBERED_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 130
-
 _CHUNKS = """shard int, first long, n_ids int, plane_bytes array<int>, planes array<binary>,
     spans array<struct<doc_id: long, first: long, n_tokens: long>>"""
 _INDEX = "shard int, first long, n_ids int, start long, plane_bytes array<int>"
 _PIECES = "doc_id long, start long, n_tokens long, piece_start long, token_ids binary"
 
-# The steps of a tokenizer that drops white space and treats every word by itself.
-_WORDWISE_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORDWISE_SPLITS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
-
 
 def write_token_store(
     docs: DataFrame,
@@ -95,7 +71,7 @@ def write_token_store(
     layout = to_arrow_schema(StructType.fromDDL(_CHUNKS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value, end_id)
+        encoder = TextEncoder(definition.value, end_id)
         for chunk in _shard_chunks(chunks(batches), encoder, block_ids):
             yield pa.RecordBatch.from_pylist([chunk], layout)
 
@@ -166,70 +142,8 @@ def _in_shards(texts: DataFrame, shard_text_bytes: int) -> DataFrame:
     )
 
 
-class _Encoder:
-    """Texts to packed ids. Where words are encoded independently, each is encoded only once."""
-
-    def __init__(self, definition: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
-        self._wordwise = _is_wordwise(json.loads(definition))
-        self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
-        self.planes = max(math.ceil(largest.bit_length() / 8), 1)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each with its end id, and how many each text has."""
-        ids, offsets = self._by_words(texts) if self._wordwise else self._whole(texts)
-        return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
-
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            for text in texts.to_pylist()
-        ]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = split_words(texts, lower=False)
-        coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new_words in batched([word for word in distinct if word not in self._known], 256):
-            self._learn(new_words)
-        packed = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
-        data, offsets = flat_bytes(packed.take(coded.indices))
-        return data.view("<u4"), offsets[words.offsets] // 4
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        packed = np.array(encoding.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
-        self._known_bytes += _BYTES_PER_ENTRY * len(words) + 2 * len(packed)
-
-
-def _is_wordwise(definition: dict) -> bool:
-    """Whether every step of a tokenizer is known never to look across white space."""
-    normalizer = definition["normalizer"] or {"normalizers": []}
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and next(iter(splitter.get("pretokenizers", [splitter])), None) in _WORDWISE_SPLITS
-        and all(step["type"] == "ByteLevel" for step in splitter.get("pretokenizers", [])[1:])
-        and all(token["special"] for token in definition["added_tokens"])
-        and not definition["model"].get("dropout")
-    )
-
-
 def _shard_chunks(
-    batches: Iterator[pa.RecordBatch], encoder: _Encoder, block_ids: int
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, block_ids: int
 ) -> Iterator[dict]:
     """The rows of ``chunks`` for one shard. Only its last block may be short."""
     compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
@@ -245,7 +159,7 @@ def _shard_chunks(
             inside.append(spans.popleft())
         if inside[-1]["first"] + inside[-1]["n_tokens"] > written:
             spans.appendleft(inside[-1])
-        transposed = block.view(np.uint8).reshape(-1, 4).T[: encoder.planes]
+        transposed = block.view(np.uint8).reshape(-1, 4).T[: encoder.id_bytes]
         planes = [compressor.compress(plane.tobytes()) for plane in transposed]
         return {
             "shard": shard,

@@ -10,7 +10,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from comanda.llm import token_store
+from comanda.llm import text_encoder
 from comanda.llm.token_store import read_token_range, read_token_store, write_token_store
 from comanda.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -35,7 +35,7 @@ def stored(spark, path) -> list[tuple]:
     "name, end_id", [("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 2**32 - 1)]
 )
 def test_odd_rows_round_trip_in_order(spark, out, monkeypatch, name, end_id):
-    monkeypatch.setattr(token_store, "MAX_REMEMBERED_BYTES", 1000)
+    monkeypatch.setattr(text_encoder, "MAX_REMEMBERED_BYTES", 1000)
     draw, path = random.Random(0), tokenizer_file(name)
     texts = [*ODD_TEXTS, *(prose(draw, draw.choice([1, 9, 300]), "de") for _ in range(40))]
     rows = [(draw.choice([None, -5, *range(30)]), text, 0, 0) for text in texts]
