@@ -19,9 +19,6 @@ from comanda.transforms.sales import dated_orders
 # A day this long ago counts half as much as the last one.
 HALF_LIFE_DAYS = 56
 
-# The trend is fitted to the last full weeks, at most this many and only if there are three.
-TREND_WEEKS = 12
-
 
 def forecast_demand(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     """A forecast for ``days`` days from ``first_day`` for every store with earlier orders.
@@ -32,7 +29,7 @@ def forecast_demand(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     days_ahead = F.datediff(times.utc_date("created_at"), F.lit(first_day))
     counts = materialize(dated_orders(orders).groupBy("local_id", days_ahead.alias("day")).count())
     past = counts.where(day < 0)
-    recent_orders = F.sum(F.col("count") * F.pow(F.lit(0.5), -day / HALF_LIFE_DAYS))
+    recent_orders = F.sum(F.col("count") * _recency(day))
     share = F.try_divide(recent_orders, past.agg(recent_orders).scalar())
     expected = F.col("share") * _chain_forecast(past, day)
 
@@ -57,23 +54,36 @@ def forecast_demand(orders: DataFrame, first_day: date, days: int) -> DataFrame:
 
 
 def _chain_forecast(past: DataFrame, day: Column) -> Column:
-    """The chain's orders on ``day``: the trend of its weekly totals, split by weekday."""
+    """The chain's orders on ``day``: the trend of its weekly totals, split by weekday.
+
+    Every week counts, the older the less. A slope is fitted only if three weeks are full.
+    """
     weekday, week = F.pmod(day, 7), F.floor(day / 7)
-    weeks = (
-        past.where(week >= -TREND_WEEKS)
-        .groupBy(week.alias("week"))
-        .agg(
-            F.sum("count").alias("orders"),
-            (F.count_distinct("day") == 7).alias("is_full"),
-            *[F.sum(F.when(weekday == n, F.col("count"))).alias(f"weekday{n}") for n in range(7)],
-        )
+    weeks = past.groupBy(week.alias("week")).agg(
+        F.sum("count").alias("orders"),
+        (F.count_distinct("day") == 7).alias("is_full"),
+        *[F.sum(F.when(weekday == n, F.col("count"))).alias(f"weekday{n}") for n in range(7)],
+    )
+    x, y, is_full = F.col("week").cast("double"), F.col("orders"), F.col("is_full")
+    weight = _recency(7 * x)
+
+    def mean(value: Column, among: Column = F.lit(True)) -> Column:
+        return F.try_divide(F.sum(F.when(among, weight * value)), F.sum(F.when(among, weight)))
+
+    mean_x, mean_y = mean(x, is_full), mean(y, is_full)
+    fitted = F.when(
+        F.count_if(is_full) >= 3,
+        F.try_divide(mean(x * y, is_full) - mean_x * mean_y, mean(x * x, is_full) - mean_x**2),
     )
-    full_week = F.when(F.col("is_full"), F.col("week"))
-    has_trend = F.count(full_week) >= 3
     level, slope, rhythm = weeks.agg(
-        F.when(has_trend, F.regr_intercept("orders", full_week)).otherwise(F.avg("orders")),
-        F.when(has_trend, F.regr_slope("orders", full_week)),
-        F.array(*[or_zero(F.sum(f"weekday{n}") / F.sum("orders")) for n in range(7)]),
+        F.coalesce(mean_y - fitted * mean_x, mean(y)),
+        fitted,
+        F.array(*[or_zero(F.try_divide(mean(F.col(f"weekday{n}")), mean(y))) for n in range(7)]),
     ).first()
     weekly_total = F.greatest((level or 0.0) + (slope or 0.0) * week, F.lit(0.0))
     return weekly_total * F.get(F.lit(rhythm), weekday)
+
+
+def _recency(day: Column) -> Column:
+    """The weight of a past day, counted from the first day of the forecast."""
+    return F.pow(F.lit(0.5), -day / HALF_LIFE_DAYS)
