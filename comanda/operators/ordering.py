@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,12 +33,15 @@ SMALL_INPUT_ROWS = 50_000
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 65_536
 
-# The size of the input is estimated from one row in this many.
-_COUNT_EVERY = 16
+# The input is sampled at the rate that keeps this many rows of the largest small input.
+_SAMPLED_OF_SMALL_INPUT = 500
 
 # The slice of every row whose group is not cut.
 _UNCUT = -1
 
+# The columns by which rows are dealt to tasks.
+_PLACE = ["_group_hash", "_slice"]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -135,16 +138,45 @@ def last_known(value: Column) -> Measure:
     )
 
 
+def last_known_before(value: Column) -> Measure:
+    """The latest non-null ``value`` of the rows before this one."""
+    return replace(
+        last_known(value), within=lambda w: F.last(value, ignorenulls=True).over(_before_here(w))
+    )
+
+
 def nulls_last(value: Column) -> list[Column]:
     """Sort terms for ``value`` ascending with nulls at the end. Negate a number to descend."""
     return [value.isNull(), value]
 
 
+@dataclass(frozen=True)
+class Probe:
+    """A stored sample of some rows, which tells both their number and where to cut them."""
+
+    sample: DataFrame
+    size: int
+    is_small: bool
+
+
+def probe_rows(rows: DataFrame, row_id: Sequence[Column | str]) -> Probe:
+    """Read ``rows`` once, keeping some by a hash of the columns that tell them apart.
+
+    Spark applies that filter before it computes any derived column.
+    """
+    small_input = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS)))
+    every = max(small_input // _SAMPLED_OF_SMALL_INPUT, 1)
+    sampled = rows.where(F.xxhash64(*row_id) % every == 0)
+    sample = materialize(sampled.withColumn("_draw", F.hash(*row_id)))
+    size = sample.count()
+    return Probe(sample, size, is_small=size * every <= small_input)
+
+
 def scan_groups(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
-    same_rows: DataFrame | None = None,
+    probe: Probe | None = None,
     join_with: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
@@ -153,71 +185,69 @@ def scan_groups(
     Nulls sort first and form a group of their own. With no ``by``, all rows are one group.
     ``order`` should end in an id that tells the rows of a group apart.
 
-    Sizing the groups reads the input again. If that is costly, materialize ``rows`` first, or pass
-    as ``same_rows`` an earlier form of them that has all the columns used here.
+    The input is read twice, once to probe it. Scans over the same rows can share a ``probe`` of an
+    earlier form of them that has all the columns used here.
 
     ``join_with`` is inner-joined to the result on ``by``. Its rows are copied to each slice of
     their group, so the join is as balanced as the scan and needs no second shuffle of ``rows``.
     """
     terms = [F.col(term) if isinstance(term, str) else term for term in order]
-    row_hash = F.xxhash64(*by, terms[-1])
     # The single group's key is computed, because Spark joins on a literal with a nested loop.
-    group = by or [row_hash.bitwiseAND(0)]
-    keys = {
-        "_group": F.struct(*group),
-        "_sort_key": F.struct(*[term.alias(f"term{i}") for i, term in enumerate(terms)]),
-    }
-    probed = (rows if same_rows is None else same_rows).withColumns(keys)
-    cuts, large_groups = _cut_points(probed, row_hash)
-    if not large_groups:
+    group = by or [F.xxhash64(terms[-1]).bitwiseAND(0)]
+    group_key = F.struct(*group)
+    sort_key = F.struct(*[term.alias(f"term{i}") for i, term in enumerate(terms)])
+    keys = {"_group": group_key, "_sort_key": sort_key}
+    cuts = _cut_points(probe or probe_rows(rows, [*by, terms[-1]]), keys)
+    if cuts is None:
         window = Window.partitionBy(*group).orderBy(*terms)
         scanned = rows.withColumns({name: each.within(window) for name, each in measures.items()})
         return scanned if join_with is None else scanned.join(join_with, list(by))
 
-    window = Window.partitionBy(*by, "_slice").orderBy(*terms)
+    # The summaries and the window read one shuffle. No filter or pruning of either may move below
+    # it, or Spark would take them for two.
+    shuffled = _in_slices(rows.withColumns(keys), cuts).select(*rows.columns, *_PLACE)
+    shuffled = _fenced(shuffled.repartition(*_PLACE), rows.columns)
+    outside = _outside_each_slice(_fenced(shuffled, _PLACE).withColumns(keys), measures)
+
+    window = Window.partitionBy(*_PLACE, *by).orderBy(*terms)
     values = [
         each.combine(each.within(window), F.col(f"_outside_{name}")).alias(name)
         for name, each in measures.items()
     ]
-    in_large_groups = probed.where(F.xxhash64("_group").isin(large_groups))
-    outside = _outside_each_slice(_in_slices(in_large_groups, cuts), measures)
-    scanned = (
-        _in_slices(rows.withColumns(keys), cuts)
-        .repartition(*by, "_slice")
-        .join(F.broadcast(outside), "_slice", "left")
-        .select(*rows.columns, *values, "_slice")
-    )
+    scanned = shuffled.join(F.broadcast(outside), "_slice", "left")
+    scanned = scanned.select(*rows.columns, *values, *_PLACE)
     if join_with is not None:
-        copies = _in_every_slice(join_with.withColumn("_group", keys["_group"]), cuts)
-        scanned = scanned.join(copies.select(*join_with.columns, "_slice"), [*by, "_slice"])
-    return scanned.drop("_slice")
+        copies = _in_every_slice(join_with.dropna(subset=by).withColumn("_group", group_key), cuts)
+        # As a plain equality this would become a join key, and call for another shuffle.
+        same_group = F.array_contains(F.array("_group"), group_key)
+        scanned = scanned.join(copies.drop(*by), _PLACE).where(same_group).drop("_group")
+    return scanned.drop(*_PLACE)
 
 
-def _sample_size(spark: SparkSession) -> int:
-    return min(CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
+def _fenced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return computed_once(rows, **{name: F.col(name) for name in columns})
 
 
-def _cut_points(keyed: DataFrame, row_hash: Column) -> tuple[DataFrame | None, list[int]]:
-    """The sorted ``_cuts`` of each ``_group`` too large for one task, and those groups' hashes.
+def _sample_size(spark: SparkSession) -> int:
+    return min(CUTS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS // 2)
 
-    Rows are sampled by a filter on their hash, which Spark applies before it computes sort keys.
-    """
-    spark = keyed.sparkSession
-    total = _COUNT_EVERY * keyed.where(row_hash % _COUNT_EVERY == 0).count()
-    if total <= int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))):
-        return None, []
 
-    size = _sample_size(spark)
+def _cut_points(probe: Probe, keys: Mapping[str, Column]) -> DataFrame | None:
+    """The sorted ``_cuts`` of each ``_group`` too large for one task, if there is any."""
+    if probe.is_small:
+        return None
+    size = _sample_size(probe.sample.sparkSession)
     # The cut points are stored, so that a retried task cannot see different ones.
     cuts = materialize(
-        keyed.where(row_hash % math.ceil(total / size) == 0)
+        probe.sample.where(F.col("_draw") % math.ceil(probe.size / size) == 0)
+        .withColumns(dict(keys))
         .limit(2 * size - 1)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_sort_key")).alias("_cuts"))
         .where(F.size("_cuts") >= CUTS_PER_PARTITION // 2)
         .withColumn("_first_slice", F.monotonically_increasing_id() * MAX_CUTS)
     )
-    return cuts, [group for (group,) in cuts.select(F.xxhash64("_group")).take(MAX_CUTS)]
+    return None if cuts.isEmpty() else cuts
 
 
 def _in_slices(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -228,7 +258,8 @@ def _in_slices(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
     for bit in reversed(range((2 * _sample_size(keyed.sparkSession) - 1).bit_length())):
         is_beyond = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_sort_key")
         placed = placed.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
-    return computed_once(placed, _slice=F.coalesce(F.col("_first_slice") + passed, F.lit(_UNCUT)))
+    in_slice = F.coalesce(F.col("_first_slice") + passed, F.lit(_UNCUT))
+    return computed_once(placed, _slice=in_slice, _group_hash=F.hash("_group"))
 
 
 def _in_every_slice(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -236,13 +267,15 @@ def _in_every_slice(keyed: DataFrame, cuts: DataFrame) -> DataFrame:
     first = F.col("_first_slice")
     spans = cuts.select("_group", first, (first + F.size("_cuts")).alias("_last_slice"))
     slices = F.coalesce(F.sequence(first, "_last_slice"), F.array(F.lit(_UNCUT)))
-    return keyed.join(F.broadcast(spans), "_group", "left").withColumn("_slice", F.explode(slices))
+    return keyed.join(F.broadcast(spans), "_group", "left").select(
+        *keyed.columns, F.explode(slices).alias("_slice"), F.hash("_group").alias("_group_hash")
+    )
 
 
 def _outside_each_slice(sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per slice with what each measure needs to know about the rest of its group."""
     summaries = (
-        sliced.where(F.col("_first_slice").isNotNull())
+        sliced.where(F.col("_slice") != _UNCUT)
         .groupBy("_slice", "_group")
         .agg(*[each.summary.alias(name) for name, each in measures.items()])
     )

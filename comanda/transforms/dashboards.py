@@ -12,7 +12,7 @@ from comanda.functions.numbers import MONEY_TOTAL, mean_money, money_sum, or_zer
 from comanda.functions.rules import translated
 from comanda.functions.states import dashboard_state
 from comanda.functions.text import first_non_empty
-from comanda.operators.ordering import nulls_last, position, scan_groups
+from comanda.operators.ordering import nulls_last, position, probe_rows, scan_groups
 from comanda.transforms.history import with_instants
 from comanda.vocabulary import DASHBOARD_LABELS
 
@@ -132,8 +132,9 @@ def board(orders: DataFrame) -> DataFrame:
     shown = orders.select("local_id", "pedido_id", "estado", "created_at")
     rows = with_instants(shown, "created_at")
     newest_first = [*nulls_last(-F.unix_micros("created_at")), "local_id", "pedido_id"]
-    placed = scan_groups(rows, [], newest_first, place=position())
-    return scan_groups(placed, ["estado"], newest_first, same_rows=rows, place_in_state=position())
+    probe = probe_rows(rows, ["local_id", "pedido_id"])
+    placed = scan_groups(rows, [], newest_first, probe, place=position())
+    return scan_groups(placed, ["estado"], newest_first, probe, place_in_state=position())
 
 
 def summaries(orders: DataFrame, at: datetime) -> DataFrame:

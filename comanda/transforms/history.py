@@ -17,6 +17,7 @@ from comanda.operators.ordering import (
     position,
     position_from_end,
     running_sum,
+    probe_rows,
     scan_groups,
 )
 from comanda.operators.projection import computed_once
@@ -71,12 +72,13 @@ def ranked_by_store(history: DataFrame, orders: DataFrame) -> DataFrame:
     """Every history row with its store and its rank from the start and the end of its order."""
     rows = timed(history).select("pedido_id", "estado_id", "estado", "hora_inicio", "hora_fin")
     from_start = [*nulls_last(F.col("hora_inicio")), "estado_id"]
-    ranked = scan_groups(rows, ["pedido_id"], from_start, rn_first=position())
+    probe = probe_rows(rows, HISTORY.key)
+    ranked = scan_groups(rows, ["pedido_id"], from_start, probe, rn_first=position())
     return scan_groups(
         ranked,
         ["pedido_id"],
         BY_END,
-        same_rows=rows,
+        probe,
         join_with=order_stores(orders),
         rn_last=position_from_end(),
     ).select("local_id", *ranked.columns, "rn_last")

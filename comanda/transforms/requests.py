@@ -33,7 +33,7 @@ def with_callers(requests: DataFrame, tokens: DataFrame) -> DataFrame:
         times.plain_timestamp(F.col("expires")).alias("valid_until"),
         first_non_empty("correo", "user_id").alias("caller"),
         account_role().alias("caller_role"),
-        salt_by=() if requests.isStreaming else ["request_id"],
+        salt_by=["request_id"],
     )
     verdict = first_applying(
         {
@@ -55,13 +55,15 @@ def with_callers(requests: DataFrame, tokens: DataFrame) -> DataFrame:
 def requests_to(requests: DataFrame, *routes: str, tokens: DataFrame | None = None) -> DataFrame:
     """Each request to ``routes`` once, with its body's ``fields`` and its ``turn`` in time.
 
-    Given ``tokens``, the rows also name their caller. Works on a stream as on a table.
+    Given ``tokens``, the rows also name their caller, who is found without moving the body. Without
+    them, this works on a stream as on a table.
     """
     chosen = requests.where(F.col("route").isin(*routes))
-    chosen = chosen.drop("auth_header") if tokens is None else with_callers(chosen, tokens)
-    parsed = computed_once(
-        chosen.dropDuplicates(["request_id"]), fields=json_values.parse_object("body")
-    )
+    once = chosen.drop("auth_header").dropDuplicates(["request_id"])
+    if tokens is not None:
+        callers = with_callers(chosen.select("request_id", "ts", "auth_header"), tokens)
+        once = once.join(callers.drop("ts").dropDuplicates(["request_id"]), "request_id")
+    parsed = computed_once(once, fields=json_values.parse_object("body"))
     return parsed.withColumn("turn", F.struct("ts", "request_id"))
 
 
