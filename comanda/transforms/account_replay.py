@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from comanda.functions.rules import holds
 from comanda.operators.graph import connected_components
 from comanda.operators.joins import skew_join
-from comanda.operators.ordering import following, preceding, scan_groups
+from comanda.operators.ordering import (
+    following,
+    last_known,
+    last_known_before,
+    preceding,
+    scan_groups,
+)
 from comanda.session import materialize
 from comanda.transforms import users as user_rules
 from comanda.transforms.requests import may_assign_role, may_manage_account
@@ -36,6 +42,7 @@ def replayed_accounts(requests: DataFrame, tokens: DataFrame, users: DataFrame)
     """
     steps = materialize(_effective_steps(requests, tokens))
     steps = materialize(_without_hopeless_claims(steps, users))
+    steps = materialize(_without_overridden_edits(steps))
     renames = steps.select(F.col("correo").alias("a"), F.col("new_correo").alias("b"))
     circles = materialize(
         steps.select(F.explode(F.array_compact(F.array("correo", "new_correo"))).alias("node"))
@@ -90,6 +97,34 @@ def _without_hopeless_claims(steps: DataFrame, users: DataFrame) -> DataFrame:
     return skew_join(claims, taken_for_good, ["claim"], "left_anti").drop("claim")
 
 
+def _without_overridden_edits(steps: DataFrame) -> DataFrame:
+    """Reduce the edits between two steps that could create, move or delete an account to three.
+
+    Only admins assign roles, and they may edit anyone, so the last role stays. A manager's edit
+    counts only while the account is a customer's. That is known once a role has been assigned, and
+    before then it holds for all such edits or for none. So what remains is the last role, the last
+    name that surely counts, and the last name that depends on the role found at the start.
+    """
+    is_plain = (F.col("action") == "edit") & F.col("new_correo").isNull()
+    emails = F.explode(F.array_compact(F.array("correo", "new_correo")))
+    assigned = F.when(is_plain, F.col("role")).alias("role")
+    edits = scan_groups(
+        steps.withColumn("email", emails),
+        ["email"],
+        ["turn"],
+        since=last_known(F.when(~is_plain, F.col("turn"))),
+        known=last_known_before(F.when(~is_plain | F.col("role").isNotNull(), F.struct(assigned))),
+    ).where(is_plain)
+
+    gives_name, guarded = F.col("nombre").isNotNull(), F.col("customers_only")
+    counts = ~guarded | (F.col("known.role") == CUSTOMER)
+    step = F.struct(*steps.columns).withField("customers_only", counts.isNull())
+    kinds = F.col("role").isNotNull(), gives_name & counts, gives_name & counts.isNull()
+    lasts = F.array(*[F.max_by(step, F.when(kind, F.col("turn"))) for kind in kinds])
+    deciding = edits.groupBy("email", "since").agg(F.array_compact(lasts).alias("steps"))
+    return steps.where(~is_plain).union(deciding.select(F.inline(F.array_distinct("steps"))))
+
+
 def _without_repeats(steps: DataFrame) -> DataFrame:
     """Shorten each run of steps that differ only in which name they give to its first and last.
 
