@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from comanda import plans
 from comanda.session import build_session
+from comanda.sources import versions
 from comanda.sources.folders import Folder
 from comanda.streaming import jobs as live_jobs
 
@@ -50,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=description.splitlines()[0], description=description
         )
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the tables")
+        command.add_argument("data_dir", help="the folder with the tables, or with their versions")
         command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
@@ -84,6 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"comanda {job.__name__}")
     if save and Folder(spark, save).exists():
         parser.error(f"{save} already exists")
+    options["data_dir"] = versions.current(Folder(spark, options["data_dir"])).path
     result = job(spark, **options)
     if save:
         result = Folder(spark, save).save(result)

@@ -58,7 +58,7 @@ class Folder:
         """Have ``write`` fill a hidden folder and move that into place, unless this one exists."""
         file_system, path = self._hadoop()
         if file_system.exists(path):
-            log.warning("Keeping %s, which an earlier run completed", self.path)
+            log.info("Keeping %s, which is already complete", self.path)
             return
         staging = Folder(self.spark, path.getParent().toString()) / f"_staging-{uuid.uuid4().hex}"
         write(staging.path)
