@@ -7,14 +7,18 @@ The files come from the data folder's ``load_files`` archive or, if it has none,
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda.periods import LAST_EXPORT
 from comanda.plans.exports import export_snapshot
-from comanda.sources import document_files, metastore
+from comanda.sources import document_files, metastore, versions
+from comanda.sources.document_files import LoadFiles
 from comanda.sources.exports import stamp_of
 from comanda.sources.folders import Folder, output_folder
+from comanda.sources.runs import claim
 from comanda.sources.tables import (
     EMPLOYEES,
     HISTORY,
@@ -35,7 +39,7 @@ def _has_archive(spark: SparkSession, data_dir: str) -> bool:
 
 def _violations(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
     if _has_archive(spark, data_dir):
-        files = LOAD_FILES.read(spark, data_dir)
+        files = LoadFiles.of(LOAD_FILES.read(spark, data_dir))
     else:
         files = document_files.read_named_files(Folder(spark, str(data_dir)))
     return document_rules.violations(documents.split_documents(files), tables)
@@ -56,32 +60,59 @@ def people_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _violations(spark, data_dir, USERS, EMPLOYEES)
 
 
-def _input_files(folder: Folder, data_dir: str) -> DataFrame:
-    """The archived files of ``data_dir``, laid out as a bundle, or else its own JSON files."""
-    spark = folder.spark
-    if not _has_archive(spark, data_dir):
-        return document_files.read_named_files(Folder(spark, str(data_dir)))
-    document_files.write_bundle(folder / "input", LOAD_FILES.read(spark, data_dir))
-    return document_files.read_bundle(folder / "input")
+def _judged_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of ``data_dir`` with its outcome. An archive is laid out as files first."""
+    if _has_archive(spark, data_dir):
+        bundle = output_folder(spark, None, "scratch")
+        document_files.write_bundle(bundle, LOAD_FILES.read(spark, data_dir))
+        files = LoadFiles.of(document_files.read_bundle(bundle))
+    else:
+        files = document_files.read_named_files(Folder(spark, str(data_dir)))
+    return documents.judge_documents(documents.split_documents(files))
 
 
-def _load(folder: Folder, data_dir: str) -> DataFrame:
-    """Judge all input, then publish the six tables as the data folder ``tables`` in one step."""
-    judged = documents.judge_documents(documents.split_documents(_input_files(folder, data_dir)))
-    (folder / "quarantine").save(documents.unusable_input(judged))
-    (folder / "counts").save(documents.outcome_counts(judged))
-    (folder / "tables").save_together(
-        {table.file_name: documents.loaded_rows(judged, table) for table in LOADABLE_TABLES}
-    )
-    return judged
+def _load(place: Folder, judged: DataFrame, source: str) -> Folder:
+    """Replace the six tables in one step, with the load's ``quarantine`` and ``counts``."""
+    contents = {table.file_name: documents.loaded_rows(judged, table) for table in LOADABLE_TABLES}
+    contents["quarantine"] = documents.unusable_input(judged)
+    contents["counts"] = documents.outcome_counts(judged)
+    return versions.replace(place, source, contents)
 
 
 def bulk_load_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build the six keyed tables from files of JSON documents, keeping one document per key."""
-    judged = _load(output_folder(spark, out, "bulk_load_tables"), data_dir)
+    """Replace the six keyed tables in ``out`` from files of JSON documents, one document per key.
+
+    Loading the same documents again changes nothing.
+    """
+    judged = _judged_input(spark, data_dir)
+    _load(output_folder(spark, out, "bulk_load_tables"), judged, documents.fingerprint(judged))
     return judged.select("file_id", "doc_no", "table_name", "key1", "key2", "outcome")
 
 
+def table_reload(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Reload the tables that are served from ``out``, and reconcile their keys before and after.
+
+    If ``out`` serves nothing yet, the data folder's stored tables are published there first.
+    """
+    place = output_folder(spark, out, "table_reload")
+    if not versions.versions(place):
+        stored = {table.file_name: table.read(spark, data_dir) for table in LOADABLE_TABLES}
+        versions.replace(place, "stored", stored)
+    judged = _judged_input(spark, data_dir)
+    _load(place, judged, documents.fingerprint(judged))
+
+    *earlier, after = versions.versions(place)
+    movements = []
+    for table in LOADABLE_TABLES:
+        new = table.read(spark, after.path)
+        old = table.read(spark, earlier[-1].path) if earlier else new.limit(0)
+        movements.append(documents.key_movements(old, new, table))
+    counts = documents.outcome_counts(judged).select(
+        "table_name", F.col("bad_file").alias("bad_files"), "refused", "superseded"
+    )
+    return reduce(DataFrame.union, movements).join(counts, "table_name", "left").fillna(0)
+
+
 def initial_load_to_report(
     spark: SparkSession,
     data_dir: str,
@@ -91,9 +122,12 @@ def initial_load_to_report(
 ) -> DataFrame:
     """The first set-up: check and load the files, export and register, and report revenue."""
     folder = output_folder(spark, out, "initial_load_to_report")
-    judged = _load(folder, data_dir)
+    judged = _judged_input(spark, data_dir)
+    source = documents.fingerprint(judged)
+    claim(folder, "initial_load_to_report", {"at": at, "documents": source}, inputs=[])
+    tables = _load(folder, judged, source)
     (folder / "missing_fields").save(document_rules.missing_field_counts(judged))
-    export_snapshot(spark, (folder / "tables").path, folder.path, at)
+    export_snapshot(spark, tables.path, folder.path, at)
     metastore.register_exports(folder / "exports", database)
     orders = metastore.registered_snapshot(spark, database, ORDERS.name, stamp_of(at))
     return (folder / "revenue_per_store").save(reports.revenue(orders))

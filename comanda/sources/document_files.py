@@ -1,7 +1,9 @@
-"""Folders of bulk-load files. Readers return ``file_id``, ``table_name`` and ``content``."""
+"""Folders of bulk-load files, each known by its ``file_id`` and ``table_name``."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,33 @@ from comanda.sources.folders import Folder
 # anywhere in JSON, so a file that holds one is as broken with the other.
 _SEPARATOR, _STAND_IN = "\x1e", "\x1f"
 
+# A larger file is handled in fragments, which end with a closing brace.
+LARGE_FILE_BYTES = 4 << 20
+_FRAGMENT_END = "}"
+
+
+@dataclass(frozen=True)
+class LoadFiles:
+    """A set of files, the small ones whole and the large ones in fragments."""
+
+    small: DataFrame
+    """One row per file, with its ``content``."""
+    fragments: DataFrame
+    """The large files, in the form that ``json_arrays.sub_arrays`` takes."""
+
+    @classmethod
+    def of(cls, files: DataFrame) -> LoadFiles:
+        """The files of a table that has one row with the ``content`` of each."""
+        size = F.coalesce(F.octet_length("content"), F.lit(0))
+        fragments = files.where(size > LARGE_FILE_BYTES).select(
+            "file_id",
+            "table_name",
+            size.alias("size"),
+            F.lit(0).alias("range"),
+            F.posexplode(F.split("content", f"(?<=[{_FRAGMENT_END}])")).alias("place", "text"),
+        )
+        return cls(files.where(size <= LARGE_FILE_BYTES), fragments)
+
 
 def write_bundle(bundle: Folder, files: DataFrame) -> None:
     """Lay files out as a bundle: UTF-8 text in which each is a header line and then its content.
@@ -34,15 +63,29 @@ def read_bundle(bundle: Folder) -> DataFrame:
     ).select("header.*", "content")
 
 
-def read_named_files(folder: Folder) -> DataFrame:
-    """Files named ``<table>.json`` or ``<table>-<number>.json``. A higher number loads later."""
+def read_named_files(folder: Folder) -> LoadFiles:
+    """Files named ``<table>.json`` or ``<table>-<number>.json``. A higher number loads later.
+
+    A large file is never held whole: many tasks each read a range of its bytes.
+    """
     pattern = r"^(.*?)(?:-([0-9]{1,18}))?\.json$"
-    files = folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.json")
-    if files.isEmpty():
-        raise FileNotFoundError(f"{folder.path} holds no JSON files.")
     number = F.regexp_extract("_metadata.file_name", pattern, 2).try_cast("long")
-    return files.select(
+    identity = [
         F.coalesce(number, F.lit(-1)).alias("file_id"),
         F.regexp_extract("_metadata.file_name", pattern, 1).alias("table_name"),
-        F.col("value").alias("content"),
+    ]
+    size = F.col("_metadata.file_size")
+    whole = folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.json")
+    if not whole.inputFiles():
+        raise FileNotFoundError(f"{folder.path} holds no JSON files.")
+    split = folder.spark.read.text(folder.path, lineSep=_FRAGMENT_END, pathGlobFilter="*.json")
+    return LoadFiles(
+        whole.where(size <= LARGE_FILE_BYTES).select(*identity, F.col("value").alias("content")),
+        split.where(size > LARGE_FILE_BYTES).select(
+            *identity,
+            size.alias("size"),
+            F.col("_metadata.file_block_start").alias("range"),
+            F.monotonically_increasing_id().alias("place"),
+            F.concat("value", F.lit(_FRAGMENT_END)).alias("text"),
+        ),
     )

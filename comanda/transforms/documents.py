@@ -8,35 +8,62 @@ from pyspark.sql import functions as F
 from comanda.functions import json_values
 from comanda.functions.rules import first_applying, translated
 from comanda.functions.text import non_empty
+from comanda.operators.json_arrays import sub_arrays
 from comanda.operators.projection import computed_once
 from comanda.session import materialize, materialize_as_table
+from comanda.sources.document_files import LoadFiles
 from comanda.sources.tables import LOADABLE_TABLES, Table
 
 OUTCOMES = ("loaded", "superseded", "refused", "bad_file")
 
+_FILE = ["file_id", "table_name"]
 
-def split_documents(files: DataFrame) -> DataFrame:
+# Beyond this size, Spark's strict JSON parser may give up on valid text.
+_SURELY_PARSABLE_BYTES = 16 << 20
+
+
+def split_documents(files: LoadFiles) -> DataFrame:
     """One row per array element, with the ``document`` and, if it is an object, its ``fields``.
 
-    A file that is no array, or is for no known table, gives one row with a null ``doc_no``.
+    A file that is no array, or is for no known table, gives one row with a null ``doc_no``. Files
+    may have any size. A single document too large for Spark's JSON parser is an error.
     """
-    is_known = F.col("table_name").isin(*[table.name for table in LOADABLE_TABLES])
-    elements = F.when(is_known, json_values.parse_array("content"))
-    documents = computed_once(files, elements=elements).select(
-        "file_id",
-        "table_name",
-        F.when(F.col("elements").isNull(), F.coalesce("content", F.lit(""))).alias("bad_content"),
-        "elements",
+    arrays = _parsed(files.small.withColumns({"first": F.lit(0), "is_whole": F.lit(True)}))
+    if not files.fragments.isEmpty():
+        arrays = arrays.unionByName(_parsed_in_parts(files.fragments))
+    documents = (
+        arrays.select("*", F.posexplode_outer("elements").alias("doc_no", "document"))
+        .where(F.col("doc_no").isNotNull() | F.col("bad_content").isNotNull())
+        .withColumn("doc_no", (F.col("first") + F.col("doc_no")).cast("int"))
+        .drop("first", "elements")
     )
-    documents = documents.select(
-        "file_id",
-        "table_name",
-        "bad_content",
-        F.posexplode_outer("elements").alias("doc_no", "document"),
-    ).where(F.col("doc_no").isNotNull() | F.col("bad_content").isNotNull())
     return computed_once(documents, fields=json_values.as_object(F.col("document")))
 
 
+def _parsed(arrays: DataFrame) -> DataFrame:
+    """The ``elements`` in each ``content``, or else that text as ``bad_content``."""
+    is_known = F.col("table_name").isin(*[table.name for table in LOADABLE_TABLES])
+    parsed = computed_once(arrays, elements=F.when(is_known, json_values.parse_array("content")))
+    is_usable = F.array_size("elements") >= F.when(F.col("is_whole"), 0).otherwise(1)
+    is_oversized = is_known & (F.octet_length("content") > _SURELY_PARSABLE_BYTES)
+    too_large = F.format_string("File %s for %s has a document too large to parse", *_FILE)
+    bad_content = (
+        F.when(is_usable, None)
+        .when(is_oversized & F.json_array_length("content").isNotNull(), F.raise_error(too_large))
+        .otherwise(F.coalesce("content", F.lit("")))
+    )
+    elements = F.when(is_usable, F.col("elements")).alias("elements")
+    return parsed.select(*_FILE, "first", bad_content.alias("bad_content"), elements)
+
+
+def _parsed_in_parts(fragments: DataFrame) -> DataFrame:
+    """Large files as many small arrays. One bad part makes a bad file, and is its evidence."""
+    parts = materialize(_parsed(sub_arrays(fragments, _FILE)))
+    flaws = parts.dropna(subset="bad_content").groupBy(*_FILE)
+    flaws = flaws.agg(F.min_by("bad_content", "first").alias("bad_content"))
+    return parts.join(flaws, _FILE, "left_anti").unionByName(flaws, allowMissingColumns=True)
+
+
 def _key_field(index: int) -> Column:
     """The name of a key field of the row's table; null if the key is not that long."""
     names = {table.name: table.key[index] for table in LOADABLE_TABLES if index < len(table.key)}
@@ -87,6 +114,29 @@ def unusable_input(judged: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint(judged: DataFrame) -> str:
+    """A digest of the judged input that depends neither on where it lay nor on its order."""
+    content = F.xxhash64(*_FILE, "doc_no", "bad_content", F.to_json("document"))
+    return f"{judged.agg(F.coalesce(F.bit_xor(content), F.lit(0))).first()[0] % 2**64:016x}"
+
+
+def key_movements(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """One row with the sizes of two versions of a table, and the keys kept, added and lost."""
+    old, new = (
+        rows.select(*table.key, F.lit(True).alias(name))
+        for name, rows in {"old": before, "new": after}.items()
+    )
+    kept = F.count(F.col("old") & F.col("new"))
+    return old.join(new, list(table.key), "full").agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("old").alias("rows_before"),
+        F.count("new").alias("rows_after"),
+        kept.alias("keys_kept"),
+        (F.count("new") - kept).alias("keys_added"),
+        (F.count("old") - kept).alias("keys_removed"),
+    )
+
+
 def outcome_counts(judged: DataFrame) -> DataFrame:
     """Per table, how many documents or files had each outcome."""
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]

@@ -35,6 +35,10 @@ def test_job_equals_brute_force(spark, data, job):
     assert_same_rows(all_jobs()[job](spark, data.path), getattr(expected, job)(data))
 
 
+def newest_version(out):
+    return max((out / "versions").glob("0*"))
+
+
 @pytest.mark.also_on_samples
 def test_bulk_load(spark, data, out):
     result = rows_of(loading.bulk_load_tables(spark, data.path, out))
@@ -47,7 +51,7 @@ def test_bulk_load(spark, data, out):
             for name, kind in spark.createDataFrame([], table.schema).dtypes
             if kind in readers
         }
-        written = [values.pick(row, *flat) for row in Dataset(str(out / "tables"))[table.name]]
+        written = [values.pick(row, *flat) for row in Dataset(str(newest_version(out)))[table.name]]
         documents = expected.loaded(data, table.name)
         assert_same_rows(
             written,
@@ -55,11 +59,10 @@ def test_bulk_load(spark, data, out):
         )
 
     outcomes = [row["outcome"] for row in result]
-    assert (
-        len(read_rows(out / "quarantine")) == outcomes.count("refused") + outcomes.count("bad_file")
-    )
+    quarantine, counts = (read_rows(newest_version(out) / n) for n in ("quarantine", "counts"))
+    assert len(quarantine) == outcomes.count("refused") + outcomes.count("bad_file")
     for outcome in set(outcomes):
-        assert sum(row[outcome] for row in read_rows(out / "counts")) == outcomes.count(outcome)
+        assert sum(row[outcome] for row in counts) == outcomes.count(outcome)
 
 
 def test_bulk_load_from_plain_json_files(spark, tmp_path, out):
@@ -73,7 +76,7 @@ def test_bulk_load_from_plain_json_files(spark, tmp_path, out):
     (tmp_path / "pedidos-2.json").write_text(order(0.285))
     loading.bulk_load_tables(spark, str(tmp_path), out)
 
-    (loaded,) = Dataset(str(out / "tables"))["pedidos"]
+    (loaded,) = Dataset(str(newest_version(out)))["pedidos"]
     assert (loaded["local_id"], loaded["costo"]) == ("Ñ", Decimal("0.29"))
     assert loaded["productos"] == [
         {"producto_id": "p-1", "cantidad": 2, "nombre": None},
