@@ -9,10 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.functions import json_values
+from comanda.operators.paging import DEFAULT_PAGE_SIZE
 from comanda.periods import LAST_EXPORT, PREVIOUS_EXPORT
+from comanda.session import materialize_as_table
 from comanda.sources import exports as export_files
 from comanda.sources import metastore
 from comanda.sources.folders import Folder, output_folder
+from comanda.sources.runs import claim, resumable
 from comanda.sources.tables import EXPORT_LINES, EXPORTED_TABLES, HISTORY, ORDERS
 from comanda.transforms import exports, reports
 
@@ -22,8 +26,14 @@ ARCHIVE_DATABASE = "comanda_archive"
 def export_snapshot(
     spark: SparkSession, data_dir: str, out: str | None = None, at: datetime = LAST_EXPORT
 ) -> DataFrame:
-    """Export orders and history in full as stamped JSON Lines, and return the manifest."""
+    """Export orders and history in full as stamped JSON Lines, and return the manifest.
+
+    Exports pile up in ``out``. A stamp that is already there is refused if the tables have changed.
+    """
     root = output_folder(spark, out, "export_snapshot") / "exports"
+    if out:
+        inputs = [table.path(data_dir) for table in EXPORTED_TABLES]
+        claim(root / "_stamps" / export_files.stamp_of(at), "export_snapshot", {}, inputs)
     tables = {table.name: table.read(spark, data_dir) for table in EXPORTED_TABLES}
     return export_files.write_snapshot(root, tables, at)
 
@@ -34,21 +44,29 @@ def analytics_refresh(
     out: str | None = None,
     export_times: Sequence[datetime] = (PREVIOUS_EXPORT, LAST_EXPORT),
     database: str = metastore.DEFAULT_DATABASE,
+    store: str | None = None,
 ) -> DataFrame:
     """The nightly job: export, register, and publish the four reports from the newest export.
 
     Keep ``out`` from night to night. Each of ``export_times`` that it lacks is exported, which
     makes up for a missed run. The reports are saved under the stamp that they were computed from.
+    With a ``store``, they cover that store alone.
     """
     folder = output_folder(spark, out, "analytics_refresh")
+    exported = (folder / "exports" / "manifests").children()
     for at in export_times:
-        export_snapshot(spark, data_dir, folder.path, at)
+        if at == export_times[-1] or export_files.stamp_of(at) not in exported:
+            export_snapshot(spark, data_dir, folder.path, at)
     metastore.register_exports(folder / "exports", database)
 
     stamp = export_files.newest_complete_stamp(folder / "exports")
     orders = metastore.registered_snapshot(spark, database, ORDERS.name, stamp)
     history = metastore.registered_snapshot(spark, database, HISTORY.name, stamp)
-    published = (folder / "reports" / stamp).save_together(
+    if store:
+        orders = reports.of_store(orders, store)
+        history = reports.history_of(history, orders)
+    name = f"{stamp}-{store.encode().hex()}" if store else stamp
+    published = (folder / "reports" / name).save_together(
         {
             "orders_per_store": reports.order_counts(orders),
             "revenue_per_store": reports.revenue(orders),
@@ -60,12 +78,64 @@ def analytics_refresh(
     return reduce(DataFrame.union, figures)
 
 
+@resumable(EXPORT_LINES)
+def store_report_packs(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    store: str | None = None,
+    page: int | None = None,
+    page_size: int = DEFAULT_PAGE_SIZE,
+) -> DataFrame:
+    """Publish each store's reports from the newest archived exports, and return every figure.
+
+    With a ``page``, the result is that page of the lead times of ``store``, or of all stores.
+    """
+    folder = output_folder(spark, out, "store_report_packs")
+    orders, history = _newest_archived_tables(folder, data_dir)
+    orders = reports.of_store(orders, store)
+    completed = materialize_as_table(reports.lead_times(history, orders))
+    if page is not None:
+        return reports.lead_time_page(completed, store, page, page_size).with_totals()
+
+    packs = {
+        "orders_per_store": reports.order_counts(orders),
+        "revenue_per_store": reports.revenue(orders),
+        "store_state_dwell_stats": reports.dwell_by_store_and_state(history, orders),
+        "store_lead_time_pages": reports.lead_time_pages(completed, page_size),
+        "lead_time_per_store": reports.store_pages(reports.store_lead_times(completed), page_size),
+    }
+    # Sorted files let the reader of one store skip the others' rows.
+    by_store = {name: rows.sortWithinPartitions("local_id") for name, rows in packs.items()}
+    published = (folder / "reports").save_together(by_store)
+    figures = [reports.long_form_by_store(rows, name) for name, rows in published.items()]
+    return reduce(DataFrame.union, figures)
+
+
+def _newest_archived_tables(folder: Folder, data_dir: str) -> list[DataFrame]:
+    """The orders and history that the reports need, each from its own newest archived export."""
+    root = folder / "numbered_exports"
+    export_files.restore_archive(root, EXPORT_LINES.read(folder.spark, data_dir), numbered=True)
+    fields = {
+        ORDERS.name: {"costo": json_values.as_double},
+        HISTORY.name: dict.fromkeys(("estado", "hora_inicio", "hora_fin"), json_values.as_text),
+    }
+    contents = {}
+    for table in EXPORTED_TABLES:
+        lines = export_files.read_numbered_lines(root, table.name)
+        contents[table.name] = exports.table_rows(lines, table, **fields[table.name])
+        contents[f"unusable_{table.name}"] = exports.unusable_lines(lines, table)
+    saved = (folder / "newest").save_together(contents)
+    return [saved[table.name] for table in EXPORTED_TABLES]
+
+
 def _restored_archive(folder: Folder, data_dir: str) -> Folder:
     root = folder / "exports"
     export_files.restore_archive(root, EXPORT_LINES.read(folder.spark, data_dir))
     return root
 
 
+@resumable(EXPORT_LINES)
 def register_export_tables(
     spark: SparkSession, data_dir: str, out: str | None = None, database: str = ARCHIVE_DATABASE
 ) -> DataFrame:
@@ -76,6 +146,7 @@ def register_export_tables(
     return (folder / "snapshots").save(exports.snapshot_contributions(lines))
 
 
+@resumable(EXPORT_LINES)
 def read_latest_export(
     spark: SparkSession, data_dir: str, out: str | None = None, newest_only: bool = True
 ) -> DataFrame:
@@ -90,6 +161,7 @@ def read_latest_export(
     return exports.exported_orders(lines)
 
 
+@resumable(EXPORT_LINES)
 def export_schema_drift(
     spark: SparkSession, data_dir: str, out: str | None = None, database: str = ARCHIVE_DATABASE
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -69,11 +69,15 @@ def store_lead_time_pages(
     page: int | None = None,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """Each store's lead times cut into numbered pages, or one page of one store."""
+    """Each store's lead times cut into numbered pages, or a single ``page``.
+
+    A single page lists the orders of ``store``, or without one the stores. If it has no rows, the
+    result is one row with only the paging totals.
+    """
     completed = reports.lead_times(*_history_and_orders(spark, data_dir, store))
     if page is None:
         return reports.lead_time_pages(completed, page_size)
-    return reports.lead_time_page(completed, store, page, page_size).rows
+    return reports.lead_time_page(completed, store, page, page_size).with_totals()
 
 
 def state_dwell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +95,9 @@ def store_state_dwell_stats(
 def run_saved_report(results: Folder, sql: str, arguments: Mapping[str, object]) -> DataFrame:
     """Run ``sql`` with its named parameters bound, save the result and read it back typed.
 
-    Each distinct text and set of arguments has its own folder under ``results``.
+    Every run has its own folder under ``results``, since the tables may have changed.
     """
-    run = hashlib.sha256(repr((sql, sorted(arguments.items()))).encode()).hexdigest()[:16]
-    return (results / f"run-{run}").save(results.spark.sql(sql, args=dict(arguments)))
+    return (results / f"run-{uuid.uuid4().hex}").save(results.spark.sql(sql, args=dict(arguments)))
 
 
 def saved_store_report(

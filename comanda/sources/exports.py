@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from comanda.sources.folders import Folder
 from comanda.sources.tables import EXPORTED_TABLES, HISTORY, ORDERS, Table
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
+_EMPTY_STAMP_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # The columns that SQL users see. Earlier exports write quantities like 2.0, hence the double.
 _EXPORTED_LINES = T.ArrayType(T.StructType().add("producto_id", "string").add("cantidad", "double"))
@@ -80,26 +82,42 @@ def newest_complete_stamp(root: Folder) -> str:
     return stamps[-1]
 
 
-def restore_archive(root: Folder, lines: DataFrame) -> None:
-    """Lay archived export lines out as an export root.
+def restore_archive(root: Folder, lines: DataFrame, numbered: bool = False) -> None:
+    """Lay archived export lines out as an export root, if ``numbered`` each after its id and a tab.
 
     A raw line break would split a line in two. A tab means the same to JSON: white space between
     values, and an error inside a string.
     """
     known = lines.where(F.col("table_name").isin(*DECLARED_SCHEMAS))
-    text = known.select("table_name", "snapshot", F.regexp_replace("line", "[\r\n]", "\t"))
+    line = F.regexp_replace("line", "[\r\n]", "\t")
+    line = F.concat_ws("\t", "line_id", line) if numbered else line
+    text = known.select("table_name", "snapshot", line)
     root.publish(text.write.partitionBy("table_name", "snapshot").text)
 
 
+def with_stamps(lines: DataFrame) -> DataFrame:
+    """``lines`` with their stamps as written. Spark reads an empty one's folder as null."""
+    return lines.fillna("", "snapshot")
+
+
 def read_lines(root: Folder, table_name: str, newest_only: bool = False) -> DataFrame:
-    """The raw lines of one table's exports: all of them, or the last snapshot's.
+    """The raw lines of one table's exports: all of them, or those with the greatest stamp.
 
     Every snapshot is a full copy, so figures over all of them are multiples of the true ones.
     """
     folder = table_folder(root, table_name)
-    reader = root.spark.read.schema("line string, snapshot string").option("basePath", folder.path)
-    snapshots = folder.children()
-    if not snapshots:
+    names = [name.removeprefix("snapshot=") for name in folder.children()]
+    if not names:
         return root.spark.createDataFrame([], "table_name string, snapshot string, line string")
-    lines = reader.text((folder / snapshots[-1]).path if newest_only else folder.path)
+    lines = with_stamps(root.spark.read.schema("line string, snapshot string").text(folder.path))
+    if newest_only:
+        newest = max("" if name == _EMPTY_STAMP_FOLDER else unquote(name) for name in names)
+        lines = lines.where(F.col("snapshot") == newest)
     return lines.select(F.lit(table_name).alias("table_name"), "snapshot", "line")
+
+
+def read_numbered_lines(root: Folder, table_name: str) -> DataFrame:
+    """The newest lines of one table in an archive restored as ``numbered``, with their ids."""
+    parts = F.split("line", "\t", 2)
+    lines = read_lines(root, table_name, newest_only=True)
+    return lines.withColumns({"line_id": parts[0].cast("long"), "line": F.get(parts, 1)})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -10,17 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comanda.sources.exports import DECLARED_SCHEMAS, table_folder
+from comanda.sources.exports import DECLARED_SCHEMAS, table_folder, with_stamps
 from comanda.sources.folders import Folder
 
-log = logging.getLogger(__name__)
-
 DEFAULT_DATABASE = "comanda"
 
-# More changed fields than this means that data is being used as field names, not that a schema
-# has evolved.
-MAX_EVOLVED_FIELDS = 1000
-
 # The column type for a field that always holds one JSON kind. Any other field becomes a string,
 # which keeps a value of any kind as its JSON text.
 _COLUMN_TYPES = {"boolean": T.BooleanType(), "number": T.DoubleType()}
@@ -95,7 +88,7 @@ def registered_lines(spark: SparkSession, database: str) -> DataFrame:
         spark.table(qualified(database, f"{table}_lines")).withColumn("table_name", F.lit(table))
         for table in DECLARED_SCHEMAS
     ]
-    return reduce(DataFrame.union, tables)
+    return with_stamps(reduce(DataFrame.union, tables))
 
 
 def evolved_schemas(drift: DataFrame) -> dict[str, T.StructType]:
@@ -110,12 +103,8 @@ def evolved_schemas(drift: DataFrame) -> dict[str, T.StructType]:
             F.bool_or(F.col("change").isin("added", "retyped")).alias("changed"),
         )
         .where("changed")
-        .take(MAX_EVOLVED_FIELDS + 1)
+        .collect()
     )
-    if len(changed) > MAX_EVOLVED_FIELDS:
-        log.warning("Over %d fields changed; keeping the declared schemas", MAX_EVOLVED_FIELDS)
-        return dict(DECLARED_SCHEMAS)
-
     columns = {
         table: {column.name.lower(): column for column in schema}
         for table, schema in DECLARED_SCHEMAS.items()

@@ -6,7 +6,7 @@ so these functions parse the lines themselves rather than let a lenient reader c
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from pyspark.sql import types as T
 
 from comanda.functions import json_values
 from comanda.functions.numbers import or_zero
-from comanda.functions.rules import all_applying, first_applying
+from comanda.functions.rules import all_applying, any_null, first_applying
 from comanda.functions.text import non_blank
 from comanda.operators.joins import skew_join
+from comanda.operators.keyed import latest_per_key
 from comanda.operators.ordering import following, position, scan_groups
 from comanda.operators.projection import computed_once
 from comanda.session import materialize, materialize_as_table
-from comanda.sources.tables import ORDERS
+from comanda.sources.tables import ORDERS, Table
 
 JSON_KINDS = ("array", "boolean", "number", "object", "string")
 
@@ -54,7 +55,8 @@ def exported_orders(lines: DataFrame) -> DataFrame:
     texts = ("local_id", "pedido_id", "correo", "direccion", "estado", "created_at")
 
     def add_quantity(total: Column, item: Column) -> Column:
-        return total + or_zero(json_values.as_whole_number(json_values.as_object(item)["cantidad"]))
+        quantity = json_values.as_whole_number(json_values.as_object(item)["cantidad"], "bigint")
+        return F.try_add(total, or_zero(quantity))
 
     items = json_values.as_array(_field("productos"))
     return (
@@ -71,6 +73,24 @@ def exported_orders(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_row_of(table: Table) -> Column:
+    return ~any_null(*[json_values.as_text(_field(name)) for name in table.key])
+
+
+def table_rows(lines: DataFrame, table: Table, **readers: Callable[[Column], Column]) -> DataFrame:
+    """One row per key from numbered ``lines``, the last one, with the fields of ``readers``."""
+    readers = {**dict.fromkeys(table.key, json_values.as_text), **readers}
+    fields = [read(_field(name)).alias(name) for name, read in readers.items()]
+    rows = _parsed(lines).where(_is_row_of(table)).select("line_id", *fields)
+    return latest_per_key(rows, table.key, "line_id").drop("line_id")
+
+
+def unusable_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """The lines that are neither blank nor a JSON object with the key of ``table``."""
+    unusable = ~_is_row_of(table) & non_blank(F.col("line")).isNotNull()
+    return _parsed(lines).where(unusable).drop("fields")
+
+
 def snapshot_contributions(lines: DataFrame) -> DataFrame:
     """What each snapshot adds to its table, and the total that a reader of all of them sees."""
     table = Window.partitionBy("table_name")

@@ -91,9 +91,13 @@ def minute_figures(minutes: Column | str) -> list[Column]:
 
 def lead_time_by_store(history: DataFrame, orders: DataFrame) -> DataFrame:
     """Completed orders and their mean, shortest and longest lead time, slowest store first."""
+    return store_lead_times(lead_times(history, orders))
+
+
+def store_lead_times(completed: DataFrame) -> DataFrame:
+    """``lead_times`` rows summed up per store, slowest store first."""
     return (
-        lead_times(history, orders)
-        .groupBy("local_id")
+        completed.groupBy("local_id")
         .agg(F.count("*").alias("total_pedidos"), *minute_figures("tiempo_total_minutos"))
         .orderBy(F.desc_nulls_last("tiempo_promedio_minutos"), "local_id")
     )
@@ -101,19 +105,24 @@ def lead_time_by_store(history: DataFrame, orders: DataFrame) -> DataFrame:
 
 def lead_time_pages(completed: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Each store's ``lead_times`` rows numbered longest first and cut into pages, from page 1."""
+    rows = completed.select("local_id", "pedido_id", "tiempo_total_minutos")
+    return _paged(rows, ["local_id"], "tiempo_total_minutos", "pedido_id", page_size)
+
+
+def store_pages(by_store: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The ``store_lead_times`` rows numbered slowest first and cut into pages, from page 1."""
+    return _paged(by_store, [], "tiempo_promedio_minutos", "local_id", page_size)
+
+
+def _paged(rows: DataFrame, by: list[str], minutes: str, key: str, page_size: int) -> DataFrame:
     size = F.lit(_checked_page_size(page_size))
+    longest_first = [*nulls_last(-F.col(minutes)), key]
     numbered = scan_groups(
-        materialize(completed.select("local_id", "pedido_id", "tiempo_total_minutos")),
-        ["local_id"],
-        [*nulls_last(-F.col("tiempo_total_minutos")), "pedido_id"],
-        place=position(),
-        total_items=group_size(),
+        materialize(rows), by, longest_first, place=position(), total_items=group_size()
     )
     page, last_page = pages_needed(F.col("place"), size), pages_needed(F.col("total_items"), size)
     return numbered.select(
-        "local_id",
-        "pedido_id",
-        "tiempo_total_minutos",
+        *rows.columns,
         "place",
         page.alias("page"),
         "total_items",
@@ -147,19 +156,28 @@ class ReportPage:
         """Whether a page comes before."""
         return self.page > 1
 
+    def with_totals(self) -> DataFrame:
+        """The rows, or for a page without any, one row that holds only the paging totals."""
+        if self.total_items > (self.page - 1) * self.page_size:
+            return self.rows
+        totals = ("page", "total_items", "total_pages", "has_next", "has_prev")
+        values = [
+            F.lit(getattr(self, name) if name in totals else None).cast(kind).alias(name)
+            for name, kind in self.rows.dtypes
+        ]
+        return self.rows.sparkSession.range(0, 1, numPartitions=1).select(*values)
+
 
 def lead_time_page(
-    completed: DataFrame, store: str, page: int, page_size: int = DEFAULT_PAGE_SIZE
+    completed: DataFrame, store: str | None, page: int, page_size: int = DEFAULT_PAGE_SIZE
 ) -> ReportPage:
-    """One page of one store's ``lead_times`` rows."""
-    if not store:
-        raise ValueError("A single page needs a store.")
+    """One page of a store's ``lead_times`` rows or, without a store, of all stores' summaries."""
     if page < 1:
         raise ValueError(f"Pages count from 1, got {page}.")
     size = _checked_page_size(page_size)
-    rows = materialize(of_store(completed, store))
-    on_page = lead_time_pages(rows, size).where(F.col("page") == page).orderBy("place")
-    return ReportPage(on_page, page, size, rows.count())
+    rows = materialize(of_store(completed, store) if store else store_lead_times(completed))
+    pages = lead_time_pages(rows, size) if store else store_pages(rows, size)
+    return ReportPage(pages.where(F.col("page") == page).orderBy("place"), page, size, rows.count())
 
 
 def _checked_page_size(page_size: int) -> int:
@@ -221,3 +239,16 @@ def long_form(report: DataFrame, name: str) -> DataFrame:
         *[F.col(figure).cast("double") for figure in figures],
     )
     return numeric.unpivot(["report", "group_key"], figures, "metric", "value")
+
+
+def long_form_by_store(report: DataFrame, name: str) -> DataFrame:
+    """A report on stores as one row per store, state or order if it has those, and figure."""
+    inner_key = [key for key in ("estado", "pedido_id") if key in report.columns]
+    figures = [column for column in report.columns if column not in ("local_id", *inner_key)]
+    numeric = report.select(
+        F.lit(name).alias("report"),
+        "local_id",
+        F.coalesce(*inner_key, F.lit(None).cast("string")).alias("group_key"),
+        *[F.col(figure).cast("double") for figure in figures],
+    )
+    return numeric.unpivot(["report", "local_id", "group_key"], figures, "metric", "value")

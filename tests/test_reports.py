@@ -153,6 +153,18 @@ def test_one_page_of_one_store(spark, worked):
     assert values(page) == [("L1", "o1", 11, 2, 2, 2, 2, False, True)]
 
 
+def test_one_page_of_all_stores(spark, worked):
+    (summary,) = values(reports.lead_time_per_store(spark, worked.path))[:1]
+    stores = reports.lead_time_per_store(spark, worked.path).count()
+    page = reports.store_lead_time_pages(spark, worked.path, page=1, page_size=1)
+    assert values(page) == [(*summary, 1, 1, stores, stores, stores > 1, False)]
+
+
+def test_a_page_without_rows_still_shows_its_totals(spark, worked):
+    page = reports.store_lead_time_pages(spark, worked.path, store="L2", page=1)
+    assert values(page) == [(None, None, None, None, 1, 0, 1, False, False)]
+
+
 def test_page_size_is_capped_and_an_empty_report_has_one_page(spark, worked):
     completed = lead_times(*read_tables(spark, worked.path, HISTORY, ORDERS))
     page = lead_time_page(completed, "L2", page=1, page_size=500)
@@ -160,7 +172,7 @@ def test_page_size_is_capped_and_an_empty_report_has_one_page(spark, worked):
     assert page.rows.isEmpty() and not page.has_next and not page.has_prev
 
 
-@pytest.mark.parametrize("options", [{"page": 0}, {"page_size": 0}, {"page": 1, "store": None}])
+@pytest.mark.parametrize("options", [{"page": 0}, {"page_size": 0}, {"page": 0, "store": None}])
 def test_impossible_pages_are_refused(spark, worked, options):
     with pytest.raises(ValueError):
         reports.store_lead_time_pages(spark, worked.path, **{"store": "L1", **options})
