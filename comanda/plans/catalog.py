@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.operators import keyed
 from comanda.plans.ledger import record
 from comanda.sources.folders import output_folder
+from comanda.sources.runs import resumable
 from comanda.sources.tables import PRODUCTS, REQUESTS, TOKENS, read_tables
 from comanda.transforms import catalog, images
+from comanda.vocabulary import CATEGORIES
 
 IMAGE_BUCKET = "fotos-carta"
 IMAGE_BASE_URL = "https://cdn.tienda.example/productos/"
 
 
+@resumable(REQUESTS, TOKENS, PRODUCTS)
 def product_intake(
-    spark: SparkSession, data_dir: str, out: str | None = None, bucket: str = IMAGE_BUCKET
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    bucket: str = IMAGE_BUCKET,
+    categories: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
     """Validate requests for new products, store their images and add them to the catalog."""
     folder = output_folder(spark, out, "product_intake")
     requests, tokens, products = read_tables(spark, data_dir, REQUESTS, TOKENS, PRODUCTS)
-    ledger = record(folder, catalog.judge_new_products(requests, tokens), "created")
+    ledger = record(folder, catalog.judge_new_products(requests, tokens, categories), "created")
     (folder / "assets").save(images.asset_table(ledger.accepted))
-    image_url = F.concat(F.lit(f"s3://{bucket}/"), "object_key")
-    created = ledger.accepted.withColumn("imagen_url", image_url)
+    created = catalog.as_stored_products(ledger.accepted, bucket)
     folder.save_table(PRODUCTS, keyed.insert_if_absent(products, created, PRODUCTS.key))
     return ledger.outcomes(*catalog.NEW_PRODUCT, "object_key")
 
 
+@resumable(REQUESTS)
 def product_image_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode uploaded images into a binary asset table with one row per object key."""
     folder = output_folder(spark, out, "product_image_ingest")
@@ -39,6 +48,7 @@ def product_image_ingest(spark: SparkSession, data_dir: str, out: str | None = N
     return ledger.outcomes(*images.ASSET_FACTS)
 
 
+@resumable(REQUESTS, TOKENS, PRODUCTS)
 def product_patch_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the logged product updates to the catalog, field by field and in time order."""
     folder = output_folder(spark, out, "product_patch_merge")
@@ -50,6 +60,7 @@ def product_patch_merge(spark: SparkSession, data_dir: str, out: str | None = No
     return counted.select(*PRODUCTS.key, *catalog.PATCH_FIELDS, "patches_applied", last_patched_at)
 
 
+@resumable(REQUESTS, TOKENS, PRODUCTS)
 def product_deletion(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Delete products on request, writing the remaining catalog and the deleted rows."""
     folder = output_folder(spark, out, "product_deletion")
@@ -60,6 +71,7 @@ def product_deletion(spark: SparkSession, data_dir: str, out: str | None = None)
     return ledger.outcomes(*PRODUCTS.key, "nombre", "precio", "stock")
 
 
+@resumable(REQUESTS, TOKENS, PRODUCTS)
 def asset_cleanup_manifest(
     spark: SparkSession, data_dir: str, out: str | None = None, bucket: str = IMAGE_BUCKET
 ) -> DataFrame:
@@ -70,6 +82,45 @@ def asset_cleanup_manifest(
     return (output_folder(spark, out, "asset_cleanup_manifest") / "manifest").save(manifest)
 
 
+@resumable(REQUESTS, TOKENS, PRODUCTS)
+def catalog_flow_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    bucket: str = IMAGE_BUCKET,
+    categories: Sequence[str] = (),
+) -> DataFrame:
+    """Apply all product creations, updates and deletions in time order, and list what is left.
+
+    New products must be in one of ``categories``, by default those of the stored catalog. Deleting
+    a product removes its image even if others share it, and those are flagged ``image_lost``.
+    """
+    folder, key = output_folder(spark, out, "catalog_flow_end_to_end"), PRODUCTS.key
+    requests, tokens, products = read_tables(spark, data_dir, REQUESTS, TOKENS, PRODUCTS)
+    creations = catalog.judge_new_products(requests, tokens, categories or products)
+    created = record(folder / "creations", creations, "created").accepted
+    deletions = catalog.judge_deletions(requests, tokens, products)
+    deleted = record(folder / "deletions", deletions, "deleted").accepted
+    updates = catalog.judge_patches(requests, tokens, products)
+    updates = catalog.refuse_after_deletion(updates, deleted)
+    patches = record(folder / "updates", updates, "updated").accepted
+
+    patched = keyed.apply_patches(products, patches, key, catalog.PATCH_FIELDS)
+    remaining = keyed.without_keys(patched, deleted, key)
+    (folder / "assets").save(images.asset_table(created))
+    removed = (folder / "manifest").save(images.cleanup_manifest(patched, deleted, bucket))
+    added = catalog.as_stored_products(created, bucket)
+    folder.save_table(PRODUCTS, keyed.insert_if_absent(remaining, added, key))
+
+    shown = ("nombre", "categoria", "precio", "stock")
+    new = created.drop("producto_id").withColumn("image_lost", F.lit(False))
+    return (
+        images.with_image_lost(remaining, removed, bucket)
+        .unionByName(new, allowMissingColumns=True)
+        .select(*key, "request_id", *shown, "object_key", "image_lost")
+    )
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's prices with the interval in which each was valid."""
     requests, tokens, products = read_tables(spark, data_dir, REQUESTS, TOKENS, PRODUCTS)

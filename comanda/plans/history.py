@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comanda.periods import LOGS_BEGIN
 from comanda.sources.folders import output_folder
+from comanda.sources.runs import resumable
 from comanda.sources.tables import EMPLOYEES, HISTORY, ORDERS, read_tables
 from comanda.transforms import history, process
 from comanda.transforms.lifecycle import LifecycleRules
@@ -23,6 +24,7 @@ def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest_states(HISTORY.read(spark, data_dir))
 
 
+@resumable(ORDERS, HISTORY)
 def order_status_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the orders with the status that their history shows, and report what changed."""
     orders, visits = read_tables(spark, data_dir, ORDERS, HISTORY)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from comanda.operators import keyed
 from comanda.plans.ledger import record
 from comanda.sources.folders import output_folder
+from comanda.sources.runs import resumable
 from comanda.sources.tables import EMPLOYEES, REQUESTS, STORES, TOKENS, USERS, read_tables
-from comanda.transforms import staff, users
+from comanda.transforms import roster, staff, users
 from comanda.transforms.account_replay import replayed_accounts
 
 
+@resumable(REQUESTS, USERS)
 def user_registration(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate sign-ups and add the accounts whose email is new, without their passwords."""
     folder = output_folder(spark, out, "user_registration")
@@ -21,6 +23,7 @@ def user_registration(spark: SparkSession, data_dir: str, out: str | None = None
     return ledger.outcomes("correo", "nombre", "role")
 
 
+@resumable(REQUESTS, TOKENS, USERS)
 def user_update_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply a batch of changes to users' names, roles and emails, listing what really differs."""
     folder = output_folder(spark, out, "user_update_merge")
@@ -31,6 +34,7 @@ def user_update_merge(spark: SparkSession, data_dir: str, out: str | None = None
     return users.edit_outcomes(ledger.decisions, edited)
 
 
+@resumable(REQUESTS, TOKENS, USERS)
 def user_deletion(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Delete accounts where the caller may, writing the remaining ones and the deleted profiles."""
     folder = output_folder(spark, out, "user_deletion")
@@ -41,6 +45,7 @@ def user_deletion(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return ledger.outcomes("correo", "nombre", "role")
 
 
+@resumable(REQUESTS, TOKENS, USERS)
 def account_change_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay all sign-ups, edits, renames and deletions in time order, and write the accounts."""
     accounts = replayed_accounts(*read_tables(spark, data_dir, REQUESTS, TOKENS, USERS))
@@ -52,6 +57,7 @@ def user_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.profile_answers(*read_tables(spark, data_dir, REQUESTS, TOKENS, USERS))
 
 
+@resumable(USERS, STORES)
 def user_directory_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish one directory of admins, managers and users, and the stores, without passwords."""
     folder = output_folder(spark, out, "user_directory_merge")
@@ -60,6 +66,7 @@ def user_directory_merge(spark: SparkSession, data_dir: str, out: str | None = N
     return (folder / "directory").save(users.directory(accounts, stores))
 
 
+@resumable(REQUESTS, TOKENS, EMPLOYEES)
 def employee_registration(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate hiring requests and add the employees whose key is new."""
     folder = output_folder(spark, out, "employee_registration")
@@ -69,6 +76,7 @@ def employee_registration(spark: SparkSession, data_dir: str, out: str | None =
     return ledger.outcomes("missing_fields", *employees.columns)
 
 
+@resumable(REQUESTS, TOKENS, EMPLOYEES)
 def employee_patch_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the logged employee updates to the staff table, field by field and in time order."""
     folder = output_folder(spark, out, "employee_patch_merge")
@@ -79,6 +87,7 @@ def employee_patch_merge(spark: SparkSession, data_dir: str, out: str | None = N
     return counted.drop("last_turn")
 
 
+@resumable(REQUESTS, TOKENS, EMPLOYEES)
 def employee_deletion(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Remove employees on request and write the remaining staff."""
     folder = output_folder(spark, out, "employee_deletion")
@@ -88,6 +97,17 @@ def employee_deletion(spark: SparkSession, data_dir: str, out: str | None = None
     return ledger.outcomes(*employees.columns)
 
 
+@resumable(REQUESTS, TOKENS, EMPLOYEES)
+def staff_roster_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Replay hirings, edits and removals in time order: who worked where as what, and when."""
+    folder = output_folder(spark, out, "staff_roster_history")
+    requests, tokens, employees = read_tables(spark, data_dir, REQUESTS, TOKENS, EMPLOYEES)
+    ledger = record(folder, roster.judge_in_turn(requests, tokens, employees), *roster.ACCEPTED)
+    history = (folder / "history").save(roster.versions(employees, ledger.accepted))
+    folder.save_table(EMPLOYEES, history.where(history["ended_by"].isNull()))
+    return history
+
+
 def employee_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each logged request for a page of staff."""
     return staff.listings(*read_tables(spark, data_dir, REQUESTS, TOKENS, EMPLOYEES))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,7 +16,7 @@ from comanda.functions.text import matches, non_blank, stable_uuid
 from comanda.operators import keyed, paging
 from comanda.operators.ordering import following, position, preceding, scan_groups
 from comanda.operators.projection import computed_once
-from comanda.session import materialize
+from comanda.session import materialize, materialize_as_table
 from comanda.sources.tables import PRODUCTS
 from comanda.transforms.images import ASSET_FACTS, with_images
 from comanda.transforms.requests import (
@@ -44,8 +45,13 @@ PATCH_READERS = {
 PATCH_FIELDS = tuple(PATCH_READERS)
 
 
-def judge_new_products(requests: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The outcome of every request for a new product and, where created, it and its image."""
+def judge_new_products(
+    requests: DataFrame, tokens: DataFrame, categories: Sequence[str] | DataFrame = CATEGORIES
+) -> DataFrame:
+    """The outcome of every request for a new product and, where created, it and its image.
+
+    The allowed ``categories`` are a list, or a table whose ``categoria`` column holds them.
+    """
     price, price_text = body_field("precio"), body_text("precio")
     quoted_price = F.when(matches(price_text, r"[0-9]+(\.[0-9]+)?"), price_text.try_cast(MONEY))
     description = body_field("descripcion")
@@ -59,6 +65,11 @@ def judge_new_products(requests: DataFrame, tokens: DataFrame) -> DataFrame:
         categoria=body_text("categoria"),
         stock=json_values.as_count(body_field("stock")),
     )
+    if isinstance(categories, DataFrame):
+        menu = materialize_as_table(categories.select("categoria").distinct())
+        calls = keyed.look_up(calls, menu, ["categoria"])
+    else:
+        calls = calls.withColumn("found", holds(F.col("categoria").isin(*categories)))
     outcome = first_applying(
         {
             "denied": ~may_manage_catalog(),
@@ -67,7 +78,7 @@ def judge_new_products(requests: DataFrame, tokens: DataFrame) -> DataFrame:
             "bad_local_id": F.col("local_id").isNull(),
             "bad_precio": F.col("precio").isNull() | (json_values.as_double(price) < 0),
             "bad_descripcion": json_values.kind_of(description) != "string",
-            "bad_categoria": ~holds(F.col("categoria").isin(*CATEGORIES)),
+            "bad_categoria": ~F.col("found"),
             "bad_stock": ~holds(F.col("stock") >= 0),
         },
         F.coalesce("image_fault", F.lit("created")),
@@ -133,6 +144,19 @@ def deletion_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+def as_stored_products(created: DataFrame, bucket: str) -> DataFrame:
+    """Accepted new products with the URL of their image in ``bucket``."""
+    return created.withColumn("imagen_url", F.concat(F.lit(f"s3://{bucket}/"), "object_key"))
+
+
+def refuse_after_deletion(patches: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Judged ``patches``, of which those that follow their product's deletion find nothing."""
+    dated = keyed.look_up(patches, deletions, KEY, F.col("turn").alias("deleted_in"))
+    too_late = (F.col("outcome") == "updated") & (F.col("turn") > F.col("deleted_in"))
+    outcome = F.when(too_late, "not_found").otherwise(F.col("outcome"))
+    return dated.withColumn("outcome", outcome).select(*patches.columns)
+
+
 def price_points(products: DataFrame, patches: DataFrame) -> DataFrame:
     """Every price of every product: the stored one, with a null ``turn``, and each update."""
     updates = patches.where((F.col("outcome") == "updated") & F.col("set_precio").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.rules import first_applying, shown_if, translated
 from comanda.functions.text import first_non_empty, matches, non_blank, trimmed
+from comanda.operators.keyed import look_up
 from comanda.operators.projection import computed_once
 from comanda.session import materialize
 from comanda.sources.tables import PRODUCTS
@@ -121,13 +122,23 @@ def stored_object(url: Column, default_bucket: str) -> Column:
     )
 
 
+def _with_objects(products: DataFrame, default_bucket: str) -> DataFrame:
+    urls = products.withColumn("url", first_non_empty("imagen_url", "image_url"))
+    located = computed_once(urls, object=stored_object(F.col("url"), default_bucket))
+    return located.select(*products.columns, "object.*")
+
+
+def with_image_lost(products: DataFrame, manifest: DataFrame, default_bucket: str) -> DataFrame:
+    """Add ``image_lost``: whether the product points to an object that ``manifest`` removes."""
+    checked = look_up(_with_objects(products, default_bucket), manifest, ["bucket", "object_key"])
+    return checked.select(*products.columns, F.col("found").alias("image_lost"))
+
+
 def cleanup_manifest(products: DataFrame, deleted: DataFrame, default_bucket: str) -> DataFrame:
     """The objects that ``deleted`` products point to, and how many other products still do."""
     gone = deleted.select(*PRODUCTS.key).distinct().withColumn("deleted", F.lit(True))
-    urls = products.withColumn("url", first_non_empty("imagen_url", "image_url"))
     return (
-        computed_once(urls, object=stored_object(F.col("url"), default_bucket))
-        .select(*PRODUCTS.key, "object.*")
+        _with_objects(products, default_bucket)
         .where((F.col("bucket") != "") & (F.col("object_key") != ""))
         .join(gone, list(PRODUCTS.key), "left")
         .groupBy("bucket", "object_key")

@@ -30,6 +30,11 @@ def _has_listed_role() -> Column:
 
 def judge_hirings(requests: DataFrame, tokens: DataFrame, employees: DataFrame) -> DataFrame:
     """The outcome of every request to add an employee, with the cleaned values of valid ones."""
+    return keyed.judge_inserts(employees, hiring_requests(requests, tokens), KEY)
+
+
+def hiring_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Every request to add an employee, with its cleaned values or a ``refusal``."""
     names = EMPLOYEES.schema.names
     calls = computed_once(
         requests_to(requests, "employee_create", tokens=tokens),
@@ -42,7 +47,7 @@ def judge_hirings(requests: DataFrame, tokens: DataFrame, employees: DataFrame)
             "bad_role": ~_has_listed_role(),
         }
     )
-    hirings = calls.withColumn("refusal", refusal).select(
+    return calls.withColumn("refusal", refusal).select(
         "request_id",
         "refusal",
         *shown_if(F.col("refusal") == "missing_field", "missing_fields"),
@@ -50,11 +55,15 @@ def judge_hirings(requests: DataFrame, tokens: DataFrame, employees: DataFrame)
         "turn",
         "body",
     )
-    return keyed.judge_inserts(employees, hirings, KEY)
 
 
 def judge_patches(requests: DataFrame, tokens: DataFrame, employees: DataFrame) -> DataFrame:
-    """The outcome of every employee update, with a ``set_<field>`` column per field it sets.
+    """The outcome of every employee update, with what it sets."""
+    return keyed.judge_patches(employees, patch_requests(requests, tokens), KEY)
+
+
+def patch_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Every employee update, with a ``set_<field>`` column per field it sets, or a ``refusal``.
 
     Empty names are ignored, but a role that is sent at all must be a listed one.
     """
@@ -67,7 +76,7 @@ def judge_patches(requests: DataFrame, tokens: DataFrame, employees: DataFrame)
             "empty_patch": F.coalesce(*PATCH_FIELDS).isNull(),
         }
     )
-    patches = calls.select("*", *body_keys(*KEY, *PATCH_FIELDS)).select(
+    return calls.select("*", *body_keys(*KEY, *PATCH_FIELDS)).select(
         "request_id",
         refusal.alias("refusal"),
         *KEY,
@@ -75,19 +84,22 @@ def judge_patches(requests: DataFrame, tokens: DataFrame, employees: DataFrame)
         "turn",
         "body",
     )
-    return keyed.judge_patches(employees, patches, KEY)
 
 
 def judge_removals(requests: DataFrame, tokens: DataFrame, employees: DataFrame) -> DataFrame:
     """The outcome of every request to remove an employee and, where it did, the removed row."""
-    removals = requests_to(requests, "employee_delete", tokens=tokens).select(
+    return keyed.judge_deletions(employees, removal_requests(requests, tokens), KEY)
+
+
+def removal_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The key that each removal names, and a ``refusal`` if its caller may not remove staff."""
+    return requests_to(requests, "employee_delete", tokens=tokens).select(
         "request_id",
         F.when(~may_manage_staff(), "denied").alias("refusal"),
         *body_keys(*KEY),
         "turn",
         "body",
     )
-    return keyed.judge_deletions(employees, removals, KEY)
 
 
 def listings(requests: DataFrame, tokens: DataFrame, employees: DataFrame) -> DataFrame:
