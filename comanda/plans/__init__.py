@@ -1,7 +1,8 @@
 """The batch jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 A job that writes also takes ``out``, the folder of this run. Running it again with the same folder
-resumes the run. Without one, the job writes to a new folder under ``spark.checkpoint.dir``.
+resumes the run, and is refused if parameters or input have changed. Without one, the job writes to
+a new folder under ``spark.checkpoint.dir``.
 
 ``sql/`` states the results of the reporting jobs in plain SQL, which the tests compare them with.
 """

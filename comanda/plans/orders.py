@@ -10,11 +10,13 @@ from comanda.operators.keyed import insert_if_absent
 from comanda.periods import PERIOD_END
 from comanda.plans.ledger import record
 from comanda.sources.folders import output_folder
+from comanda.sources.runs import resumable
 from comanda.sources.tables import EVENTS, HISTORY, ORDERS, PRODUCTS, REQUESTS, TOKENS, read_tables
 from comanda.transforms import catalog, lifecycle, orders, stock
 from comanda.transforms.lifecycle import LifecycleRules
 
 
+@resumable(REQUESTS, TOKENS, ORDERS)
 def order_intake(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn raw order requests into stored orders and creation events, and quarantine the rest."""
     folder = output_folder(spark, out, "order_intake")
@@ -43,6 +45,7 @@ def reprice_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.repriced(orders.judge_new_orders(requests, tokens), prices)
 
 
+@resumable(EVENTS)
 def order_lifecycle_replay(
     spark: SparkSession,
     data_dir: str,
@@ -50,44 +53,58 @@ def order_lifecycle_replay(
     timeout_seconds: int | None = LifecycleRules.timeout_seconds,
     max_retries: int = LifecycleRules.max_retries,
     cutoff: datetime = PERIOD_END,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Replay all order events, late ones included, and write one row per state change.
 
     The table has the layout of the live tracker's, which it can replace to repair what that missed.
     """
-    rules = LifecycleRules(timeout_seconds, max_retries, cutoff)
+    rules = LifecycleRules(timeout_seconds, max_retries, cutoff, source_prefix)
     changes = lifecycle.replay(EVENTS.read(spark, data_dir), rules)
     return (output_folder(spark, out, "order_lifecycle_replay") / "changes").save(changes)
 
 
-def order_retries(spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END) -> DataFrame:
+def order_retries(
+    spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END, source_prefix: str = ""
+) -> DataFrame:
     """The orders that kitchen or delivery rejected, how often, and whether the retries ran out."""
-    changes = lifecycle.replay(EVENTS.read(spark, data_dir), LifecycleRules(cutoff=cutoff))
-    return lifecycle.retried_orders(changes)
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    return lifecycle.retried_orders(lifecycle.replay(EVENTS.read(spark, data_dir), rules))
 
 
-def order_timeouts(spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END) -> DataFrame:
+def order_timeouts(
+    spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END, source_prefix: str = ""
+) -> DataFrame:
     """The orders that failed by waiting too long, and when the awaited action finally came."""
-    return lifecycle.timed_out_orders(EVENTS.read(spark, data_dir), LifecycleRules(cutoff=cutoff))
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    return lifecycle.timed_out_orders(EVENTS.read(spark, data_dir), rules)
 
 
 def late_event_corrections(
-    spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END
+    spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END, source_prefix: str = ""
 ) -> DataFrame:
     """The orders that the live tracker got wrong because some of their events came too late."""
-    return lifecycle.corrected_orders(EVENTS.read(spark, data_dir), LifecycleRules(cutoff=cutoff))
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    return lifecycle.corrected_orders(EVENTS.read(spark, data_dir), rules)
 
 
+@resumable(EVENTS)
 def fulfilment_report_from_events(
-    spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    cutoff: datetime = PERIOD_END,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Go from raw events to a written state history, and on to each store's outcomes."""
     folder = output_folder(spark, out, "fulfilment_report_from_events")
-    changes = order_lifecycle_replay(spark, data_dir, folder.path, cutoff=cutoff)
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    changes = (folder / "changes").save(lifecycle.replay(EVENTS.read(spark, data_dir), rules))
     history = folder.save_table(HISTORY, lifecycle.as_history(changes))
     return lifecycle.outcomes_by_store(changes, history)
 
 
+@resumable(HISTORY, ORDERS, PRODUCTS)
 def allocate_stock(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Take each cooked order line from stock while enough remains, and write what is left."""
     folder = output_folder(spark, out, "allocate_stock")

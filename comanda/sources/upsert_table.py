@@ -1,23 +1,34 @@
-"""A keyed Parquet table that a stream keeps current without rewriting it.
+"""A keyed Parquet table that a stream keeps current at a cost that follows the batch.
 
 The folder holds a full copy under ``base`` and, under ``changes``, the rows that each batch added
-or replaced. A batch writes only what it touched. A reader takes the newest version of each key, and
-``compact`` folds the changes into a new base when they have piled up.
+or replaced. A reader takes the newest version of each key. Every few batches their changes are
+merged into one part of the next layer, so a reader meets few parts and a row is rewritten seldom.
+Large parts are split into buckets by a hash of the key, and a lookup opens only its keys' buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comanda.operators.keyed import latest_per_key, with_keys, without_keys
 from comanda.sources.folders import Folder
 
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 1 << 18
+PARTS_PER_MERGE = 8
+
+_LAYERS = ("base", "merged-4", "merged-3", "merged-2", "merged-1", "changes")
 _BEFORE_FIRST_BATCH = -1
 
+_Part = tuple[str, int]
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -32,49 +43,96 @@ class UpsertTable:
         """Open the table in ``folder``, creating it as a copy of ``rows`` if it is not there."""
         table = cls(folder, keys, rows.schema)
         if not table._batches("base"):
-            table._part("base", _BEFORE_FIRST_BATCH).publish(rows.write.parquet)
+            table._publish_in_buckets(("base", _BEFORE_FIRST_BATCH), rows, rows.count())
         return table
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace ``rows``. A batch that was already applied is ignored."""
-        self._part("changes", batch_id).publish(rows.select(*self.schema.names).write.parquet)
+        self._folder(("changes", batch_id)).publish(rows.select(*self.schema.names).write.parquet)
+        for lower, upper in pairwise(reversed(_LAYERS)):
+            parts = self._parts()
+            piled_up = [part for part in parts if part[0] == lower]
+            if len(piled_up) < PARTS_PER_MERGE:
+                break
+            self._merge(parts if upper == "base" else piled_up, upper)
 
     def read(self, matching: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a batch.
 
         ``matching`` limits them to the keys that occur in it.
         """
-        base_batch = self._batches("base", before_batch)[-1:]
-        folded = max(base_batch, default=_BEFORE_FIRST_BATCH)
-        later = [batch for batch in self._batches("changes", before_batch) if batch > folded]
-        rows = self._rows("base", base_batch, matching)
-        if later:
-            newest = latest_per_key(self._rows("changes", later, matching), self.keys, "batch")
-            untouched = without_keys(rows, newest, self.keys) if base_batch else rows
-            rows = untouched.unionByName(newest)
-        return rows.select(*self.schema.names)
+        return self._newest(self._parts(before_batch), matching)
 
     def read_upserted(self) -> DataFrame:
         """Only the rows that batches added or replaced, as they are now."""
-        versions = self._rows("changes", self._batches("changes"), matching=None)
+        schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
+        paths = [(self.folder / "changes").path] if self._batches("changes") else []
+        versions = self.folder.spark.read.schema(schema).parquet(*paths)
         return latest_per_key(versions, self.keys, "batch").drop("batch")
 
     def compact(self) -> None:
-        """Write the current rows as a new base, so that readers skip the older folders."""
-        for batch_id in self._batches("changes")[-1:]:
-            self._part("base", batch_id).publish(self.read(before_batch=batch_id + 1).write.parquet)
-
-    def _part(self, layer: str, batch_id: int) -> Folder:
-        return self.folder / layer / f"batch={batch_id}"
+        """Write the current rows as a new base, so that readers skip all older folders."""
+        if parts := self._parts():
+            self._merge(parts, "base")
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The ``(layer, last batch)`` of the parts that make up the table, oldest first."""
+        parts = [("base", batch) for batch in self._batches("base", before)[-1:]]
+        for layer in _LAYERS[1:]:
+            covered = parts[-1][1] if parts else _BEFORE_FIRST_BATCH
+            parts += [(layer, batch) for batch in self._batches(layer, before) if batch > covered]
+        return parts
 
     def _batches(self, layer: str, before: int | None = None) -> list[int]:
         batches = [int(name.removeprefix("batch=")) for name in (self.folder / layer).children()]
         return sorted(batch for batch in batches if before is None or batch < before)
 
-    def _rows(self, layer: str, batches: Sequence[int], matching: DataFrame | None) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
-        reader = self.folder.spark.read.schema(schema)
-        if batches:
-            reader = reader.option("basePath", (self.folder / layer).path)
-        rows = reader.parquet(*[self._part(layer, batch).path for batch in batches])
-        return rows if matching is None else with_keys(rows, matching, self.keys)
+    def _folder(self, part: _Part) -> Folder:
+        return self.folder / part[0] / f"batch={part[1]}"
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+
+    def _merge(self, parts: list[_Part], layer: str) -> None:
+        size = sum(rows.count() for rows in self._scans(parts, None))
+        self._publish_in_buckets((layer, parts[-1][1]), self._newest(parts, None), size)
+
+    def _publish_in_buckets(self, part: _Part, rows: DataFrame, size: int) -> None:
+        buckets = min(1 << (size // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
+        name = f"bucket_of_{buckets}"
+        dealt = rows.withColumn(name, self._bucket(buckets)).repartition(name)
+        writer = dealt.write.partitionBy(name) if buckets > 1 else rows.write
+        self._folder(part).publish(writer.parquet)
+
+    def _newest(self, parts: list[_Part], matching: DataFrame | None) -> DataFrame:
+        """The oldest part is by far the largest, and stays out of the aggregation."""
+        if not parts:
+            return self.folder.spark.read.schema(self.schema).parquet()
+        rows, *later = self._scans(parts, matching)
+        if later:
+            newest = latest_per_key(reduce(DataFrame.union, later), self.keys, "batch")
+            rows = without_keys(rows, newest, self.keys).union(newest)
+        return rows.drop("batch")
+
+    def _scans(self, parts: list[_Part], matching: DataFrame | None) -> list[DataFrame]:
+        """Each part's rows with the keys in ``matching``, from only the buckets that hold those."""
+
+        @cache
+        def finest_buckets() -> list[int]:
+            buckets = matching.select(self._bucket(MAX_BUCKETS)).distinct()
+            return buckets.toArrow().column(0).to_pylist()
+
+        scans = []
+        for part in parts:
+            folder = self._folder(part)
+            paths = [folder.path]
+            names = {name for name in folder.children() if name.startswith("bucket_of_")}
+            if names and matching is not None:
+                column = min(names).partition("=")[0]
+                buckets = int(column.removeprefix("bucket_of_"))
+                wanted = names & {f"{column}={each % buckets}" for each in finest_buckets()}
+                paths = [(folder / name).path for name in sorted(wanted)]
+            rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
+            rows = rows.select(*self.schema.names, F.lit(part[1]).alias("batch"))
+            scans.append(rows if matching is None else with_keys(rows, matching, self.keys))
+        return scans

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.numbers import money_sum
-from comanda.operators.keyed import with_keys
 from comanda.sources.tables import ORDERS
 from comanda.streaming.feeds import Inbox
 from comanda.transforms import events as bus
 from comanda.vocabulary import REJECTED, STAFF_SOURCES, UNKNOWN
 
 
-def set_aside(inbox: Inbox, unrouted_too: bool = False) -> DataFrame:
+def set_aside(inbox: Inbox, unrouted_too: bool = False, source_prefix: str = "") -> DataFrame:
     """The events that the live jobs leave out, each once and with the ``reason``."""
     reason = F.when(bus.is_late(), "late")
     if unrouted_too:
-        reason = reason.when(~bus.is_routed(), bus.route())
+        reason = reason.when(~bus.is_routed(source_prefix), bus.route(source_prefix))
     return (
         inbox.rows()
         .withColumn("reason", reason)
@@ -32,9 +31,11 @@ def _each_once(inbox: Inbox, events: DataFrame) -> DataFrame:
     return watermarked.dropDuplicates(["event_id", "ts"])
 
 
-def starts_per_window(inbox: Inbox, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
+def starts_per_window(
+    inbox: Inbox, length: str = "1 hour", step: str = "15 minutes", source_prefix: str = ""
+) -> DataFrame:
     """How often each order was started in each sliding window, emitted as the window closes."""
-    starts = inbox.rows().where(~bus.is_late() & (bus.route() == "start"))
+    starts = inbox.rows().where(~bus.is_late() & (bus.route(source_prefix) == "start"))
     keyed = starts.select(
         "event_id",
         "ts",
@@ -54,9 +55,9 @@ def valued_windows(closed: DataFrame, orders: DataFrame) -> DataFrame:
     """A batch of ``starts_per_window`` totalled per store, with the value of its orders.
 
     Joining only now, rather than in the stream, means that an order which is started over and over
-    has been counted down to a row per window, and that ``orders`` is not shuffled for every batch.
+    has been counted down to a row per window, and that ``orders`` need hold only the batch's own.
     """
-    costs = with_keys(orders.select(*ORDERS.key, "costo"), closed, ORDERS.key)
+    costs = orders.select(*ORDERS.key, "costo")
     value = F.col("costo") * F.col("starts").cast("decimal(19,0)")
     return (
         closed.join(costs, list(ORDERS.key), "left")
@@ -65,9 +66,9 @@ def valued_windows(closed: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def work_sessions(inbox: Inbox, idle: str = "30 minutes") -> DataFrame:
+def work_sessions(inbox: Inbox, idle: str = "30 minutes", source_prefix: str = "") -> DataFrame:
     """Each employee's runs of actions with no gap longer than ``idle``, emitted when they end."""
-    by_staff = F.col("source").isin(*STAFF_SOURCES) & (F.col("empleado_id") != "")
+    by_staff = bus.comes_from(STAFF_SOURCES, source_prefix) & (F.col("empleado_id") != "")
     actions = inbox.rows().where(~bus.is_late() & by_staff)
     return (
         _each_once(inbox, actions.select("event_id", "ts", "empleado_id", "status"))

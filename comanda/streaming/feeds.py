@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import cached_property
 from itertools import pairwise
 
@@ -19,17 +18,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from comanda.functions import times
-from comanda.session import is_local, materialize_as_table, overridden, shuffle_partitions
+from comanda.session import STATE_STORE_SETTINGS, is_local, overridden, shuffle_partitions
 from comanda.sources.folders import Folder
 from comanda.sources.tables import Table
 
 DEFAULT_DELIVERIES = 2
 MAX_BATCH_BYTES = 16 * 2**30
 
-# The clock mark that closes a log: later than any event, and within the range of pandas.
-END_OF_LOG = times.epoch_micros(datetime(2200, 1, 1))
+# A recorded log is delivered in parts of at most this many rows, so that its clock moves with
+# every batch.
+MAX_DELIVERY_ROWS = 100_000_000
+_BINS_PER_COUNT = 4096
 
-_CLOCK = "complete_until"
+CLOCK = "complete_until"
 
 
 @dataclass(frozen=True)
@@ -60,13 +61,35 @@ def _is_time(log: DataFrame, column: str) -> bool:
 
 
 def periods_of(log: DataFrame, arrival: str, count: int) -> list[Period]:
-    """Cut the range of a log's ``arrival`` column into ``count`` equal periods."""
+    """Cut the range of a log's ``arrival`` column into ``count`` equal periods.
+
+    Those that hold too many rows for one delivery are cut further.
+    """
     if count < 1:
         raise ValueError(f"A log needs at least one delivery, got {count}.")
     place = F.unix_micros(arrival) if _is_time(log, arrival) else F.col(arrival)
-    first, last = [value or 0 for value in log.agg(F.min(place), F.max(place)).first()]
-    starts = sorted({first + (last - first) * index // count for index in range(count)})
-    return [Period(start, end) for start, end in pairwise([*starts, None])]
+    extent = log.agg(F.min(place), F.max(place), F.count("*")).first()
+    first, last, rows = [value or 0 for value in extent]
+    starts = {first + (last - first) * index // count for index in range(count)}
+    if rows > MAX_DELIVERY_ROWS:
+        taken = 0
+        for start, size in _small_bins(log, arrival, place, Period(first, last + 1)):
+            if (taken := taken + size) > MAX_DELIVERY_ROWS:
+                starts.add(start)
+                taken = size
+    return [Period(start, end) for start, end in pairwise([*sorted(starts), None])]
+
+
+def _small_bins(log: DataFrame, arrival: str, place: Column, period: Period) -> Iterator[tuple]:
+    """The start and size of consecutive bins that fit a delivery, or else cover one instant."""
+    width = -((period.start - period.end) // _BINS_PER_COUNT)
+    start = place - F.pmod(place - period.start, F.lit(width))
+    for start, size in sorted(period.rows_of(log, arrival).groupBy(start).count().collect()):
+        if size > MAX_DELIVERY_ROWS and width > 1:
+            crowded = Period(start, min(start + width, period.end))
+            yield from _small_bins(log, arrival, place, crowded)
+        else:
+            yield start, size
 
 
 @dataclass(frozen=True)
@@ -76,6 +99,8 @@ class Inbox:
     folder: Folder
     table: Table
     max_batch_bytes: int = MAX_BATCH_BYTES
+    longest_wait_micros: int = times.DAY
+    """The longest that a window, a session or an order's timeout outlasts an event."""
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Publish ``rows``. A delivery with a name that was used before is ignored."""
@@ -86,15 +111,23 @@ class Inbox:
         self.deliver(f"{period.start}-{period.end or 'end'}", period.rows_of(log, arrival))
 
     def mark_complete(self, until_micros: int | None) -> None:
-        """Declare every row that arrived before this time delivered. None closes the log."""
-        until_micros = END_OF_LOG if until_micros is None else until_micros
-        until = F.timestamp_micros(F.lit(until_micros)).alias(_CLOCK)
+        """Declare every row that arrived before this time delivered.
+
+        None closes the log, with a mark by which all that its latest event began has ended.
+        """
+        if until_micros is None:
+            until_micros = self._latest_event() + self.longest_wait_micros + times.HOUR
+        until = F.timestamp_micros(F.lit(until_micros)).alias(CLOCK)
         mark = self.folder.spark.range(0, 1, numPartitions=1).select(until)
         (self.folder / f"clock-{until_micros}").publish(mark.write.parquet)
 
     def rows(self) -> DataFrame:
         """The log as a stream, under its declared schema and in batches of bounded size."""
-        return self._entries.where(F.col(_CLOCK).isNull()).drop(_CLOCK)
+        return self._entries.where(F.col(CLOCK).isNull()).drop(CLOCK)
+
+    def marks(self) -> DataFrame:
+        """The clock marks as a stream."""
+        return self._entries.select(CLOCK).dropna()
 
     def with_watermark(self, rows: DataFrame, column: str, max_delay_seconds: int) -> DataFrame:
         """``rows``, derived from this inbox, with a watermark on ``column`` that trails its clock.
@@ -102,26 +135,29 @@ class Inbox:
         The marks stay in the stream as rows that are null in every other column. Spark treats a row
         right on the watermark as late, so it trails by one second more than the allowed delay.
         """
-        marks = self._entries.select(F.col(_CLOCK).alias(column)).dropna()
-        marks = marks.withWatermark(column, f"{max_delay_seconds + 1} seconds")
+        marks = self.marks().toDF(column).withWatermark(column, f"{max_delay_seconds + 1} seconds")
         return marks.unionByName(rows, allowMissingColumns=True)
 
+    def _latest_event(self) -> int:
+        self.folder.create()
+        reader = self.folder.spark.read.schema(self.table.schema)
+        delivered = reader.parquet(self.folder.path, recursiveFileLookup=True)
+        return delivered.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
+
     @cached_property
     def _entries(self) -> DataFrame:
         """Rows and marks from one source, so that a mark is never read ahead of its rows."""
         self.folder.create()
-        schema = T.StructType([*self.table.schema, T.StructField(_CLOCK, T.TimestampType())])
+        schema = T.StructType([*self.table.schema, T.StructField(CLOCK, T.TimestampType())])
         reader = self.folder.spark.readStream.schema(schema).options(
             recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes
         )
         return reader.parquet(self.folder.path)
 
 
-def append_to(
-    folder: Folder, name: str, rows: DataFrame, file_format: str = "parquet"
-) -> DataStreamWriter:
+def append_to(folder: Folder, name: str, rows: DataFrame) -> DataStreamWriter:
     """A query that appends ``rows`` to ``folder/name`` exactly once."""
-    return rows.writeStream.format(file_format).options(
+    return rows.writeStream.format("parquet").options(
         path=(folder / name).path, checkpointLocation=(folder / "progress" / name).path
     )
 
@@ -131,17 +167,19 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A query that hands each non-empty batch to ``apply``, which must tolerate a repeat of one.
 
-    The batch is stored first. Otherwise every use of it would run the stateful steps again, and
+    The batch is cached first. Otherwise every use of it would run the stateful steps again, and
     Spark, not knowing how small it is, would shuffle whole tables to join them with it.
     """
 
-    def stored_first(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize_as_table(batch)
-        if not batch.isEmpty():
-            apply(batch, batch_id)
+    def cached_first(batch: DataFrame, batch_id: int) -> None:
+        try:
+            if batch.persist().count():
+                apply(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     progress = (folder / "progress" / name).path
-    return rows.writeStream.foreachBatch(stored_first).option("checkpointLocation", progress)
+    return rows.writeStream.foreachBatch(cached_first).option("checkpointLocation", progress)
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -158,9 +196,10 @@ def start_query(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery
     """Start a query with settings that apply to it alone.
 
     Merging each task's events into sessions before the shuffle keeps a shared staff id from
-    flooding one task.
+    flooding one task. State is kept off the heap, in RocksDB, unless the session names a store.
     """
     settings = {
+        **{name: spark.conf.get(name, value) for name, value in STATE_STORE_SETTINGS.items()},
         "spark.sql.shuffle.partitions": str(state_partitions(spark)),
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }

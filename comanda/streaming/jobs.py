@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from comanda.periods import PERIOD_END
 from comanda.sources.folders import output_folder
+from comanda.sources.runs import resumable
 from comanda.sources.tables import (
     EVENTS,
     HISTORY,
@@ -38,13 +39,12 @@ from comanda.streaming.feeds import (
 )
 from comanda.streaming.keepers import CatalogKeeper, DashboardKeeper, OrderKeeper, WindowKeeper
 from comanda.streaming.order_flow import OrderFlow
+from comanda.streaming.sinks import ChangeLog, Outbox, WorkQueues
 from comanda.streaming.tracker import track_orders
-from comanda.transforms import catalog, events, lifecycle
+from comanda.transforms import catalog, events
 from comanda.transforms.history import timed
 from comanda.transforms.lifecycle import LifecycleRules
 
-_JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 def _play_events(
     data_dir: str, inbox: Inbox, writers: Sequence[DataStreamWriter], deliveries: int
@@ -53,32 +53,43 @@ def _play_events(
     play_log(log, "arrived_at", inbox, writers, deliveries, with_clock=True)
 
 
+@resumable(EVENTS)
 def event_routing(
-    spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    deliveries: int = DEFAULT_DELIVERIES,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Sort bus events into one folder per route: starts, advances and two kinds of dead letters."""
     folder = output_folder(spark, out, "event_routing")
     inbox = Inbox(folder / "inbox", EVENTS)
-    routed = events.routed(inbox.rows())
+    routed = events.routed(inbox.rows(), source_prefix)
     writer = append_to(folder, "routed", routed).partitionBy("route")
     play_log(EVENTS.read(spark, data_dir), "arrived_at", inbox, [writer], deliveries)
     written = (folder / "routed").read(routed)
     return written.select("event_id", "ts", "route", "order_id", "status", "is_late")
 
 
+@resumable(REQUESTS)
 def staff_actions_to_events(
-    spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    deliveries: int = DEFAULT_DELIVERIES,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Turn staff, customer and manual actions into an event log, and quarantine incomplete ones."""
     folder = output_folder(spark, out, "staff_actions_to_events")
     inbox = Inbox(folder / "inbox", REQUESTS)
-    actions = events.judge_actions(inbox.rows())
+    actions = events.judge_actions(inbox.rows(), source_prefix)
     writer = append_to(folder, "actions", actions).partitionBy("outcome")
     log = REQUESTS.read(spark, data_dir).where(F.col("route").isin(*events.ACTION_ROUTES))
     play_log(log, "request_id", inbox, [writer], deliveries)
     return (folder / "actions").read(actions).drop("route", "body")
 
 
+@resumable(STATUS_MESSAGES)
 def status_feed_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:
@@ -91,71 +102,80 @@ def status_feed_ingest(
     return (folder / "messages").read(notes).drop("body")
 
 
+@resumable(EVENTS)
 def order_lifecycle_stream(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
     cutoff: datetime = PERIOD_END,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Track every order through its stages, retries and timeouts, and append each change."""
     folder = output_folder(spark, out, "order_lifecycle_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    changes = ChangeLog(folder / "changes")
+    left_out = activity.set_aside(inbox, unrouted_too=True, source_prefix=source_prefix)
     writers = [
-        append_to(folder, "changes", changes),
-        append_to(folder, "set_aside", activity.set_aside(inbox, unrouted_too=True)),
+        track_orders(inbox, rules, folder, changes.apply),
+        append_to(folder, "set_aside", left_out),
     ]
     _play_events(data_dir, inbox, writers, deliveries)
-    return (folder / "changes").read(changes)
+    return changes.read()
 
 
+@resumable(EVENTS)
 def work_queue_stream(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
     cutoff: datetime = PERIOD_END,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Feed the kitchen and delivery queues, one folder each, from the live lifecycle."""
     folder = output_folder(spark, out, "work_queue_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    items = lifecycle.work_items(track_orders(inbox, LifecycleRules(cutoff=cutoff), folder))
-    writer = append_to(folder, "queues", items).partitionBy("queue")
-    _play_events(data_dir, inbox, [writer], deliveries)
-    return (folder / "queues").read(items)
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    queues = WorkQueues(folder / "queues")
+    _play_events(data_dir, inbox, [track_orders(inbox, rules, folder, queues.apply)], deliveries)
+    return queues.read()
 
 
+@resumable(EVENTS)
 def order_notification_stream(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
     cutoff: datetime = PERIOD_END,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Append one thank-you or failure notice to a JSON outbox as each order finishes."""
     folder = output_folder(spark, out, "order_notification_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    notices = lifecycle.notices(track_orders(inbox, LifecycleRules(cutoff=cutoff), folder))
-    writer = append_to(folder, "outbox", notices, "json").options(**_JSON_TIME)
-    _play_events(data_dir, inbox, [writer], deliveries)
-    return spark.read.json((folder / "outbox").path, notices.schema, **_JSON_TIME)
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    outbox = Outbox(folder / "outbox")
+    _play_events(data_dir, inbox, [track_orders(inbox, rules, folder, outbox.apply)], deliveries)
+    return outbox.read()
 
 
+@resumable(EVENTS, ORDERS, HISTORY)
 def maintain_order_tables_stream(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
     cutoff: datetime = PERIOD_END,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Keep the history and the orders' status current, and return the history rows added."""
     folder = output_folder(spark, out, "maintain_order_tables_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
     keeper = OrderKeeper(folder, *read_tables(spark, data_dir, ORDERS, HISTORY))
-    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
-    writer = for_each_batch(folder, "tables", changes, keeper.apply)
-    _play_events(data_dir, inbox, [writer], deliveries)
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    _play_events(data_dir, inbox, [track_orders(inbox, rules, folder, keeper.apply)], deliveries)
 
     added = timed(keeper.history.read_upserted())
     details = F.from_json("details", "local_id string, seq int")
@@ -168,45 +188,57 @@ def maintain_order_tables_stream(
     )
 
 
+@resumable(EVENTS, ORDERS)
 def live_store_dashboard_stream(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
     cutoff: datetime = PERIOD_END,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Keep each store's waiting, delivered and failed orders and its delivered revenue current."""
     folder = output_folder(spark, out, "live_store_dashboard_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
     keeper = DashboardKeeper(folder, ORDERS.read(spark, data_dir))
-    changes = track_orders(inbox, LifecycleRules(cutoff=cutoff), folder)
-    writer = for_each_batch(folder, "dashboard", changes, keeper.apply)
-    _play_events(data_dir, inbox, [writer], deliveries)
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    _play_events(data_dir, inbox, [track_orders(inbox, rules, folder, keeper.apply)], deliveries)
     return keeper.figures.read()
 
 
+@resumable(EVENTS, ORDERS)
 def store_order_windows_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    deliveries: int = DEFAULT_DELIVERIES,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Count each store's incoming orders and their value in hours that slide by 15 minutes."""
     folder = output_folder(spark, out, "store_order_windows_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
     keeper = WindowKeeper(folder, ORDERS.read(spark, data_dir))
+    windows = activity.starts_per_window(inbox, source_prefix=source_prefix)
     writers = [
-        for_each_batch(folder, "windows", activity.starts_per_window(inbox), keeper.apply),
+        for_each_batch(folder, "windows", windows, keeper.apply),
         append_to(folder, "set_aside", activity.set_aside(inbox)),
     ]
     _play_events(data_dir, inbox, writers, deliveries)
     return keeper.windows.read()
 
 
+@resumable(EVENTS)
 def employee_sessions_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = DEFAULT_DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    deliveries: int = DEFAULT_DELIVERIES,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Derive staff work sessions from their actions. A session ends after 30 idle minutes."""
     folder = output_folder(spark, out, "employee_sessions_stream")
     inbox = Inbox(folder / "inbox", EVENTS)
-    sessions = activity.work_sessions(inbox)
+    sessions = activity.work_sessions(inbox, source_prefix=source_prefix)
     writers = [
         append_to(folder, "sessions", sessions),
         append_to(folder, "set_aside", activity.set_aside(inbox)),
@@ -215,6 +247,7 @@ def employee_sessions_stream(
     return (folder / "sessions").read(sessions)
 
 
+@resumable(REQUESTS, PRODUCTS, TOKENS)
 def catalog_change_stream(
     spark: SparkSession, data_dir: str, out: str | None = None, deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:
@@ -230,17 +263,19 @@ def catalog_change_stream(
     return keeper.products().select(*PRODUCTS.key, *catalog.PATCH_FIELDS)
 
 
+@resumable(REQUESTS, EVENTS, TOKENS, ORDERS, HISTORY, PRODUCTS)
 def order_flow_end_to_end(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
     cutoff: datetime = PERIOD_END,
+    source_prefix: str = "",
 ) -> DataFrame:
     """Run the whole live system over the request and event logs, and summarise every order."""
     folder = output_folder(spark, out, "order_flow_end_to_end")
     tables = read_tables(spark, data_dir, TOKENS, ORDERS, HISTORY, PRODUCTS)
-    flow = OrderFlow(folder, *tables, LifecycleRules(cutoff=cutoff))
+    flow = OrderFlow(folder, *tables, LifecycleRules(cutoff=cutoff, source_prefix=source_prefix))
     requests, bus_events = read_tables(spark, data_dir, REQUESTS, EVENTS)
     requests = requests.where(F.col("route").isin(*flow.ROUTES))
     front_desk, back_office = flow.front_desk(), flow.back_office()

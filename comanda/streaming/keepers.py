@@ -21,13 +21,19 @@ from comanda.sources.upsert_table import UpsertTable
 from comanda.streaming.activity import valued_windows
 from comanda.transforms import catalog, lifecycle, stock
 from comanda.transforms.requests import quarantined
-from comanda.vocabulary import COOKED
+from comanda.vocabulary import COOKED, DELIVERED
 
 
 def _table(folder: Folder, keys: Sequence[str], columns: str) -> UpsertTable:
     return UpsertTable(folder, keys, T.StructType.fromDDL(columns))
 
 
+def _order_costs(folder: Folder, orders: DataFrame) -> UpsertTable:
+    """A copy of the orders' totals in which a batch finds its own without reading the rest."""
+    costs = orders.select(*ORDERS.key, "costo")
+    return UpsertTable.starting_from(costs, folder / "order_costs", ORDERS.key)
+
+
 class OrderKeeper:
     """Keeps the state history and each order's status in step with the lifecycle's changes."""
 
@@ -72,12 +78,13 @@ class DashboardKeeper:
     )
 
     def __init__(self, folder: Folder, orders: DataFrame):
-        self.orders = orders
+        self.costs = _order_costs(folder, orders)
         self.figures = _table(folder / "dashboard", ["local_id"], self._COLUMNS)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add the batch's movements to the figures of the stores that it touched."""
-        movements = lifecycle.dashboard_movements(changes, self.orders)
+        delivered = self.costs.read(changes.where(F.col("estado") == DELIVERED))
+        movements = lifecycle.dashboard_movements(changes, delivered)
         before = self.figures.read(changes, before_batch=batch_id)
         sums = [F.sum(name).alias(name) for name in movements.columns[1:]]
         self.figures.upsert(movements.unionByName(before).groupBy("local_id").agg(*sums), batch_id)
@@ -89,12 +96,12 @@ class WindowKeeper:
     _COLUMNS = "local_id string, window_start timestamp, starts bigint, order_value decimal(38,2)"
 
     def __init__(self, folder: Folder, orders: DataFrame):
-        self.orders = orders
+        self.costs = _order_costs(folder, orders)
         self.windows = _table(folder / "windows", ["local_id", "window_start"], self._COLUMNS)
 
     def apply(self, closed: DataFrame, batch_id: int) -> None:
         """Add the windows that the batch closed. All rows of a window close in the same batch."""
-        self.windows.upsert(valued_windows(closed, self.orders), batch_id)
+        self.windows.upsert(valued_windows(closed, self.costs.read(closed)), batch_id)
 
 
 class StockKeeper:

@@ -45,15 +45,15 @@ class OrderFlow:
         products: DataFrame,
         rules: LifecycleRules,
     ):
-        self.folder, self.tokens = folder, tokens
+        self.folder, self.tokens, self.rules = folder, tokens, rules
         self.requests = Inbox(folder / "requests", REQUESTS)
         self.bus = Inbox(folder / "bus", EVENTS)
-        self.changes = track_orders(self.bus, rules, folder)
 
         self.placed = UpsertTable(folder / "placed", ORDERS.key, ORDERS.schema)
         self.book = OrderKeeper(folder, orders, history, self.placed)
         self.stock = StockKeeper(folder, products, self.book.orders)
-        work, notices = lifecycle.work_items(self.changes), lifecycle.notices(self.changes)
+        changes = folder.spark.createDataFrame([], lifecycle.CHANGE_SCHEMA)
+        work, notices = lifecycle.work_items(changes), lifecycle.notices(changes)
         self.queues = UpsertTable(folder / "queues", ("pedido_id", "seq"), work.schema)
         self.outbox = UpsertTable(folder / "outbox", ("pedido_id",), notices.schema)
 
@@ -65,9 +65,11 @@ class OrderFlow:
 
     def back_office(self) -> list[DataStreamWriter]:
         """The queries from the bus to the tables."""
+        prefix = self.rules.source_prefix
+        left_out = activity.set_aside(self.bus, unrouted_too=True, source_prefix=prefix)
         return [
-            for_each_batch(self.folder, "back_office", self.changes, self._fulfil),
-            append_to(self.folder, "set_aside", activity.set_aside(self.bus, unrouted_too=True)),
+            track_orders(self.bus, self.rules, self.folder, self._fulfil),
+            append_to(self.folder, "set_aside", left_out),
         ]
 
     def _accept(self, requests: DataFrame, batch_id: int) -> None:
@@ -78,13 +80,14 @@ class OrderFlow:
             "request_id",
             "turn.ts",
             "outcome",
-            F.lit(START_SOURCE).alias("source"),
+            F.lit(events.source_name(START_SOURCE, self.rules.source_prefix)).alias("source"),
             F.lit(START_TYPE).alias("event_type"),
             F.col("pedido_id").alias("order_id"),
             "local_id",
             "body",
         )
-        judged = starts.unionByName(events.judge_actions(requests), allowMissingColumns=True)
+        actions = events.judge_actions(requests, self.rules.source_prefix)
+        judged = starts.unionByName(actions, allowMissingColumns=True)
         judged = judged.withColumn("turn", F.struct("ts", "request_id"))
         is_accepted = F.col("outcome").isin("created", "published")
         (self.folder / "quarantine" / f"batch={batch_id}").save(quarantined(judged, is_accepted))

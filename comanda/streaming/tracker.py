@@ -1,266 +1,108 @@
-"""The order lifecycle as keyed state, for events that arrive repeated and out of order.
+"""The order lifecycle on a stream of events that arrive repeated and out of order.
 
-A watermark does not sort. Each order therefore holds its events back until the watermark has passed
-them, when nothing earlier can still come, and then lets them act in time order. A change is final
-once emitted.
+The inbox's clock marks give a *horizon* before which no on-time event can still come. Whenever it
+moves, the orders under way are replayed by the same code as in a batch job, and the changes between
+the old horizon and the new one are handed on. They are final.
 
-State is split in two to keep it cheap. A deduplication in the JVM remembers the id of every order
-that ever started, so that none is opened twice. Python sees only the orders under way, grouped into
-shards by hash, because each group costs far more to call than an order costs to advance.
+What must be remembered is kept as rows: the few signals that brought each open order to where it
+is, and the signals beyond the horizon. So the state follows the open orders and not the length of
+the log, and no id's signals ever gather in one task. Spark's state store adds one counter per order
+that ever started, so that none is opened twice.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
-from itertools import compress
-from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
-from comanda.functions.times import SECOND, epoch_micros
+from comanda.functions.times import SECOND
+from comanda.session import materialize_as_table, side_by_side
 from comanda.sources.folders import Folder
-from comanda.streaming.feeds import Inbox, state_partitions
+from comanda.streaming.feeds import CLOCK, Inbox, for_each_batch
 from comanda.transforms import events as bus
 from comanda.transforms import lifecycle
 from comanda.transforms.lifecycle import LifecycleRules
-from comanda.vocabulary import (
-    FAILED,
-    FINAL_STATES,
-    PLACED,
-    RETRY_MARKERS,
-    STAGES,
-    SYSTEM,
-    SYSTEM_RETRY,
-)
+from comanda.vocabulary import FINAL_STATES
 
-SHARDS_PER_PARTITION = 16
+_BEGINNING = -(2**63)
+_SIGNAL = ("ts", "event_id", "is_start", "rejects", "actor", "local_id")
 
-# Times cross into Python as microseconds, which no time zone can shift.
-_CHANGE_SCHEMA = lifecycle.CHANGE_SCHEMA.replace("ts timestamp", "ts long")
-_CHANGE_COLUMNS = [column.split()[0] for column in _CHANGE_SCHEMA.split(",")]
 
+def track_orders(
+    inbox: Inbox, rules: LifecycleRules, folder: Folder, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A query that hands ``apply`` the changes that the inbox's on-time events cause.
 
-def track_orders(inbox: Inbox, rules: LifecycleRules, folder: Folder) -> DataFrame:
-    """The stream of changes that the inbox's on-time events cause, as the replay would give them.
-
-    ``folder`` is where the query that consumes the stream keeps its progress.
+    They are those that the replay would give, and come with the id of their batch. After a restart
+    ``apply`` may get its last batch again. The query keeps its state in ``folder``.
     """
-    limits = Limits.of(rules)
-    signals = (
-        lifecycle.signals(inbox.rows().where(~bus.is_late()), rules)
-        .withColumn("at", F.unix_micros("ts"))
-        .select("pedido_id", *Signal._fields)
-    )
-
-    def thinned(rows: DataFrame) -> DataFrame:
-        return rows.mapInPandas(partial(_thin_out, limits.max_advances), rows.schema)
-
-    openings = thinned(signals.where("is_start")).dropDuplicates(["pedido_id"])
-    marked = (
-        thinned(signals)
-        .withColumn("opens", F.lit(False))
-        .unionByName(openings.withColumn("opens", F.lit(True)))
-        .withColumn("ts", F.timestamp_micros("at"))
-        .withColumn("shard", F.pmod(F.xxhash64("pedido_id"), _shard_count(folder)))
-    )
-    return (
-        inbox.with_watermark(marked, "ts", bus.MAX_DELAY_SECONDS)
-        .groupBy("shard")
-        .applyInPandasWithState(
-            partial(_update_shard, limits),
-            outputStructType=_CHANGE_SCHEMA,
-            stateStructType="orders string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    signals = lifecycle.signals(inbox.rows().where(~bus.is_late()), rules)
+    starts_ever = signals.where("is_start").groupBy("pedido_id").agg(F.count("*").alias("starts"))
+    entries = signals.unionByName(starts_ever, allowMissingColumns=True)
+    entries = entries.unionByName(inbox.marks(), allowMissingColumns=True)
+    tracker = _Tracker(folder / "progress" / "open_orders", rules, apply)
+    return for_each_batch(folder, "orders", entries, tracker.step).outputMode("update")
+
+
+@dataclass(frozen=True)
+class _Tracker:
+    """Keeps ``settled/<batch>_<horizon>``, and ``held/<batch>`` while the horizon stands still."""
+
+    folder: Folder
+    rules: LifecycleRules
+    apply: Callable[[DataFrame, int], None]
+
+    def step(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. The outcome depends only on what earlier batches stored."""
+        settled, held = self.folder / "settled", self.folder / "held"
+        stages = [tuple(map(int, name.split("_"))) for name in settled.children()]
+        last_id, since = max([(-1, _BEGINNING), *(each for each in stages if each[0] < batch_id)])
+        clock = batch.agg(F.max(F.unix_micros(CLOCK))).first()[0]
+        until = _BEGINNING if clock is None else clock - bus.MAX_DELAY_SECONDS * SECOND
+        if until <= since:
+            (held / str(batch_id)).publish(batch.write.parquet)
+            return
+
+        stored = [held / name for name in held.children() if last_id < int(name) < batch_id]
+        stored += [settled / f"{last_id}_{since}"] if last_id >= 0 else []
+        earlier = batch.sparkSession.read.schema(batch.withColumn("is_open", F.lit(True)).schema)
+        entries = earlier.parquet(*[each.path for each in stored])
+        entries = entries.unionByName(batch, allowMissingColumns=True)
+        changes, remembered = self._settle(entries, since, until)
+
+        steps = [partial((settled / f"{batch_id}_{until}").publish, remembered.write.parquet)]
+        if not changes.isEmpty():
+            steps.append(partial(self.apply, changes, batch_id))
+        side_by_side(batch.sparkSession, steps)
+
+    def _settle(self, entries: DataFrame, since: int, until: int) -> tuple[DataFrame, DataFrame]:
+        """The changes between two horizons, and the signals to remember at the second."""
+        at, is_start, is_open = F.unix_micros("ts"), F.col("is_start"), F.col("is_open")
+        in_time = is_open | (at >= since)
+        is_new = F.count_if(is_start) == F.max("starts")
+        first_starts = (
+            entries.where(is_start | F.col("starts").isNotNull())
+            .groupBy("pedido_id")
+            .agg(F.min(F.when(in_time, F.struct(*_SIGNAL))), is_new | F.bool_or(is_open))
+            .toDF("pedido_id", "first", "counts")
+            .where(F.col("counts") & F.col("first").isNotNull())
+            .select("pedido_id", "first.*")
         )
-        .withColumn("ts", F.timestamp_micros("ts"))
-    )
-
-
-def _shard_count(folder: Folder) -> int:
-    """Chosen on the first run and then kept, since an order must stay in its shard."""
-    record = folder / "progress" / "shards"
-    if not record.children():
-        (record / str(SHARDS_PER_PARTITION * state_partitions(folder.spark))).create()
-    return int(record.children()[0])
-
-
-class Limits(NamedTuple):
-    """The lifecycle's rules in microseconds, with infinity for a limit that is not set."""
-
-    patience: float
-    cutoff: float
-    max_retries: int
-    max_advances: int
-
-    @classmethod
-    def of(cls, rules: LifecycleRules) -> Limits:
-        """Convert ``rules``."""
-        patience = math.inf if rules.timeout_seconds is None else rules.timeout_seconds * SECOND
-        cutoff = math.inf if rules.cutoff is None else epoch_micros(rules.cutoff)
-        return cls(patience, cutoff, rules.max_retries, rules.max_advances)
-
-
-class Signal(NamedTuple):
-    """A start or an advance. Signals sort in the order in which they act."""
-
-    at: int
-    event_id: int
-    is_start: bool
-    rejects: bool
-    actor: str
-    local_id: str | None
-
-
-@dataclass
-class TrackedOrder:
-    """One order's progress, and the signals that it still holds back."""
-
-    limits: Limits
-    pedido_id: str
-    is_open: bool = False
-    local_id: str | None = None
-    estado: str | None = None
-    entered_at: int | None = None
-    seq: int = 0
-    retry_count: int = 0
-    held: list[Signal] = field(default_factory=list)
-
-    @classmethod
-    def restored(cls, limits: Limits, saved: list) -> TrackedOrder:
-        """The order that ``saved`` describes."""
-        *progress, held = saved
-        return cls(limits, *progress, [Signal(*signal) for signal in held])
-
-    def saved(self) -> list:
-        """All there is to remember, as plain values."""
-        identity = self.pedido_id, self.is_open, self.local_id
-        return [*identity, self.estado, self.entered_at, self.seq, self.retry_count, self.held]
-
-    @property
-    def is_under_way(self) -> bool:
-        """Whether the order needs to be remembered."""
-        return bool(self.held) or (self.is_open and not self.finished)
-
-    @property
-    def finished(self) -> bool:
-        """Whether the order has reached a final state."""
-        return self.estado in FINAL_STATES
-
-    @property
-    def next_due(self) -> float:
-        """When the next held signal acts or the order times out; infinite if never."""
-        return min(self._deadline, self.held[0].at if self.held else math.inf)
-
-    def receive(self, signals: Iterable[Signal]) -> None:
-        """Hold ``signals``, except repeats and those that could not act whatever else arrives."""
-        held = sorted({*self.held, *signals})
-        undecided = 0
-        if self.estado is None:
-            undecided = next((n for n, signal in enumerate(held, 1) if signal.is_start), len(held))
-        advances = [signal for signal in held[undecided:] if not signal.is_start]
-        self.held = held[:undecided] + advances[: self.limits.max_advances]
-
-    def settle(self, horizon: float) -> list[tuple]:
-        """Let everything that is due before ``horizon`` happen, and return the changes."""
-        due = [signal for signal in self.held if signal.at < horizon]
-        self.held = self.held[len(due) :]
-        changes = []
-        for signal in due:
-            if self.finished or signal.at > self._deadline:
-                break
-            changes.extend(self._act(signal))
-        if self._deadline < horizon:
-            changes.append(self._enter(FAILED, self._deadline, SYSTEM, "timeout"))
-        if self.finished:
-            self.held = []
-        return changes
-
-    @property
-    def _deadline(self) -> float:
-        if self.estado is None or self.finished:
-            return math.inf
-        deadline = self.entered_at + self.limits.patience
-        return deadline if deadline < self.limits.cutoff else math.inf
-
-    def _act(self, signal: Signal) -> Iterator[tuple]:
-        if self.estado is None:
-            if signal.is_start and self.is_open:
-                self.local_id = signal.local_id
-                yield self._enter(PLACED, signal.at, signal.actor, "start")
-        elif signal.rejects and self.estado in RETRY_MARKERS:
-            self.retry_count += 1
-            yield self._write(RETRY_MARKERS[self.estado], signal.at, SYSTEM_RETRY, "marker")
-            if self.retry_count > self.limits.max_retries:
-                yield self._enter(FAILED, signal.at, SYSTEM, "rejections")
-            else:
-                yield self._enter(self.estado, signal.at, signal.actor, "reentry")
-        else:
-            next_stage = STAGES[STAGES.index(self.estado) + 1]
-            yield self._enter(next_stage, signal.at, signal.actor, "advance")
-
-    def _enter(self, state: str, at: int, actor: str, cause: str) -> tuple:
-        self.estado, self.entered_at = state, at
-        return self._write(state, at, actor, cause)
-
-    def _write(self, state: str, at: int, actor: str, cause: str) -> tuple:
-        self.seq += 1
-        return self.pedido_id, self.seq, self.local_id, state, at, actor, self.retry_count, cause
-
-
-def _thin_out(max_advances: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop, before the shuffle, the signals that a chunk alone shows to be without effect.
-
-    Those are repeats, starts after a start, and advances beyond what an order can use. An order id
-    that is rerun all day shrinks to a few rows per chunk, instead of flooding one task.
-    """
-    for chunk in chunks:
-        chunk = chunk.drop_duplicates("event_id").sort_values(["at", "event_id"])
-        order, is_start = chunk["pedido_id"], chunk["is_start"]
-        starts = is_start.groupby(order, sort=False).cumsum()
-        advances = (~is_start & (starts > 0)).groupby(order, sort=False).cumsum()
-        yield chunk[(starts == 1).where(is_start, advances <= max_advances)]
-
-
-def _update_shard(
-    limits: Limits, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    remembered = json.loads(state.get[0]) if state.exists else []
-    restored = [TrackedOrder.restored(limits, saved) for saved in remembered]
-    orders = {order.pedido_id: order for order in restored}
-    for chunk in chunks:
-        chunk = chunk[chunk["pedido_id"].notna()]
-        for pedido_id, signals in _signals_by_order(chunk).items():
-            orders.setdefault(pedido_id, TrackedOrder(limits, pedido_id)).receive(signals)
-        for pedido_id in compress(chunk["pedido_id"], chunk["opens"]):
-            orders[pedido_id].is_open = True
-
-    horizon = state.getCurrentWatermarkMs() * 1000
-    changes = [change for order in orders.values() for change in order.settle(horizon)]
-    _remember(state, [order for order in orders.values() if order.is_under_way])
-    if changes:
-        yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
-
-
-def _signals_by_order(chunk: pd.DataFrame) -> dict[str, list[Signal]]:
-    signals = map(Signal, *[chunk[name].tolist() for name in Signal._fields])
-    by_order = defaultdict(list)
-    for pedido_id, signal in zip(chunk["pedido_id"], signals):
-        by_order[pedido_id].append(signal)
-    return by_order
-
-
-def _remember(state: GroupState, orders: list[TrackedOrder]) -> None:
-    """Store a shard's orders, and have Spark call again when the first of them is due."""
-    state.update((json.dumps([order.saved() for order in orders]),))
-    next_due = min((order.next_due for order in orders), default=math.inf)
-    if next_due < math.inf:
-        state.setTimeoutTimestamp(max(next_due // 1000, 1))
+        advances = entries.where(~is_start & in_time).select("pedido_id", *_SIGNAL)
+        deciding = lifecycle.deciding_signals(first_starts.union(advances), self.rules)
+        deciding = materialize_as_table(deciding)
+
+        changes = lifecycle.changes_of(deciding, self.rules).drop("event_id")
+        changes = materialize_as_table(changes.where((at >= since) & (at < until)))
+        finished = changes.where(F.col("estado").isin(*FINAL_STATES))
+        under_way = (
+            deciding.where(is_start | (at < until))
+            .join(finished, "pedido_id", "left_anti")
+            .select("pedido_id", *_SIGNAL, F.lit(True).alias("is_open"))
+        )
+        return changes, under_way.unionByName(advances.where(at >= until), allowMissingColumns=True)

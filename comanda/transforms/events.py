@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,21 @@ def is_late(max_delay_seconds: int = MAX_DELAY_SECONDS) -> Column:
     return times.micros_between("ts", "arrived_at") > max_delay_seconds * times.SECOND
 
 
-def route() -> Column:
+def source_name(name: str, source_prefix: str = "") -> str:
+    """What a source is called on the bus: ``<prefix>.<name>``, or without a prefix its name."""
+    return f"{source_prefix.removesuffix('.')}.{name}" if source_prefix else name
+
+
+def comes_from(names: Sequence[str], source_prefix: str = "") -> Column:
+    """Whether an event has one of the named sources."""
+    return F.col("source").isin(*[source_name(name, source_prefix) for name in names])
+
+
+def route(source_prefix: str = "") -> Column:
     """Where an event goes: start, advance, no_order_id or unrouted."""
-    source, event_type = F.col("source"), F.col("event_type")
-    starts = (source == START_SOURCE) & (event_type == START_TYPE)
-    advances = source.isin(*ADVANCE_SOURCES) & event_type.isin(*ADVANCE_TYPES)
+    event_type = F.col("event_type")
+    starts = comes_from([START_SOURCE], source_prefix) & (event_type == START_TYPE)
+    advances = comes_from(ADVANCE_SOURCES, source_prefix) & event_type.isin(*ADVANCE_TYPES)
     return first_applying(
         {
             "unrouted": ~(starts | advances),
@@ -53,26 +64,28 @@ def route() -> Column:
     )
 
 
-def is_routed() -> Column:
+def is_routed(source_prefix: str = "") -> Column:
     """Whether an event starts or advances an order."""
-    return route().isin("start", "advance")
+    return route(source_prefix).isin("start", "advance")
 
 
-def routed(events: DataFrame) -> DataFrame:
+def routed(events: DataFrame, source_prefix: str = "") -> DataFrame:
     """Each event once, with its ``route``, its default status and whether it ``is_late``."""
+    status = F.coalesce("status", F.lit(ACCEPTED))
     return events.dropDuplicates(["event_id"]).withColumns(
-        {"route": route(), "status": F.coalesce("status", F.lit(ACCEPTED)), "is_late": is_late()}
+        {"route": route(source_prefix), "status": status, "is_late": is_late()}
     )
 
 
-def judge_actions(requests: DataFrame) -> DataFrame:
+def judge_actions(requests: DataFrame, source_prefix: str = "") -> DataFrame:
     """Every staff, customer or manual action as an event, or refused for a missing value."""
     action = F.col("route")
     is_manual = action == MANUAL_ROUTE
     detail = json_values.as_object(body_field("detail"))
     default_actor = F.when(action == "order_confirm", "CLIENTE")
+    sources = {name: source_name(pair[0], source_prefix) for name, pair in ACTION_EVENTS.items()}
     standard = {
-        "source": translated(action, {name: pair[0] for name, pair in ACTION_EVENTS.items()}),
+        "source": translated(action, sources),
         "event_type": translated(action, {name: pair[1] for name, pair in ACTION_EVENTS.items()}),
         "order_id": body_text("order_id"),
         "empleado_id": first_non_empty(body_text("empleado_id"), default_actor),

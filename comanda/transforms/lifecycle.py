@@ -20,7 +20,6 @@ from comanda.functions import times
 from comanda.functions.numbers import money_sum
 from comanda.functions.rules import first_applying, holds, translated
 from comanda.operators.joins import skew_join
-from comanda.operators.keyed import with_keys
 from comanda.session import materialize
 from comanda.sources.tables import ORDERS
 from comanda.transforms import events as bus
@@ -56,7 +55,7 @@ NOTICE_MESSAGES = {
 
 @dataclass(frozen=True)
 class LifecycleRules:
-    """The limits of the lifecycle."""
+    """The limits of the lifecycle, and the events that it listens to."""
 
     timeout_seconds: int | None = 900
     """How long an order may wait in a stage. An event right on the deadline is in time."""
@@ -64,6 +63,8 @@ class LifecycleRules:
     """How many rejections an order survives, in kitchen and delivery together."""
     cutoff: datetime | None = None
     """Events and deadlines at or after this instant do not count."""
+    source_prefix: str = ""
+    """What the names of the events' sources begin with, before a dot."""
 
     def __post_init__(self) -> None:
         if self.max_retries < 0 or (self.timeout_seconds or 0) < 0:
@@ -81,8 +82,9 @@ class LifecycleRules:
 
 def signals(events: DataFrame, rules: LifecycleRules) -> DataFrame:
     """The starts and advances before the cutoff, cut down to what the lifecycle looks at."""
-    is_start = bus.route() == "start"
-    return events.where(bus.is_routed() & rules.before_cutoff(F.col("ts"))).select(
+    is_start = bus.route(rules.source_prefix) == "start"
+    is_routed = bus.is_routed(rules.source_prefix)
+    return events.where(is_routed & rules.before_cutoff(F.col("ts"))).select(
         F.col("order_id").alias("pedido_id"),
         "ts",
         "event_id",
@@ -95,7 +97,12 @@ def signals(events: DataFrame, rules: LifecycleRules) -> DataFrame:
 
 def replay(events: DataFrame, rules: LifecycleRules) -> DataFrame:
     """The changes of every order, from events in any order and with any repeats."""
-    steps = _with_retries(_deciding_signals(signals(events, rules), rules))
+    return changes_of(deciding_signals(signals(events, rules), rules), rules).drop("event_id")
+
+
+def changes_of(deciding: DataFrame, rules: LifecycleRules) -> DataFrame:
+    """The changes that ``deciding_signals`` cause, each with the latest ``event_id`` so far."""
+    steps = _with_retries(deciding)
 
     in_order = Window.partitionBy("pedido_id").orderBy("ts", "event_id")
     retries, is_retry = F.col("retry_count"), F.col("is_retry")
@@ -123,17 +130,18 @@ def replay(events: DataFrame, rules: LifecycleRules) -> DataFrame:
     return (
         steps.withColumn("ignored", holds(ended_before))
         .where(~F.col("ignored"))
-        .select("pedido_id", "local_id", "retry_count", F.inline(written))
+        .select("pedido_id", "local_id", "retry_count", "event_id", F.inline(written))
         .where(F.col("seq").isNotNull())
-        .select("pedido_id", "seq", "local_id", "estado", "ts", "empleado", "retry_count", "cause")
+        .select(*[column.split()[0] for column in CHANGE_SCHEMA.split(",")], "event_id")
     )
 
 
-def _deciding_signals(all_signals: DataFrame, rules: LifecycleRules) -> DataFrame:
+def deciding_signals(all_signals: DataFrame, rules: LifecycleRules) -> DataFrame:
     """Each order's first start, as ``number`` 0, and the advances after it that could act.
 
     No later advance can matter, and Spark applies the limit within each task before it shuffles.
     So an order id with millions of events reaches its window as a handful of rows per task.
+    Copies of an event share its place, and are dropped only among those few.
     """
     turn = F.struct("ts", "event_id")
     first_starts = (
@@ -142,14 +150,15 @@ def _deciding_signals(all_signals: DataFrame, rules: LifecycleRules) -> DataFram
         .agg(F.min(F.struct(turn.alias("started"), "local_id")).alias("start"))
         .select("pedido_id", "start.*")
     )
-    once = all_signals.drop("local_id").distinct()
     counts = F.when(F.col("is_start"), turn == F.col("started")).otherwise(turn > F.col("started"))
-    place = F.row_number().over(Window.partitionBy("pedido_id").orderBy("ts", "event_id"))
+    in_order = Window.partitionBy("pedido_id").orderBy("ts", "event_id")
     return (
-        skew_join(once, first_starts, ["pedido_id"], salt_by=["event_id"])
+        skew_join(all_signals.drop("local_id"), first_starts, ["pedido_id"], salt_by=["event_id"])
         .where(counts)
-        .withColumn("place", place)
+        .withColumn("place", F.dense_rank().over(in_order))
         .where(F.col("place") <= 1 + rules.max_advances)
+        .withColumn("is_repeat", F.lag("place").over(in_order).eqNullSafe(F.col("place")))
+        .where(~F.col("is_repeat"))
         .withColumn("number", F.col("place") - 1)
     )
 
@@ -230,7 +239,8 @@ def corrected_orders(events: DataFrame, rules: LifecycleRules) -> DataFrame:
     Only the orders that have a late event are replayed. The lifecycle bounds the number of changes
     of an order, so they can be compared as arrays.
     """
-    late = events.where(bus.is_late() & bus.is_routed()).select("order_id").distinct()
+    late = events.where(bus.is_late() & bus.is_routed(rules.source_prefix))
+    late = late.select("order_id").distinct()
     affected = materialize(skew_join(events, late, ["order_id"], "left_semi", salt_by=["event_id"]))
 
     def course(counted: DataFrame, name: str) -> DataFrame:
@@ -334,8 +344,7 @@ def dashboard_movements(changes: DataFrame, orders: DataFrame) -> DataFrame:
     """
     delivered = F.col("estado") == DELIVERED
     started, picked_up = F.count_if(F.col("seq") == 1), F.count_if(F.col("seq") == 2)
-    costs = with_keys(orders.select(*ORDERS.key, "costo"), changes.where(delivered), ORDERS.key)
-    valued = changes.join(costs, list(ORDERS.key), "left")
+    valued = changes.join(orders.select(*ORDERS.key, "costo"), list(ORDERS.key), "left")
     return valued.groupBy("local_id").agg(
         started.alias("total_pedidos"),
         (started - picked_up).alias("pendientes"),

@@ -77,3 +77,18 @@ def token_for(name: str, role: str) -> dict:
         "rol": role,
         "expires": "2030-01-01 00:00:00",
     }
+
+
+def event(number: int, seconds: float, kind: str, order: str, delay: float = 0) -> dict:
+    """A bus event that creates (C), advances (A) or rejects (R) an order."""
+    return {
+        "event_id": number,
+        "ts": at(seconds),
+        "arrived_at": at(seconds + delay),
+        "source": "pedidos" if kind == "C" else "cocina",
+        "event_type": "CrearPedido" if kind == "C" else "Empaquetado",
+        "order_id": order,
+        "local_id": f"L{number}",
+        "empleado_id": f"E{number}",
+        "status": "RECHAZADO" if kind == "R" else None,
+    }

@@ -1,71 +1,78 @@
-"""The live tracker's state machine, under any arrival order and any batch boundaries."""
+"""The live tracker under any arrival order and batch boundaries, and the size of its state."""
 
 from __future__ import annotations
 
-import json
+import random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from comanda.functions.times import SECOND, epoch_micros
-from comanda.streaming.feeds import END_OF_LOG
-from comanda.streaming.tracker import Limits, Signal, TrackedOrder
+from comanda.functions.times import epoch_micros
+from comanda.sources.folders import Folder
+from comanda.sources.tables import EVENTS
+from comanda.streaming import feeds, jobs
+from comanda.streaming.feeds import Inbox, drain, periods_of
+from comanda.streaming.sinks import ChangeLog
+from comanda.streaming.tracker import track_orders
 from comanda.transforms.lifecycle import LifecycleRules
 from tests.brute_force import events as expected
-from tests.support.datasets import at
-
-LIMITS = Limits.of(LifecycleRules(cutoff=expected.CUTOFF))
-
-# Each step is a kind of event, its gap to the one before, its delay, and whether a batch ends.
-STEPS = st.lists(
-    st.tuples(
-        st.sampled_from("CAARR"),
-        st.sampled_from([0, 1, 60, 60, 900, 901]),
-        st.sampled_from([0, 30, 600]),
-        st.booleans(),
-    ),
-    max_size=25,
-)
-
-
-@settings(max_examples=500, deadline=None, database=None)
-@given(STEPS)
-def test_any_arrival_gives_the_replayed_changes(steps):
-    events, arrivals, now = [], [], 0
-    for number, (kind, gap, delay, ends_batch) in enumerate(steps):
-        now += gap
-        events.append(
-            {
-                "event_id": number,
-                "ts": at(now),
-                "source": "pedidos" if kind == "C" else "cocina",
-                "event_type": "CrearPedido" if kind == "C" else "Empaquetado",
-                "order_id": "o",
-                "local_id": f"L{number}",
-                "empleado_id": f"E{number}",
-                "status": "RECHAZADO" if kind == "R" else None,
-            }
-        )
-        signal = Signal(
-            epoch_micros(at(now)), number, kind == "C", kind == "R", f"E{number}", f"L{number}"
-        )
-        arrivals.append((now + delay, signal, ends_batch))
-
-    order, changes = TrackedOrder(LIMITS, "o"), []
-    for arrival, signal, ends_batch in sorted(arrivals):
-        order.receive([signal, signal])
-        order.is_open |= signal.is_start
-        if ends_batch:
-            changes += order.settle(epoch_micros(at(arrival - 601)))
-            order = TrackedOrder.restored(LIMITS, json.loads(json.dumps(order.saved())))
-    changes += order.settle(END_OF_LOG)
-
-    replayed = expected.flat(expected.runs(events))
-    assert changes == [tuple({**row, "ts": epoch_micros(row["ts"])}.values()) for row in replayed]
-    assert not order.is_under_way
-
-
-def test_an_order_that_is_rerun_all_day_holds_few_signals():
-    order = TrackedOrder(LIMITS, "monitor", is_open=True)
-    order.receive(Signal(n * SECOND, n, n % 7 == 0, False, "MONITOR", "L") for n in range(50_000))
-    assert len(order.held) == 1 + LIMITS.max_advances
+from tests.support.compare import assert_same_rows, columns_of
+from tests.support.datasets import at, event, write_dataset
+
+
+def states(out) -> list:
+    """What the tracker remembered after each move of its horizon."""
+    folders = (out / "progress/open_orders/settled").glob("[0-9]*")
+    return sorted(folders, key=lambda folder: int(folder.name.split("_")[0]))
+
+
+def test_any_arrival_gives_the_replayed_changes(spark, tmp_path, out):
+    draw, log = random.Random(0), []
+    for order in range(1500):
+        now = 60 * draw.randrange(300)
+        for _ in range(draw.randint(0, 25)):
+            now += draw.choice([0, 1, 60, 60, 60, 900, 901])
+            kind, delay = draw.choice("CAAARR"), draw.choice([0, 30, 600])
+            log += [event(len(log), now, kind, f"o{order}", delay)] * draw.randint(1, 2)
+    data = write_dataset(tmp_path / "data", order_events=log)
+    changes = jobs.order_lifecycle_stream(spark, data.path, out, deliveries=6)
+    assert_same_rows(changes, expected.order_lifecycle_stream(data))
+
+    sizes = [pq.read_table(state).num_rows for state in states(out)]
+    assert len(sizes) == 6 and max(sizes) < len(log) / 10 and sizes[-1] == 0
+
+
+def test_floods_for_finished_and_unstarted_ids_stay_spread_out(spark, tmp_path, out):
+    folder = Folder(spark, str(out))
+    inbox, changes = Inbox(folder / "inbox", EVENTS), ChangeLog(folder / "changes")
+
+    def deliver(name: str, events, complete_until: int) -> None:
+        inbox.deliver(name, events)
+        inbox.mark_complete(epoch_micros(at(complete_until)))
+        drain(spark, [track_orders(inbox, LifecycleRules(), folder, changes.apply)])
+
+    log = [event(-1, 0, "C", "finished"), event(-2, 5000, "C", "finished")]
+    starts = EVENTS.read(spark, write_dataset(tmp_path / "data", order_events=log).path)
+    deliver("first", starts.where("event_id = -1"), 2000)
+    advance = {name: F.lit(value) for name, value in event(0, 5001, "R", "").items()}
+    order = F.when(F.col("id") % 2 == 0, "finished").otherwise("unstarted")
+    flood = spark.range(0, 1_000_000, numPartitions=8)
+    flood = flood.withColumns({**advance, "event_id": F.col("id"), "order_id": order}).drop("id")
+    deliver("flood", flood.unionByName(starts.where("event_id = -2")), 5002)
+    deliver("nothing", starts.limit(0), 9000)
+
+    assert sorted(columns_of(changes.read(), "seq", "cause")) == [(1, "start"), (2, "timeout")]
+    before, flooded, after = (
+        [pq.read_metadata(part).num_rows for part in state.glob("part-*")] for state in states(out)
+    )
+    assert sum(before) == sum(after) == 0
+    assert sum(flooded) == 1_000_000 and max(flooded) <= 500_000
+
+
+def test_a_long_log_is_delivered_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "MAX_DELIVERY_ROWS", 100)
+    log = [event(n, n / 10, "A", "o") for n in range(950)] + [event(-1, -(10**9), "A", "o")]
+    events = EVENTS.read(spark, write_dataset(tmp_path, order_events=log).path)
+    parts = periods_of(events, "arrived_at", 2)
+    sizes = [period.rows_of(events, "arrived_at").count() for period in parts]
+    assert sum(sizes) == len(log) and max(sizes) <= 100 and len(sizes) <= 20
