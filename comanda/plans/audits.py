@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comanda.periods import PERIOD_END
+from comanda.session import materialize
 from comanda.sources.tables import (
     EMPLOYEES,
+    EVENTS,
     HISTORY,
     LOADABLE_TABLES,
     ORDERS,
@@ -18,7 +22,9 @@ from comanda.sources.tables import (
     USERS,
     read_tables,
 )
-from comanda.transforms import document_rules, quality, requests
+from comanda.transforms import document_rules, quality, requests, roster
+from comanda.transforms.action_audit import audited_actions
+from comanda.transforms.lifecycle import LifecycleRules
 
 
 def token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +37,18 @@ def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.access_decisions(*read_tables(spark, data_dir, REQUESTS, TOKENS, USERS))
 
 
+def order_action_audit(
+    spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END, source_prefix: str = ""
+) -> DataFrame:
+    """Whether each action fitted the order's stage, and its actor then worked at the store."""
+    log, tokens, employees = read_tables(spark, data_dir, REQUESTS, TOKENS, EMPLOYEES)
+    judged = roster.judge_in_turn(log, tokens, employees)
+    accepted = materialize(judged.where(judged["outcome"].isin(*roster.ACCEPTED)).drop("body"))
+    staff_history = materialize(roster.versions(employees, accepted))
+    rules = LifecycleRules(cutoff=cutoff, source_prefix=source_prefix)
+    return audited_actions(EVENTS.read(spark, data_dir), staff_history, rules)
+
+
 def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many references between the stored tables point to nothing."""
     tables = read_tables(spark, data_dir, ORDERS, HISTORY, PRODUCTS, EMPLOYEES, USERS, STORES)
