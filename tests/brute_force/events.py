@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from operator import itemgetter
 
 from tests.brute_force import values as v
+from tests.brute_force.requests import staff_roster_history
 from tests.support.datasets import Dataset
 
 CUTOFF = datetime(2025, 5, 26, tzinfo=v.UTC)
@@ -118,6 +119,37 @@ def order_lifecycle_stream(data: Dataset) -> list[dict]:
     return flat(runs(on_time(data)))
 
 
+def order_action_audit(data: Dataset) -> Iterator[dict]:
+    staff = v.grouped(staff_roster_history(data), itemgetter("local_id", "dni"))
+    usable = [e for e in all_events(data) if route(e) in ("start", "advance") and e["ts"] < CUTOFF]
+    acted = {}
+    for event in sorted(usable, key=itemgetter("ts", "event_id")):
+        ts, earlier = event["ts"], acted.setdefault(event["order_id"], [])
+        changes = [c for c in flat(runs(earlier)) if c["cause"] != "timeout" or c["ts"] < ts]
+        state, store = (changes[-1]["estado"], changes[-1]["local_id"]) if changes else (None, None)
+        if state not in ENDS and (route(event) == "start") == (state is None):
+            earlier.append(event)
+        if route(event) == "start":
+            continue
+        fits = dict(zip(PATH, ADVANCES)).get(state) == event["event_type"]
+        verdicts = {None: "not_started", **dict.fromkeys(ENDS, "after_end")}
+        is_checked = store is not None and event["source"] != "cliente"
+        roles = [
+            row["role"]
+            for row in staff.get((store, event["empleado_id"]), [])
+            if is_checked and (row["valid_from"] or ts) <= ts < (row["valid_to"] or CUTOFF)
+        ]
+        yield {
+            "event_id": event["event_id"],
+            "pedido_id": event["order_id"],
+            "local_id": store,
+            "found_estado": state,
+            "verdict": verdicts.get(state, "in_step" if fits else "wrong_step"),
+            "on_staff": bool(roles) if is_checked else None,
+            "staff_role": roles[0] if roles else None,
+        }
+
+
 def order_retries(data: Dataset) -> Iterator[dict]:
     for run in runs(all_events(data)):
         if markers := [change for change in run if change["cause"] == "marker"]:

@@ -56,6 +56,24 @@ def loaded(data: Dataset, table: str) -> list[dict]:
     return [document for verdict, document in _judged(data) if v.pick(verdict, *wanted) == wanted]
 
 
+def table_reload(data: Dataset) -> Iterator[dict]:
+    judged = bulk_load_tables(data)
+    for table, key in KEYS.items():
+        before, after = set(v.by_key(data[table], *key)), set(v.by_key(loaded(data, table), *key))
+        outcomes = [row["outcome"] for row in judged if row["table_name"] == table]
+        yield {
+            "table_name": table,
+            "rows_before": len(before),
+            "rows_after": len(after),
+            "keys_kept": len(before & after),
+            "keys_added": len(after - before),
+            "keys_removed": len(before - after),
+            "bad_files": outcomes.count("bad_file"),
+            "refused": outcomes.count("refused"),
+            "superseded": outcomes.count("superseded"),
+        }
+
+
 def initial_load_to_report(data: Dataset) -> Iterator[dict]:
     for store, orders in v.grouped(loaded(data, "pedidos"), itemgetter("local_id")).items():
         costs = [cost for order in orders if (cost := v.money(order.get("costo"))) is not None]
@@ -215,6 +233,18 @@ def _double(value: object) -> float | None:
     return None if v.number(value) is None else float(value)
 
 
+def newest_exported(data: Dataset, table: str) -> list[dict]:
+    lines = [row for row in data["export_lines"] if row["table_name"] == table]
+    newest = max((row["snapshot"] for row in lines), default=None)
+    lines = sorted((row["line_id"], row["line"]) for row in lines if row["snapshot"] == newest)
+    rows = [
+        {name: v.text(each.get(name)) for name in (*KEYS[table], *HISTORY_TEXTS)}
+        | {"costo": _double(each.get("costo"))}
+        for each in _objects([line for _, line in lines])
+    ]
+    return [row for key, row in v.by_key(rows, *KEYS[table]).items() if None not in key]
+
+
 def register_export_tables(data: Dataset) -> Iterator[dict]:
     for table in ("pedidos", "historial_estados"):
         files = snapshots(data, table)

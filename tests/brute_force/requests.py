@@ -276,7 +276,7 @@ def product_image_ingest(data: Dataset) -> Iterator[dict]:
             )
 
 
-def product_intake(data: Dataset) -> Iterator[dict]:
+def product_intake(data: Dataset, categories=v.CATEGORIES) -> Iterator[dict]:
     required = {"local_id", "nombre", "precio", "categoria", "stock", "imagen_b64", "file_type"}
     for call in calls(data, "product_create"):
         body, price = call.body, call.body.get("precio")
@@ -297,7 +297,7 @@ def product_intake(data: Dataset) -> Iterator[dict]:
             "bad_local_id": not product["local_id"],
             "bad_precio": product["precio"] is None or price < 0,
             "bad_descripcion": not isinstance(body.get("descripcion"), str | None),
-            "bad_categoria": product["categoria"] not in v.CATEGORIES,
+            "bad_categoria": product["categoria"] not in categories,
             "bad_stock": product["stock"] is None or product["stock"] < 0,
         }
         fault = next((name for name, applies in faults.items() if applies), None)
@@ -369,6 +369,29 @@ def asset_cleanup_manifest(data: Dataset) -> Iterator[dict]:
             yield {"bucket": bucket, "object_key": key, **counts}
 
 
+def catalog_flow_end_to_end(data: Dataset) -> Iterator[dict]:
+    products = v.by_key(data["productos"], *PRODUCT_KEY)
+    menu = [row["categoria"] for row in products.values() if row["categoria"] is not None]
+    patches = {call.id: patch for call, _, patch in _product_patches(data)}
+
+    def image_of(row: dict) -> tuple[str, str]:
+        return _object_behind(row["imagen_url"] or row["image_url"] or "")
+
+    removed = set()
+    for call in calls(data, "product_update", "product_delete"):
+        key = call.key(PRODUCT_KEY)
+        if call.route == "product_delete" and call.manages and key in products:
+            removed.add(image_of(products.pop(key)))
+        products.get(key, {}).update(patches.get(call.id, {}))
+
+    shown = (*PRODUCT_KEY, "request_id", "nombre", "categoria", "precio", "stock", "object_key")
+    for row in products.values():
+        yield {**v.pick(row, *shown), "image_lost": all(image_of(row)) and image_of(row) in removed}
+    for row in product_intake(data, menu):
+        if row["outcome"] == "created":
+            yield {**v.pick(row, *shown), "image_lost": False}
+
+
 def product_lookup(data: Dataset) -> Iterator[dict]:
     products = v.by_key(data["productos"], *PRODUCT_KEY)
     for call in calls(data, "product_get"):
@@ -472,6 +495,35 @@ def employee_patch_merge(data: Dataset) -> list[dict]:
     return list(employees.values())
 
 
+def staff_roster_history(data: Dataset) -> list[dict]:
+    fields, still_open = ("nombre", "apellido", "role"), {"valid_to": None, "ended_by": None}
+    stored = [{**row, "version": 0, "valid_from": None, **still_open} for row in data["empleados"]]
+    current, numbers = v.by_key(stored, *EMPLOYEE_KEY), Counter()
+    history = list(current.values())
+    hirings = {row["request_id"]: row for row in employee_registration(data) if row["dni"]}
+
+    def begin(row: dict, ts: datetime) -> None:
+        key = row["local_id"], row["dni"]
+        numbers[key] += 1
+        values = v.pick(row, *EMPLOYEE_KEY, *fields)
+        current[key] = {**values, "version": numbers[key], "valid_from": ts, **still_open}
+        history.append(current[key])
+
+    for call in calls(data, "employee_create", "employee_update", "employee_delete"):
+        hired, key = hirings.get(call.id), call.key(EMPLOYEE_KEY)
+        if hired and (hired["local_id"], hired["dni"]) not in current:
+            begin(hired, call.ts)
+        if call.route == "employee_create" or not (call.manages and call.email and key in current):
+            continue
+        edited = current[key] | {name: call.text(name) for name in fields if call.text(name)}
+        if call.route == "employee_delete":
+            current.pop(key).update(valid_to=call.ts, ended_by="delete")
+        elif call.body.get("role", "Cocinero") in v.STAFF_ROLES and edited != current[key]:
+            current[key].update(valid_to=call.ts, ended_by="update")
+            begin(edited, call.ts)
+    return history
+
+
 def _sign_up(call: Call) -> tuple[str | None, dict | None]:
     user = {name: v.stripped(call.body.get(name)) for name in ("correo", "nombre", "role")}
     if not all([*user.values(), call.text("contrasena")]):
