@@ -58,6 +58,8 @@ def datasets(tmp_path_factory: pytest.TempPathFactory):
 
     def named(name: str) -> Dataset:
         if name != "empty" and not name.startswith("seed-"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
             return Dataset(str(Path(os.environ["TEST_DATA_DIR"]) / name))
         if name not in built:
             tables = {} if name == "empty" else odd_tables(int(name.removeprefix("seed-")))
