@@ -6,8 +6,8 @@ So the sets are first dealt into overlapping blocks such that every similar pair
 1. Equal sets collapse into one, so a flood of copies costs no more than a single document.
 2. Each set posts a prefix of its shingles, in a global order that puts boilerplate last. Similar
    sets must share posted shingles.
-3. A shingle posted by several sets sends them to the block named after the first of them. Sets
-   that share nothing, the great majority, go nowhere.
+3. A shingle posted by several sets sends them to the block named after one of them. Sets that
+   share nothing, the great majority, go nowhere.
 4. A block too large for a task is cut into parts, and each pair of parts becomes a cell.
 
 In each cell, ``signature_tree`` finds the similar pairs. A pair that meets in several blocks counts
@@ -201,7 +201,7 @@ def _sketches_and_classes(texts: DataFrame, similarity: Similarity) -> tuple[Dat
     fields = "n_shingles long, digest binary, prefix array<long>, ignorable long"
     sketched = annotate(texts, F.col("text"), fields, compute).drop("text")
     sketches = materialize_as_table(sketched.withColumn("node", F.monotonically_increasing_id()))
-    first = F.min(F.struct("key", "node", "ignorable"))
+    first = F.min(F.struct("key", "node", "n_shingles", "ignorable"))
     classes = (
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
@@ -249,8 +249,8 @@ def _commonness(texts: DataFrame, shingle_words: int) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(levels)
 
 
-def _memberships(sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes that may have a link, each with the ``blocks`` in which to look for it."""
+def _shared_postings(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """The posted shingles that a distinct set shares with others and may not ignore."""
     copied = classes.where(F.col("copies") > 1).select("digest", F.col("node").alias("original"))
     copies = sketches.join(copied, "digest").where(F.col("node") != F.col("original"))
     postings = rows_except(sketches, F.col("node"), copies.select("node")).select(
@@ -258,20 +258,34 @@ def _memberships(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     )
     shared = materialize_as_table(
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("block"))
+        .agg(F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle", "block")))
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
     needed = (F.size("by_rarity") - F.col("ignorable")).cast("int")
-    return (
+    return materialize_as_table(
         postings.join(shared, "shingle")
         .groupBy("node")
         .agg(by_rarity.alias("by_rarity"))
         .join(classes, "node")
         .where(needed > 0)
-        .withColumn("blocks", F.array_distinct(F.slice("by_rarity", 1, needed)["block"]))
-        .select("key", "node", "copies", "blocks")
+        .select("node", needed.alias("reach"), F.inline(F.slice("by_rarity", 1, needed)))
+    )
+
+
+def _memberships(postings: DataFrame) -> DataFrame:
+    """``(node, blocks)``: where each set looks for its links.
+
+    A shingle's block is that of its holder with the most shared shingles, so that the sets of a
+    cluster meet in few blocks and are copied seldom.
+    """
+    leaders = materialize_as_table(
+        postings.groupBy("shingle")
+        .agg(F.max(F.struct("reach", "node"))["node"].alias("block"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
     )
+    blocks = F.collect_set("block").alias("blocks")
+    return postings.join(leaders, "shingle").groupBy("node").agg(blocks)
 
 
 def _cells(
@@ -279,7 +293,9 @@ def _cells(
 ) -> GroupedData:
     """The full sets of the blocks' members, grouped into cells of one or two bounded parts."""
     members = materialize_as_table(
-        _memberships(sketches, classes).join(sketches.select("node", "n_shingles"), "node")
+        _memberships(_shared_postings(sketches, classes))
+        .join(classes, "node")
+        .select("key", "node", "copies", "n_shingles", "blocks")
     )
     seats = members.select("key", "node", "n_shingles", F.explode("blocks").alias("block"))
     share = F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / PART_SETS))
