@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from comanda.llm.batches import annotate, chunks, list_array, map_batches, text_of
-from comanda.llm.membership import row_key, rows_among, rows_except
+from comanda.llm.membership import bloom_filter, may_contain, row_key, rows_among, rows_except
 from comanda.llm.signature_tree import common_bits, shared_token_bitmaps, similar_sets
 from comanda.llm.words import shingle_sets
 from comanda.operators.graph import connected_components
@@ -253,14 +253,23 @@ def _shared_postings(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     """The posted shingles that a distinct set shares with others and may not ignore."""
     copied = classes.where(F.col("copies") > 1).select("digest", F.col("node").alias("original"))
     copies = sketches.join(copied, "digest").where(F.col("node") != F.col("original"))
-    postings = rows_except(sketches, F.col("node"), copies.select("node")).select(
-        "node", F.explode("prefix").alias("shingle")
-    )
+    distinct = rows_except(sketches, F.col("node"), copies.select("node")).select("node", "prefix")
     shared = materialize_as_table(
-        postings.groupBy("shingle")
+        distinct.select(F.explode("prefix").alias("shingle"))
+        .groupBy("shingle")
         .agg(F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
+    maybe_shared = bloom_filter(shared.select("shingle"))
+
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            shingles = batch["prefix"].flatten().to_numpy()
+            nodes = np.repeat(batch["node"].to_numpy(), batch["prefix"].value_lengths().to_numpy())
+            passed = may_contain(maybe_shared.value, shingles)
+            yield pa.record_batch({"node": nodes[passed], "shingle": shingles[passed]})
+
+    postings = map_batches(distinct, sieve, "node long, shingle long")
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
     needed = (F.size("by_rarity") - F.col("ignorable")).cast("int")
     return materialize_as_table(
