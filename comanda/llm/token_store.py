@@ -58,8 +58,8 @@ def write_token_store(
     new.
 
     A null or empty text is ``end_id`` alone, and a long one runs over many blocks. Every row is
-    written, repeated or not: equal ids are ordered by text, and null ids come last. Other columns
-    are ignored, and an empty table gives an empty store.
+    written, repeated or not: equal ids are ordered by the CRC-32 of their text, and
+    null ids come last. Other columns are ignored, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -133,7 +133,7 @@ def _in_shards(texts: DataFrame, shard_text_bytes: int) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     busy = min(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / (1 << 20)))
     shards = min(max(math.ceil(total / shard_text_bytes), busy), MAX_SHARDS)
-    order = F.asc_nulls_last("doc_id"), F.col("text"), F.col("origin")
+    order = F.asc_nulls_last("doc_id"), F.crc32(F.col("text").cast("binary")), F.col("origin")
     return (
         texts.withColumn("origin", F.spark_partition_id())
         .repartitionByRange(shards, *order)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +20,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 def encoded(rows, path: str, end_id: int) -> list[tuple]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode()))
+    ordered = sorted(
+        rows, key=lambda row: (row[0] is None, row[0] or 0, zlib.crc32((row[1] or "").encode()))
+    )
     texts = [row[1] or "" for row in ordered]
     ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for text in texts]
     starts = accumulate(map(len, ids), initial=0)
