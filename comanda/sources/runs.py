@@ -56,5 +56,6 @@ def resumable[Job: Callable](*tables: Table) -> Callable[[Job], Job]:
 
 def _state_of(spark: SparkSession, paths: Iterable[str]) -> int | None:
     """A hash of the names, sizes and modification times of the files under ``paths``."""
-    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    present = [path for path in paths if Folder(spark, path).exists()]
+    files = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

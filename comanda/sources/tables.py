@@ -123,6 +123,21 @@ EVENTS = Table(
         status=_TEXT,
     ),
 )
+# Optional: events about orders that are only requested, which name them by their request.
+NEW_ORDER_EVENTS = Table(
+    "new_order_events",
+    ("event_id",),
+    _struct(
+        event_id=_LONG,
+        ts=_TIME,
+        arrived_at=_TIME,
+        source=_TEXT,
+        event_type=_TEXT,
+        request_id=_LONG,
+        empleado_id=_TEXT,
+        status=_TEXT,
+    ),
+)
 REQUESTS = Table(
     "api_requests",
     ("request_id",),

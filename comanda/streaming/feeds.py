@@ -7,7 +7,7 @@ while no events come, and a sender with a wrong clock cannot push the watermark
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise

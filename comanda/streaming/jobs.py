@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from comanda.periods import PERIOD_END
-from comanda.sources.folders import output_folder
+from comanda.sources.folders import Folder, output_folder
 from comanda.sources.runs import resumable
 from comanda.sources.tables import (
     EVENTS,
     HISTORY,
+    NEW_ORDER_EVENTS,
     ORDERS,
     PRODUCTS,
     REQUESTS,
@@ -38,7 +39,7 @@ from comanda.streaming.feeds import (
     play_log,
 )
 from comanda.streaming.keepers import CatalogKeeper, DashboardKeeper, OrderKeeper, WindowKeeper
-from comanda.streaming.order_flow import OrderFlow
+from comanda.streaming.order_flow import OrderFlow, as_bus_events
 from comanda.streaming.sinks import ChangeLog, Outbox, WorkQueues
 from comanda.streaming.tracker import track_orders
 from comanda.transforms import catalog, events
@@ -263,7 +264,7 @@ def catalog_change_stream(
     return keeper.products().select(*PRODUCTS.key, *catalog.PATCH_FIELDS)
 
 
-@resumable(REQUESTS, EVENTS, TOKENS, ORDERS, HISTORY, PRODUCTS)
+@resumable(REQUESTS, EVENTS, NEW_ORDER_EVENTS, TOKENS, ORDERS, HISTORY, PRODUCTS)
 def order_flow_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -272,12 +273,17 @@ def order_flow_end_to_end(
     cutoff: datetime = PERIOD_END,
     source_prefix: str = "",
 ) -> DataFrame:
-    """Run the whole live system over the request and event logs, and summarise every order."""
+    """Run the whole live system over the request and event logs, and summarise every order.
+
+    If the data folder has ``new_order_events``, they move on the orders that the requests create.
+    """
     folder = output_folder(spark, out, "order_flow_end_to_end")
     tables = read_tables(spark, data_dir, TOKENS, ORDERS, HISTORY, PRODUCTS)
     flow = OrderFlow(folder, *tables, LifecycleRules(cutoff=cutoff, source_prefix=source_prefix))
     requests, bus_events = read_tables(spark, data_dir, REQUESTS, EVENTS)
     requests = requests.where(F.col("route").isin(*flow.ROUTES))
+    if Folder(spark, NEW_ORDER_EVENTS.path(data_dir)).exists():
+        bus_events = bus_events.union(as_bus_events(NEW_ORDER_EVENTS.read(spark, data_dir)))
     front_desk, back_office = flow.front_desk(), flow.back_office()
     arrivals = requests.select("ts").union(bus_events.select("arrived_at"))
     for period in periods_of(arrivals, "ts", deliveries):

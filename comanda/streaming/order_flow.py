@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from comanda.functions.text import stable_uuid
 from comanda.session import materialize, side_by_side
 from comanda.sources.folders import Folder
 from comanda.sources.tables import EVENTS, ORDERS, REQUESTS
@@ -30,6 +31,21 @@ from comanda.vocabulary import START_SOURCE, START_TYPE
 # their order and cannot meet an id that the bus issued.
 _SIGN_BIT = -(2**63)
 
+# Events about requested orders are numbered apart from the bus, and get the next bit flipped.
+_NEW_ORDER_BIT = 2**62
+
+
+def as_bus_events(new_order_events: DataFrame) -> DataFrame:
+    """Events that name their order by its request, under the id that accepting it gives."""
+    request_id = F.col("request_id")
+    return new_order_events.withColumns(
+        {
+            "event_id": F.col("event_id").bitwiseXOR(_NEW_ORDER_BIT),
+            "order_id": F.when(request_id.isNotNull(), stable_uuid(ORDERS.name, request_id)),
+            "local_id": F.lit(None).cast("string"),
+        }
+    ).select(*EVENTS.schema.names)
+
 
 class OrderFlow:
     """The inboxes, tables and queries of the live system, all kept under one folder."""

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from comanda.plans.orders import order_intake
 from comanda.sources.folders import Folder
-from comanda.sources.tables import HISTORY, ORDERS, PRODUCTS
+from comanda.sources.tables import HISTORY, NEW_ORDER_EVENTS, ORDERS, PRODUCTS
 from comanda.sources.upsert_table import UpsertTable
 from comanda.streaming import jobs
 from tests.brute_force import events as expected
 from tests.brute_force import requests, tables
-from tests.brute_force.values import by_key, pick
+from tests.brute_force.values import by_key, once, pick
 from tests.support.compare import assert_same_rows, columns_of, rows_of
 from tests.support.datasets import read_rows
 
@@ -105,6 +106,14 @@ def test_whole_flow(spark, data, out, tmp_path):
         }
         for row in [*starts, *requests.staff_actions_to_events(data)]
     ]
+    if Path(NEW_ORDER_EVENTS.path(data.path)).exists():
+        order_of = dict(columns_of(intake, "request_id", "pedido_id"))
+        published += [
+            {**row, "order_id": order_of.get(row["request_id"])}
+            for row in once(data[NEW_ORDER_EVENTS.name], "event_id")
+            if not expected.is_late(row)
+        ]
+        assert not summary.where("from_request AND estado = 'recibido'").isEmpty()
     runs = expected.runs(expected.on_time(data) + published)
     changes = expected.flat(runs)
     orders = by_key(read_rows(tmp_path / "intake" / ORDERS.file_name), *ORDERS.key)
