@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comanda.functions.rules import translated
+from comanda.functions.rules import any_null, translated
 from comanda.session import shuffle_partitions
 
 # Hot keys are found from one row in this many. A key gets one salt per ROWS_PER_SALT of its rows.
@@ -25,6 +25,7 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     salt_by: Sequence[str] = (),
+    spread_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left equi-join that spreads a hot key of ``facts`` over many tasks.
 
@@ -36,7 +37,8 @@ def skew_join(
 
     Where ``facts`` is cheap to sample, name the columns that identify its rows in ``salt_by``. Its
     hottest keys are then found beforehand and salted, and their ``lookup`` rows copied to each
-    salt.
+    salt. Where many facts have a null key, name such columns in ``spread_nulls_by``: those rows
+    match nothing, and may go to any task.
     """
     key_hash = F.xxhash64(*keys)
     fact_hash = lookup_hash = key_hash
@@ -45,6 +47,8 @@ def skew_join(
         fact_hash = key_hash.bitwiseXOR(F.pmod(F.hash(*salt_by), salt_count))
         lookup = lookup.withColumn("_key_hash", F.explode(F.sequence(F.lit(0), salt_count - 1)))
         lookup_hash = key_hash.bitwiseXOR(F.col("_key_hash"))
+    if spread_nulls_by:
+        fact_hash = F.when(any_null(*keys), F.xxhash64(*spread_nulls_by)).otherwise(fact_hash)
 
     joined = facts.withColumn("_key_hash", fact_hash).join(
         lookup.withColumn("_key_hash", lookup_hash), ["_key_hash", *keys], how

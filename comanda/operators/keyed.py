@@ -23,17 +23,18 @@ def look_up(
     keys: Sequence[str],
     *columns: Column | str,
     salt_by: Sequence[str] = (),
+    spread_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``columns`` of the ``table`` row with the same keys, and whether it was ``found``."""
     stored = table.select(*keys, *columns, F.lit(True).alias("found"))
-    return skew_join(rows, stored, keys, "left", salt_by).fillna(False, "found")
+    return skew_join(rows, stored, keys, "left", salt_by, spread_nulls_by).fillna(False, "found")
 
 
 def with_winning_turn(changes: DataFrame, keys: Sequence[str], competes: Column) -> DataFrame:
     """Add ``winning_turn``: the first turn among the changes that compete for the same keys."""
     changes = materialize(changes)
     winners = changes.where(competes).groupBy(*keys).agg(F.min("turn").alias("winning_turn"))
-    return skew_join(changes, winners, keys, "left")
+    return skew_join(changes, winners, keys, "left", spread_nulls_by=["turn"])
 
 
 def _decided(changes: DataFrame, columns: Sequence[str], verdict: Column) -> DataFrame:

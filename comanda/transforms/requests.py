@@ -155,7 +155,8 @@ def access_decisions(requests: DataFrame, tokens: DataFrame, users: DataFrame) -
         F.when(route == "user_update", body_text("rol")).alias("new_role"),
     )
     accounts = users.withColumnRenamed("correo", "target")
-    calls = look_up(calls, accounts, ["target"], account_role().alias("target_role"))
+    target_role = account_role().alias("target_role")
+    calls = look_up(calls, accounts, ["target"], target_role, spread_nulls_by=["request_id"])
 
     known = F.when(route.isin(*PRODUCT_ROUTES), F.col("caller_role")).otherwise(F.col("caller"))
     allowed = (

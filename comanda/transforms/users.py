@@ -169,10 +169,9 @@ def judge_edits(requests: DataFrame, tokens: DataFrame, users: DataFrame) -> Dat
         {"denied": is_anonymous(), "not_found": ~F.col("found"), "forbidden": ~allowed},
         F.coalesce("flaw", F.when(F.col("taken"), "email_taken")),
     )
+    edits = skew_join(edits, taken, ["new_correo"], "left", spread_nulls_by=["request_id"])
     contested = keyed.with_winning_turn(
-        skew_join(edits, taken, ["new_correo"], "left").withColumn("refusal", refusal),
-        ["new_correo"],
-        competes=F.col("refusal").isNull(),
+        edits.withColumn("refusal", refusal), ["new_correo"], competes=F.col("refusal").isNull()
     ).withColumn("correo", F.col("target"))
 
     differs = {name: _changes(name) for name in EDITABLE_FIELDS}
