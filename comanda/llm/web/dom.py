@@ -68,7 +68,7 @@ def parse_page(html: str) -> Page:
 
     Unclosed elements end where a browser would end them, and stray end tags are ignored. Scripts,
     styles, comments, controls and hidden elements leave no text. Character references are decoded,
-    and white space, ``<br>`` included, becomes single spaces.
+    and white space becomes single spaces. One ``<br>`` is white space, and two end a block.
     """
     builder, at = _Builder(), int(html.startswith("\ufeff"))
     while found := _MARKUP.search(html, at):
@@ -79,7 +79,7 @@ def parse_page(html: str) -> Page:
         if not tag or (tag := tag.lower()) in _FRAME:
             continue
         if tag == "br":
-            builder.text(" ")
+            builder.line_break()
         elif closing:
             builder.end(tag)
         elif tag not in _RAW_TEXT:
@@ -99,7 +99,7 @@ class _Builder:
         self._open = [("body", 0, False)]
         self._depths: dict[str, list[int]] = {}
         self._run: list[str] = []
-        self._linked = 0
+        self._linked = self._line_start = 0
 
     def text(self, raw: str) -> None:
         if not self._open[-1][2]:
@@ -107,6 +107,14 @@ class _Builder:
             if self._depths.get("a"):
                 self._linked += len(self._run[-1].strip())
 
+    def line_break(self) -> None:
+        if not self._open[-1][2]:
+            line = self._run[self._line_start :]
+            if self._line_start and not "".join(line).strip():
+                self.end_run()
+            self._run.append(" ")
+            self._line_start = len(self._run)
+
     def start(self, tag: str, attributes: str) -> None:
         is_block = self._is_block(tag)
         if is_block:
@@ -144,7 +152,7 @@ class _Builder:
         if self._run:
             if text := " ".join("".join(self._run).split()):
                 self.page.add(self._open[-1][1], TEXT, "", text, min(self._linked, len(text)))
-            self._run, self._linked = [], 0
+            self._run, self._linked, self._line_start = [], 0, 0
 
     def _is_block(self, tag: str) -> bool:
         """The parts of a drawing or a control are none, so the text around it runs on."""

@@ -72,6 +72,7 @@ def model(spark):
         ("<p>a &amp;lt; b&nbsp;&#233;&#x1F600; &copy &bogus;", ["a &lt; b é😀 © &bogus;"]),
         ("<p> one\n\t<b>t</b>wo<br>three </p>tail<hr>end", ["one two three", "tail", "end"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->d', ["d"]),
+        ("<br>one<br>two<br/> <BR><br>three<br>", ["one two", "three"]),
         ("<a title='1 > 0' href=x>in</a> 1 < 2 <3", ["in 1 < 2 <3"]),
         ("<P HIDDEN>no<P>yes<span style='display: none'>no</span>", ["yes"]),
         ("<p>a<svg><path/><text>no</text></svg>b<select><option>no</select>c", ["abc"]),
