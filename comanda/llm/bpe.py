@@ -37,26 +37,32 @@ _SEAM = r"(?<=\S)[ \t\r\n]"
 Tokens = tuple[bytes, ...]
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks_path: str, text_col: str = "text", and_decode: bool = False
+) -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens``, by the ranks in the file ``ranks_path``.
 
     Each match of the split pattern is encoded separately, and there are no special tokens. Of two
     merges of equal rank the left one goes first. A null or empty text has no tokens, and long texts
     are encoded whole. Repeated rows each get their result. Other columns pass through, unless they
     bear the name of a new one. An empty table gives an empty result. Nothing is shuffled.
+
+    ``and_decode`` also adds the result of ``decode_tokens``, without a second worker per task.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def compute(texts: Iterator[pa.Array]) -> Iterator[tuple]:
-        encoder = TreeEncoder(ranks.value)
+        encoder, decode = TreeEncoder(ranks.value), _decoder(ranks.value)
         try:
             for chunk in texts:
                 encoded = [encoder.encode(text) for text in chunk.to_pylist()]
-                yield encoded, [len(ids) // 4 for ids in encoded]
+                columns = encoded, [len(ids) // 4 for ids in encoded]
+                yield (*columns, list(map(decode, encoded))) if and_decode else columns
         finally:
             encoder.forget()
 
-    return annotate(docs, text_of(text_col), "token_ids binary, n_tokens long", compute)
+    fields = "token_ids binary, n_tokens long" + (", decoded binary" if and_decode else "")
+    return annotate(docs, text_of(text_col), fields, compute)
 
 
 def decode_tokens(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -68,22 +74,27 @@ def decode_tokens(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids")
     ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def compute(sequences: Iterator[pa.Array]) -> Iterator[tuple]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
-
-        def decoded(packed: bytes | None) -> bytes | None:
-            if packed is None or len(packed) % 4:
-                return None
-            try:
-                return _concatenated(np.frombuffer(packed, "<u4"), tokens)
-            except KeyError:
-                return None
-
+        decode = _decoder(ranks.value)
         for chunk in sequences:
-            yield ([decoded(packed) for packed in chunk.to_pylist()],)
+            yield (list(map(decode, chunk.to_pylist())),)
 
     return annotate(rows, F.col(ids_col), "decoded binary", compute)
 
 
+def _decoder(ranks: dict[bytes, int]) -> Callable[[bytes | None], bytes | None]:
+    tokens = {rank: token for token, rank in ranks.items()}
+
+    def decode(packed: bytes | None) -> bytes | None:
+        if packed is None or len(packed) % 4:
+            return None
+        try:
+            return _concatenated(np.frombuffer(packed, "<u4"), tokens)
+        except KeyError:
+            return None
+
+    return decode
+
+
 def _concatenated(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
     if len(ids) <= LEAF_LENGTH:
         return b"".join(map(tokens.__getitem__, ids.tolist()))
