@@ -22,6 +22,7 @@ from comanda.llm.queries import read_table
 from comanda.llm.vocabularies import tokenizer_file
 from comanda.session import build_session
 from comanda.sources.folders import output_folder
+from comanda.sources.runs import claim
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with digests and whether they decode back to it."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.encode_texts(docs, ranks, and_decode=True)
     checks = {
         "ids_sha256": F.sha2("token_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
@@ -71,9 +72,12 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
 
     Each stage is written to a Parquet folder of its name in ``out``, or in a new folder under
     ``spark.checkpoint.dir``, and read back for the next. A run that stopped resumes in the same
-    ``out`` after its last complete stage.
+    ``out`` after its last complete stage, unless the input files have changed.
     """
     folder = output_folder(spark, out, "corpus_pipeline")
+    if out:
+        inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+        claim(folder, "corpus_pipeline", {"stages": [name for name, _ in STAGES]}, inputs)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not (folder / name).exists():
