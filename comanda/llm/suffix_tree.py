@@ -32,8 +32,9 @@ from comanda.llm.membership import bloom_filter, may_contain
 from comanda.llm.words import mixed, split_words
 from comanda.session import materialize_as_table
 
-# At most this many entries are broadcast, at 16 bytes each.
-MAX_BROADCAST_ENTRIES = 1_500_000
+# An entry is broadcast if it covers this share of the training tokens. The entries of one depth
+# cover each token once at most, which bounds them at 2.5 million of 16 bytes each.
+BROADCAST_SHARE = 4e-7
 
 # A task adds up about this many tokens before it hands their counts to the shuffle.
 _TOKENS_PER_TALLY = 4 << 20
@@ -142,7 +143,7 @@ def score_texts(
     result.
     """
     context = docs.sparkSession.sparkContext
-    is_near = F.col("n") >= _broadcast_floor(tree.entries)
+    is_near = F.col("n") >= BROADCAST_SHARE * tree.n_tokens
     near = tree.entries.where(is_near).select("key", "gain").toArrow()
     near = context.broadcast((tree.states, near["key"].to_numpy(), near["gain"].to_numpy()))
     far = tree.entries.where(~is_near).select("key", "gain")
@@ -263,7 +264,8 @@ def _smoothed(
             for number, each in enumerate(contexts)
         ]
     )
-    above = shorter.select("key", F.col("share").alias("share_above"), F.col("p").alias("p_above"))
+    above = shorter.where(F.col("n") > 1).select("key", "share", "p")
+    above = above.toDF("key", "share_above", "p_above")
     paired = materialize_as_table(
         successors.join(F.broadcast(spark.createDataFrame(described)), "state")
         .join(above, F.col("key") == F.col("suffix").bitwiseXOR(F.col("token")))
@@ -307,16 +309,6 @@ def _retained(
     return states
 
 
-def _broadcast_floor(entries: DataFrame) -> int:
-    """A count that no more than ``MAX_BROADCAST_ENTRIES`` entries reach."""
-    bands = entries.groupBy(F.floor(8 * F.log2("n"))).agg(F.max("n"), F.count("*")).collect()
-    room = MAX_BROADCAST_ENTRIES
-    for _, largest, size in sorted(bands, reverse=True):
-        if (room := room - size) < 0:
-            return largest + 1
-    return 0
-
-
 class _Scorer:
     """Sums the broadcast part of a model over texts, and lists the entries to fetch for them."""
 

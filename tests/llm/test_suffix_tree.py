@@ -95,9 +95,9 @@ def test_every_state_is_a_distribution(trees):
         assert sum(plain.probability(state, token) for token in tokens) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("broadcast, filter_words", [(10**6, 1 << 22), (40, 1 << 22), (0, 1)])
-def test_scores_whatever_is_broadcast(spark, monkeypatch, trees, broadcast, filter_words):
-    monkeypatch.setattr(suffix_tree, "MAX_BROADCAST_ENTRIES", broadcast)
+@pytest.mark.parametrize("share, filter_words", [(0, 1 << 22), (0.01, 1 << 22), (1, 1)])
+def test_scores_whatever_is_broadcast(spark, monkeypatch, trees, share, filter_words):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", share)
     monkeypatch.setattr(membership, "MAX_FILTER_WORDS", filter_words)
     tree, plain = trees
     draw = random.Random(1)
