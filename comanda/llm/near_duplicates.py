@@ -133,13 +133,13 @@ def similar_pairs(
     sketches, classes = _sketches_and_classes(texts, similarity)
 
     def pairs(cell: pa.Table) -> pa.Table:
-        a, b, overlap = _links(cell, similarity.ratio)
+        a, b, overlap = _links(cell, similarity)
         sizes = cell["n_shingles"].to_numpy()
         jaccard = overlap / (sizes[a] + sizes[b] - overlap)
         return pa.table({"a": cell["id"].take(a), "b": cell["id"].take(b), "jaccard": jaccard})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    found = _cells(texts, sketches, classes, similarity).applyInArrow(
+    found = _cells(texts, sketches, classes).applyInArrow(
         pairs, f"a {id_type}, b {id_type}, jaccard double"
     )
     ends = F.array_sort(F.array("a", "b"))
@@ -156,9 +156,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
     sketches, classes = _sketches_and_classes(texts, similarity)
 
     def summary(cell: pa.Table) -> pa.Table:
-        return _forest(cell, *_links(cell, similarity.ratio)[:2])
+        return _forest(cell, *_links(cell, similarity)[:2])
 
-    cells = _cells(texts, sketches, classes, similarity)
+    cells = _cells(texts, sketches, classes)
     forest = materialize_as_table(cells.applyInArrow(summary, "a long, b long, n_links long"))
     linked = forest.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     linked = linked.join(connected_components(forest.select("a", "b")), "node")
@@ -297,10 +297,11 @@ def _memberships(postings: DataFrame) -> DataFrame:
     return postings.join(leaders, "shingle").groupBy("node").agg(blocks)
 
 
-def _cells(
-    texts: DataFrame, sketches: DataFrame, classes: DataFrame, similarity: Similarity
-) -> GroupedData:
-    """The full sets of the blocks' members, grouped into cells of one or two bounded parts."""
+def _cells(texts: DataFrame, sketches: DataFrame, classes: DataFrame) -> GroupedData:
+    """The blocks' members, grouped into cells of one or two bounded parts.
+
+    They travel as texts, which compress to half the size of their sets.
+    """
     members = materialize_as_table(
         _memberships(_shared_postings(sketches, classes))
         .join(classes, "node")
@@ -311,18 +312,14 @@ def _cells(
     load = F.least(share, F.lit(0.5))
     parts = materialize_as_table(seats.groupBy("block").agg(F.ceil(F.sum(load)).alias("parts")))
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-        for chunk in batches:
-            yield ([each.tobytes() for each in shingle_sets(chunk, similarity.shingle_words)],)
-
     places = seats.join(parts, "block").groupBy("key")
     places = places.agg(F.collect_list(F.struct("block", "parts")).alias("places"))
     wanted = rows_among(texts, F.col("key"), members.select("key")).dropDuplicates(["key"])
-    placed = wanted.join(members, "key").join(places, "key")
     part, other = F.col("part"), F.col("other")
     return (
-        annotate(placed, F.col("text"), "shingles binary", compute)
-        .select("key.id", "node", "copies", "n_shingles", "shingles", "blocks", F.inline("places"))
+        wanted.join(members, "key")
+        .join(places, "key")
+        .select("key.id", "node", "copies", "n_shingles", "text", "blocks", F.inline("places"))
         .withColumn("blocks", F.filter("blocks", lambda block: block < F.col("block")))
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -332,12 +329,13 @@ def _cells(
     )
 
 
-def _links(cell: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _links(cell: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The similar pairs of a cell's rows that share no earlier block, and their overlaps."""
-    sets = [np.frombuffer(packed, np.int64) for packed in cell["shingles"].to_pylist()]
+    texts = chunks(cell["text"].chunks)
+    sets = [each for chunk in texts for each in shingle_sets(chunk, similarity.shingle_words)]
     low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
     on_left = None if low == high else cell["part"].to_numpy() == low
-    a, b, overlap = similar_sets(sets, threshold, on_left)
+    a, b, overlap = similar_sets(sets, similarity.ratio, on_left)
     if not len(a):
         return a, b, overlap
     earlier = shared_token_bitmaps(cell["blocks"].to_numpy())
