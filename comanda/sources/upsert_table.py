@@ -91,7 +91,8 @@ class UpsertTable:
         return self.folder / part[0] / f"batch={part[1]}"
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+        keys = [F.col(name).cast(self.schema[name].dataType) for name in self.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
     def _merge(self, parts: list[_Part], layer: str) -> None:
         size = sum(rows.count() for rows in self._scans(parts, None))
