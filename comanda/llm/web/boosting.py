@@ -35,8 +35,8 @@ class BoostedTrees:
 def fit_boosted_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    trees: int = 120,
-    depth: int = 6,
+    trees: int = 160,
+    depth: int = 8,
     learning_rate: float = 0.3,
     feature_share: float = 0.25,
     ridge: float = 2.0,

@@ -23,7 +23,7 @@ BLOCK_SEPARATOR = "\n\n"
 
 
 def fit_content_model(
-    labelled: DataFrame, max_nodes: int = 80_000, html_col: str = "html", text_col: str = "text"
+    labelled: DataFrame, max_nodes: int = 160_000, html_col: str = "html", text_col: str = "text"
 ) -> BoostedTrees:
     """Learn from pages whose main text is known, such as ``layouts.composed_pages``.
 

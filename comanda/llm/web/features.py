@@ -40,18 +40,24 @@ NAME_GROUPS = (
     "aside complementary rail secondary side sidebar widget widgets",
     "bottom colophon contentinfo copyright foot footer legal",
     "banner brand head header logo masthead top topbar",
-    "has no with without layout wrap wrapper container page",
+    "layout",
+)
+NEUTRAL_NAMES = (
+    "area bar block box col container left links list page panel reader right section site slot "
+    "user wrap wrapper"
 )
 
 _TAG_BIT = {tag: 1 << n for n, group in enumerate(TAG_GROUPS) for tag in group.split()}
 _NAME_BIT = {
     word: 1 << n for n, group in enumerate(NAME_GROUPS, len(TAG_GROUPS)) for word in group.split()
 }
+_KNOWN_WORDS = {*_NAME_BIT, *NEUTRAL_NAMES.split()}
 _BITS = 1 << np.arange(len(TAG_GROUPS) + len(NAME_GROUPS))
-_SUSPECT = _TAG_BIT["nav"] | _NAME_BIT["comment"] | _NAME_BIT["ad"] | _NAME_BIT["side"]
+_SUSPECT = _TAG_BIT["form"] | _NAME_BIT["comment"] | _NAME_BIT["ad"] | _NAME_BIT["side"]
 _SUSPECT |= _NAME_BIT["footer"]
 _LANDMARKS = np.array([_TAG_BIT[tag] for tag in ("p", "h1", "h2", "article", "main", "form")])
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ABOUT_OTHERS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 
 
 @dataclass(frozen=True)
@@ -88,6 +94,20 @@ class Forest:
         chars, linked = np.array([len(text) for text in texts]), np.array(joined("link_chars"))
         return cls(offsets, parents, depths, by_depth[1:], np.array(marks), texts, chars, linked)
 
+    @property
+    def roots(self) -> np.ndarray:
+        """The root of each node's page."""
+        return np.repeat(self.offsets[:-1], np.diff(self.offsets))
+
+    def has_tag(self, tag: str) -> np.ndarray:
+        """Which nodes have a tag of the same group as ``tag``."""
+        return self.marks & _TAG_BIT[tag] > 0
+
+    def earlier(self, values: np.ndarray) -> np.ndarray:
+        """``values`` summed over the nodes that come before each in its page."""
+        before = offsets_of(values)
+        return before[:-1] - before[self.roots]
+
     def upward(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         """``values`` combined over each node's subtree."""
         values = values.copy()
@@ -111,70 +131,95 @@ class Forest:
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row per feature and one column per node. None depends on the language of the text."""
-    parent, marks = forest.parents, forest.marks
-    root = np.repeat(forest.offsets[:-1], np.diff(forest.offsets))
-    chars, linked = forest.upward(forest.chars), forest.upward(forest.link_chars)
-    blocks = forest.upward((forest.chars > 0).astype(int))
+    parent, root, marks = forest.parents, forest.roots, forest.marks
     inherited = forest.downward(marks, np.bitwise_or)[parent]
     held = forest.upward(marks, np.bitwise_or)
     holds_title = held & _TAG_BIT["h1"] > 0
+    chars = forest.upward(forest.chars)
 
-    # Prose is unlinked text outside suspect elements. A wrapper around the title is not suspect.
-    suspect = (marks & _SUSPECT > 0) & (~holds_title | (marks & _TAG_BIT["nav"] > 0))
+    # Prose is unlinked text outside suspect elements. Wrappers around the article are not suspect.
+    is_wrapper = holds_title | (held & _TAG_BIT["main"] > 0) | (chars == chars[root])
+    is_wrapper |= marks & _NAME_BIT["layout"] > 0
+    suspect = forest.has_tag("nav") | (marks & _SUSPECT > 0) & ~is_wrapper
     under_suspect = forest.downward(suspect, np.logical_or)
     prose = forest.upward(np.where(under_suspect, 0, forest.chars - forest.link_chars))
 
     # The core of a page is the element with the most prose in single blocks right below it.
+    blocks = forest.upward((forest.chars > 0).astype(int))
     gathered = forest.over_children(np.where(blocks == 1, prose, 0))
     gathered *= (blocks > 1) | (root == parent)
     core_share = _ratio(gathered, forest.upward(gathered, np.maximum)[root])
-    holds_core = forest.upward(core_share, np.maximum)
-
-    def earlier_in_page(values: np.ndarray) -> np.ndarray:
-        before = offsets_of(values)
-        return before[:-1] - before[root]
+    titles = forest.has_tag("h1")
+    later_titles = forest.upward(titles.astype(int))[root] - forest.earlier(titles) - titles
 
-    place = earlier_in_page(forest.chars)
-    children = forest.over_children((chars > 0).astype(int))
-    paragraphs = forest.over_children((marks & _TAG_BIT["p"] > 0).astype(int))
-    of_subtree = [
-        chars,
-        blocks,
-        children,
-        _ratio(linked, chars),
-        _ratio(chars, blocks),
-        _ratio(chars, forest.upward(np.ones_like(chars))),
-        _ratio(paragraphs, children),
-        _ratio(prose, prose[root]),
-        core_share,
-        holds_core,
-        holds_title,
-        _ratio(blocks, children),
-    ]
+    of_subtree = _densities(forest, chars, blocks)
+    of_subtree += [_ratio(prose, prose[root]), forest.upward(core_share, np.maximum), holds_title]
+    place, is_article = forest.earlier(forest.chars), forest.has_tag("article")
     among_siblings = [
         _ratio(chars, chars[parent]),
         _ratio(prose, prose[parent]),
         _ratio(prose, forest.over_children(prose, np.maximum)[parent]),
         _ratio(place - place[parent], chars[parent]),
     ]
+    largest_article = _ratio(forest.upward(prose * is_article, np.maximum), prose)[root]
     in_page = [
         forest.depths,
-        forest.depths - forest.downward(forest.depths * holds_title, np.maximum),
         forest.downward(core_share, np.maximum),
-        forest.downward(_ratio(linked, chars), np.maximum),
-        forest.downward((marks & _TAG_BIT["article"] > 0).astype(int), np.add),
-        _ratio(earlier_in_page(prose * (forest.chars > 0)), prose[root]),
-        earlier_in_page(marks & _TAG_BIT["h1"] > 0),
+        forest.downward(is_article.astype(int), np.add),
+        np.where((held | inherited) & _TAG_BIT["article"] > 0, 0, largest_article),
+        _ratio(forest.earlier(prose * (forest.chars > 0)), prose[root]),
+        forest.earlier(titles),
+        later_titles,
         suspect,
         under_suspect,
+        *_seen_from(core_share == 1, forest, of_subtree),
+        *_seen_from(titles & (later_titles == 0), forest, []),
     ]
     flags = [(_BITS, marks), (_BITS, inherited), (_LANDMARKS, held), (_LANDMARKS, held[root])]
     measures = [*of_subtree, *(each[parent] for each in of_subtree), *among_siblings, *in_page]
     return np.vstack([*measures, *(bits[:, None] & each > 0 for bits, each in flags)], dtype="f4")
 
 
+def _densities(forest: Forest, chars: np.ndarray, blocks: np.ndarray) -> list[np.ndarray]:
+    """How much text each subtree has, how it is divided and linked, and how it begins."""
+    children = forest.over_children((chars > 0).astype(int))
+    nodes = np.arange(len(chars))
+    opening = forest.upward(np.where(forest.chars > 0, nodes, nodes[-1]), np.minimum)
+    return [
+        chars,
+        blocks,
+        children,
+        _ratio(forest.upward(forest.link_chars), chars),
+        _ratio(chars, blocks),
+        _ratio(chars, forest.upward(np.ones_like(chars))),
+        _ratio(forest.over_children(forest.has_tag("p").astype(int)), children),
+        _ratio(blocks, children),
+        forest.chars[opening],
+        forest.has_tag("h2")[forest.parents[opening]],
+    ]
+
+
+def _seen_from(landmark: np.ndarray, forest: Forest, of_subtree: list) -> list[np.ndarray]:
+    """The steps up and down from a landmark to each node, and the figures of the node's branch."""
+    reach = forest.upward(np.where(landmark, forest.depths, -1), np.maximum)
+    fork = forest.downward(forest.depths * (reach >= 0), np.maximum)
+    branch = forest.downward(np.arange(len(fork)) * (forest.depths <= fork + 1), np.maximum)
+    steps = [reach[forest.roots] - fork, forest.depths - fork]
+    return steps + [each[branch] for each in of_subtree]
+
+
 def _name_marks(names: str) -> int:
-    return sum({_NAME_BIT.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+    words = _NAME_WORD.findall(_ABOUT_OTHERS.sub(" ", names))
+    return sum({_NAME_BIT.get(part, 0) for word in words for part in _halves(word.lower())})
+
+
+def _halves(word: str) -> tuple[str, ...]:
+    """The two known words that a name like "topnav" runs together, or else the word itself."""
+    if word not in _NAME_BIT:
+        for cut in range(2, min(len(word) - 1, 16)):
+            if word[:cut] in _KNOWN_WORDS and word[cut:] in _KNOWN_WORDS:
+                return word[:cut], word[cut:]
+    return (word,)
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -35,10 +35,13 @@ _PARTS = {
 }
 
 # How likely a page of each style is to give a part its semantic tag, and a telling class name.
-_STYLES = ((0.9, 0.2), (1, 0.2), (0.6, 0.9), (0, 1), (0, 1), (0, 0))
+_STYLES = ((0.9, 0.2), (1, 0.2), (0.6, 0.9), (0, 1), (0, 1), (0.4, 0), (0, 0), (0, 0))
 
+# Classes that describe the layout around an element, and say nothing of the element itself.
+_MISLEADING = ("sidebar-left", "comments-open", "header-large", "nav-fixed", "ads-on", "footer-big")
 
-def composed_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
+
+def composed_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
     """``(html, text)`` for ``count`` pages, the same for the same seed. ``text`` is the article."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,10 +67,13 @@ class _Composer:
         self._tagged, self._named = draw.choice(_STYLES)
         self._paragraph = draw.choice(["p"] * 7 + ["div"])
         self._verbosity = draw.choice([8, 25, 40, 40, 70])
+        self._length = draw.choice([1, 2, 4, 8, 16])
+        self._nesting = draw.choice([0.1, 0.3, 0.3, 0.6])
         self._serial = 0
 
     def page(self) -> str:
-        if self._chance(0.05):
+        if self._chance(0.1):
+            self._nesting = self._draw.choice([0, 0.5, 0.9])
             fragments = [self._article, self._section, partial(self._kept, "span", 30)]
             return self._wrapped(self._draw.choice(fragments)())
         above = self._some(masthead=0.7, menu=0.7, notice=0.3, advert=0.3)
@@ -75,30 +81,36 @@ class _Composer:
         if self._chance(0.5):
             middle = self._part("main", self._some(menu=0.2, advert=0.1, notice=0.05) + middle)
         side = self._some(sidebar=0.5)
-        middle = self._wrapped(side + middle if self._chance(0.4) else middle + side)
-        body = self._wrapped(above + middle + self._some(advert=0.2, footer=0.9, notice=0.2))
+        columns = (side, middle) if self._chance(0.4) else (middle, side)
+        below = self._some(advert=0.2, footer=0.9, notice=0.2)
+        if not self._tagged and self._chance(0.2):
+            return f"<table><tr><td>{above}<tr><td>{'<td>'.join(columns)}<tr><td>{below}</table>"
+        body = self._wrapped(above + self._wrapped("".join(columns)) + below)
         return f"<form>{body}</form>" if self._chance(0.03) else body
 
     def _article(self) -> str:
-        title = self._some(title=0.85)
-        sections = [self._section() for _ in range(self._draw.choice([1, 1, 1, 1, 2, 3]))]
+        title = self._some(title=0.75)
+        sections = [self._section() for _ in range(self._draw.choice([1, 1, 1, 2, 2, 3]))]
         if self._chance(0.4):
             sections = [self._wrapped(self._part("body", section)) for section in sections]
-        article = title + "".join(section + self._interruption(0.2) for section in sections)
+        article = title + "".join(section + self._interruption(0.3) for section in sections)
         article += self._some(links=0.2)
         if self._named:
             article += self._some(footer=0.2, comments=0.15)
-        return article if self._chance(0.06) else self._part("article", article)
+        if self._tagged and not self._named:
+            return f"<article>{article}</article>"
+        return article if self._chance(0.1) else self._part("article", article)
 
     def _title(self) -> str:
         title = self._kept(self._draw.choice(["h1"] * 6 + ["h2"]), 7)
         return self._part("title", title) if self._chance(0.2) else title
 
     def _section(self) -> str:
-        parts = [self._kept("h2", 5) if self._chance(0.25) else ""]
-        for _ in range(self._draw.choice([1, 1, 2, 3, 4, 6, 9, 14])):
+        parts = [self._kept("h2", 5) if self._chance(0.4) else ""]
+        parts.append(f"<hr>{self._kept('span', self._verbosity)}" if self._chance(0.1) else "")
+        for _ in range(self._draw.randint(1, self._length)):
             parts.append(self._kept(self._paragraph, 2 if self._chance(0.12) else self._verbosity))
-            parts += [self._some(feature=0.2), self._interruption(0.1)]
+            parts += [self._some(feature=0.2), self._interruption(0.15)]
         return "".join(parts)
 
     def _interruption(self, chance: float) -> str:
@@ -108,8 +120,11 @@ class _Composer:
         return self._draw.choice(kinds)() if self._chance(chance) else ""
 
     def _feature(self) -> str:
-        kind = self._draw.choice("ul ol table blockquote figure pre h2 h3 span".split())
+        kind = self._draw.choice("ul ol table blockquote figure pre h2 h3 span a".split())
         rows = range(self._draw.randint(2, 5))
+        if kind == "a":
+            self.blocks.append(self._filler(6))
+            return f"<p><a>{self.blocks[-1]}</a></p>"
         if kind in ("ul", "ol"):
             inner = "".join(self._kept("li", 7) for _ in rows)
         elif kind == "table":
@@ -138,7 +153,8 @@ class _Composer:
         return self._part("notice", self._blurb(20) + self._block("a", 2) * self._chance(0.4))
 
     def _advert(self) -> str:
-        return self._part("advert", self._blurb(self._draw.choice([6, 25]), self._chance(0.4)))
+        words = self._draw.choice([6, 20, 50])
+        return self._part("advert", self._blurb(words, linked=self._chance(0.3)))
 
     def _sidebar(self) -> str:
         widgets = []
@@ -149,8 +165,9 @@ class _Composer:
         return self._part("sidebar", "".join(widgets) + self._some(advert=0.3))
 
     def _comments(self) -> str:
-        signed, linked = self._chance(0.6) or not self._named, self._chance(0.5)
-        listed, loose = self._chance(0.2), self._named and self._chance(0.2)
+        signed, linked, listed, loose = map(self._chance, (0.6, 0.5, 0.2, 0.25))
+        # Without a tag, a name or a byline, comments would be a section with the opposite label.
+        signed = signed or not (self._tagged or self._named)
         length, entries = self._draw.choice([10, 25, 70]), []
         for _ in range(self._draw.randint(1, 6)):
             entry = (self._block("div", 3, linked) if signed else "") + self._blurb(length)
@@ -160,7 +177,7 @@ class _Composer:
 
     def _signup(self) -> str:
         labelled = self._chance(0.6)
-        pitch = self._blurb(18) if not labelled or self._chance(0.5) else ""
+        pitch = self._blurb(30) if not labelled or self._chance(0.5) else ""
         form = f"<form>{self._some(heading=0.2)}{pitch}{self._block('label', 2) * labelled}</form>"
         return self._part("signup", form) if self._chance(0.3) else form
 
@@ -172,7 +189,7 @@ class _Composer:
         return self._block(self._draw.choice(["h2", "h3", "h4"]), 2)
 
     def _blurb(self, words: int, linked: bool = False) -> str:
-        tag, count = self._draw.choice(["p", "p", "span", "div"]), self._draw.choice([1, 1, 2, 3])
+        tag, count = self._draw.choice(["p", "p", "span", "div"]), self._draw.choice([1, 1, 1, 3])
         return "".join(self._block(tag, words, linked) for _ in range(count))
 
     def _link_list(self, words: int) -> str:
@@ -186,12 +203,14 @@ class _Composer:
         tag = semantic if self._chance(self._tagged) else "div"
         telling = self._chance(self._named) or self._named and tag in ("div", "section")
         name = self._draw.choice(names.split("|")) if telling else f"c{self._draw.randrange(99)}"
-        if tag == "div" and inner.count("<") == 2 and "<span>" in inner and self._chance(0.3):
-            tag = "p" if telling else tag
+        if role in ("wrapper", "main", "article"):
+            name += f" {self._draw.choice(_MISLEADING)}" if telling and self._chance(0.15) else ""
+        elif telling and inner.count("<") == 2 and "<span>" in inner and self._chance(0.6):
+            tag = "p"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
-        while self._chance(0.3):
+        while self._chance(self._nesting):
             tabled = not self._tagged and self._chance(0.15)
             inner = f"<table><tr><td>{inner}</table>" if tabled else self._part("wrapper", inner)
         return inner

@@ -40,6 +40,12 @@ LAYOUTS = [
     "<p>{h}<p class=ad>{b}<p>{a}</div><div><div class=widget>{m}</div><p class=promo>{b}</div>",
     "<div class=q1>{m}</div><div class=q2><p>{a}<p>{a}<p>{a}<p>{a}<p>{a}</div><div class=q3>"
     "<h3>Replies</h3><div><a>one</a><p>{b}</div><div><a>two</a><p>{b}</div></div><div>(c) x</div>",
+    "<div id=topnav>{m}</div><div id=maincontent><h1>{h}</h1><p>{a}<div class=adbox>{b}</div><p>{a}"
+    "</div><div id=leftsidebar><p>{b}<p>{b}</div><div id=usercomments><p>{b}<p>{b}<p>{b}</div>",
+    "<nav>{m}</nav><main><article><h1>{h}</h1><p>{a}<p><a href=x>{h}</a><p>{a}</article><section>"
+    "<h2>Comments</h2><p>{b}<p>{b}</section></main><footer>{b}</footer>",
+    "<div class=notice>{b}</div><div class='post header-large comments-open'><h1>{h}</h1><p>{a}"
+    "<p>{a}</div><div class=sidebar>{b}</div>",
     "<p>{a}</p>",
     "{a}",
     "<nav>{m}</nav><footer>{b}</footer>",
