@@ -8,6 +8,7 @@ side, one per task, on a bounded sample. Prediction shuffles nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -15,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.rules import translated
@@ -94,7 +95,7 @@ def fit_language_model(
     if not contests:
         return LanguageModel(known, {})
     sample = _sample(labelled, sizes, sample_per_language)
-    return LanguageModel(known, _train(sample, contests, penalty))
+    return LanguageModel(known, _train(sample, contests, 2 * sample_per_language, penalty))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -128,13 +129,13 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.4,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` with at least ``min_score``.
 
-    By default any learned language will do. A model that knows none rejects only the texts without
-    a letter.
+    By default any learned language will do, and so will an even mix of two, which scores just under
+    one half. A model that knows no language rejects only the texts without a letter.
     """
     if not model.families:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
@@ -195,7 +196,14 @@ def _sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFr
     return vectors.drop("text").withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def _train(sample: DataFrame, contests: list[Contest], penalty: float) -> dict[Contest, np.ndarray]:
+def _train(
+    sample: DataFrame, contests: list[Contest], rows_per_side: int, penalty: float
+) -> dict[Contest, np.ndarray]:
+    """One task per contest. The languages of a side share its rows, however many they are."""
+
+    def on_side(side: tuple[str, ...]) -> Column:
+        return F.col("label").isin(*side) & (F.col("rank") <= math.ceil(rows_per_side / len(side)))
+
     def solve(rows: pa.Table) -> pa.Table:
         number = rows["contest"][0].as_py()
         rows = rows.sort_by([("rank", "ascending"), ("label", "ascending")])
@@ -204,7 +212,7 @@ def _train(sample: DataFrame, contests: list[Contest], penalty: float) -> dict[C
         weights = _support_vector_machine(vectors, signs, penalty)
         return pa.table({"contest": [number], "weights": [weights.tobytes()]})
 
-    entered = [F.when(F.col("label").isin(*a, *b), n) for n, (a, b) in enumerate(contests)]
+    entered = [F.when(on_side(a) | on_side(b), n) for n, (a, b) in enumerate(contests)]
     solved = (
         sample.withColumn("contest", F.explode(F.array_compact(F.array(*entered))))
         .repartition(4 * len(contests), "contest")
