@@ -41,6 +41,7 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 def spark() -> SparkSession:
     """A session far from UTC and with daylight saving, since no result may depend on the zone."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

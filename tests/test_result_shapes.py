@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from configparser import ConfigParser
+from contextlib import nullcontext
+from inspect import signature
 from pathlib import Path
+from threading import Lock
 
 import pytest
 
 from comanda.cli import all_jobs
-from tests.support.compare import columns_of
+from tests.support.compare import columns_of, rows_of
 
 SHAPES = ConfigParser()
 SHAPES.read(Path(__file__).with_name("result_shapes.ini"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, datasets):
+    """Every job's types and rows, worked out side by side since none keeps a machine busy."""
+    data_dir, catalog = datasets("seed-1").path, Lock()
+
+    def run(job) -> tuple:
+        with catalog if "database" in signature(job).parameters else nullcontext():
+            result = job(spark, data_dir)
+            return result.dtypes, rows_of(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in reversed(all_jobs().items())}
+
+
 @pytest.mark.parametrize("job", all_jobs())
-def test_columns_types_and_key(spark, odd, job):
-    result, shape = all_jobs()[job](spark, odd.path), SHAPES[job]
-    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(shape["columns"].split())
+def test_columns_types_and_key(results, job):
+    (types, rows), shape = results[job].result(), SHAPES[job]
+    assert ", ".join(map(" ".join, types)) == " ".join(shape["columns"].split())
     if "key" in shape:
-        keys = columns_of(result, *shape["key"].split(", "))
+        keys = columns_of(rows, *shape["key"].split(", "))
         assert len(keys) == len(set(keys))
