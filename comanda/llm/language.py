@@ -74,15 +74,16 @@ def fit_language_model(
     """Learn from at most ``sample_per_language`` whole texts of each language.
 
     The sample is drawn by a hash of the row, so it is the same on every run. Ids are no input to
-    the model. Rows without a label or a letter teach nothing, and if there are no others the model
-    knows no language. ``penalty`` is the cost of a margin violation.
+    the model. A repeated row counts once. Rows without a label or a letter teach nothing, and if
+    there are no others the model knows no language. ``penalty`` is the cost of a margin violation.
     """
     labelled = docs.select(
         F.col(label_col).cast("string").alias("label"),
         text_of(text_col).alias("text"),
         F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 52)).alias("draw"),
     ).where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("label").count().take(MAX_MACHINES + 1))
+    distinct_rows = F.approx_count_distinct("draw", rsd=0.04)
+    sizes = dict(labelled.groupBy("label").agg(distinct_rows).take(MAX_MACHINES + 1))
 
     family_of = {code: (name,) for name, codes in families.items() for code in codes}
     grouped: dict[object, list[str]] = {}
@@ -181,9 +182,12 @@ def _vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
-    """The vectors of each language's rows with the lowest draws. Few others reach the shuffle."""
+    """The vectors of each language's rows with the lowest draws. Few others reach the shuffle.
+
+    Copies of a row share their draw, so ``sizes`` must count them once, or too few would be drawn.
+    """
     cutoffs = {label: (1.2 * limit + 20) / size * (1 << 52) for label, size in sizes.items()}
-    drawn = labelled.where(F.col("draw") <= translated(F.col("label"), cutoffs))
+    drawn = labelled.where(F.col("draw") <= translated(F.col("label"), cutoffs)).distinct()
 
     def compute(texts: Iterator[pa.Array]) -> Iterator[tuple]:
         for chunk in texts:
