@@ -38,10 +38,13 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.I) for tag in _RAW_TEXT}
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I) for tag in _RAW_TEXT}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 
+# Eight significant digits are beyond every code point, and Python refuses to parse thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass
 class Page:
@@ -103,7 +106,7 @@ class _Builder:
 
     def text(self, raw: str) -> None:
         if not self._open[-1][2]:
-            self._run.append(unescape(raw))
+            self._run.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             if self._depths.get("a"):
                 self._linked += len(self._run[-1].strip())
 

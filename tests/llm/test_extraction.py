@@ -50,6 +50,10 @@ LAYOUTS = [
     "{a}",
     "<nav>{m}</nav><footer>{b}</footer>",
 ]
+TAG_SOUP = [
+    *(f"<{end}{tag}>" for tag in "a b br div li p svg table td ul".split() for end in ("", "/")),
+    *("<p hidden>", "<b hidden>", "<script>", "</script>", "<!--", "-->", "<", "&#", "7", "x "),
+]
 
 
 def filled(layout: str, draw: random.Random) -> tuple[str, str]:
@@ -91,6 +95,19 @@ def test_parsing(html, blocks):
     assert [text for text in parse_page(html).texts if text] == blocks
 
 
+def test_character_references_may_have_any_number_of_digits():
+    page = parse_page(f"a&#{'9' * 5000};b&#{'0' * 5000}65;&#{'0' * 5000};&#x{'0' * 5000}42;")
+    assert page.texts[-1] == "a\ufffdbA\ufffdB"
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(TAG_SOUP), max_size=25))
+def test_any_tag_soup_gives_a_tree(parts):
+    page = parse_page("".join(parts))
+    assert all(parent < node for node, parent in enumerate(page.parents) if node)
+    assert not any(page.texts[parent] for parent in page.parents)
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.sampled_from(["<div>", "</div>", "x", "<p>y"]), max_size=7), st.randoms())
 def test_decoding_finds_the_best_consistent_choice(parts, draw):
@@ -126,6 +143,7 @@ def test_odd_long_and_repeated_pages(spark, model):
         (None, ""),
         ("", ""),
         ("<<<" * 50_000 + "<a b='" * 50_000, "<<<" * 50_000),
+        (f"<p>{paragraphs[0]}<script>" + "</script " * 500_000, paragraphs[0]),
         ("<div>" * 5000 + f"<p>{paragraphs[0]}", paragraphs[0]),
         (f"<article><p>{'<p>'.join(paragraphs)}</article>", "\n\n".join(paragraphs)),
         *[filled(LAYOUTS[0], random.Random(0))] * 2,
