@@ -13,7 +13,7 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.functions.rules import holds
@@ -24,6 +24,7 @@ from comanda.operators.ordering import (
     last_known,
     last_known_before,
     preceding,
+    running_sum,
     scan_groups,
 )
 from comanda.session import materialize
@@ -42,10 +43,11 @@ def replayed_accounts(requests: DataFrame, tokens: DataFrame, users: DataFrame)
     """
     steps = materialize(_effective_steps(requests, tokens))
     steps = materialize(_without_hopeless_claims(steps, users))
+    steps = materialize(_without_erased_steps(steps))
     steps = materialize(_without_overridden_edits(steps))
     renames = steps.select(F.col("correo").alias("a"), F.col("new_correo").alias("b"))
     circles = materialize(
-        steps.select(F.explode(F.array_compact(F.array("correo", "new_correo"))).alias("node"))
+        steps.select(_each_email().alias("node"))
         .distinct()
         .join(connected_components(renames), "node", "left")
         .select(F.col("node").alias("correo"), F.coalesce("component", "node").alias("circle"))
@@ -84,6 +86,11 @@ def _effective_steps(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     ).select("turn", "action", "correo", "customers_only", "nombre", "role", "new_correo")
 
 
+def _each_email() -> Column:
+    """A row for the email that a step is about, and another for the one that a rename wants."""
+    return F.explode(F.array_compact(F.array("correo", "new_correo")))
+
+
 def _without_hopeless_claims(steps: DataFrame, users: DataFrame) -> DataFrame:
     """Drop the sign-ups and renames that want a stored email which no step could ever free.
 
@@ -97,6 +104,27 @@ def _without_hopeless_claims(steps: DataFrame, users: DataFrame) -> DataFrame:
     return skew_join(claims, taken_for_good, ["claim"], "left_anti").drop("claim")
 
 
+def _without_erased_steps(steps: DataFrame) -> DataFrame:
+    """Between two renames from or to an email, drop all before the last deletion sure to succeed.
+
+    That deletion leaves the email free whatever came before, and only a rename could have carried
+    any of it elsewhere. So an email that is signed up and deleted all day costs a single cycle.
+    """
+    renames, stretch = F.col("new_correo").isNotNull(), ["email", "renames_so_far"]
+    numbered = scan_groups(
+        steps.withColumn("email", _each_email()),
+        ["email"],
+        ["turn"],
+        renames_so_far=running_sum(renames.cast("long")),
+    )
+    between = materialize(numbered.where(~renames))
+    sure = between.where((F.col("action") == "delete") & ~F.col("customers_only"))
+    erasures = sure.groupBy(*stretch).agg(F.max("turn").alias("erased_at"))
+    is_erased = holds(F.col("turn") < F.col("erased_at"))
+    lasting = skew_join(between, erasures, stretch, "left").where(~is_erased)
+    return steps.where(renames).union(lasting.select(*steps.columns))
+
+
 def _without_overridden_edits(steps: DataFrame) -> DataFrame:
     """Reduce the edits between two steps that could create, move or delete an account to three.
 
@@ -106,10 +134,9 @@ def _without_overridden_edits(steps: DataFrame) -> DataFrame:
     name that surely counts, and the last name that depends on the role found at the start.
     """
     is_plain = (F.col("action") == "edit") & F.col("new_correo").isNull()
-    emails = F.explode(F.array_compact(F.array("correo", "new_correo")))
     assigned = F.when(is_plain, F.col("role")).alias("role")
     edits = scan_groups(
-        steps.withColumn("email", emails),
+        steps.withColumn("email", _each_email()),
         ["email"],
         ["turn"],
         since=last_known(F.when(~is_plain, F.col("turn"))),

@@ -84,6 +84,36 @@ def test_alternating_edits_of_one_account_shrink_before_the_replay(
     assert replayed[0].where("correo = 'hot@x.example'").count() <= 25
 
 
+def test_cycles_of_sign_up_and_deletion_shrink_before_the_replay(
+    spark, tmp_path, always_sliced, monkeypatch
+):
+    draw, calls = random.Random(2), []
+    for number in range(6000):
+        email = "hot@x.example" if number % 3 else f"u{draw.randrange(200)}@x.example"
+        name, role = f"N{number}", draw.choice(["Cliente", "Gerente"])
+        # The password is made up for the test.
+        choices = [
+            ("user_register", {"nombre": name, "role": role, "contrasena": "made-up"}),
+            ("user_update", draw.choice([{"nombre": name}, {"rol": role}])),
+            ("user_delete", {}),
+        ]
+        if number % 15 == 0 or number % 2000 == 1:
+            choices = [("user_update", {"nuevo_correo": f"u{draw.randrange(250)}@x.example"})]
+        route, body = draw.choice(choices)
+        calls.append((route, {"correo": email, **body}, draw.choice(["admin", "manager"])))
+    users = [{"correo": f"u{number}@x.example", "rol": "Cliente"} for number in range(0, 200, 2)]
+    tokens = [token_for("admin", "Admin"), token_for("manager", "Gerente")]
+    data = write_dataset(tmp_path, usuarios=users, tokens=tokens, api_requests=request_log(*calls))
+
+    replayed, shorten = [], account_replay._without_repeats
+    monkeypatch.setattr(
+        account_replay, "_without_repeats", lambda steps: replayed.append(steps) or shorten(steps)
+    )
+    accounts = people.account_change_replay(spark, data.path)
+    assert_same_rows(accounts, requests.account_change_replay(data))
+    assert replayed[0].where("correo = 'hot@x.example'").count() <= 50
+
+
 def test_another_menu(spark, odd):
     result = catalog.product_intake(spark, odd.path, categories=["Sopas", "Tacos"])
     assert_same_rows(result.drop("producto_id"), requests.product_intake(odd, ["Sopas", "Tacos"]))
