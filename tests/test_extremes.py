@@ -7,6 +7,8 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from comanda.operators import json_arrays
 from comanda.plans import exports, loading, predictions
@@ -28,6 +30,15 @@ def test_a_load_file_of_150_megabytes_is_read_by_many_tasks(spark, tmp_path):
     assert in_place.count() == 150_000
 
 
+def test_one_document_too_large_to_parse_is_an_error_and_no_bad_file(spark):
+    content = F.concat(F.lit('[{"local_id":"'), F.repeat(F.lit("x"), "id"), F.lit('"}]'))
+    file = spark.range(129 << 20, (129 << 20) + 1).select(
+        F.lit(7).alias("file_id"), F.lit("locales").alias("table_name"), content.alias("content")
+    )
+    with pytest.raises(SparkRuntimeException, match="File 7 for locales has a document too large"):
+        split_documents(document_files.LoadFiles(file, file.limit(0))).count()
+
+
 def test_files_are_judged_alike_whole_and_in_fragments(spark, odd, tmp_path, monkeypatch):
     # Awkward and deliberately corrupted files, made up for the test.
     draw, contents = random.Random(0), ["[{},]", "[,{}]", "[{}],[{}]", "[{}]}", "{},{}", "[ ]"]
