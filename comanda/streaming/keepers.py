@@ -20,7 +20,7 @@ from comanda.sources.tables import HISTORY, ORDERS, PRODUCTS
 from comanda.sources.upsert_table import UpsertTable
 from comanda.streaming.activity import valued_windows
 from comanda.transforms import catalog, lifecycle, stock
-from comanda.transforms.requests import quarantined
+from comanda.transforms.requests import bearer_token, quarantined
 from comanda.vocabulary import COOKED, DELIVERED
 
 
@@ -34,6 +34,26 @@ def _order_costs(folder: Folder, orders: DataFrame) -> UpsertTable:
     return UpsertTable.starting_from(costs, folder / "order_costs", ORDERS.key)
 
 
+class TokenIndex:
+    """A copy of the sign-in tokens in which a batch finds its callers without reading the rest.
+
+    It holds a digest in place of each token, so it lets nobody sign in.
+    """
+
+    def __init__(self, folder: Folder, tokens: DataFrame):
+        digests = self._with_digest(tokens).drop("token")
+        self.table = UpsertTable.starting_from(digests, folder / "token_digests", ["digest"])
+
+    def presented_in(self, requests: DataFrame) -> DataFrame:
+        """The rows of the tokens table that ``requests`` name in their headers."""
+        presented = self._with_digest(requests.select(bearer_token().alias("token")).distinct())
+        return self.table.read(presented).join(presented, "digest").drop("digest")
+
+    @staticmethod
+    def _with_digest(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("digest", F.sha2("token", 256))
+
+
 class OrderKeeper:
     """Keeps the state history and each order's status in step with the lifecycle's changes."""
 
@@ -46,8 +66,11 @@ class OrderKeeper:
     ):
         """Changes never make up an order, but one that is in ``placed`` joins as it starts."""
         self.placed = placed
-        self.orders = UpsertTable.starting_from(orders, folder / ORDERS.name, ORDERS.key)
-        self.history = UpsertTable.starting_from(history, folder / HISTORY.name, HISTORY.key)
+        copies = [
+            partial(UpsertTable.starting_from, rows, folder / table.name, table.key)
+            for table, rows in ((ORDERS, orders), (HISTORY, history))
+        ]
+        self.orders, self.history = side_by_side(folder.spark, copies)
         self.changes = _table(folder / "changes", ("pedido_id", "seq"), lifecycle.CHANGE_SCHEMA)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
@@ -140,7 +163,7 @@ class CatalogKeeper:
     _FIELDS = (*catalog.PATCH_FIELDS, "deleted")
 
     def __init__(self, folder: Folder, products: DataFrame, tokens: DataFrame):
-        self.folder, self.tokens = folder, tokens
+        self.folder, self.tokens = folder, TokenIndex(folder, tokens)
         no_turn = F.lit(None).cast("struct<ts: timestamp, request_id: bigint>")
         unset = [keyed.assignment(name, F.col(name), F.lit(False)) for name in self._FIELDS]
         rows = products.withColumns({"deleted": F.lit(False), "turn": no_turn}).select("*", *unset)
@@ -158,14 +181,19 @@ class CatalogKeeper:
         stored = materialize(self.table.read(patches, before_batch=batch_id))
         judged = keyed.judge_patches(stored, patches, PRODUCTS.key)
         is_accepted = F.col("outcome") == "updated"
-        (self.folder / "quarantine" / f"batch={batch_id}").save(quarantined(judged, is_accepted))
-        self.table.upsert(self._merged(stored, judged.where(is_accepted)), batch_id)
+        quarantine = self.folder / "quarantine" / f"batch={batch_id}"
+        writes = [
+            partial(quarantine.publish, quarantined(judged, is_accepted).write.parquet),
+            partial(self.table.upsert, self._merged(stored, judged.where(is_accepted)), batch_id),
+        ]
+        side_by_side(requests.sparkSession, writes)
 
     def _as_patches(self, requests: DataFrame) -> DataFrame:
         """Updates and deletions in one form: a deletion is a patch that sets the flag."""
         flag = keyed.assignment("deleted", F.lit(True), is_set=F.lit(True))
-        deletions = catalog.deletion_requests(requests, self.tokens).select("*", flag)
-        updates = catalog.patch_requests(requests, self.tokens)
+        tokens = materialize_as_table(self.tokens.presented_in(requests))
+        deletions = catalog.deletion_requests(requests, tokens).select("*", flag)
+        updates = catalog.patch_requests(requests, tokens)
         return updates.unionByName(deletions, allowMissingColumns=True)
 
     def _merged(self, stored: DataFrame, patches: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from comanda.functions.text import stable_uuid
-from comanda.session import materialize, side_by_side
+from comanda.session import materialize, materialize_as_table, side_by_side
 from comanda.sources.folders import Folder
 from comanda.sources.tables import EVENTS, ORDERS, REQUESTS
 from comanda.sources.upsert_table import UpsertTable
 from comanda.streaming import activity
 from comanda.streaming.feeds import Inbox, append_to, for_each_batch
-from comanda.streaming.keepers import OrderKeeper, StockKeeper
+from comanda.streaming.keepers import OrderKeeper, StockKeeper, TokenIndex
 from comanda.streaming.tracker import track_orders
 from comanda.transforms import events, lifecycle
 from comanda.transforms.lifecycle import LifecycleRules
@@ -61,7 +61,7 @@ class OrderFlow:
         products: DataFrame,
         rules: LifecycleRules,
     ):
-        self.folder, self.tokens, self.rules = folder, tokens, rules
+        self.folder, self.tokens, self.rules = folder, TokenIndex(folder, tokens), rules
         self.requests = Inbox(folder / "requests", REQUESTS)
         self.bus = Inbox(folder / "bus", EVENTS)
 
@@ -89,7 +89,8 @@ class OrderFlow:
         ]
 
     def _accept(self, requests: DataFrame, batch_id: int) -> None:
-        orders = materialize(judge_new_orders(requests, self.tokens))
+        tokens = materialize_as_table(self.tokens.presented_in(requests))
+        orders = materialize(judge_new_orders(requests, tokens))
         self.placed.upsert(as_stored_orders(orders), batch_id)
 
         starts = orders.select(
@@ -106,11 +107,15 @@ class OrderFlow:
         judged = starts.unionByName(actions, allowMissingColumns=True)
         judged = judged.withColumn("turn", F.struct("ts", "request_id"))
         is_accepted = F.col("outcome").isin("created", "published")
-        (self.folder / "quarantine" / f"batch={batch_id}").save(quarantined(judged, is_accepted))
         published = judged.where(is_accepted).withColumns(
             {"event_id": F.col("request_id").bitwiseXOR(_SIGN_BIT), "arrived_at": F.col("ts")}
         )
-        self.bus.deliver(f"front-desk-{batch_id}", published)
+        quarantine = self.folder / "quarantine" / f"batch={batch_id}"
+        writes = [
+            partial(quarantine.publish, quarantined(judged, is_accepted).write.parquet),
+            partial(self.bus.deliver, f"front-desk-{batch_id}", published),
+        ]
+        side_by_side(requests.sparkSession, writes)
 
     def _fulfil(self, changes: DataFrame, batch_id: int) -> None:
         self.book.apply(changes, batch_id)

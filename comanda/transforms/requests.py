@@ -18,15 +18,18 @@ STAFF_ROUTES = ("employee_create", "employee_update", "employee_delete", "employ
 ACCOUNT_ROUTES = ("user_get", "user_update", "user_delete")
 
 
+def bearer_token() -> Column:
+    """The token in a request's header, without any "Bearer" before it; null if there is none."""
+    return non_blank(F.regexp_replace(trimmed(F.col("auth_header")), "(?i)^bearer ", ""))
+
+
 def with_callers(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     """Replace each request's header by a ``verdict`` on its token.
 
     A valid token also gives a ``caller_role`` and, unless it lacks an email, a ``caller``.
     """
-    header = trimmed(F.col("auth_header"))
-    bearers = computed_once(requests, token=non_blank(F.regexp_replace(header, "(?i)^bearer ", "")))
     matched = look_up(
-        bearers,
+        computed_once(requests, token=bearer_token()),
         tokens,
         ["token"],
         non_empty("expires").isNotNull().alias("has_expiry"),

@@ -13,6 +13,7 @@ from comanda.sources.folders import Folder
 from comanda.sources.tables import EVENTS
 from comanda.sources.upsert_table import UpsertTable
 from comanda.streaming.feeds import Inbox, for_each_batch, start_query
+from comanda.streaming.keepers import TokenIndex
 from tests.support.compare import columns_of
 
 
@@ -30,6 +31,18 @@ def test_a_lookup_reads_no_more_of_a_larger_table(spark, out, monkeypatch):
         assert rows_scanned(found) <= 3 * 500
 
 
+def test_a_batch_reads_only_the_buckets_of_its_tokens(spark, out, monkeypatch):
+    monkeypatch.setattr(upsert_table, "ROWS_PER_BUCKET", 500)
+    # The tokens are made up for the test.
+    tokens = spark.range(10_000).selectExpr("'made-up-' || id AS token", "id AS user_id")
+    index = TokenIndex(Folder(spark, str(out)), tokens)
+    headers = [" bearer made-up-7", "made-up-7", "made-up-80", "unknown", " ", None]
+    found = index.presented_in(spark.createDataFrame(zip(headers), "auth_header string"))
+    assert sorted(columns_of(found, "token", "user_id")) == [("made-up-7", 7), ("made-up-80", 80)]
+    assert rows_scanned(found) <= 4 * 500
+    assert "made-up" not in repr(index.table.read().collect())
+
+
 def test_changes_are_merged_as_they_pile_up(spark, out, monkeypatch):
     monkeypatch.setattr(upsert_table, "ROWS_PER_BUCKET", 100)
     monkeypatch.setattr(upsert_table, "PARTS_PER_MERGE", 2)
