@@ -79,8 +79,8 @@ def annotate(
 
 
 def text_of(column: str) -> Column:
-    """The column as text, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The column as text, with null read as empty and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -141,6 +141,22 @@ def test_quality_rules(spark, folder, sql, texts):
             assert row.kept == (good[row.doc_id] == 1 and not row.base_failed)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.benchmark_contamination, queries.token_store_round_trip, queries.bpe_round_trip],
+)
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark, tmp_path, query):
+    # Deliberately corrupted text, made up for the test.
+    damaged, results = b"one t\xffo \x80 thr\xc3", []
+    for name, data in {"damaged": damaged, "mended": damaged.decode(errors="replace")}.items():
+        row = spark.createDataFrame([(1, 1, data)], ["doc_id", "item_id", "text"])
+        row = row.withColumn("text", row["text"].cast("string"))
+        for table in ("documents", "benchmark"):
+            row.write.parquet(str(tmp_path / name / f"{table}.parquet"))
+        results.append(bag(query(spark, str(tmp_path / name))))
+    assert results[0] == results[1] and len(results[0]) == 1
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, out, monkeypatch):
     draw, languages = random.Random(0), ["en", "de", "fr", "es"] * 15
     clean = [(n, prose(draw, 120, lang), lang) for n, lang in enumerate(languages)]
