@@ -141,6 +141,8 @@ class TreeEncoder:
         """The tokens of a non-empty run of bytes, from those of its halves."""
         if len(data) == 1:
             return (data,)
+        if len(data) > MAX_REMEMBERED_LENGTH:
+            return self._reduce_long(data, {})
         half = len(data) // 2
         return self.join(self._subtrees[data[:half]], self._subtrees[data[half:]])
 
@@ -187,6 +189,17 @@ class TreeEncoder:
         for memo in (self._piece_ids, self._subtrees, self._windows):
             memo.clear()
 
+    def _reduce_long(self, data: bytes, latest: dict[int, tuple[bytes, Tokens]]) -> Tokens:
+        """``latest`` holds the last subtree of each length. In a run of one byte, all are equal."""
+        if len(data) <= MAX_REMEMBERED_LENGTH:
+            return self._subtrees[data]
+        seen, tokens = latest.get(len(data), (None, ()))
+        if data != seen:
+            halves = data[: len(data) // 2], data[len(data) // 2 :]
+            tokens = self.join(*[self._reduce_long(half, latest) for half in halves])
+            latest[len(data)] = data, tokens
+        return tokens
+
     def _stable(self, first: bytes, second: bytes) -> bool:
         return self._windows[first + second] == (first, second)
 
