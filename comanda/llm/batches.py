@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -36,7 +38,19 @@ def map_batches(
 ) -> DataFrame:
     """``rows.mapInArrow``, with the rows sent to Python in small batches."""
     _prefer_small_batches(rows.sparkSession)
-    return rows.mapInArrow(function, fields)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(mapped, fields)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
@@ -67,6 +81,7 @@ def annotate(
         for columns in compute(chunks(batches)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, declared)]
             yield pa.StructArray.from_arrays(arrays, fields=declared)
+        _release_memory()
 
     # The optimizer would copy a deterministic function into every filter on one of its fields.
     function = F.arrow_udf(computed, schema).asNondeterministic()

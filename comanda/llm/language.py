@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.rules import translated
-from comanda.llm.batches import annotate, chunks, flat_bytes, list_array, text_of
+from comanda.llm.batches import annotate, chunks, flat_bytes, map_batches, text_of
 from comanda.llm.words import run_starts
 
 # ISO 639-1 codes by family. A language that is not listed is a family of its own.
@@ -38,6 +39,7 @@ UNDETERMINED = "und"
 
 FEATURE_BITS = 16
 NGRAM_LENGTHS = (2, 3, 4)
+_BUCKET_TYPE = np.min_scalar_type((1 << FEATURE_BITS) - 1)
 
 # A machine takes 256 KB, which bounds the broadcast model at 256 MB.
 MAX_MACHINES = 1024
@@ -182,52 +184,52 @@ def _vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
-    """The vectors of each language's rows with the lowest draws. Few others reach the shuffle.
+    """Each language's rows with the lowest draws, and their ``rank``. Few others are shuffled.
 
     Copies of a row share their draw, so ``sizes`` must count them once, or too few would be drawn.
     """
     cutoffs = {label: (1.2 * limit + 20) / size * (1 << 52) for label, size in sizes.items()}
     drawn = labelled.where(F.col("draw") <= translated(F.col("label"), cutoffs)).distinct()
-
-    def compute(texts: Iterator[pa.Array]) -> Iterator[tuple]:
-        for chunk in texts:
-            buckets, values = zip(*_vectors(chunk))
-            lengths = [len(each) for each in buckets]
-            yield [list_array(np.concatenate(parts), lengths) for parts in (buckets, values)]
-
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    vectors = annotate(drawn, F.col("text"), "buckets array<int>, values array<float>", compute)
-    return vectors.drop("text").withColumn("rank", rank).where(F.col("rank") <= limit)
+    return drawn.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
 def _train(
     sample: DataFrame, contests: list[Contest], rows_per_side: int, penalty: float
 ) -> dict[Contest, np.ndarray]:
-    """One task per contest. The languages of a side share its rows, however many they are."""
+    """One task per contest. The languages of a side share its rows, however many they are.
+
+    The rows travel as texts, which are several times smaller than their vectors.
+    """
 
     def on_side(side: tuple[str, ...]) -> Column:
         return F.col("label").isin(*side) & (F.col("rank") <= math.ceil(rows_per_side / len(side)))
 
-    def solve(rows: pa.Table) -> pa.Table:
-        number = rows["contest"][0].as_py()
-        rows = rows.sort_by([("rank", "ascending"), ("label", "ascending")])
-        signs = [1 if label in contests[number][0] else -1 for label in rows["label"].to_pylist()]
-        vectors = list(zip(rows["buckets"].to_numpy(), rows["values"].to_numpy()))
-        weights = _support_vector_machine(vectors, signs, penalty)
-        return pa.table({"contest": [number], "weights": [weights.tobytes()]})
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in chunks(batches):
+            named = zip(batch["contest"].to_pylist(), batch["label"].to_pylist())
+            for (number, label), (buckets, values) in zip(named, _vectors(batch["text"])):
+                sign = 1 if label in contests[number][0] else -1
+                yield number, (buckets.astype(_BUCKET_TYPE), values), sign
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, entrants in groupby(examples(batches), itemgetter(0)):
+            _, vectors, signs = zip(*entrants)
+            weights = _support_vector_machine(vectors, signs, penalty)
+            yield pa.record_batch({"contest": [number], "weights": [weights.tobytes()]})
 
     entered = [F.when(on_side(a) | on_side(b), n) for n, (a, b) in enumerate(contests)]
-    solved = (
+    dealt = (
         sample.withColumn("contest", F.explode(F.array_compact(F.array(*entered))))
         .repartition(4 * len(contests), "contest")
-        .groupBy("contest")
-        .applyInArrow(solve, "contest long, weights binary")
+        .sortWithinPartitions("contest", "rank", "label")
     )
+    solved = map_batches(dealt, solve, "contest long, weights binary")
     return {contests[n]: np.frombuffer(weights, np.float32) for n, weights in solved.collect()}
 
 
 def _support_vector_machine(
-    vectors: list[tuple[np.ndarray, np.ndarray]], signs: list[int], penalty: float
+    vectors: Sequence[tuple[np.ndarray, np.ndarray]], signs: Sequence[int], penalty: float
 ) -> np.ndarray:
     """Hinge-loss weights by dual coordinate descent (Hsieh and others, ICML 2008)."""
     weights, multipliers = np.zeros(1 << FEATURE_BITS, np.float32), [0.0] * len(signs)
