@@ -7,11 +7,11 @@ The root predicts any token as ``(count + 0.5) / (N + 0.5 * (V + 1))``. A contex
 candidate if it is frequent enough, and a state of the tree if what follows it diverges from what
 follows its suffix. A state discounts its counts and gives the rest to its suffix's distribution.
 
-The states are few by construction, but the vocabulary and the states' distributions grow with the
-corpus, so they stay in a table. To score against it, the log probability under the longest matching
-state is written as a sum along that state's path from the root: each state adds its back-off
-weight, and each stored ``(state, token)`` entry adds what it gains over backing off. The most used
-entries are broadcast and all others are reached by a join, which gives the same sum.
+The contexts, the vocabulary and the states' distributions all grow with the corpus, so they stay in
+tables. To score against those, the log probability under the longest matching state is written as a
+sum along that state's path from the root: each state adds its back-off weight, and each stored
+``(state, token)`` entry adds what it gains over backing off. The most used states and entries are
+broadcast and all others are reached by a join, which gives the same sum.
 """
 
 from __future__ import annotations
@@ -24,21 +24,25 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.llm.batches import annotate, chunks, list_array, map_batches, text_of
 from comanda.llm.membership import bloom_filter, may_contain
-from comanda.llm.words import mixed, split_words
-from comanda.session import materialize_as_table
+from comanda.llm.words import mixed, run_starts, split_words
+from comanda.session import materialize_as_table, overridden
 
-# An entry is broadcast if it covers this share of the training tokens. The entries of one depth
-# cover each token once at most, which bounds them at 2.5 million of 16 bytes each.
+# An entry or a context is broadcast if it covers this share of the training tokens. Those of one
+# kind and depth cover each token once at most, which bounds them at 2.5 million of 16 bytes each.
 BROADCAST_SHARE = 4e-7
 
 # A task adds up about this many tokens before it hands their counts to the shuffle.
 _TOKENS_PER_TALLY = 4 << 20
 
+# Each step of a fit ends in a table, so Spark may free its shuffle before the next step starts.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # A context is known by a key. That of an entry is its context's key XOR its token.
 _ROOT = 0
 _END = 0x5DEECE66D1234567
@@ -49,42 +53,42 @@ class TreeSettings:
     """How far the tree grows.
 
     A candidate context has up to ``max_depth`` tokens, and occurs at least ``min_context_count``
-    times and at a share ``min_context_share`` of all positions, so each depth has at most the
-    inverse of that share. It is retained if its Kullback-Leibler divergence from its suffix is at
-    least ``min_divergence`` nats and, over all its occurrences, pays one nat per stored token.
+    times, however large the corpus is. It is retained if its Kullback-Leibler divergence from its
+    suffix is at least ``min_divergence`` nats and, over all its occurrences, pays one nat per
+    stored token.
+
     ``discount`` is taken off each count. A token seen once after a context is left to its suffix.
     """
 
     max_depth: int = 3
-    min_context_share: float = 1e-4
     min_context_count: int = 10
     min_divergence: float = 0.01
     discount: float = 0.9
 
     def __post_init__(self) -> None:
-        if not 0 < self.discount < 2 or not 1e-6 <= self.min_context_share <= 1:
-            raise ValueError("discount must lie between 0 and 2, min_context_share in [1e-6, 1]")
+        if not 0 < self.discount < 2:
+            raise ValueError("discount must lie between 0 and 2")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model.
 
-    ``states`` maps, for each depth from 1, a context's key to its log10 back-off weight.
-    ``entries (key, n, gain)`` holds every stored token of every state, the root included.
+    ``contexts (depth, key, n, backoff)`` holds every candidate, with its log10 back-off weight if
+    it is a state and null if it was rejected. ``entries (key, n, gain)`` holds every stored token
+    of every state, the root included. ``depth`` is that of the longest candidate.
     """
 
     n_tokens: int
     n_distinct: int
-    states: Sequence[dict[int, float]]
+    depth: int
+    contexts: DataFrame
     entries: DataFrame
 
-
-@dataclass(frozen=True)
-class _Context:
-    key: int
-    suffix: int
-    total: int
+    @property
+    def states(self) -> DataFrame:
+        """The contexts that were retained."""
+        return self.contexts.where(F.col("backoff").isNotNull())
 
 
 def fit_suffix_tree(
@@ -96,39 +100,8 @@ def fit_suffix_tree(
     a root to which every token is unknown.
     """
     texts = docs.select(text_of(text_col).alias("text"))
-    counts = [materialize_as_table(_successor_counts(texts, [], min_count=1))]
-    n_tokens, n_distinct = counts[0].agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    floor = max(settings.min_context_share * n_tokens, settings.min_context_count, 2)
-
-    levels = [[_Context(_ROOT, _ROOT, n_tokens)]]
-    for _ in range(settings.max_depth):
-        if not (longer := _extended(levels[-1], counts[-1], floor)):
-            break
-        levels.append(longer)
-        counts.append(materialize_as_table(_successor_counts(texts, levels[1:], min_count=2)))
-
-    n = F.col("n")
-    tables = [
-        counts[0].select(
-            F.col("token").alias("key"),
-            n,
-            (n / max(n_tokens, 1)).alias("share"),
-            ((n + 0.5) / (n_tokens + 0.5 * (n_distinct + 1))).alias("p"),
-            F.log10(2 * n + 1).alias("gain"),
-        )
-    ]
-    tests = []
-    for contexts, successors in zip(levels[1:], counts[1:]):
-        table, outcomes = _smoothed(contexts, successors, tables[-1], settings)
-        tables.append(table)
-        tests.append(outcomes)
-
-    states = _retained(levels[1:], tests)
-    for depth, retained in enumerate(states, 1):
-        keys = docs.sparkSession.createDataFrame(pa.table({"context": pa.array(retained, "int64")}))
-        tables[depth] = tables[depth].join(F.broadcast(keys), "context", "left_semi")
-    entries = reduce(DataFrame.union, (table.select("key", "n", "gain") for table in tables))
-    return SuffixTree(n_tokens, n_distinct, [each for each in states if each], entries)
+    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+        return _fitted(texts, settings)
 
 
 def score_texts(
@@ -144,9 +117,15 @@ def score_texts(
     """
     context = docs.sparkSession.sparkContext
     is_near = F.col("n") >= BROADCAST_SHARE * tree.n_tokens
-    near = tree.entries.where(is_near).select("key", "gain").toArrow()
-    near = context.broadcast((tree.states, near["key"].to_numpy(), near["gain"].to_numpy()))
+    near = context.broadcast(
+        (
+            tree.depth,
+            _collected(tree.contexts.where(is_near).select("key", "backoff")),
+            _collected(tree.entries.where(is_near).select("key", "gain")),
+        )
+    )
     far = tree.entries.where(~is_near).select("key", "gain")
+    far = far.union(tree.states.where(~is_near).select("key", "backoff"))
     maybe_far = bloom_filter(far.select("key"))
 
     def compute(texts: Iterator[pa.Array]) -> Iterator[tuple]:
@@ -184,41 +163,82 @@ def score_texts(
     )
 
 
+def _fitted(texts: DataFrame, settings: TreeSettings) -> SuffixTree:
+    """Grow the candidates depth by depth, then prune them from the deepest up."""
+    counts = materialize_as_table(_successor_counts(texts, [], min_count=1))
+    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n = F.col("n")
+    root = counts.select(
+        "token",
+        F.col("token").alias("key"),
+        F.lit(_ROOT).cast("long").alias("key_above"),
+        n,
+        (n / max(n_tokens, 1)).alias("share"),
+        ((n + 0.5) / (n_tokens + 0.5 * (n_distinct + 1))).alias("p"),
+        F.log10(2 * n + 1).alias("gain"),
+    )
+
+    pairs, shorter, tests, filters = [root], root, [], []
+    for depth in range(1, settings.max_depth + 1):
+        candidates = _extended(pairs[-1], depth, max(settings.min_context_count, 2))
+        if candidates.isEmpty():
+            break
+        filters.append(bloom_filter(candidates.select("context")))
+        pairs.append(_paired(candidates, _successor_counts(texts, filters, min_count=2), shorter))
+        tests.append(_tested(candidates, pairs[-1], settings))
+        shorter = _smoothed(tests[-1], pairs[-1], settings)
+
+    tables = [root]
+    contexts = texts.sparkSession.createDataFrame([], "depth int, key long, n long, backoff double")
+    for depth, level in enumerate(_retained(tests), 1):
+        backoff = F.when(F.col("retained"), F.log10("backoff"))
+        contexts = contexts.union(level.select(F.lit(depth), "context", "total", backoff))
+        tables.append(_smoothed(level.where("retained"), pairs[depth], settings))
+    entries = reduce(DataFrame.union, (table.select("key", "n", "gain") for table in tables))
+    contexts, entries = materialize_as_table(contexts), materialize_as_table(entries)
+    return SuffixTree(n_tokens, n_distinct, len(tests), contexts, entries)
+
+
+def _collected(rows: DataFrame) -> list[np.ndarray]:
+    """The columns of ``rows`` as arrays, with NaN for a null."""
+    return [column.to_numpy() for column in rows.toArrow().columns]
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' tokens after one leading end mark, and how many tokens each text has."""
     words = split_words(texts)
     return np.insert(words.hashes(), words.offsets, _END), words.counts + 1
 
 
-def _walk(tokens: np.ndarray, levels: Sequence[pd.Index]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Depth by depth, the positions whose context is in ``levels``, and its number in that level.
+def _contexts_at(tokens: np.ndarray, places: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """The ``places`` with ``depth`` tokens of context in their own text, and the contexts' keys.
 
-    Each step looks one token further back, and stops at the start of a text.
+    All of ``places`` must have a context that is one token shorter.
+    """
+    if depth > 1:
+        places = places[tokens[places - depth + 1] != _END]
+    keys = np.full(len(places), _ROOT)
+    for back in range(depth, 0, -1):
+        keys = mixed(keys ^ tokens[places - back])
+    return places, keys
+
+
+def _successor_counts(texts: DataFrame, filters: Sequence[Broadcast], min_count: int) -> DataFrame:
+    """``(context, token, n)`` at the depth of the last of ``filters``, or for the root.
+
+    These are Bloom filters of each depth's candidates, so some other contexts are counted too.
     """
-    places = np.arange(1, len(tokens))
-    for depth, level in enumerate(levels, 1):
-        if depth > 1:
-            places = places[tokens[places - depth + 1] != _END]
-        keys = np.full(len(places), _ROOT)
-        for back in range(depth, 0, -1):
-            keys = mixed(keys ^ tokens[places - back])
-        numbers = level.get_indexer(keys)
-        places = places[numbers >= 0]
-        yield places, numbers[numbers >= 0]
-
-
-def _successor_counts(texts: DataFrame, levels: list[list[_Context]], min_count: int) -> DataFrame:
-    """``(state, token, n)`` for the contexts of the last level by their number, or for the root."""
-    keys = [np.array([context.key for context in level], np.int64) for level in levels]
-    keys = texts.sparkSession.sparkContext.broadcast(keys)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes, held, seen = [pd.Index(level) for level in keys.value], [], 0
+        held, seen = [], 0
         for batch in chunks(batches):
             tokens, _ = _tokens(batch["text"])
-            root = np.arange(1, len(tokens)), np.zeros(len(tokens) - 1, np.int32)
-            *_, (places, numbers) = root, *_walk(tokens, indexes)
-            found = {"state": numbers.astype(np.int32), "token": tokens[places]}
+            places, keys = _contexts_at(tokens, np.arange(1, len(tokens)), 0)
+            for depth, candidates in enumerate(filters, 1):
+                places, keys = _contexts_at(tokens, places, depth)
+                passed = may_contain(candidates.value, keys)
+                places, keys = places[passed], keys[passed]
+            found = {"context": keys, "token": tokens[places]}
             held.append(_summed(pa.table({**found, "n": np.ones(len(places), np.int64)})))
             seen += len(places)
             if seen >= _TOKENS_PER_TALLY:
@@ -227,51 +247,51 @@ def _successor_counts(texts: DataFrame, levels: list[list[_Context]], min_count:
         if held:
             yield from _summed(pa.concat_tables(held)).to_batches(1 << 16)
 
-    tallies = map_batches(texts, tally, "state int, token long, n long")
-    counts = tallies.groupBy("state", "token").agg(F.sum("n").alias("n"))
+    tallies = map_batches(texts, tally, "context long, token long, n long")
+    counts = tallies.groupBy("context", "token").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= min_count)
 
 
 def _summed(counts: pa.Table) -> pa.Table:
-    summed = counts.group_by(["state", "token"], use_threads=False).aggregate([("n", "sum")])
-    return summed.select(["state", "token", "n_sum"]).rename_columns(counts.column_names)
-
-
-def _extended(contexts: list[_Context], successors: DataFrame, floor: float) -> list[_Context]:
-    """The candidates one token longer: a context and a token that follows it ``floor`` times."""
-    frequent = successors.where(F.col("n") >= floor).toArrow()
-    shorter = [contexts[number] for number in frequent["state"].to_pylist()]
-    tokens = frequent["token"].to_numpy()
-    keys = mixed(np.array([each.key for each in shorter], np.int64) ^ tokens).tolist()
-    suffixes = mixed(np.array([each.suffix for each in shorter], np.int64) ^ tokens).tolist()
-    return [
-        _Context(key, _ROOT if before.key == _ROOT else suffix, total)
-        for before, token, key, suffix, total in zip(
-            shorter, tokens, keys, suffixes, frequent["n"].to_pylist()
-        )
-        if token != _END or before.key == _ROOT
-    ]
-
-
-def _smoothed(
-    contexts: list[_Context], successors: DataFrame, shorter: DataFrame, settings: TreeSettings
-) -> tuple[DataFrame, dict[int, tuple[bool, float]]]:
-    """One depth's entries, and for each context whether it diverges and its back-off weight."""
-    spark = successors.sparkSession
-    described = pa.Table.from_pylist(
-        [
-            {"state": number, "context": each.key, "suffix": each.suffix, "total": each.total}
-            for number, each in enumerate(contexts)
-        ]
-    )
+    """Add up equal pairs by sorting their keys, which takes less memory than a hash table."""
+    contexts, tokens, n = (column.to_numpy() for column in counts.columns)
+    order = np.argsort(contexts ^ tokens)
+    starts = np.flatnonzero(run_starts(contexts[order]) | run_starts(tokens[order]))
+    n, firsts = np.add.reduceat(n[order], starts), order[starts]
+    return pa.table([contexts[firsts], tokens[firsts], n], counts.column_names)
+
+
+def _extended(entries: DataFrame, depth: int, floor: int) -> DataFrame:
+    """``(context, suffix, total)``: a shorter context and a token that follows ``floor`` times."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, above, totals = (column.to_numpy() for column in batch.columns)
+            suffixes = mixed(above) if depth > 1 else above
+            yield pa.record_batch({"context": mixed(keys), "suffix": suffixes, "total": totals})
+
+    frequent = entries.where(F.col("n") >= floor)
+    if depth > 1:
+        frequent = frequent.where(F.col("token") != _END)
+    frequent = frequent.select("key", "key_above", "n")
+    candidates = map_batches(frequent, keyed, "context long, suffix long, total long")
+    return materialize_as_table(candidates)
+
+
+def _paired(candidates: DataFrame, successors: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The successors of the candidates, each beside the same token's entry under the suffix."""
     above = shorter.where(F.col("n") > 1).select("key", "share", "p")
-    above = above.toDF("key", "share_above", "p_above")
+    above = above.toDF("key_above", "share_above", "p_above")
     paired = materialize_as_table(
-        successors.join(F.broadcast(spark.createDataFrame(described)), "state")
-        .join(above, F.col("key") == F.col("suffix").bitwiseXOR(F.col("token")))
-        .select("context", "total", "token", "n", "share_above", "p_above")
+        successors.join(candidates, "context")
+        .join(above, F.col("key_above") == F.col("suffix").bitwiseXOR(F.col("token")))
+        .select("context", "total", "token", "n", *above.columns)
     )
+    return paired.withColumn("key", F.col("context").bitwiseXOR(F.col("token")))
+
 
+def _tested(candidates: DataFrame, paired: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The candidates, each with whether it ``diverges`` and its ``backoff`` weight."""
     share, kept = F.col("n") / F.col("total"), (F.col("n") - settings.discount) / F.col("total")
     share_above = F.col("share_above")
     rest, rest_above = (F.greatest(1 - F.sum(each), F.lit(1e-12)) for each in (share, share_above))
@@ -281,47 +301,54 @@ def _smoothed(
         paired.groupBy("context", "total")
         .agg((divergence >= least).alias("diverges"), (1 - F.sum(kept)).alias("backoff"))
         .drop("total")
-        .toArrow()
     )
+    tested = candidates.join(tested, "context", "left").fillna({"diverges": False, "backoff": 1.0})
+    return materialize_as_table(tested)
 
+
+def _smoothed(contexts: DataFrame, paired: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The entries ``(key, n, share, p, gain)`` of tested ``contexts``."""
+    kept = (F.col("n") - settings.discount) / F.col("total")
     backed_off = F.col("backoff") * F.col("p_above")
-    entries = paired.join(F.broadcast(spark.createDataFrame(tested)), "context").select(
-        "context",
-        F.col("context").bitwiseXOR(F.col("token")).alias("key"),
+    return paired.join(contexts.select("context", "backoff"), "context").select(
+        "key",
         "n",
-        share.alias("share"),
+        (F.col("n") / F.col("total")).alias("share"),
         (kept + backed_off).alias("p"),
         F.log10(1 + kept / backed_off).alias("gain"),
     )
-    return entries, {r["context"]: (r["diverges"], r["backoff"]) for r in tested.to_pylist()}
 
 
-def _retained(
-    levels: list[list[_Context]], tests: list[dict[int, tuple[bool, float]]]
-) -> list[dict[int, float]]:
-    """The contexts that diverge and all their suffixes, with their log10 back-off weights."""
-    states, needed = [], set()
-    for contexts, outcomes in zip(reversed(levels), reversed(tests)):
-        outcomes = {each.key: (False, 1.0) for each in contexts} | outcomes
-        retained = [each for each in contexts if outcomes[each.key][0] or each.key in needed]
-        states.insert(0, {each.key: math.log10(outcomes[each.key][1]) for each in retained})
-        needed = {each.suffix for each in retained}
-    return states
+def _retained(tests: list[DataFrame]) -> list[DataFrame]:
+    """Each depth's candidates, with those that diverge and all their suffixes ``retained``."""
+    levels = []
+    for tested in reversed(tests):
+        retained = F.col("diverges")
+        if levels:
+            needed = levels[0].where("retained").select(F.col("suffix").alias("context")).distinct()
+            tested = tested.join(needed.withColumn("needed", F.lit(True)), "context", "left")
+            retained |= F.col("needed").isNotNull()
+        levels.insert(0, materialize_as_table(tested.withColumn("retained", retained)))
+    return levels
 
 
 class _Scorer:
-    """Sums the broadcast part of a model over texts, and lists the entries to fetch for them."""
+    """Sums the broadcast part of a model over texts, and lists the keys to fetch for them.
+
+    The most used rejected contexts are broadcast too, so that no hot key slips into the join.
+    """
 
     def __init__(
         self,
-        states: Sequence[dict[int, float]],
-        keys: np.ndarray,
-        gains: np.ndarray,
+        depth: int,
+        contexts: Sequence[np.ndarray],
+        entries: Sequence[np.ndarray],
         maybe_far: np.ndarray,
     ) -> None:
-        self._levels = [pd.Index(list(level), np.int64) for level in states]
-        self._backoffs = [np.array(list(level.values())) for level in states]
-        self._keys, self._gains, self._maybe_far = pd.Index(keys), np.append(gains, 0.0), maybe_far
+        self._contexts, self._entries = (
+            (pd.Index(keys), np.append(values, 0.0)) for keys, values in (contexts, entries)
+        )
+        self._depth, self._maybe_far = depth, maybe_far
 
     def score(self, texts: pa.Array) -> tuple:
         tokens, counts = _tokens(texts)
@@ -334,22 +361,32 @@ class _Scorer:
             return list_array(keys[np.argsort(places, kind="stable")], per_text(places))
 
         everywhere = np.arange(1, len(tokens))
-        found, gains, far = self._look_up(tokens[1:])
+        found, gains, far = self._look_up(self._entries, tokens[1:])
         at_root = per_text(everywhere[found]), per_text(everywhere, gains)
         far_root = listed(everywhere[far], tokens[1:][far])
 
         context_gain, far_places, far_keys = np.zeros(len(counts)), [everywhere[:0]], [tokens[:0]]
-        for depth, (places, numbers) in enumerate(_walk(tokens, self._levels)):
-            keys = self._levels[depth].to_numpy()[numbers] ^ tokens[places]
-            _, gains, far = self._look_up(keys)
-            context_gain += per_text(places, gains + self._backoffs[depth][numbers])
+        places = everywhere
+        for depth in range(1, self._depth + 1):
+            places, keys = _contexts_at(tokens, places, depth)
+            found, backoffs, far = self._look_up(self._contexts, keys)
+            maybe_state = found & ~np.isnan(backoffs)
+            maybe_state[far] = True
+            far_places.append(places[far])
+            far_keys.append(keys[far])
+
+            places = places[maybe_state]
+            keys = keys[maybe_state] ^ tokens[places]
+            _, gains, far = self._look_up(self._entries, keys)
+            context_gain += per_text(places, gains + backoffs[maybe_state])
             far_places.append(places[far])
             far_keys.append(keys[far])
         far_context = listed(np.concatenate(far_places), np.concatenate(far_keys))
         return counts, *at_root, context_gain, far_root, far_context
 
-    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which keys were broadcast, every key's gain or 0, and the indexes of those to fetch."""
-        slots = self._keys.get_indexer(keys)
+    def _look_up(self, near: tuple, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which keys were broadcast, every key's value or 0, and the indexes of those to fetch."""
+        index, values = near
+        slots = index.get_indexer(keys)
         missing = np.flatnonzero(slots < 0)
-        return slots >= 0, self._gains[slots], missing[may_contain(self._maybe_far, keys[missing])]
+        return slots >= 0, values[slots], missing[may_contain(self._maybe_far, keys[missing])]

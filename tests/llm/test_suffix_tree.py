@@ -24,7 +24,7 @@ class PlainTree:
                 for start in range(len(history) + 1):
                     self.after[history[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
-        floor = max(settings.min_context_count, settings.min_context_share * self.after[()].total())
+        floor = settings.min_context_count
         frequent = [context for context, total in self.totals.items() if context and total >= floor]
         self.states = {c[n:] for c in filter(self._diverges, frequent) for n in range(len(c))}
         self.rejected = set(frequent) - self.states
@@ -84,7 +84,7 @@ def trees(spark):
 def test_contexts_are_retained_by_divergence(trees):
     tree, plain = trees
     depths = Counter(map(len, plain.states))
-    assert [len(level) for level in tree.states] == [depths[depth] for depth in (1, 2, 3)]
+    assert Counter(state.depth for state in tree.states.collect()) == depths
     assert ("one", "cat", "sat") in plain.states and ("cat", "ran") in plain.rejected
 
 
@@ -111,6 +111,20 @@ def test_scores_whatever_is_broadcast(spark, monkeypatch, trees, share, filter_w
     assert longest.score > 0.7 * longest.base_score
 
 
+def test_a_rare_context_stays_a_state_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 0.01)
+    rare = ["red fox runs far", "old fox runs home"]
+    texts = [*rare * 10, *["seen too seldom"] * 9, "so on " * 100_000]
+    tree = fit_suffix_tree(documents(spark, enumerate(texts)))
+    plain = PlainTree(texts, TreeSettings())
+    assert ("red", "fox", "runs") in plain.states and ("too",) not in plain.states
+    probes = [*rare, "red fox runs home", "seen too seldom", "so on red fox"]
+    scored = sorted(score_texts(documents(spark, enumerate(probes)), tree).collect())
+    for (_, *figures), text in zip(scored, probes, strict=True):
+        assert figures == pytest.approx(plain.score(text), rel=1e-9)
+    assert tree.states.count() == len(plain.states)
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_texts(documents(spark, [(1, "a b")]), tree).collect() == [(1, 3, 0, 0.0, 0.0)]
