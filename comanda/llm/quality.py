@@ -22,10 +22,12 @@ _WHITE_SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
 
 # The transformed statistics, each with the spread that counts as normal even among equal peers.
+# Lines per distinct line have no upper bound: where peers repeat none, a text goes for that alone
+# once a little over half of its lines are duplicates. Repeated words have a base rule of their own.
 FEATURES = (
     ("ln(word_chars / n_words)", 0.08),
     ("sqrt(n_symbols / n_words)", 0.06),
-    ("sqrt(n_dup_lines / n_lines)", 0.2),
+    ("ln(n_lines / (n_lines - n_dup_lines))", 0.12),
     ("sqrt(n_repeat_words / n_words)", 0.2),
     ("sqrt(n_non_letters / word_chars)", 0.08),
     ("sqrt(n_capitals / word_chars)", 0.08),

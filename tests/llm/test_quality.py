@@ -64,6 +64,22 @@ def test_outliers_are_judged_among_their_peers(spark):
     assert bag(drop_low_quality(docs).drop("doc_id")) == bag(stay)
 
 
+def test_mostly_duplicated_lines_are_enough_to_go(spark):
+    draw = random.Random(3)
+
+    def lined(distinct: int, repeated: int) -> str:
+        lines = [prose(draw, 5) for _ in range(repeated)] * 2
+        return "\n".join(lines + [prose(draw, 20) for _ in range(distinct - repeated)])
+
+    stay = [lined(draw.randint(4, 12), 0) for _ in range(80)] + [lined(8, 4) for _ in range(5)]
+    # Deliberately padded texts, made up for the test.
+    go = [prose(draw, 60) + "\nthing" * 40, prose(draw, 200) + "\nthing" * 6]
+    docs = documents(spark, [(n, text, "en", "news") for n, text in enumerate(stay + go)], GROUPS)
+    verdicts = assess_quality(docs).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in verdicts)
+    assert [row.kept for row in verdicts] == [True] * len(stay) + [False] * len(go)
+
+
 def test_the_estimate_ignores_a_third_of_outliers(spark):
     draw = np.random.default_rng(2)
     centre, covariance = np.array([50.0, -20.0]), np.array([[400.0, 300.0], [300.0, 900.0]])
