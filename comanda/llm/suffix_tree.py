@@ -12,26 +12,31 @@ tables. To score against those, the log probability under the longest matching s
 sum along that state's path from the root: each state adds its back-off weight, and each stored
 ``(state, token)`` entry adds what it gains over backing off. The most used states and entries are
 broadcast and all others are reached by a join, which gives the same sum.
+
+Counts and lookups are about as many as the tokens, so both are shuffled in blocks. The lookups of a
+text can outweigh the text, so a corpus is scored in portions, each of which frees its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, starmap
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm.batches import annotate, chunks, list_array, map_batches, text_of
+from comanda.llm.blocks import Columns, gathered, map_buckets, packed, unpacked
 from comanda.llm.membership import bloom_filter, may_contain
 from comanda.llm.words import mixed, run_starts, split_words
-from comanda.session import materialize_as_table, overridden
+from comanda.session import materialize_as_table, overridden, shuffle_partitions, temporary_tables
 
 # An entry or a context is broadcast if it covers this share of the training tokens. Those of one
 # kind and depth cover each token once at most, which bounds them at 2.5 million of 16 bytes each.
@@ -40,13 +45,30 @@ BROADCAST_SHARE = 4e-7
 # A task adds up about this many tokens before it hands their counts to the shuffle.
 _TOKENS_PER_TALLY = 4 << 20
 
-# Each step of a fit ends in a table, so Spark may free its shuffle before the next step starts.
+# Texts are scored in portions of this size, or in larger ones once there would be too many. Each
+# portion reads the texts and the model again, so a bound on their number keeps the work linear.
+PORTION_BYTES = 16 << 20
+MAX_PORTIONS = 8
+
+# A task holds one bucket at a time: the counts from this much text, or this many keys of the model.
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+_KEYS_PER_BUCKET = 1 << 20
+
+# A task packs about this many lookups, or keys of the model, at once.
+_KEYS_PER_PACKING = 1 << 20
+
+# Each step ends in a table, so Spark may free its shuffle before the next step starts.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A context is known by a key. That of an entry is its context's key XOR its token.
 _ROOT = 0
 _END = 0x5DEECE66D1234567
 
+# What a block holds when texts are scored. Those of the model sort first.
+_MODEL, _ROOT_LOOKUPS, _CONTEXT_LOOKUPS = range(3)
+
+type _Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -100,8 +122,9 @@ def fit_suffix_tree(
     a root to which every token is unknown.
     """
     texts = docs.select(text_of(text_col).alias("text"))
-    with overridden(docs.sparkSession, _FREE_SHUFFLES):
-        return _fitted(texts, settings)
+    spark = docs.sparkSession
+    with overridden(spark, _FREE_SHUFFLES), temporary_tables(spark) as store:
+        return _fitted(texts, settings, store)
 
 
 def score_texts(
@@ -113,45 +136,126 @@ def score_texts(
     its context ends with. ``base_score`` uses the root alone, and ``n_known`` counts the tokens
     seen in training. A null or empty text is the end mark alone. Ids are only passed through, so
     null and repeated ones are kept. Other columns are ignored, and an empty table gives an empty
-    result.
+    result. ``docs`` is read several times, and must give the same rows each time.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
+    text = F.col(text_col).cast("string")
+    portions = min(1 + _size_of(docs.select(text.alias("text"))) // PORTION_BYTES, MAX_PORTIONS)
     is_near = F.col("n") >= BROADCAST_SHARE * tree.n_tokens
-    near = context.broadcast(
+    near = spark.sparkContext.broadcast(
         (
             tree.depth,
             _collected(tree.contexts.where(is_near).select("key", "backoff")),
             _collected(tree.entries.where(is_near).select("key", "gain")),
         )
     )
-    far = tree.entries.where(~is_near).select("key", "gain")
-    far = far.union(tree.states.where(~is_near).select("key", "backoff"))
-    maybe_far = bloom_filter(far.select("key"))
-
-    def compute(texts: Iterator[pa.Array]) -> Iterator[tuple]:
-        yield from map(_Scorer(*near.value, maybe_far.value).score, texts)
-
+    far_states = tree.states.where(~is_near).select("key", "backoff")
+    far_entries = tree.entries.where(~is_near).select("key", "gain")
+    far = far_entries.union(far_states)
     fields = """n_tokens long, n_known long, root_gain double, context_gain double,
         far_root array<long>, far_context array<long>"""
-    texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    partial = annotate(texts, F.col("text"), fields, compute).drop("text")
-    partial = materialize_as_table(partial.withColumn("row", F.monotonically_increasing_id()))
-
-    def lookups(column: str, at_root: bool) -> DataFrame:
-        keys = partial.select("row", F.explode(column).alias("key"))
-        return keys.withColumn("at_root", F.lit(at_root))
-
-    fetched = (
-        lookups("far_root", True)
-        .union(lookups("far_context", False))
-        .join(far, "key")
+
+    with overridden(spark, _FREE_SHUFFLES), temporary_tables(spark) as store:
+        filters = [bloom_filter(each.select("key")) for each in (far_states, far_entries)]
+
+        def compute(texts: Iterator[pa.Array]) -> Iterator[tuple]:
+            yield from map(_Scorer(*near.value, [each.value for each in filters]).score, texts)
+
+        buckets = _bucket_count(spark, far.count() / _KEYS_PER_BUCKET)
+        model, scored = store(_model_blocks(far, buckets)), []
+        for portion in range(portions):
+            texts = docs.where(F.pmod(F.xxhash64(text), F.lit(portions)) == portion)
+            texts = texts.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+            partial = annotate(texts, F.col("text"), fields, compute).drop("text")
+            with temporary_tables(spark) as store_briefly:
+                partial = store_briefly(partial.withColumn("row", F.monotonically_increasing_id()))
+                fetched = _fetched(partial, model, buckets)
+                scored.append(materialize_as_table(_totals(partial, fetched, tree)))
+    return reduce(DataFrame.union, scored)
+
+
+def _size_of(texts: DataFrame) -> int:
+    """The bytes of all texts, and one for each end mark."""
+    return texts.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + F.count("*")).first()[0]
+
+
+def _bucket_count(spark: SparkSession, needed: float) -> int:
+    """At least ``needed`` buckets, and enough for hashing to spread them over the partitions."""
+    return max(math.ceil(needed), 4 * shuffle_partitions(spark))
+
+
+def _model_blocks(far: DataFrame, buckets: int) -> DataFrame:
+    """The rows ``(key, gain)`` as blocks, with the gains as their ``value``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((batch["key"].to_numpy(), batch["gain"].to_numpy()) for batch in batches)
+        for keys, gains in gathered(parts, _KEYS_PER_PACKING):
+            yield from packed(keys, buckets, key=keys, value=gains)
+
+    blocks = map_batches(far, pack, "bucket int, key binary, value binary")
+    return blocks.withColumn("kind", F.lit(_MODEL))
+
+
+def _fetched(partial: DataFrame, model: DataFrame, buckets: int) -> DataFrame:
+    """What the keys listed in each ``row`` of ``partial`` add up to in the blocks of ``model``."""
+
+    def listed(batch: pa.RecordBatch, column: str, kind: int) -> Columns:
+        rows = np.repeat(batch["row"].to_numpy(), batch[column].value_lengths().to_numpy())
+        return batch[column].flatten().to_numpy(), rows, np.full(len(rows), kind, np.int8)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = {"far_root": _ROOT_LOOKUPS, "far_context": _CONTEXT_LOOKUPS}
+        parts = (listed(batch, *column) for batch in batches for column in columns.items())
+        for keys, rows, kinds in gathered(parts, _KEYS_PER_PACKING):
+            for kind in columns.values():
+                own = kinds == kind
+                for blocks in packed(keys[own], buckets, key=keys[own], value=rows[own]):
+                    yield blocks.append_column("kind", pa.array([kind] * len(blocks), pa.int32()))
+
+    def answer(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, gains = pd.Index([], np.int64), np.empty(0)
+        for kind, batches in groupby(blocks, lambda batch: batch["kind"][0].as_py()):
+            if kind == _MODEL:
+                held = list(batches)
+                index, gains = _indexed(unpacked(held, "key"), unpacked(held, "value", np.float64))
+                continue
+            for batch in batches:
+                slots = index.get_indexer(unpacked([batch], "key"))
+                rows = unpacked([batch], "value")[slots >= 0]
+                starts = np.flatnonzero(run_starts(rows))
+                yield pa.record_batch(
+                    {
+                        "row": rows[starts],
+                        "at_root": np.full(len(starts), kind == _ROOT_LOOKUPS),
+                        "found": np.diff(starts, append=len(rows)),
+                        "gain": np.add.reduceat(gains[slots[slots >= 0]], starts),
+                    }
+                )
+
+    wanted = partial.select("row", "far_root", "far_context")
+    lookups = map_batches(wanted, pack, "bucket int, key binary, value binary, kind int")
+    fields = "row long, at_root boolean, found long, gain double"
+    return (
+        map_buckets(model.union(lookups), answer, fields, order_by="kind")
         .groupBy("row")
         .agg(
-            F.count_if("at_root").alias("far_known"),
+            F.sum(F.when(F.col("at_root"), F.col("found"))).alias("far_known"),
             F.sum(F.when(F.col("at_root"), F.col("gain"))).alias("far_root_gain"),
             F.sum(F.when(~F.col("at_root"), F.col("gain"))).alias("far_context_gain"),
         )
     )
+
+
+def _indexed(keys: np.ndarray, gains: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """An index of the distinct ``keys``, and their gains. Keys whose hashes collide add up."""
+    table = pd.Series(gains, keys)
+    if not table.index.is_unique:
+        table = table.groupby(level=0).sum()
+    return table.index, table.to_numpy()
+
+
+def _totals(partial: DataFrame, fetched: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Each text's scores, from the broadcast part of the model and the fetched one."""
     unknown = math.log10(0.5 / (tree.n_tokens + 0.5 * (tree.n_distinct + 1)))
     base = F.col("n_tokens") * unknown + F.col("root_gain") + F.zeroifnull("far_root_gain")
     return partial.join(fetched, "row", "left").select(
@@ -163,9 +267,11 @@ def score_texts(
     )
 
 
-def _fitted(texts: DataFrame, settings: TreeSettings) -> SuffixTree:
+def _fitted(texts: DataFrame, settings: TreeSettings, store: _Store) -> SuffixTree:
     """Grow the candidates depth by depth, then prune them from the deepest up."""
-    counts = materialize_as_table(_successor_counts(texts, [], min_count=1))
+    spark = texts.sparkSession
+    buckets = _bucket_count(spark, _size_of(texts) / _TEXT_BYTES_PER_BUCKET)
+    counts = materialize_as_table(_successor_counts(texts, [], buckets, min_count=1))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n = F.col("n")
     root = counts.select(
@@ -178,25 +284,27 @@ def _fitted(texts: DataFrame, settings: TreeSettings) -> SuffixTree:
         F.log10(2 * n + 1).alias("gain"),
     )
 
+    key = F.col("context").bitwiseXOR(F.col("token"))
     pairs, shorter, tests, filters = [root], root, [], []
     for depth in range(1, settings.max_depth + 1):
-        candidates = _extended(pairs[-1], depth, max(settings.min_context_count, 2))
+        candidates = store(_extended(pairs[-1], depth, max(settings.min_context_count, 2)))
         if candidates.isEmpty():
             break
         filters.append(bloom_filter(candidates.select("context")))
-        pairs.append(_paired(candidates, _successor_counts(texts, filters, min_count=2), shorter))
-        tests.append(_tested(candidates, pairs[-1], settings))
+        with temporary_tables(spark) as store_briefly:
+            successors = store_briefly(_successor_counts(texts, filters, buckets, min_count=2))
+            pairs.append(store(_paired(candidates, successors, shorter)).withColumn("key", key))
+        tests.append(store(_tested(candidates, pairs[-1], settings)))
         shorter = _smoothed(tests[-1], pairs[-1], settings)
 
-    tables = [root]
-    contexts = texts.sparkSession.createDataFrame([], "depth int, key long, n long, backoff double")
-    for depth, level in enumerate(_retained(tests), 1):
+    entries = root.select("key", "n", "gain")
+    contexts = spark.createDataFrame([], "depth int, key long, n long, backoff double")
+    for depth, level in enumerate(_retained(tests, store), 1):
         backoff = F.when(F.col("retained"), F.log10("backoff"))
         contexts = contexts.union(level.select(F.lit(depth), "context", "total", backoff))
-        tables.append(_smoothed(level.where("retained"), pairs[depth], settings))
-    entries = reduce(DataFrame.union, (table.select("key", "n", "gain") for table in tables))
-    contexts, entries = materialize_as_table(contexts), materialize_as_table(entries)
-    return SuffixTree(n_tokens, n_distinct, len(tests), contexts, entries)
+        own = _smoothed(level.where("retained"), pairs[depth], settings)
+        entries = entries.union(materialize_as_table(own.select(*entries.columns)))
+    return SuffixTree(n_tokens, n_distinct, len(tests), materialize_as_table(contexts), entries)
 
 
 def _collected(rows: DataFrame) -> list[np.ndarray]:
@@ -223,42 +331,46 @@ def _contexts_at(tokens: np.ndarray, places: np.ndarray, depth: int) -> tuple[np
     return places, keys
 
 
-def _successor_counts(texts: DataFrame, filters: Sequence[Broadcast], min_count: int) -> DataFrame:
+def _successor_counts(
+    texts: DataFrame, filters: Sequence[Broadcast], buckets: int, min_count: int
+) -> DataFrame:
     """``(context, token, n)`` at the depth of the last of ``filters``, or for the root.
 
     These are Bloom filters of each depth's candidates, so some other contexts are counted too.
     """
 
+    def occurrences(batch: pa.RecordBatch) -> Columns:
+        tokens, _ = _tokens(batch["text"])
+        places, keys = _contexts_at(tokens, np.arange(1, len(tokens)), 0)
+        for depth, candidates in enumerate(filters, 1):
+            places, keys = _contexts_at(tokens, places, depth)
+            passed = may_contain(candidates.value, keys)
+            places, keys = places[passed], keys[passed]
+        return keys, tokens[places], np.ones(len(places), np.int32)
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, seen = [], 0
-        for batch in chunks(batches):
-            tokens, _ = _tokens(batch["text"])
-            places, keys = _contexts_at(tokens, np.arange(1, len(tokens)), 0)
-            for depth, candidates in enumerate(filters, 1):
-                places, keys = _contexts_at(tokens, places, depth)
-                passed = may_contain(candidates.value, keys)
-                places, keys = places[passed], keys[passed]
-            found = {"context": keys, "token": tokens[places]}
-            held.append(_summed(pa.table({**found, "n": np.ones(len(places), np.int64)})))
-            seen += len(places)
-            if seen >= _TOKENS_PER_TALLY:
-                yield from _summed(pa.concat_tables(held)).to_batches(1 << 16)
-                held, seen = [], 0
-        if held:
-            yield from _summed(pa.concat_tables(held)).to_batches(1 << 16)
-
-    tallies = map_batches(texts, tally, "context long, token long, n long")
-    counts = tallies.groupBy("context", "token").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= min_count)
-
-
-def _summed(counts: pa.Table) -> pa.Table:
+        found = gathered(map(occurrences, chunks(batches)), _TOKENS_PER_TALLY)
+        for contexts, tokens, n in starmap(_summed, found):
+            yield from packed(contexts ^ tokens, buckets, context=contexts, token=tokens, n=n)
+
+    def total(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(blocks)
+        n = unpacked(held, "n", np.int32).astype(np.int64)
+        contexts, tokens, n = _summed(unpacked(held, "context"), unpacked(held, "token"), n)
+        counts = pa.record_batch({"context": contexts, "token": tokens, "n": n})
+        yield from chunks([counts.filter(pa.array(n >= min_count))])
+
+    tallies = map_batches(texts, tally, "bucket int, context binary, token binary, n binary")
+    return map_buckets(tallies, total, "context long, token long, n long")
+
+
+def _summed(contexts: np.ndarray, tokens: np.ndarray, n: np.ndarray) -> Columns:
     """Add up equal pairs by sorting their keys, which takes less memory than a hash table."""
-    contexts, tokens, n = (column.to_numpy() for column in counts.columns)
-    order = np.argsort(contexts ^ tokens)
-    starts = np.flatnonzero(run_starts(contexts[order]) | run_starts(tokens[order]))
-    n, firsts = np.add.reduceat(n[order], starts), order[starts]
-    return pa.table([contexts[firsts], tokens[firsts], n], counts.column_names)
+    keys = contexts ^ tokens
+    order = np.argsort(keys)
+    starts = np.flatnonzero(run_starts(keys[order]))
+    n, firsts = np.add.reduceat(n[order], starts, dtype=n.dtype), order[starts]
+    return contexts[firsts], tokens[firsts], n
 
 
 def _extended(entries: DataFrame, depth: int, floor: int) -> DataFrame:
@@ -274,20 +386,18 @@ def _extended(entries: DataFrame, depth: int, floor: int) -> DataFrame:
     if depth > 1:
         frequent = frequent.where(F.col("token") != _END)
     frequent = frequent.select("key", "key_above", "n")
-    candidates = map_batches(frequent, keyed, "context long, suffix long, total long")
-    return materialize_as_table(candidates)
+    return map_batches(frequent, keyed, "context long, suffix long, total long")
 
 
 def _paired(candidates: DataFrame, successors: DataFrame, shorter: DataFrame) -> DataFrame:
     """The successors of the candidates, each beside the same token's entry under the suffix."""
     above = shorter.where(F.col("n") > 1).select("key", "share", "p")
     above = above.toDF("key_above", "share_above", "p_above")
-    paired = materialize_as_table(
+    return (
         successors.join(candidates, "context")
         .join(above, F.col("key_above") == F.col("suffix").bitwiseXOR(F.col("token")))
         .select("context", "total", "token", "n", *above.columns)
     )
-    return paired.withColumn("key", F.col("context").bitwiseXOR(F.col("token")))
 
 
 def _tested(candidates: DataFrame, paired: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -302,8 +412,7 @@ def _tested(candidates: DataFrame, paired: DataFrame, settings: TreeSettings) ->
         .agg((divergence >= least).alias("diverges"), (1 - F.sum(kept)).alias("backoff"))
         .drop("total")
     )
-    tested = candidates.join(tested, "context", "left").fillna({"diverges": False, "backoff": 1.0})
-    return materialize_as_table(tested)
+    return candidates.join(tested, "context", "left").fillna({"diverges": False, "backoff": 1.0})
 
 
 def _smoothed(contexts: DataFrame, paired: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -319,7 +428,7 @@ def _smoothed(contexts: DataFrame, paired: DataFrame, settings: TreeSettings) ->
     )
 
 
-def _retained(tests: list[DataFrame]) -> list[DataFrame]:
+def _retained(tests: list[DataFrame], store: _Store) -> list[DataFrame]:
     """Each depth's candidates, with those that diverge and all their suffixes ``retained``."""
     levels = []
     for tested in reversed(tests):
@@ -328,7 +437,7 @@ def _retained(tests: list[DataFrame]) -> list[DataFrame]:
             needed = levels[0].where("retained").select(F.col("suffix").alias("context")).distinct()
             tested = tested.join(needed.withColumn("needed", F.lit(True)), "context", "left")
             retained |= F.col("needed").isNotNull()
-        levels.insert(0, materialize_as_table(tested.withColumn("retained", retained)))
+        levels.insert(0, store(tested.withColumn("retained", retained)))
     return levels
 
 
@@ -336,6 +445,7 @@ class _Scorer:
     """Sums the broadcast part of a model over texts, and lists the keys to fetch for them.
 
     The most used rejected contexts are broadcast too, so that no hot key slips into the join.
+    The other states have a Bloom filter apart from the entries, which would fill a shared one.
     """
 
     def __init__(
@@ -343,12 +453,13 @@ class _Scorer:
         depth: int,
         contexts: Sequence[np.ndarray],
         entries: Sequence[np.ndarray],
-        maybe_far: np.ndarray,
+        far_filters: Sequence[np.ndarray],
     ) -> None:
         self._contexts, self._entries = (
-            (pd.Index(keys), np.append(values, 0.0)) for keys, values in (contexts, entries)
+            (pd.Index(keys), np.append(values, 0.0), maybe_far)
+            for (keys, values), maybe_far in zip((contexts, entries), far_filters)
         )
-        self._depth, self._maybe_far = depth, maybe_far
+        self._depth = depth
 
     def score(self, texts: pa.Array) -> tuple:
         tokens, counts = _tokens(texts)
@@ -386,7 +497,7 @@ class _Scorer:
 
     def _look_up(self, near: tuple, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which keys were broadcast, every key's value or 0, and the indexes of those to fetch."""
-        index, values = near
+        index, values, maybe_far = near
         slots = index.get_indexer(keys)
         missing = np.flatnonzero(slots < 0)
-        return slots >= 0, values[slots], missing[may_contain(self._maybe_far, keys[missing])]
+        return slots >= 0, values[slots], missing[may_contain(maybe_far, keys[missing])]

@@ -78,10 +78,30 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size that was estimated for it. Each join multiplies estimates, so in a
     loop they grow until computing them takes longer than the work itself.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    return _stored(rows, _new_scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize_as_table`` whose tables last only for the length of a block.
+
+    They go into a new folder of the block's own, and that folder alone is removed at its end.
+    """
+    folder = _new_scratch_path(spark)
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _new_scratch_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

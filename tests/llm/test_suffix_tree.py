@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from comanda import session
 from comanda.llm import membership, suffix_tree
 from comanda.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced_words
@@ -125,6 +128,45 @@ def test_a_rare_context_stays_a_state_in_a_large_corpus(spark, monkeypatch):
     assert tree.states.count() == len(plain.states)
 
 
+def stored_files(spark) -> set[Path]:
+    return set(Path(urlparse(session.shared_folder(spark)).path).rglob("*.parquet"))
+
+
+def files_of(*tables) -> set[Path]:
+    return {Path(urlparse(file).path) for table in tables for file in table.inputFiles()}
+
+
+def test_only_the_model_and_the_scores_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    unrelated = session.materialize_as_table(spark.range(1))
+    docs, before = documents(spark, enumerate(["a b c", "b a c"] * 10)), stored_files(spark)
+    tree = fit_suffix_tree(docs, TreeSettings(max_depth=1))
+    scored = score_texts(docs, tree)
+    assert before == files_of(unrelated)
+    assert stored_files(spark) == before | files_of(tree.contexts, tree.entries, scored)
+
+
+def test_lookups_are_stored_a_portion_at_a_time(spark, monkeypatch, trees):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 1)
+    monkeypatch.setattr(suffix_tree, "PORTION_BYTES", 1)
+    monkeypatch.setattr(suffix_tree, "MAX_PORTIONS", 3)
+    fetched, sizes, earlier = suffix_tree._fetched, [], set()
+
+    def watched(partial, *model):
+        assert not earlier & stored_files(spark)
+        earlier.update(files_of(partial))
+        sizes.append(partial.count())
+        return fetched(partial, *model)
+
+    monkeypatch.setattr(suffix_tree, "_fetched", watched)
+    (tree, plain), draw = trees, random.Random(2)
+    texts = [*ODD_TEXTS, *(phrased(draw, 20) for _ in range(200))]
+    scored = sorted(score_texts(documents(spark, enumerate(texts)), tree).collect())
+    for (_, *figures), text in zip(scored, texts, strict=True):
+        assert figures == pytest.approx(plain.score(text), rel=1e-9)
+    assert sum(sizes) == len(texts) and max(sizes) < len(texts) / 2
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_texts(documents(spark, [(1, "a b")]), tree).collect() == [(1, 3, 0, 0.0, 0.0)]
