@@ -16,6 +16,9 @@ from comanda.functions.rules import any_null, first_applying, holds
 from comanda.operators.joins import skew_join
 from comanda.session import materialize
 
+# A sieve of keys has at most this many 64-bit words, whatever their number.
+SIEVE_WORDS = 1 << 19
+
 
 def look_up(
     rows: DataFrame,
@@ -93,6 +96,26 @@ def with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     ).select(*table.columns)
 
 
+def key_sieve(wanted: DataFrame, key_hash: Column) -> DataFrame:
+    """A Bloom filter over the 64-bit ``key_hash`` of ``wanted``, as a table fit to broadcast."""
+    word, bits = _sieve_place(key_hash)
+    return materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+
+def sifted(table: DataFrame, sieve: DataFrame, key_hash: Column) -> DataFrame:
+    """The rows of ``table`` whose key is in ``sieve`` and a few others, without a shuffle."""
+    word, bits = _sieve_place(key_hash)
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def _sieve_place(key_hash: Column) -> tuple[Column, Column]:
+    """A key's word of a sieve, and the two bits that it sets there."""
+    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46)]
+    first, second = [F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places]
+    return F.pmod(key_hash, F.lit(SIEVE_WORDS)), first.bitwiseOR(second)
+
+
 def without_keys(table: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key is not in ``removed``."""
     return table.join(removed.select(*keys), list(keys), "left_anti").select(*table.columns)

@@ -4,20 +4,21 @@ The folder holds a full copy under ``base`` and, under ``changes``, the rows tha
 or replaced. A reader takes the newest version of each key. Every few batches their changes are
 merged into one part of the next layer, so a reader meets few parts and a row is rewritten seldom.
 Large parts are split into buckets by a hash of the key, and a lookup opens only its keys' buckets.
+It sifts the full copy before the join, so a large batch does not shuffle the rows that it leaves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comanda.operators.keyed import latest_per_key, with_keys, without_keys
+from comanda.operators.keyed import key_sieve, latest_per_key, sifted, with_keys, without_keys
 from comanda.sources.folders import Folder
 
 ROWS_PER_BUCKET = 250_000
@@ -30,6 +31,11 @@ _BEFORE_FIRST_BATCH = -1
 _Part = tuple[str, int]
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Kept rows are mostly ids and times as text, which the default codec hardly shrinks."""
+    return rows.write.option("compression", "zstd")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table in ``folder`` with one row per ``keys``. It is empty until something is written."""
@@ -39,16 +45,26 @@ class UpsertTable:
     schema: T.StructType
 
     @classmethod
-    def starting_from(cls, rows: DataFrame, folder: Folder, keys: Sequence[str]) -> UpsertTable:
-        """Open the table in ``folder``, creating it as a copy of ``rows`` if it is not there."""
+    def starting_from(
+        cls, rows: DataFrame, folder: Folder, keys: Sequence[str], for_lookups: bool = True
+    ) -> UpsertTable:
+        """Open the table in ``folder``, creating it as a copy of ``rows`` if it is not there.
+
+        Only a copy that is meant ``for_lookups`` is worth shuffling into buckets.
+        """
         table = cls(folder, keys, rows.schema)
         if not table._batches("base"):
-            table._publish_in_buckets(("base", _BEFORE_FIRST_BATCH), rows, rows.count())
+            base = ("base", _BEFORE_FIRST_BATCH)
+            if for_lookups:
+                table._publish_in_buckets(base, rows, rows.count())
+            else:
+                table._folder(base).publish(_writer(rows).parquet)
         return table
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace ``rows``. A batch that was already applied is ignored."""
-        self._folder(("changes", batch_id)).publish(rows.select(*self.schema.names).write.parquet)
+        writer = _writer(rows.select(*self.schema.names))
+        self._folder(("changes", batch_id)).publish(writer.parquet)
         for lower, upper in pairwise(reversed(_LAYERS)):
             parts = self._parts()
             piled_up = [part for part in parts if part[0] == lower]
@@ -63,12 +79,20 @@ class UpsertTable:
         """
         return self._newest(self._parts(before_batch), matching)
 
+    def read_columns(self, *names: str) -> DataFrame:
+        """The keys and the named columns as they are now, without shuffling any others."""
+        schema = T.StructType([self.schema[name] for name in (*self.keys, *names)])
+        return replace(self, schema=schema).read()
+
     def read_upserted(self) -> DataFrame:
         """Only the rows that batches added or replaced, as they are now."""
+        return latest_per_key(self.read_versions(), self.keys, "batch").drop("batch")
+
+    def read_versions(self) -> DataFrame:
+        """Every row that was ever upserted, with its ``batch``. This needs no shuffle."""
         schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
         paths = [(self.folder / "changes").path] if self._batches("changes") else []
-        versions = self.folder.spark.read.schema(schema).parquet(*paths)
-        return latest_per_key(versions, self.keys, "batch").drop("batch")
+        return self.folder.spark.read.schema(schema).parquet(*paths)
 
     def compact(self) -> None:
         """Write the current rows as a new base, so that readers skip all older folders."""
@@ -90,9 +114,11 @@ class UpsertTable:
     def _folder(self, part: _Part) -> Folder:
         return self.folder / part[0] / f"batch={part[1]}"
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in self.keys])
+
     def _bucket(self, buckets: int) -> Column:
-        keys = [F.col(name).cast(self.schema[name].dataType) for name in self.keys]
-        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        return F.pmod(self._key_hash(), F.lit(buckets))
 
     def _merge(self, parts: list[_Part], layer: str) -> None:
         size = sum(rows.count() for rows in self._scans(parts, None))
@@ -102,7 +128,7 @@ class UpsertTable:
         buckets = min(1 << (size // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
         name = f"bucket_of_{buckets}"
         dealt = rows.withColumn(name, self._bucket(buckets)).repartition(name)
-        writer = dealt.write.partitionBy(name) if buckets > 1 else rows.write
+        writer = _writer(dealt).partitionBy(name) if buckets > 1 else _writer(rows)
         self._folder(part).publish(writer.parquet)
 
     def _newest(self, parts: list[_Part], matching: DataFrame | None) -> DataFrame:
@@ -135,5 +161,7 @@ class UpsertTable:
                 paths = [(folder / name).path for name in sorted(wanted)]
             rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
             rows = rows.select(*self.schema.names, F.lit(part[1]).alias("batch"))
+            if matching is not None and part[0] == "base":
+                rows = sifted(rows, key_sieve(matching, self._key_hash()), self._key_hash())
             scans.append(rows if matching is None else with_keys(rows, matching, self.keys))
         return scans

@@ -66,9 +66,10 @@ class OrderKeeper:
     ):
         """Changes never make up an order, but one that is in ``placed`` joins as it starts."""
         self.placed = placed
+        copy = UpsertTable.starting_from
         copies = [
-            partial(UpsertTable.starting_from, rows, folder / table.name, table.key)
-            for table, rows in ((ORDERS, orders), (HISTORY, history))
+            partial(copy, orders, folder / ORDERS.name, ORDERS.key),
+            partial(copy, history, folder / HISTORY.name, HISTORY.key, for_lookups=False),
         ]
         self.orders, self.history = side_by_side(folder.spark, copies)
         self.changes = _table(folder / "changes", ("pedido_id", "seq"), lifecycle.CHANGE_SCHEMA)
@@ -80,7 +81,8 @@ class OrderKeeper:
 
     def _extend_history(self, changes: DataFrame, batch_id: int) -> None:
         """Add a row per change, and write each order's open row again now that it has an end."""
-        predecessors = changes.withColumn("seq", F.col("seq") - 1)
+        predecessors = changes.groupBy("pedido_id").agg((F.min("seq") - 1).alias("seq"))
+        predecessors = materialize_as_table(predecessors.where(F.col("seq") > 0))
         still_open = self.changes.read(predecessors, before_batch=batch_id)
         self.history.upsert(lifecycle.as_history(changes.unionByName(still_open)), batch_id)
 
@@ -141,10 +143,15 @@ class StockKeeper:
         self.allocations = _table(folder / "allocations", (*ORDERS.key, "line_no"), self._COLUMNS)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Serve the batch's cooked orders. Batches follow event time, so none jumps the queue."""
+        """Serve the batch's cooked orders. Batches follow event time, so none jumps the queue.
+
+        The order table must have taken the batch already, and so has just rewritten those orders.
+        """
         done = changes.where(F.col("estado") == COOKED)
         cooking_times = done.select(*ORDERS.key, F.col("ts").alias("cooked_at"))
-        cooked = materialize_as_table(self.orders.read(done).join(cooking_times, list(ORDERS.key)))
+        changed = self.orders.read_versions().where(F.col("batch") == batch_id)
+        changed = changed.select(*ORDERS.key, "productos").dropDuplicates(list(ORDERS.key))
+        cooked = materialize_as_table(changed.join(cooking_times, list(ORDERS.key)))
         wanted = cooked.select("local_id", F.inline("productos"))
         in_stock = materialize(self.products.read(wanted, before_batch=batch_id))
 

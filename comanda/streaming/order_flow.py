@@ -127,9 +127,13 @@ class OrderFlow:
         side_by_side(changes.sparkSession, follow_ups)
 
     def summary(self) -> DataFrame:
-        """One row per tracked order, from everything that the system wrote about it."""
+        """One row per tracked order, from everything that the system wrote about it.
+
+        Changes, placed orders, work items and notices are written once and never replaced, so
+        there is no newest version to pick among them.
+        """
         key = list(ORDERS.key)
-        tracked = self.book.changes.read().groupBy(*key).agg(
+        tracked = self.book.changes.read_versions().groupBy(*key).agg(
             F.min("ts").alias("started_at"),
             F.max_by("estado", "seq").alias("estado"),
             F.max("retry_count").alias("retry_count"),
@@ -137,17 +141,18 @@ class OrderFlow:
         )
         accepted = F.col("outcome") == "accepted"
         traces = [
-            self.placed.read().select(*key, F.lit(True).alias("from_request")),
-            self.book.orders.read().select(*key, F.col("estado").alias("stored_estado")),
-            self.queues.read().groupBy(*key).agg(F.count("*").alias("work_items")),
-            self.stock.allocations.read().groupBy(*key).agg(
+            self.placed.read_versions().select(*key, F.lit(True).alias("from_request")),
+            self.book.orders.read_columns("estado").withColumnRenamed("estado", "stored_estado"),
+            self.queues.read_versions().groupBy(*key).agg(F.count("*").alias("work_items")),
+            self.stock.allocations.read_columns("outcome").groupBy(*key).agg(
                 F.count_if(accepted).alias("lines_served"),
                 F.count_if(~accepted).alias("lines_unserved"),
             ),
         ]
         for trace in traces:
             tracked = tracked.join(trace, key, "left")
-        notices = self.outbox.read().select("pedido_id", F.col("event_type").alias("notice"))
+        notice = F.col("event_type").alias("notice")
+        notices = self.outbox.read_versions().select("pedido_id", notice)
         return tracked.join(notices, "pedido_id", "left").fillna(
             {"from_request": False, "lines_served": 0, "lines_unserved": 0}
         )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from comanda.operators import keyed
 from comanda.session import STATE_STORE_SETTINGS, overridden, shared_folder
 from comanda.sources import upsert_table
 from comanda.sources.folders import Folder
-from comanda.sources.tables import EVENTS
+from comanda.sources.tables import EVENTS, HISTORY, ORDERS
 from comanda.sources.upsert_table import UpsertTable
 from comanda.streaming.feeds import Inbox, for_each_batch, start_query
-from comanda.streaming.keepers import TokenIndex
+from comanda.streaming.keepers import OrderKeeper, TokenIndex
 from tests.support.compare import columns_of
 
 
@@ -31,6 +33,33 @@ def test_a_lookup_reads_no_more_of_a_larger_table(spark, out, monkeypatch):
         assert rows_scanned(found) <= 3 * 500
 
 
+@pytest.mark.parametrize("words, most_joined", [(1 << 19, 1_010), (1, 20_000)])
+def test_a_large_batch_joins_only_sifted_rows(spark, out, monkeypatch, words, most_joined):
+    joined = []
+
+    def watched(rows, *wanted):
+        joined.append(rows.count())
+        return keyed.with_keys(rows, *wanted)
+
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", words)
+    monkeypatch.setattr(upsert_table, "with_keys", watched)
+    table = UpsertTable.starting_from(spark.range(20_000), Folder(spark, str(out)), ["id"])
+    wanted = spark.range(-20, 20_000, 20).selectExpr("int(nullif(id, -20)) AS id")
+    found = table.read(matching=wanted.union(wanted)).collect()
+    assert sorted(row.id for row in found) == list(range(0, 20_000, 20))
+    assert sum(joined) <= most_joined
+
+
+def test_the_history_is_copied_without_a_shuffle(spark, odd, out, monkeypatch):
+    monkeypatch.setattr(upsert_table, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(upsert_table, "MAX_BUCKETS", 2)
+    orders, history = ORDERS.read(spark, odd.path), HISTORY.read(spark, odd.path)
+    keeper = OrderKeeper(Folder(spark, str(out)), orders, history)
+    assert all("bucket_of_" in file for file in keeper.orders.read().inputFiles())
+    assert not any("bucket_of_" in file for file in keeper.history.read().inputFiles())
+    assert keeper.history.read().count() == history.count()
+
+
 def test_a_batch_reads_only_the_buckets_of_its_tokens(spark, out, monkeypatch):
     monkeypatch.setattr(upsert_table, "ROWS_PER_BUCKET", 500)
     # The tokens are made up for the test.
