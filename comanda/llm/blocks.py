@@ -59,13 +59,17 @@ def unpacked(blocks: Iterable[pa.RecordBatch], column: str, dtype: type = np.int
 
 def map_buckets(
     blocks: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator],
     fields: str,
     order_by: str | None = None,
+    combine: Callable[[Iterator], Iterator[pa.RecordBatch]] = iter,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Shuffle ``blocks``, and stream those of each bucket through one call of ``function``.
 
     Given ``order_by``, they come sorted by that column, with one value of it in each batch.
+    Given ``combine``, what ``function`` yields for all of a task's buckets streams through one call
+    of that, which makes the rows. Without ``tasks``, the session decides how many there are.
     """
     keys = ["bucket", order_by] if order_by else ["bucket"]
 
@@ -76,7 +80,8 @@ def map_buckets(
             yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, own in groupby(runs(batches), lambda batch: batch["bucket"][0].as_py()):
-            yield from function(own)
+        buckets = groupby(runs(batches), lambda batch: batch["bucket"][0].as_py())
+        return combine(result for _, own in buckets for result in function(own))
 
-    return map_batches(blocks.repartition("bucket").sortWithinPartitions(*keys), mapped, fields)
+    dealt = blocks.repartition(tasks, "bucket") if tasks else blocks.repartition("bucket")
+    return map_batches(dealt.sortWithinPartitions(*keys), mapped, fields)

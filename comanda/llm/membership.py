@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comanda.session import materialize_as_table
+from comanda.llm.batches import map_batches
+from comanda.llm.blocks import map_buckets, packed, unpacked
+from comanda.session import materialize_as_table, shuffle_partitions
 
 # Key sets up to this size are broadcast. Larger ones are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -53,7 +57,7 @@ def bloom_filter(hashes: DataFrame) -> Broadcast:
     only ever spares work for an exact join that follows.
     """
     key = F.col(hashes.columns[0])
-    size = min(1 << (hashes.count() // KEYS_PER_FILTER_WORD).bit_length(), MAX_FILTER_WORDS)
+    size = _filter_words(hashes.count())
     bits = F.lit(0).cast("long")
     for shift in _BIT_SHIFTS:
         place = F.shiftright(key, shift).bitwiseAND(63).cast("int")
@@ -68,6 +72,39 @@ def bloom_filter(hashes: DataFrame) -> Broadcast:
     return hashes.sparkSession.sparkContext.broadcast(words)
 
 
+def bloom_filter_of_blocks(blocks: DataFrame, column: str, count: int) -> Broadcast:
+    """``bloom_filter`` over the ``count`` hashes packed in ``column``, none of which becomes a row.
+
+    Each bucket of hashes fills its own stripe of the filter's words.
+    """
+    spark, size = blocks.sparkSession, _filter_words(count)
+    stripes = min(1 << shuffle_partitions(spark).bit_length(), size)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = unpacked([batch], column)
+            yield from packed(keys, stripes, key=keys)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = np.zeros(size // stripes, np.int64)
+        for batch in batches:
+            keys, stripe = unpacked([batch], "key"), batch["bucket"][:1]
+            bits = np.bitwise_or.reduce([1 << ((keys >> shift) & 63) for shift in _BIT_SHIFTS])
+            np.bitwise_or.at(words, (keys & (size - 1)) // stripes, bits)
+        yield pa.record_batch({"stripe": stripe, "words": [words.tobytes()]})
+
+    dealt = map_batches(blocks.select(column), deal, "bucket int, key binary")
+    filled = map_buckets(dealt, fill, "stripe int, words binary").toArrow()
+    words = np.zeros(size, np.int64)
+    for stripe, own in zip(filled["stripe"].to_pylist(), filled["words"]):
+        words[stripe::stripes] = np.frombuffer(own.as_buffer(), np.int64)
+    return spark.sparkContext.broadcast(words)
+
+
+def _filter_words(keys: int) -> int:
+    return min(1 << (keys // KEYS_PER_FILTER_WORD).bit_length(), MAX_FILTER_WORDS)
+
+
 def may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which ``hashes`` pass the Bloom filter ``words``. Every one of its keys does."""
     held = words[hashes & (len(words) - 1)]

@@ -13,8 +13,9 @@ sum along that state's path from the root: each state adds its back-off weight,
 ``(state, token)`` entry adds what it gains over backing off. The most used states and entries are
 broadcast and all others are reached by a join, which gives the same sum.
 
-Counts and lookups are about as many as the tokens, so both are shuffled in blocks. The lookups of a
-text can outweigh the text, so a corpus is scored in portions, each of which frees its own.
+Counts, lookups and their answers can each be as many as the tokens, so all are shuffled in blocks.
+The lookups of a text can outweigh the text, so a corpus is scored in portions, each of which frees
+its own.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm.batches import annotate, chunks, list_array, map_batches, text_of
+from comanda.llm.batches import annotate, binary_array, chunks, flat_bytes, map_batches, text_of
 from comanda.llm.blocks import Columns, gathered, map_buckets, packed, unpacked
-from comanda.llm.membership import bloom_filter, may_contain
-from comanda.llm.words import mixed, run_starts, split_words
+from comanda.llm.membership import bloom_filter, bloom_filter_of_blocks, may_contain
+from comanda.llm.words import hash_order, mixed, quick_hashes, run_starts, split_words
 from comanda.session import materialize_as_table, overridden, shuffle_partitions, temporary_tables
 
 # An entry or a context is broadcast if it covers this share of the training tokens. Those of one
@@ -54,12 +55,23 @@ MAX_PORTIONS = 8
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _KEYS_PER_BUCKET = 1 << 20
 
-# A task packs about this many lookups, or keys of the model, at once.
+# Each scoring task has a fixed cost, such as indexing the broadcast model. So once every core has
+# one, a task takes this much of a portion's text, or this many keys of the model.
+_TEXT_BYTES_PER_TASK = 16 << 20
+_KEYS_PER_TASK = 4 << 20
+
+# A task packs about this many lookups, answers or keys of the model at once.
 _KEYS_PER_PACKING = 1 << 20
 
+# The answers to this many neighbouring rows travel together.
+_ROWS_PER_ANSWER_BLOCK = 1 << 12
+
 # Each step ends in a table, so Spark may free its shuffle before the next step starts.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark may join by hashing instead of sorting where every partition of one side is this small.
+_HASH_SMALL_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 # A context is known by a key. That of an entry is its context's key XOR its token.
 _ROOT = 0
 _END = 0x5DEECE66D1234567
@@ -67,6 +79,14 @@ _END = 0x5DEECE66D1234567
 # What a block holds when texts are scored. Those of the model sort first.
 _MODEL, _ROOT_LOOKUPS, _CONTEXT_LOOKUPS = range(3)
 
+# The columns of an answer: the row that asked, and what some of its lookups add up to.
+_ANSWER = {
+    "row": np.int64,
+    "far_known": np.int64,
+    "far_root_gain": np.float64,
+    "far_context_gain": np.float64,
+}
+
 type _Store = Callable[[DataFrame], DataFrame]
 
 
@@ -123,7 +143,7 @@ def fit_suffix_tree(
     """
     texts = docs.select(text_of(text_col).alias("text"))
     spark = docs.sparkSession
-    with overridden(spark, _FREE_SHUFFLES), temporary_tables(spark) as store:
+    with overridden(spark, _FREE_SHUFFLES | _HASH_SMALL_JOINS), temporary_tables(spark) as store:
         return _fitted(texts, settings, store)
 
 
@@ -140,7 +160,8 @@ def score_texts(
     """
     spark = docs.sparkSession
     text = F.col(text_col).cast("string")
-    portions = min(1 + _size_of(docs.select(text.alias("text"))) // PORTION_BYTES, MAX_PORTIONS)
+    size = _size_of(docs.select(text.alias("text")))
+    portions = min(1 + size // PORTION_BYTES, MAX_PORTIONS)
     is_near = F.col("n") >= BROADCAST_SHARE * tree.n_tokens
     near = spark.sparkContext.broadcast(
         (
@@ -153,23 +174,30 @@ def score_texts(
     far_entries = tree.entries.where(~is_near).select("key", "gain")
     far = far_entries.union(far_states)
     fields = """n_tokens long, n_known long, root_gain double, context_gain double,
-        far_root array<long>, far_context array<long>"""
+        far_root binary, far_context binary"""
 
     with overridden(spark, _FREE_SHUFFLES), temporary_tables(spark) as store:
-        filters = [bloom_filter(each.select("key")) for each in (far_states, far_entries)]
+        n_far = far.count()
+        needed = max(size / portions / _TEXT_BYTES_PER_TASK, n_far / _KEYS_PER_TASK)
+        cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        tasks = max(math.ceil(needed), cores)
+        buckets = _bucket_count(spark, max(n_far / _KEYS_PER_BUCKET, 4 * tasks))
+        model, scored = store(_model_blocks(far, buckets)), []
+        filters = [
+            bloom_filter(far_states.select("key")),
+            bloom_filter_of_blocks(model, "key", n_far),
+        ]
 
         def compute(texts: Iterator[pa.Array]) -> Iterator[tuple]:
             yield from map(_Scorer(*near.value, [each.value for each in filters]).score, texts)
 
-        buckets = _bucket_count(spark, far.count() / _KEYS_PER_BUCKET)
-        model, scored = store(_model_blocks(far, buckets)), []
         for portion in range(portions):
             texts = docs.where(F.pmod(F.xxhash64(text), F.lit(portions)) == portion)
             texts = texts.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-            partial = annotate(texts, F.col("text"), fields, compute).drop("text")
+            partial = annotate(texts.coalesce(tasks), F.col("text"), fields, compute).drop("text")
             with temporary_tables(spark) as store_briefly:
                 partial = store_briefly(partial.withColumn("row", F.monotonically_increasing_id()))
-                fetched = _fetched(partial, model, buckets)
+                fetched = _fetched(partial, model, buckets, tasks)
                 scored.append(materialize_as_table(_totals(partial, fetched, tree)))
     return reduce(DataFrame.union, scored)
 
@@ -196,12 +224,31 @@ def _model_blocks(far: DataFrame, buckets: int) -> DataFrame:
     return blocks.withColumn("kind", F.lit(_MODEL))
 
 
-def _fetched(partial: DataFrame, model: DataFrame, buckets: int) -> DataFrame:
-    """What the keys listed in each ``row`` of ``partial`` add up to in the blocks of ``model``."""
+def _fetched(partial: DataFrame, model: DataFrame, buckets: int, tasks: int) -> DataFrame:
+    """What the keys listed in each ``row`` of ``partial`` add up to in the blocks of ``model``.
+
+    A text has keys in most buckets, and a larger corpus has more buckets. So the answers stay in
+    blocks until all those of a text have met, and only their sum becomes a row.
+    """
+
+    def total(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (tuple(unpacked([batch], *each) for each in _ANSWER.items()) for batch in blocks)
+        sums = reduce(_summed_by_row, map(_summed_by_row, gathered(parts, _KEYS_PER_PACKING)))
+        return chunks([pa.record_batch(dict(zip(_ANSWER, sums)))])
+
+    answers = _answer_blocks(_lookup_blocks(partial, buckets), model, buckets, tasks)
+    fields = "row long, far_known long, far_root_gain double, far_context_gain double"
+    return map_buckets(answers, total, fields)
+
+
+def _lookup_blocks(partial: DataFrame, buckets: int) -> DataFrame:
+    """The keys listed in ``partial`` as blocks, with the ``row`` that asks as their ``value``."""
 
     def listed(batch: pa.RecordBatch, column: str, kind: int) -> Columns:
-        rows = np.repeat(batch["row"].to_numpy(), batch[column].value_lengths().to_numpy())
-        return batch[column].flatten().to_numpy(), rows, np.full(len(rows), kind, np.int8)
+        data, bounds = flat_bytes(batch[column])
+        keys = data.view(np.int64)
+        rows = np.repeat(batch["row"].to_numpy(), np.diff(bounds) // keys.itemsize)
+        return keys, rows, np.full(len(rows), kind, np.int8)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = {"far_root": _ROOT_LOOKUPS, "far_context": _CONTEXT_LOOKUPS}
@@ -212,7 +259,14 @@ def _fetched(partial: DataFrame, model: DataFrame, buckets: int) -> DataFrame:
                 for blocks in packed(keys[own], buckets, key=keys[own], value=rows[own]):
                     yield blocks.append_column("kind", pa.array([kind] * len(blocks), pa.int32()))
 
-    def answer(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wanted = partial.select("row", "far_root", "far_context")
+    return map_batches(wanted, pack, "bucket int, key binary, value binary, kind int")
+
+
+def _answer_blocks(lookups: DataFrame, model: DataFrame, buckets: int, tasks: int) -> DataFrame:
+    """What ``model`` holds for ``lookups``, as blocks. All answers to one row share a bucket."""
+
+    def answer(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index, gains = pd.Index([], np.int64), np.empty(0)
         for kind, batches in groupby(blocks, lambda batch: batch["kind"][0].as_py()):
             if kind == _MODEL:
@@ -223,27 +277,28 @@ def _fetched(partial: DataFrame, model: DataFrame, buckets: int) -> DataFrame:
                 slots = index.get_indexer(unpacked([batch], "key"))
                 rows = unpacked([batch], "value")[slots >= 0]
                 starts = np.flatnonzero(run_starts(rows))
-                yield pa.record_batch(
-                    {
-                        "row": rows[starts],
-                        "at_root": np.full(len(starts), kind == _ROOT_LOOKUPS),
-                        "found": np.diff(starts, append=len(rows)),
-                        "gain": np.add.reduceat(gains[slots[slots >= 0]], starts),
-                    }
-                )
+                found = np.diff(starts, append=len(rows))
+                gain = np.add.reduceat(gains[slots[slots >= 0]], starts)
+                if kind == _ROOT_LOOKUPS:
+                    yield rows[starts], found, gain, np.zeros_like(gain)
+                else:
+                    yield rows[starts], np.zeros_like(found), np.zeros_like(gain), gain
 
-    wanted = partial.select("row", "far_root", "far_context")
-    lookups = map_batches(wanted, pack, "bucket int, key binary, value binary, kind int")
-    fields = "row long, at_root boolean, found long, gain double"
-    return (
-        map_buckets(model.union(lookups), answer, fields, order_by="kind")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("at_root"), F.col("found"))).alias("far_known"),
-            F.sum(F.when(F.col("at_root"), F.col("gain"))).alias("far_root_gain"),
-            F.sum(F.when(~F.col("at_root"), F.col("gain"))).alias("far_context_gain"),
-        )
-    )
+    def pack(answers: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        for sums in map(_summed_by_row, gathered(answers, _KEYS_PER_PACKING)):
+            columns = dict(zip(_ANSWER, sums))
+            yield from packed(mixed(columns["row"] // _ROWS_PER_ANSWER_BLOCK), buckets, **columns)
+
+    fields = ", ".join(["bucket int", *(f"{name} binary" for name in _ANSWER)])
+    blocks = model.coalesce(tasks).union(lookups)
+    return map_buckets(blocks, answer, fields, order_by="kind", combine=pack, tasks=tasks)
+
+
+def _summed_by_row(*answers: Columns) -> Columns:
+    """One answer for each row that has any among ``answers``: their sum."""
+    rows, *figures = map(np.concatenate, zip(*answers))
+    slots, distinct = pd.factorize(rows)
+    return distinct, *(np.bincount(slots, each).astype(each.dtype) for each in figures)
 
 
 def _indexed(keys: np.ndarray, gains: np.ndarray) -> tuple[pd.Index, np.ndarray]:
@@ -298,7 +353,8 @@ def _fitted(texts: DataFrame, settings: TreeSettings, store: _Store) -> SuffixTr
         shorter = _smoothed(tests[-1], pairs[-1], settings)
 
     entries = root.select("key", "n", "gain")
-    contexts = spark.createDataFrame([], "depth int, key long, n long, backoff double")
+    # Without the limit, executors would start a second pool of Python workers to read no rows.
+    contexts = spark.createDataFrame([], "depth int, key long, n long, backoff double").limit(0)
     for depth, level in enumerate(_retained(tests, store), 1):
         backoff = F.when(F.col("retained"), F.log10("backoff"))
         contexts = contexts.union(level.select(F.lit(depth), "context", "total", backoff))
@@ -315,7 +371,7 @@ def _collected(rows: DataFrame) -> list[np.ndarray]:
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' tokens after one leading end mark, and how many tokens each text has."""
     words = split_words(texts)
-    return np.insert(words.hashes(), words.offsets, _END), words.counts + 1
+    return np.insert(quick_hashes(words.values), words.offsets, _END), words.counts + 1
 
 
 def _contexts_at(tokens: np.ndarray, places: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
@@ -367,7 +423,7 @@ def _successor_counts(
 def _summed(contexts: np.ndarray, tokens: np.ndarray, n: np.ndarray) -> Columns:
     """Add up equal pairs by sorting their keys, which takes less memory than a hash table."""
     keys = contexts ^ tokens
-    order = np.argsort(keys)
+    order = hash_order(keys)
     starts = np.flatnonzero(run_starts(keys[order]))
     n, firsts = np.add.reduceat(n[order], starts, dtype=n.dtype), order[starts]
     return contexts[firsts], tokens[firsts], n
@@ -469,7 +525,8 @@ class _Scorer:
             return np.bincount(owner[places], values, len(counts))
 
         def listed(places: np.ndarray, keys: np.ndarray) -> pa.Array:
-            return list_array(keys[np.argsort(places, kind="stable")], per_text(places))
+            bounds = np.append(0, np.cumsum(per_text(places))) * keys.itemsize
+            return binary_array(keys[np.argsort(places, kind="stable")], bounds).cast(pa.binary())
 
         everywhere = np.arange(1, len(tokens))
         found, gains, far = self._look_up(self._entries, tokens[1:])

@@ -19,6 +19,11 @@ from comanda.llm.batches import binary_array, flat_bytes, offsets_of
 WHITE_SPACE = string.whitespace.encode()
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# Words up to this length are hashed by array operations, and each longer one by a call of its own.
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
+_SEED = 0x6A09E667F3BCC908
+
 
 @dataclass(frozen=True)
 class Words:
@@ -60,6 +65,44 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return (bits ^ (bits >> 31)).view(np.int64)
 
 
+def quick_hashes(words: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of every word, from its length and its bytes taken eight at a time.
+
+    It builds no dictionary of the words. The values are not those of ``Words.hashes``.
+    """
+    data, bounds = flat_bytes(words)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    padded = data.tobytes() + bytes(8)
+    eights = np.ndarray(len(data) + 1, "<i8", padded, strides=1)
+
+    def piece(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+
+    hashes = mixed(mixed(piece(starts, lengths) ^ _SEED) + lengths)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = mixed(hashes[longer] + piece(starts[longer] + done, left))
+        longer = longer[left > 8]
+    longest = map(xxhash.xxh3_64_intdigest, words.take(longer).to_numpy(zero_copy_only=False))
+    hashes[longer] = np.fromiter(longest, np.uint64, len(longer)).view(np.int64)
+    return hashes
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The indexes that sort 64-bit ``hashes``.
+
+    NumPy sorts values much faster than indexes, so each index rides in its hash's lowest bits. A
+    stable sort then settles the few hashes that differ only there, in about one pass.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of the ``width`` words from each position that has so many left."""
     count = max(len(word_hashes) - width + 1, 0)

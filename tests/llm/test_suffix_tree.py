@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
+import xxhash
 
 from comanda import session
 from comanda.llm import membership, suffix_tree
@@ -167,6 +169,45 @@ def test_lookups_are_stored_a_portion_at_a_time(spark, monkeypatch, trees):
     assert sum(sizes) == len(texts) and max(sizes) < len(texts) / 2
 
 
+@pytest.mark.parametrize("buckets", [4, 40])
+def test_a_text_gets_one_row_of_answers_from_all_buckets(spark, monkeypatch, trees, buckets):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 1)
+    monkeypatch.setattr(suffix_tree, "_bucket_count", lambda *_: buckets)
+    map_buckets, made = suffix_tree.map_buckets, []
+
+    def counted(*arguments, **options):
+        rows = map_buckets(*arguments, **options)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(suffix_tree, "map_buckets", counted)
+    (tree, plain), draw = trees, random.Random(3)
+    texts = [phrased(draw, 40) for _ in range(200)]
+    scored = sorted(score_texts(documents(spark, enumerate(texts)), tree).collect())
+    for (_, *figures), text in zip(scored, texts, strict=True):
+        assert figures == pytest.approx(plain.score(text), rel=1e-9)
+    assert len(texts) <= sum(made) < 1.1 * len(texts)
+
+
+def test_answers_add_up_over_many_packings(spark, monkeypatch, trees):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 1)
+    monkeypatch.setattr(suffix_tree, "_KEYS_PER_PACKING", 5)
+    monkeypatch.setattr(suffix_tree, "_ROWS_PER_ANSWER_BLOCK", 3)
+    (tree, plain), draw = trees, random.Random(4)
+    texts = [*ODD_TEXTS, *(phrased(draw, 20) for _ in range(30))]
+    with session.overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"}):
+        scored = sorted(score_texts(documents(spark, enumerate(texts)), tree).collect())
+    for (_, *figures), text in zip(scored, texts, strict=True):
+        assert figures == pytest.approx(plain.score(text), rel=1e-9)
+
+
+def test_only_long_words_are_hashed_one_by_one(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", lambda word: hashed.append(word) or 1)
+    _, counts = suffix_tree._tokens(pa.array([prose(random.Random(5), 500), "x" * 100]))
+    assert counts.tolist() == [501, 2] and hashed == [b"x" * 100]
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_texts(documents(spark, [(1, "a b")]), tree).collect() == [(1, 3, 0, 0.0, 0.0)]

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 
 from comanda.llm import membership
 from comanda.llm.batches import chunks
-from comanda.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, shingle_sets, split_words
+from comanda.llm.words import (
+    NON_ALPHANUMERIC,
+    WHITE_SPACE,
+    hash_order,
+    quick_hashes,
+    shingle_sets,
+    split_words,
+)
 from tests.llm.corpus import bag, documents, plain_words, spaced_words
 
 TEXTS = st.lists(st.text("abAB1 \n\t\x0b\x00.é\u00a0É_", max_size=30), min_size=2, max_size=6)
@@ -38,6 +45,27 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts):
     assert found == expected
 
 
+def test_a_quick_hash_depends_on_every_byte_of_its_word_and_on_no_other():
+    words = [
+        fill * at + bytes([code]) + fill * (length - at - 1)
+        for fill in (b"\x00", b"\xff")
+        for length in range(1, 42)
+        for at in range(length)
+        for code in (0, 1, 14, 128, 255)
+    ]
+    hashes = quick_hashes(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(set(words))
+    assert quick_hashes(pa.array([b"cut off", *reversed(words)])[1:]).tolist() == hashes[::-1]
+    assert quick_hashes(pa.array([], pa.binary())).tolist() == []
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)))
+def test_hashes_are_ordered_by_all_their_bits(hashes):
+    expected = sorted(range(len(hashes)), key=hashes.__getitem__)
+    assert hash_order(np.array(hashes, np.int64)).tolist() == expected
+
+
 def test_chunks_keep_every_row_and_stay_small():
     texts = pa.array(["x" * size for size in (10, 5000, 0, 300, 300, 300, 300)])
     parts = list(chunks([texts, texts[:0]], 700))
@@ -55,6 +83,15 @@ def test_a_bloom_filter_passes_all_its_keys(spark, monkeypatch, max_words, most_
     assert membership.may_contain(words, hashes[5000:]).sum() <= most_strangers
 
 
+@pytest.mark.parametrize("count", [0, 1, 9, 5000])
+def test_blocks_give_the_same_bloom_filter_as_rows(spark, count):
+    hashes = np.random.default_rng(2).integers(-(2**63), 2**63, count)
+    cells = [part.tobytes() for part in np.array_split(hashes, 3)]
+    rows, blocks = (spark.createDataFrame(pa.table({"key": each})) for each in (hashes, cells))
+    words = membership.bloom_filter_of_blocks(blocks, "key", count).value
+    assert words.tolist() == membership.bloom_filter(rows).value.tolist()
+
+
 @pytest.mark.parametrize("max_keys", [0, 100])
 def test_keys_select_the_same_rows_broadcast_or_not(spark, monkeypatch, max_keys):
     monkeypatch.setattr(membership, "MAX_BROADCAST_KEYS", max_keys)
