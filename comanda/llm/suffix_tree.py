op7_suffix_tree_scores: stop shuffling the model for each use

Symptom: Fitting and scoring shuffled 14.39 times the input, 7,331 MB written and read for 0.51 GB of text.
Evidence: Each of eight scoring portions shuffled the whole 265 MB model again, and the fit shuffled 395 MB of entries an extra time only to join them to their back-off weights.
Fix: The model is partitioned once and each portion's lookups are sent to it. While the tree grows, back-off weights are joined to the few candidates instead of the many entries. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1225 -> 967 s, shuffle 7.15 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 14.04 -> 11.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10018 -> 7418 s, shuffle 105.18 -> 81.35 GB, spill 0.00 -> 0.00 GB, read 149.24 -> 124.75 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 617 -> 577 s, shuffle 1.79 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -15,13 +15,14 @@ broadcast and all others are reached by a join, which gives the same sum.
 
 Counts, lookups and their answers can each be as many as the tokens, so all are shuffled in blocks.
 The lookups of a text can outweigh the text, so a corpus is scored in portions, each of which frees
-its own.
+its own. The model is shuffled once, and each portion's lookups are sent to its partitions.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, starmap
@@ -30,14 +31,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm.batches import annotate, binary_array, chunks, flat_bytes, map_batches, text_of
 from comanda.llm.blocks import Columns, gathered, map_buckets, packed, unpacked
 from comanda.llm.membership import bloom_filter, bloom_filter_of_blocks, may_contain
 from comanda.llm.words import hash_order, mixed, quick_hashes, run_starts, split_words
-from comanda.session import materialize_as_table, overridden, shuffle_partitions, temporary_tables
+from comanda.session import (
+    materialize_as_table,
+    overridden,
+    shuffle_partitions,
+    shuffled_once,
+    temporary_tables,
+)
 
 # An entry or a context is broadcast if it covers this share of the training tokens. Those of one
 # kind and depth cover each token once at most, which bounds them at 2.5 million of 16 bytes each.
@@ -176,13 +183,13 @@ def score_texts(
     fields = """n_tokens long, n_known long, root_gain double, context_gain double,
         far_root binary, far_context binary"""
 
-    with overridden(spark, _FREE_SHUFFLES), temporary_tables(spark) as store:
+    with overridden(spark, _FREE_SHUFFLES), ExitStack() as stack:
         n_far = far.count()
         needed = max(size / portions / _TEXT_BYTES_PER_TASK, n_far / _KEYS_PER_TASK)
         cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
         tasks = max(math.ceil(needed), cores)
         buckets = _bucket_count(spark, max(n_far / _KEYS_PER_BUCKET, 4 * tasks))
-        model, scored = store(_model_blocks(far, buckets)), []
+        model = stack.enter_context(shuffled_once(_model_blocks(far, buckets), tasks, "bucket"))
         filters = [
             bloom_filter(far_states.select("key")),
             bloom_filter_of_blocks(model, "key", n_far),
@@ -191,6 +198,7 @@ def score_texts(
         def compute(texts: Iterator[pa.Array]) -> Iterator[tuple]:
             yield from map(_Scorer(*near.value, [each.value for each in filters]).score, texts)
 
+        scored = []
         for portion in range(portions):
             texts = docs.where(F.pmod(F.xxhash64(text), F.lit(portions)) == portion)
             texts = texts.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
@@ -290,7 +298,8 @@ def _answer_blocks(lookups: DataFrame, model: DataFrame, buckets: int, tasks: in
             yield from packed(mixed(columns["row"] // _ROWS_PER_ANSWER_BLOCK), buckets, **columns)
 
     fields = ", ".join(["bucket int", *(f"{name} binary" for name in _ANSWER)])
-    blocks = model.coalesce(tasks).union(lookups)
+    # Spark unites sides that are partitioned alike in place, so only the lookups are shuffled.
+    blocks = model.union(lookups.repartition(tasks, "bucket"))
     return map_buckets(blocks, answer, fields, order_by="kind", combine=pack, tasks=tasks)
 
 
@@ -334,13 +343,12 @@ def _fitted(texts: DataFrame, settings: TreeSettings, store: _Store) -> SuffixTr
         F.col("token").alias("key"),
         F.lit(_ROOT).cast("long").alias("key_above"),
         n,
-        (n / max(n_tokens, 1)).alias("share"),
-        ((n + 0.5) / (n_tokens + 0.5 * (n_distinct + 1))).alias("p"),
+        ((n + 0.5) / (n_tokens + 0.5 * (n_distinct + 1))).alias("p_above"),
         F.log10(2 * n + 1).alias("gain"),
     )
 
     key = F.col("context").bitwiseXOR(F.col("token"))
-    pairs, shorter, tests, filters = [root], root, [], []
+    pairs, tests, filters = [root], [], []
     for depth in range(1, settings.max_depth + 1):
         candidates = store(_extended(pairs[-1], depth, max(settings.min_context_count, 2)))
         if candidates.isEmpty():
@@ -348,9 +356,12 @@ def _fitted(texts: DataFrame, settings: TreeSettings, store: _Store) -> SuffixTr
         filters.append(bloom_filter(candidates.select("context")))
         with temporary_tables(spark) as store_briefly:
             successors = store_briefly(_successor_counts(texts, filters, buckets, min_count=2))
-            pairs.append(store(_paired(candidates, successors, shorter)).withColumn("key", key))
+            if depth == 1:
+                paired = _paired_with_root(candidates, successors, root, n_tokens)
+            else:
+                paired = _paired_with_suffix(candidates, successors, pairs[-1], tests[-1], settings)
+            pairs.append(store(paired).withColumn("key", key))
         tests.append(store(_tested(candidates, pairs[-1], settings)))
-        shorter = _smoothed(tests[-1], pairs[-1], settings)
 
     entries = root.select("key", "n", "gain")
     # Without the limit, executors would start a second pool of Python workers to read no rows.
@@ -445,17 +456,48 @@ def _extended(entries: DataFrame, depth: int, floor: int) -> DataFrame:
     return map_batches(frequent, keyed, "context long, suffix long, total long")
 
 
-def _paired(candidates: DataFrame, successors: DataFrame, shorter: DataFrame) -> DataFrame:
-    """The successors of the candidates, each beside the same token's entry under the suffix."""
-    above = shorter.where(F.col("n") > 1).select("key", "share", "p")
-    above = above.toDF("key_above", "share_above", "p_above")
+def _paired(
+    candidates: DataFrame, successors: DataFrame, shorter: DataFrame, share: Column, p: Column
+) -> DataFrame:
+    """The successors of the candidates, each with its token's ``share`` and ``p`` under the suffix.
+
+    Both come from the suffix's entry: its count ``n_above``, and the ``p_beyond`` it backs off to.
+    """
+    above = shorter.where(F.col("n") > 1).select("key", "n", "p_above")
+    above = above.toDF("key_above", "n_above", "p_beyond")
     return (
         successors.join(candidates, "context")
         .join(above, F.col("key_above") == F.col("suffix").bitwiseXOR(F.col("token")))
-        .select("context", "total", "token", "n", *above.columns)
+        .withColumns({"share_above": share, "p_above": p})
+        .select("context", "total", "token", "n", "key_above", "share_above", "p_above")
     )
 
 
+def _paired_with_root(
+    candidates: DataFrame, successors: DataFrame, root: DataFrame, n_tokens: int
+) -> DataFrame:
+    """``_paired`` for contexts of one token. The root's probabilities need no smoothing."""
+    return _paired(candidates, successors, root, F.col("n_above") / n_tokens, F.col("p_beyond"))
+
+
+def _paired_with_suffix(
+    candidates: DataFrame,
+    successors: DataFrame,
+    shorter: DataFrame,
+    suffixes: DataFrame,
+    settings: TreeSettings,
+) -> DataFrame:
+    """``_paired`` for longer contexts, whose tested ``suffixes`` have the entries ``shorter``.
+
+    A suffix's weight is joined to its candidates, which are far fewer than its entries.
+    """
+    weights = suffixes.select("context", "total", "backoff")
+    weighted = candidates.join(weights.toDF("suffix", "total_above", "backoff_above"), "suffix")
+    n, total = F.col("n_above"), F.col("total_above")
+    p = (n - settings.discount) / total + F.col("backoff_above") * F.col("p_beyond")
+    return _paired(weighted, successors, shorter, n / total, p)
+
+
 def _tested(candidates: DataFrame, paired: DataFrame, settings: TreeSettings) -> DataFrame:
     """The candidates, each with whether it ``diverges`` and its ``backoff`` weight."""
     share, kept = F.col("n") / F.col("total"), (F.col("n") - settings.discount) / F.col("total")
@@ -472,15 +514,11 @@ def _tested(candidates: DataFrame, paired: DataFrame, settings: TreeSettings) ->
 
 
 def _smoothed(contexts: DataFrame, paired: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The entries ``(key, n, share, p, gain)`` of tested ``contexts``."""
+    """The entries ``(key, n, gain)`` of tested ``contexts``."""
     kept = (F.col("n") - settings.discount) / F.col("total")
     backed_off = F.col("backoff") * F.col("p_above")
     return paired.join(contexts.select("context", "backoff"), "context").select(
-        "key",
-        "n",
-        (F.col("n") / F.col("total")).alias("share"),
-        (kept + backed_off).alias("p"),
-        F.log10(1 + kept / backed_off).alias("gain"),
+        "key", "n", F.log10(1 + kept / backed_off).alias("gain")
     )
 
 

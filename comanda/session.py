@@ -91,8 +91,29 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     try:
         yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _remove(spark, folder)
+
+
+@contextmanager
+def shuffled_once(rows: DataFrame, partitions: int, key: str) -> Iterator[DataFrame]:
+    """``rows`` partitioned by ``key``, so that steps which ask for that again do not move them.
+
+    They go into a new checkpoint of the block's own, and that alone is removed at its end.
+    """
+    spark = rows.sparkSession
+    # The checkpoint of an adaptive plan does not record how it is partitioned.
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stored = materialize(rows.repartition(partitions, key))
+    checkpoint = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        _remove(spark, checkpoint)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _new_scratch_path(spark: SparkSession) -> str:

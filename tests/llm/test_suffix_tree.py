@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
@@ -189,6 +190,52 @@ def test_a_text_gets_one_row_of_answers_from_all_buckets(spark, monkeypatch, tre
     assert len(texts) <= sum(made) < 1.1 * len(texts)
 
 
+def planned(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("unites_in_place", [True, False])
+def test_portions_leave_the_model_in_place(spark, monkeypatch, trees, unites_in_place):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 1)
+    monkeypatch.setattr(suffix_tree, "PORTION_BYTES", 1)
+    monkeypatch.setattr(suffix_tree, "MAX_PORTIONS", 2)
+    answer_blocks, plans = suffix_tree._answer_blocks, []
+
+    def watched(*arguments):
+        answers = answer_blocks(*arguments)
+        plans.append(re.findall("Union|Exchange", planned(answers)))
+        return answers
+
+    monkeypatch.setattr(suffix_tree, "_answer_blocks", watched)
+    (tree, plain), draw = trees, random.Random(6)
+    texts = [*ODD_TEXTS, None, "", *(phrased(draw, 20) for _ in range(30))]
+    rows = [*enumerate(texts), (3, texts[3]), (None, texts[0])]
+    shared = Path(urlparse(session.shared_folder(spark)).path)
+    checkpoints = set(shared.rglob("rdd-*"))
+    with session.overridden(spark, {"spark.sql.unionOutputPartitioning": str(unites_in_place)}):
+        scored = score_texts(documents(spark, rows), tree).collect()
+    assert len(scored) == len(rows) and set(shared.rglob("rdd-*")) <= checkpoints
+    for doc_id, *figures in scored:
+        assert figures == pytest.approx(plain.score(texts[doc_id or 0]), rel=1e-9)
+    if unites_in_place:
+        assert plans == [["Union", "Exchange"]] * 2
+
+
+def test_entries_are_joined_to_their_weights_once(spark, monkeypatch):
+    stored, joins = session._stored, []
+
+    def watched(rows, path):
+        shuffles = planned(rows).split("Exchange hashpartitioning(")[1:]
+        joins.extend(each for each in shuffles if each.startswith("context") and "p_above" in each)
+        return stored(rows, path)
+
+    monkeypatch.setattr(session, "_stored", watched)
+    docs = documents(spark, enumerate(["a b c", "b a c", None, ""] * 10))
+    with session.overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tree = fit_suffix_tree(docs, TreeSettings(max_depth=2))
+    assert len(joins) == tree.depth == 2
+
+
 def test_answers_add_up_over_many_packings(spark, monkeypatch, trees):
     monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 1)
     monkeypatch.setattr(suffix_tree, "_KEYS_PER_PACKING", 5)
