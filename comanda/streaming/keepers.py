@@ -75,23 +75,31 @@ class OrderKeeper:
         self.changes = _table(folder / "changes", ("pedido_id", "seq"), lifecycle.CHANGE_SCHEMA)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Log the changes, and bring history and status up to them."""
-        steps = self.changes.upsert, self._extend_history, self._update_status
-        side_by_side(changes.sparkSession, [partial(step, changes, batch_id) for step in steps])
+        """Log the changes, and bring history and status up to them.
 
-    def _extend_history(self, changes: DataFrame, batch_id: int) -> None:
+        The lookups need only one row per order, so they share one pass over the changes.
+        """
+        touched = materialize_as_table(lifecycle.current_states(changes))
+        steps = [
+            partial(self.changes.upsert, changes, batch_id),
+            partial(self._extend_history, changes, touched, batch_id),
+            partial(self._update_status, touched, batch_id),
+        ]
+        side_by_side(changes.sparkSession, steps)
+
+    def _extend_history(self, changes: DataFrame, touched: DataFrame, batch_id: int) -> None:
         """Add a row per change, and write each order's open row again now that it has an end."""
-        predecessors = changes.groupBy("pedido_id").agg((F.min("seq") - 1).alias("seq"))
+        predecessors = touched.select("pedido_id", (F.col("first_seq") - 1).alias("seq"))
         predecessors = materialize_as_table(predecessors.where(F.col("seq") > 0))
         still_open = self.changes.read(predecessors, before_batch=batch_id)
         self.history.upsert(lifecycle.as_history(changes.unionByName(still_open)), batch_id)
 
-    def _update_status(self, changes: DataFrame, batch_id: int) -> None:
-        stored = self.orders.read(changes, before_batch=batch_id)
+    def _update_status(self, touched: DataFrame, batch_id: int) -> None:
+        states = touched.where("moved").select(*ORDERS.key, "estado")
+        stored = self.orders.read(states, before_batch=batch_id)
         if self.placed is not None:
-            stored = keyed.insert_if_absent(stored, self.placed.read(changes), ORDERS.key)
-        updated = stored.drop("estado").join(lifecycle.current_states(changes), list(ORDERS.key))
-        self.orders.upsert(updated, batch_id)
+            stored = keyed.insert_if_absent(stored, self.placed.read(states), ORDERS.key)
+        self.orders.upsert(stored.drop("estado").join(states, list(ORDERS.key)), batch_id)
 
 
 class DashboardKeeper:

@@ -76,7 +76,7 @@ class _Tracker:
         changes, remembered = self._settle(entries, since, until)
 
         steps = [partial((settled / f"{batch_id}_{until}").publish, remembered.write.parquet)]
-        if not changes.isEmpty():
+        if changes.select("seq").take(1):
             steps.append(partial(self.apply, changes, batch_id))
         side_by_side(batch.sparkSession, steps)
 
@@ -94,6 +94,8 @@ class _Tracker:
             .select("pedido_id", "first.*")
         )
         advances = entries.where(~is_start & in_time).select("pedido_id", *_SIGNAL)
+        # As a constant, the flag spares the search for starts a pass over the advances.
+        advances = advances.withColumn("is_start", F.lit(False))
         deciding = lifecycle.deciding_signals(first_starts.union(advances), self.rules)
         deciding = materialize_as_table(deciding)
 

@@ -284,9 +284,16 @@ def as_history(changes: DataFrame) -> DataFrame:
 
 
 def current_states(changes: DataFrame) -> DataFrame:
-    """The state that ``changes`` leave each order in."""
-    entered = changes.where(~_is_marker())
-    return entered.groupBy(*ORDERS.key).agg(F.max_by("estado", "seq").alias("estado"))
+    """The state that ``changes`` leave each order in, and the ``first_seq`` among its changes.
+
+    Markers are no states, so an order that got nothing else has not ``moved``.
+    """
+    entered = ~_is_marker()
+    return changes.groupBy(*ORDERS.key).agg(
+        F.max_by("estado", F.when(entered, F.col("seq"))).alias("estado"),
+        F.bool_or(entered).alias("moved"),
+        F.min("seq").alias("first_seq"),
+    )
 
 
 def outcomes_by_store(changes: DataFrame, history: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ from comanda.sources.tables import EVENTS, HISTORY, ORDERS
 from comanda.sources.upsert_table import UpsertTable
 from comanda.streaming.feeds import Inbox, for_each_batch, start_query
 from comanda.streaming.keepers import OrderKeeper, TokenIndex
+from comanda.transforms.lifecycle import CHANGE_SCHEMA
 from tests.support.compare import columns_of
+from tests.support.datasets import at
+from tests.support.reads import counting_reads
 
 
 def rows_scanned(rows) -> int:
@@ -60,6 +63,37 @@ def test_the_history_is_copied_without_a_shuffle(spark, odd, out, monkeypatch):
     assert keeper.history.read().count() == history.count()
 
 
+def test_the_lookups_of_a_batch_share_one_pass_over_its_changes(spark, out):
+    def changes(*steps):
+        rows = [
+            (order, seq, store, f"state {seq}", at(seq), None, 0, cause)
+            for store, order, seq, cause in steps
+        ]
+        return spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1)
+
+    stored = [{"local_id": "L", "pedido_id": order, "estado": "old"} for order in "aabcd"]
+    orders = spark.createDataFrame(stored, ORDERS.schema)
+    keeper = OrderKeeper(Folder(spark, str(out)), orders, spark.createDataFrame([], HISTORY.schema))
+    keeper.apply(changes(*[("L", order, 1, "start") for order in "abx"]), 0)
+    later = [
+        ("L", "a", 2, "advance"),
+        ("L", "a", 3, "marker"),
+        ("L", "b", 2, "marker"),
+        (None, "c", 1, "start"),
+    ]
+    reads = spark.sparkContext.accumulator(0)
+    keeper.apply(counting_reads(changes(*later), reads), 1)
+    keeper.apply(changes(), 2)
+
+    statuses = sorted(columns_of(keeper.orders.read(), "pedido_id", "estado"))
+    assert statuses == [("a", "state 2"), ("b", "state 1"), ("c", "old"), ("d", "old")]
+    history = keeper.history.read()
+    closed = columns_of(history.dropna(subset="hora_fin"), "pedido_id", "estado")
+    assert history.count() == 7 and closed == [("a", "state 1")]
+    # One pass each for the log, the history and the lookups.
+    assert reads.value == 3 * len(later)
+
+
 def test_a_batch_reads_only_the_buckets_of_its_tokens(spark, out, monkeypatch):
     monkeypatch.setattr(upsert_table, "ROWS_PER_BUCKET", 500)
     # The tokens are made up for the test.
