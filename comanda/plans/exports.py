@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from functools import reduce
 
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from comanda.functions import json_values
 from comanda.operators.paging import DEFAULT_PAGE_SIZE
 from comanda.periods import LAST_EXPORT, PREVIOUS_EXPORT
-from comanda.session import materialize_as_table
+from comanda.session import cached_on_disk, materialize_as_table
 from comanda.sources import exports as export_files
 from comanda.sources import metastore
 from comanda.sources.folders import Folder, output_folder
 from comanda.sources.runs import claim, resumable
 from comanda.sources.tables import EXPORT_LINES, EXPORTED_TABLES, HISTORY, ORDERS
 from comanda.transforms import exports, reports
+from comanda.transforms.history import timed
 
 ARCHIVE_DATABASE = "comanda_archive"
 
@@ -66,18 +68,27 @@ def analytics_refresh(
         orders = reports.of_store(orders, store)
         history = reports.history_of(history, orders)
     name = f"{stamp}-{store.encode().hex()}" if store else stamp
-    published = (folder / "reports" / name).save_together(
-        {
-            "orders_per_store": reports.order_counts(orders),
-            "revenue_per_store": reports.revenue(orders),
-            "lead_time_per_store": reports.lead_time_by_store(history, orders),
-            "state_dwell_stats": reports.dwell_by_state(history),
-        }
-    )
+    published = _publish_reports(folder / "reports" / name, orders, history)
     figures = [reports.long_form(rows, name) for name, rows in published.items()]
     return reduce(DataFrame.union, figures)
 
 
+def _publish_reports(folder: Folder, orders: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
+    """Save the four reports. They share one parse of the export's JSON and of its times."""
+    orders = orders.select(*ORDERS.key, "costo")
+    history = timed(history.select(*HISTORY.key, "estado", "hora_inicio", "hora_fin"))
+    shared = nullcontext if folder.exists() else cached_on_disk
+    with shared(orders), shared(history):
+        return folder.save_together(
+            {
+                "orders_per_store": reports.order_counts(orders),
+                "revenue_per_store": reports.revenue(orders),
+                "lead_time_per_store": reports.lead_time_by_store(history, orders),
+                "state_dwell_stats": reports.dwell_by_state(history),
+            }
+        )
+
+
 @resumable(EXPORT_LINES)
 def store_report_packs(
     spark: SparkSession,

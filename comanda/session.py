@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 STATE_STORE_SETTINGS = {
@@ -81,6 +81,19 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return _stored(rows, _new_scratch_path(rows.sparkSession))
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, kept on the executors' disks for the length of a block.
+
+    They are computed first, since steps that run side by side would each compute what is missing.
+    """
+    try:
+        rows.persist(StorageLevel.DISK_ONLY).select().write.save(format="noop", mode="append")
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``materialize_as_table`` whose tables last only for the length of a block.

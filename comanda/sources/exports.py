@@ -55,7 +55,8 @@ def write_snapshot(root: Folder, tables: Mapping[str, DataFrame], at: datetime)
     manifest, entries = root / "manifests" / stamp, []
     for table in EXPORTED_TABLES:
         rows, folder = tables[table.name], table_folder(root, table.name) / f"snapshot={stamp}"
-        if not manifest.exists() and not rows.isEmpty():
+        # Unlike isEmpty, take stops at the first partition that has a row.
+        if not manifest.exists() and rows.select(F.lit(1)).take(1):
             folder.publish(rows.write.json)
         entries.append(_manifest_entry(table, stamp, folder))
     return manifest.save(reduce(DataFrame.union, entries))

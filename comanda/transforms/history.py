@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +29,23 @@ BY_START = ("hora_inicio", "estado_id")
 BY_END = ("hora_fin", "hora_inicio", "estado_id")
 
 
+def _instants(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Each of ``columns`` as a timestamp. One that has been read already stays as it is."""
+    types = dict(rows.select(*columns).dtypes)
+    return {
+        name: F.col(name) if types[name] == "timestamp" else times.iso_timestamp(name)
+        for name in columns
+    }
+
+
 def with_instants(rows: DataFrame, *columns: str) -> DataFrame:
     """``rows`` with the named ISO text columns read as timestamps, null where unreadable."""
-    return rows.withColumns({name: times.iso_timestamp(name) for name in columns})
+    return rows.withColumns(_instants(rows, columns))
 
 
 def with_readable(rows: DataFrame, *columns: str) -> DataFrame:
     """The ``rows`` in which all the named ISO text columns are readable, with those read."""
-    parsed = computed_once(rows, **{name: times.iso_timestamp(name) for name in columns})
+    parsed = computed_once(rows, **_instants(rows, columns))
     return parsed.dropna(subset=columns)
 
 

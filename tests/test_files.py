@@ -14,10 +14,12 @@ from comanda.sources import metastore
 from comanda.sources.exports import DECLARED_SCHEMAS, newest_complete_stamp, read_lines
 from comanda.sources.folders import Folder
 from comanda.sources.tables import EXPORTED_TABLES, LOADABLE_TABLES
+from comanda.transforms.reports import long_form
 from tests.brute_force import files as expected
 from tests.brute_force import values
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.datasets import Dataset, read_rows
+from tests.support.datasets import Dataset, read_rows, write_dataset
+from tests.support.reads import counting_reads
 
 
 @pytest.mark.parametrize(
@@ -147,6 +149,24 @@ def test_nightly_reports_equal_those_on_the_tables(spark, data):
     assert_same_rows(exports.analytics_refresh(spark, data.path), figures)
 
 
+def test_nightly_reports_share_one_read_of_the_export(spark, odd, out, tmp_path, monkeypatch):
+    tables = {each.name: [*odd[each.name], *odd[each.name][:20], {}] for each in EXPORTED_TABLES}
+    data = write_dataset(tmp_path, **tables)
+    snapshot, reads = metastore.registered_snapshot, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        metastore, "registered_snapshot", lambda *which: counting_reads(snapshot(*which), reads)
+    )
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    first, resumed = (rows_of(exports.analytics_refresh(spark, data.path, out)) for _ in range(2))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    names = "orders_per_store", "revenue_per_store", "lead_time_per_store", "state_dwell_stats"
+    alone = [long_form(all_jobs()[name](spark, data.path), name) for name in names]
+    assert_same_rows(first, [row for report in alone for row in rows_of(report)])
+    assert_same_rows(resumed, first)
+    assert reads.value == sum(map(len, tables.values()))
+
+
 def test_read_latest_export(spark, data, out):
     assert_same_rows(
         exports.read_latest_export(spark, data.path, out), expected.read_latest_export(data)
